@@ -4,16 +4,16 @@ All of them are combined inside each task before the shuffle, and all rest on Sp
 moments rather than on sums of squares, so values far from zero keep their precision.
 """
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fevertrace.functions.numeric import clamp
 from fevertrace.functions.parsing import finite
 
 
-def varies(x: Column, window: WindowSpec | None = None) -> Column:
+def varies(x: Column) -> Column:
     """Whether the group has at least two different values."""
-    return over(F.min(x), window) < over(F.max(x), window)
+    return F.min(x) < F.max(x)
 
 
 def mean(x: Column) -> Column:
@@ -44,29 +44,21 @@ def correlation(covariance: Column, variance_x: Column, variance_y: Column) -> C
     return clamp(finite(r), -1.0, 1.0)
 
 
-def weighted_mean(x: Column, weight: Column, window: WindowSpec | None = None) -> Column:
+def weighted_mean(x: Column, weight: Column) -> Column:
     """The mean of non-null values that each stand for ``weight`` rows."""
-    return F.try_divide(over(F.sum(weight * x), window), over(F.sum(weight), window))
+    return F.try_divide(F.sum(weight * x), F.sum(weight))
 
 
-def weighted_covariance(
-    x: Column, y: Column, weight: Column, window: WindowSpec | None = None
-) -> Column:
+def weighted_covariance(x: Column, y: Column, weight: Column) -> Column:
     """The population covariance of non-null pairs that each stand for ``weight`` rows.
 
     Spark has no weighted moments, but ``cov(w·x, y) - mean_w(x)·cov(w, y)`` equals the weighted
     covariance times the mean weight, and takes one pass.
     """
-    plain = over(F.covar_pop(weight * x, y), window)
-    drift = weighted_mean(x, weight, window) * over(F.covar_pop(weight, y), window)
-    return F.try_divide(plain - drift, over(F.avg(weight), window))
+    drift = weighted_mean(x, weight) * F.covar_pop(weight, y)
+    return F.try_divide(F.covar_pop(weight * x, y) - drift, F.avg(weight))
 
 
-def weighted_variance(x: Column, weight: Column, window: WindowSpec | None = None) -> Column:
+def weighted_variance(x: Column, weight: Column) -> Column:
     """The weighted population variance; exactly 0 without two different values."""
-    return F.when(varies(x, window), weighted_covariance(x, x, weight, window)).otherwise(0.0)
-
-
-def over(aggregate: Column, window: WindowSpec | None) -> Column:
-    """The aggregate over a window, or as it is when there is none."""
-    return aggregate if window is None else aggregate.over(window)
+    return F.when(varies(x), weighted_covariance(x, x, weight)).otherwise(0.0)

@@ -26,17 +26,21 @@ def shortest_text(number: Column) -> Column:
     Before version 19, Java prints needless digits for some doubles in exponent form
     (``1.9999999999999998E23`` for 2e23), so long renderings are tried again with fewer digits.
     """
-    text = number.cast("string")
-    shorter = [_exponent_form(number, decimals) for decimals in (14, 15, 16)]
-    fitting = [F.when(form.cast("double") == number, form) for form in shorter]
-    tidy = F.regexp_replace(F.coalesce(*fitting, text), r"(?<=\d)0*E\+?(-?)0*", "E$1")
+    text, size = number.cast("string"), F.abs(number)
+    mantissa, exponent = (F.substring_index(text, "E", end) for end in (1, -1))
+    candidates = [
+        F.format_string("%.14E", size),
+        F.format_string("%.15E", size),
+        # Doubles lie twice as far apart above a power of two, so rounding up can fit as well.
+        F.concat_ws("E", F.ceil(F.abs(mantissa.cast("decimal(20, 19)")), 15), exponent),
+        F.format_string("%.16E", size),
+    ]
+    shortest = F.coalesce(*[F.when(form.cast("double") == size, form) for form in candidates])
+    sign = F.when(number < 0, "-").otherwise("")
+    tidy = F.concat(sign, F.regexp_replace(shortest, r"(?<=\d)0*E\+?(-?)0*", "E$1"))
     return F.when(text.contains("E") & (F.length(text) > 17), tidy).otherwise(text)
 
 
-def _exponent_form(number: Column, decimals: int) -> Column:
-    return F.format_string(f"%.{decimals}E", number)
-
-
 def is_right_triangle(a: Column, b: Column, hypotenuse: Column) -> Column:
     """Whether ``a² + b² = hypotenuse²``, exactly for all 64-bit whole numbers."""
     sides = (a, b, hypotenuse)

@@ -17,7 +17,7 @@ from fevertrace.operators.reshape import stack_labelled
 from fevertrace.plans.audits import per_table
 from fevertrace.plans.studies import daily_panel
 from fevertrace.plans.totals import cases_per_day
-from fevertrace.sources.files import read_csv, store_parquet, write_csv
+from fevertrace.sources.files import read_csv, store_parquet, write_csv, write_single_csv
 from fevertrace.sources.folders import new_folder
 from fevertrace.sources.tables import PATIENTS, SEARCHES, STUDY_TABLES, WEATHER, Table
 
@@ -64,7 +64,7 @@ def daily_cases_csv_export(
     """The national case count of each day in a single CSV file, which the calendar keeps small."""
     folder = output_dir or new_folder(spark, "daily-cases-csv")
     counts = cases_per_day(spark, data_dir)
-    write_csv(counts, folder, n_files=1)
+    write_single_csv(counts, folder)
     return read_csv(spark, folder, counts.schema.toDDL())
 
 
@@ -93,18 +93,19 @@ def province_day_panel(
 
 
 def format_round_trip(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_files: int | None = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True
 ) -> DataFrame:
     """Which types and how many values of the typed case reports survive CSV and Parquet.
 
-    The CSV is one file, as a spreadsheet user wants it. Pass ``csv_files=None`` for a table that
-    is too large for one writer.
+    The CSV is one file, as a spreadsheet user wants it. Pass ``single_file=False`` for a table
+    that is too large for one writer.
     """
     folder = output_dir or new_folder(spark, "patient-formats")
     raw = PATIENTS.raw(spark, data_dir)
     tidy = raw.select(*[blank_to_null(F.col(name)).alias(name) for name in PATIENTS.exported])
     parquet = store_parquet(PATIENTS.parse(tidy), f"{folder}/parquet")
-    write_csv(parquet, f"{folder}/csv", csv_files)
+    write = write_single_csv if single_file else write_csv
+    write(parquet, f"{folder}/csv")
     csv = read_csv(spark, f"{folder}/csv", line_breaks=_has_line_breaks(parquet))
     described = {
         "csv": describe_columns(csv, count_values=True),

@@ -1,7 +1,7 @@
 """The results of ``exports`` in DuckDB SQL."""
 
 from fevertrace.plans.extracts_sql import TYPED_WEATHER
-from fevertrace.plans.shared_sql import CASE_DATES, CASES
+from fevertrace.plans.shared_sql import CASES, CASE_DATES
 from fevertrace.plans.studies_sql import DAILY_PANEL
 from fevertrace.plans.totals_sql import CASES_PER_DAY
 from fevertrace.sources.tables import PATIENTS, STUDY_TABLES

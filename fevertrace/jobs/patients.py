@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fevertrace.functions.generators import once
 from fevertrace.functions.records import csv_fields
-from fevertrace.operators.reshape import stack_labelled
+from fevertrace.operators.joins import Lookup
+from fevertrace.operators.ranking import greatest_per_key
+from fevertrace.operators.reshape import stack, stack_labelled
 from fevertrace.sources.folders import new_folder, publishing
 from fevertrace.sources.tables import ARRIVAL, PATIENTS, UPLOADS
 from fevertrace.sources.versioned import VersionedTable
 
 HEADER_LINE = 1
 LINE_ID = ("file_id", "line_no")
+DETAILS = PATIENTS.exported[1:]
 # The greatest version of a patient in this order is the current one. Stored reports have no file,
 # and null is lowest, so an upload wins a tie with them.
-VERSION_ORDER = ("updated_at", *LINE_ID, *PATIENTS.exported[1:])
+VERSION_ORDER = ("updated_at", *LINE_ID, *DETAILS)
 
 
 def split_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -23,9 +27,7 @@ def split_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     names = PATIENTS.exported
     lines = uploads.where((F.col("line_no") != HEADER_LINE) & (F.col("line_text") != ""))
-    # Coming out of a generator, the fields are split once and not again for each use.
-    fields = F.explode(F.array(csv_fields(F.col("line_text"), len(names))))
-    split = lines.withColumn("fields", fields)
+    split = lines.withColumn("fields", once(csv_fields(F.col("line_text"), len(names))))
     columns = [F.nullif(split.fields[at], F.lit("")).alias(name) for at, name in enumerate(names)]
     return (
         split.where(F.isnotnull("fields")).select(*LINE_ID, "uploaded_at", *columns),
@@ -66,16 +68,26 @@ class PatientRegister:
 
     def load_reports(self, reports: DataFrame) -> None:
         """Start the register from the stored case reports."""
-        versions = reports.withColumnRenamed(ARRIVAL, "updated_at").withColumns(
-            {name: F.lit(None).cast("bigint") for name in LINE_ID} | {"was_reported": F.lit(True)}
-        )
-        self.table.replace(_current_versions(versions))
+        identified = reports.dropna(subset=["patient_id"])
+        current = greatest_per_key(identified, ["patient_id"], [ARRIVAL, *DETAILS])
+        origin = dict.fromkeys(LINE_ID, F.lit(None).cast("bigint")) | {"was_reported": F.lit(True)}
+        self.table.replace(current.withColumnRenamed(ARRIVAL, "updated_at").withColumns(origin))
 
     def merge_uploads(self, uploads: DataFrame) -> None:
         """Add new patients, and replace those for whom an upload has a later version."""
         well_formed, _ = split_uploads(uploads)
         versions = well_formed.withColumnRenamed("uploaded_at", "updated_at")
-        self.table.merge(versions.withColumn("was_reported", F.lit(False)), _current_versions)
+        latest = _current_versions(versions.withColumn("was_reported", F.lit(False)))
+        changes = Lookup(latest, ["patient_id"])
+
+        def merge(stored: DataFrame) -> DataFrame:
+            if not changes.is_small:
+                return _current_versions(stack([stored, changes.table]))
+            # Patients whom a small upload does not mention are copied without being shuffled.
+            contested = stack([changes.attach(stored, "semi"), changes.table])
+            return stack([changes.attach(stored, "anti"), _current_versions(contested)])
+
+        self.table.update(merge)
 
     def read(self) -> DataFrame:
         """The current rows. ``action`` says whether uploads inserted, updated or kept each."""

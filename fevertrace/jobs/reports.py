@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fevertrace.functions.generators import fan_out
 from fevertrace.jobs.exports import export_csv
 from fevertrace.jobs.steps import run_together, write_once
 from fevertrace.operators.comparison import summarise_gap
 from fevertrace.operators.correlation import pairwise_correlations
-from fevertrace.operators.reshape import fan_out, stack, stack_labelled
+from fevertrace.operators.reshape import stack, stack_labelled
 from fevertrace.plans import audits, cohorts, searches, studies
 from fevertrace.plans.definitions import FOCUS_TERM, OTHER_TERMS, in_outbreak
 from fevertrace.sources.files import read_csv, store_parquet

@@ -31,11 +31,12 @@ def find_change_points(rows: DataFrame, value: str, by: Sequence[str], day: str)
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     n, level, deviation = F.col("n"), F.col("level"), F.col("deviation")
 
+    levels_differ = F.min(level).over(whole) < F.max(level).over(whole)
     centred = daily.withColumns(
         {
-            "deviation": level - moments.weighted_mean(level, n, whole),
+            "deviation": level - F.sum(n * level).over(whole) / F.sum(n).over(whole),
             "n_all": F.sum(n).over(whole),
-            "varies": moments.varies(level, whole) | (F.max("spread").over(whole) > 0),
+            "varies": levels_differ | (F.max("spread").over(whole) > 0),
         }
     ).where("varies")
 

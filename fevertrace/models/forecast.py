@@ -19,6 +19,8 @@ from fevertrace.operators.series import fill_calendar
 from fevertrace.sources.folders import checkpoint
 
 HORIZON_DAYS = 7
+# No feature looks further back than this.
+MEMORY_DAYS = 28
 PENALTY = 0.01
 # Added to both sides of a ratio, so that changes between small numbers count for little.
 NATIONAL_CASES_PRIOR = 10
@@ -39,8 +41,9 @@ def forecast_cases(panel: DataFrame, first_day: date, last_day: date) -> DataFra
     uses only what is dated at least a week before its day.
     """
     history = checkpoint(_history(panel, first_day, last_day))
+    case_totals = [name for name in history.columns if name.startswith("cases_")]
     national = history.groupBy("panel_date").agg(
-        *[F.sum(name).alias(f"all_{name}") for name in history.columns if name.startswith("cases_")],
+        *[F.sum(name).alias(f"all_{name}") for name in case_totals],
         *[F.avg(name).alias(f"all_{name}") for name in ("search_3d", "search_3d_before")],
     )
     weekday_share = (F.col("all_cases_1d") + 1) / (F.col("all_cases_7d") + 7)
@@ -73,12 +76,15 @@ def _history(panel: DataFrame, first_day: date, last_day: date) -> DataFrame:
     daily = panel.where(F.col("panel_date") <= last_day).select(
         "province", "panel_date", "n_cases", "mean_search", "mean_temp"
     )
-    every_day = fill_calendar(daily, ["province"], "panel_date", last_day).fillna({"n_cases": 0})
+    # A long silence, as after a mistyped year, has nothing to teach once all features are 0.
+    matters = (F.col("days_silent") <= MEMORY_DAYS) | (F.col("panel_date") >= first_day)
+    calendar = fill_calendar(daily, ["province"], "panel_date", last_day)
+    every_day = calendar.where(matters).fillna({"n_cases": 0})
     province = Window.partitionBy("province").orderBy("panel_date")
 
-    def known(aggregate: Callable[[str], Column], column: str, n_days: int, back: int = 0) -> Column:
+    def known(aggregate: Callable[[str], Column], name: str, n_days: int, back: int = 0) -> Column:
         end = -HORIZON_DAYS - back
-        return aggregate(column).over(province.rowsBetween(end - n_days + 1, end))
+        return aggregate(name).over(province.rowsBetween(end - n_days + 1, end))
 
     def cases(n_days: int, back: int = 0) -> Column:
         return F.zeroifnull(known(F.sum, "n_cases", n_days, back))

@@ -29,7 +29,8 @@ def cluster_points(
     There are ``k`` non-empty clusters, or one per distinct point if there are fewer. No centre is
     nearer to a point than its own by more than twice the ``tolerance``.
     """
-    placed = checkpoint(points.withColumns({"_x": F.round(x, DECIMALS), "_y": F.round(y, DECIMALS)}))
+    position = {"_x": F.round(x, DECIMALS), "_y": F.round(y, DECIMALS)}
+    placed = checkpoint(points.withColumns(position))
     cells, weights = _condense(placed)
     if len(cells) == 0:
         anchors = centres = np.zeros((1, 2))
@@ -37,7 +38,8 @@ def cluster_points(
         start = _best_start(cells, weights, min(k, len(cells)), np.random.default_rng(seed))
         anchors, centres = _refine(placed, start, tolerance)
     cluster = F.col("cluster")
-    return placed.select(*points.columns, _nearest(anchors)["cluster"].alias("cluster")).withColumns(
+    assigned = placed.select(*points.columns, _nearest(anchors)["cluster"].alias("cluster"))
+    return assigned.withColumns(
         {
             "centre_x": F.lit(centres[:, 0].tolist())[cluster],
             "centre_y": F.lit(centres[:, 1].tolist())[cluster],

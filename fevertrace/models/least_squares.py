@@ -3,48 +3,43 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fevertrace.functions.moments import weighted_covariance, weighted_mean, weighted_variance
+from fevertrace.functions.moments import variance, weighted_mean
 
 # Two predictors whose squared correlation is this close to 1 are taken to be collinear.
 COLLINEAR_WITHIN = 1e-12
 
 
-def plane_moments(
-    y: Column, u: Column, v: Column, weight: Column, window: WindowSpec | None = None
-) -> list[Column]:
-    """The aggregates that ``solve_plane`` needs to fit ``y`` to the predictors ``u`` and ``v``."""
-    named = {"y": y, "u": u, "v": v}
-    return [
-        *[weighted_mean(x, weight, window).alias(f"mean_{name}") for name, x in named.items()],
-        *[weighted_variance(x, weight, window).alias(f"var_{name}") for name, x in named.items()],
-        *[
-            weighted_covariance(named[a], named[b], weight, window).alias(f"cov_{a}{b}")
-            for a, b in ("uv", "uy", "vy")
-        ],
-    ]
+def fit_plane(rows: DataFrame, y: Column, u: Column, v: Column) -> DataFrame:
+    """Fit ``y`` to the predictors ``u`` and ``v`` over the ``n`` rows that have all three."""
+    complete = rows.select(y.alias("y"), u.alias("u"), v.alias("v")).dropna()
+    moments = complete.agg(
+        F.count("*").alias("n"),
+        *[F.avg(name).alias(f"mean_{name}") for name in "yuv"],
+        *[variance(F.col(name)).alias(f"cov_{name}{name}") for name in "yuv"],
+        *[F.covar_pop(a, b).alias(f"cov_{a}{b}") for a, b in ("uv", "uy", "vy")],
+    )
+    explained = F.col("slope_u") * F.col("cov_uy") + F.col("slope_v") * F.col("cov_vy")
+    r_squared = F.try_divide(explained, "cov_yy").alias("r_squared")
+    return solve_plane(moments).select("n", "intercept", "slope_u", "slope_v", r_squared)
 
 
 def solve_plane(moments: DataFrame) -> DataFrame:
-    """Add ``intercept, slope_u, slope_v, r_squared``; all null where the fit is not unique."""
-    var_u, var_v, cov_uv = F.col("var_u"), F.col("var_v"), F.col("cov_uv")
-    cov_uy, cov_vy = F.col("cov_uy"), F.col("cov_vy")
-    determinant = var_u * var_v - cov_uv * cov_uv
-    unique = (var_u > 0) & (var_v > 0) & (determinant > COLLINEAR_WITHIN * var_u * var_v)
-    slope_u, slope_v = F.col("slope_u"), F.col("slope_v")
-    return moments.withColumns(
-        {
-            "slope_u": F.when(unique, (cov_uy * var_v - cov_vy * cov_uv) / determinant),
-            "slope_v": F.when(unique, (cov_vy * var_u - cov_uy * cov_uv) / determinant),
-        }
-    ).withColumns(
-        {
-            "intercept": F.col("mean_y") - slope_u * F.col("mean_u") - slope_v * F.col("mean_v"),
-            "r_squared": F.try_divide(slope_u * cov_uy + slope_v * cov_vy, "var_y"),
-        }
-    )
+    """Add ``intercept, slope_u, slope_v`` to each row; all null where the fit is not unique.
+
+    The rows hold ``mean_y, mean_u, mean_v`` and ``cov_uu, cov_vv, cov_uv, cov_uy, cov_vy``.
+    """
+    uu, vv, uv, uy, vy = (F.col(f"cov_{pair}") for pair in ("uu", "vv", "uv", "uy", "vy"))
+    determinant = uu * vv - uv * uv
+    unique = (uu > 0) & (vv > 0) & (determinant > COLLINEAR_WITHIN * uu * vv)
+    slopes = {
+        "slope_u": F.when(unique, (uy * vv - vy * uv) / determinant),
+        "slope_v": F.when(unique, (vy * uu - uy * uv) / determinant),
+    }
+    at_means = F.col("slope_u") * F.col("mean_u") + F.col("slope_v") * F.col("mean_v")
+    return moments.withColumns(slopes).withColumn("intercept", F.col("mean_y") - at_means)
 
 
 def fit_ridge(

@@ -39,7 +39,8 @@ def _maximise_likelihood(
 
     def loss(weights: np.ndarray) -> float:
         log_odds = design @ weights
-        return trials @ np.logaddexp(0, log_odds) - events @ log_odds + weights @ ridge @ weights / 2
+        misfit = trials @ np.logaddexp(0, log_odds) - events @ log_odds
+        return misfit + weights @ ridge @ weights / 2
 
     weights = np.zeros(design.shape[1])
     for _ in range(MAX_NEWTON_STEPS):

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fevertrace.models.least_squares import plane_moments, solve_plane
+from fevertrace.models.least_squares import solve_plane
 from fevertrace.operators.series import days_to_next
 
 DAYS_PER_YEAR = 365.25
@@ -24,26 +24,35 @@ def fill_from_yearly_curve(
     daily = (
         rows.dropna(subset=[*by, day, value])
         .groupBy(*by, day)
-        .agg(F.count("*").alias("n"), F.avg(value).alias("level"))
-        .withColumns({"sine": F.sin(_angle(day)), "cosine": F.cos(_angle(day))})
+        .agg(F.count("*").alias("n"), F.avg(value).alias("y"))
+        .withColumns({"u": F.sin(_angle(day)), "v": F.cos(_angle(day))})
     )
     series = (
         Window.partitionBy(*by)
         .orderBy(day)
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    before_gaps = daily.select(
-        *by,
-        day,
-        days_to_next(by, day).alias("span"),
-        F.count("*").over(series).alias("n_days"),
-        F.sum("n").over(series).alias("n_train"),
-        *plane_moments(F.col("level"), F.col("sine"), F.col("cosine"), F.col("n"), series),
-    ).where((F.col("n_days") >= min_days) & (F.col("span") > 1))
+    products = ("uu", "vv", "uv", "uy", "vy")
+    sums = {
+        f"sum_{term}": F.sum(math.prod(map(F.col, term), start=F.col("n"))).over(series)
+        for term in ("y", "u", "v", *products)
+    }
+    sizes = {"n_days": F.count("*").over(series), "n_train": F.sum("n").over(series)}
+    before_gaps = daily.withColumns({"span": days_to_next(by, day)} | sizes | sums).where(
+        (F.col("n_days") >= min_days) & (F.col("span") > 1)
+    )
+
+    def average(term: str) -> Column:
+        return F.col(f"sum_{term}") / F.col("n_train")
 
+    # Sines and cosines are at most 1, so sums of their products lose no precision that matters.
+    moments = before_gaps.withColumns(
+        {f"mean_{term}": average(term) for term in "yuv"}
+        | {f"cov_{a}{b}": average(a + b) - average(a) * average(b) for a, b in products}
+    )
     wave = F.col("slope_u") * F.sin(_angle(day)) + F.col("slope_v") * F.cos(_angle(day))
     return (
-        solve_plane(before_gaps)
+        solve_plane(moments)
         .withColumn("offset", F.explode(F.sequence(F.lit(1), F.col("span") - 1)))
         .withColumn(day, F.date_add(day, "offset"))
         .select(*by, day, (F.col("intercept") + wave).alias("fitted"), "n_train")

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fevertrace.operators.reshape import fan_out
+from fevertrace.functions.generators import fan_out
 
 
 def is_met(condition: Column) -> Column:

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from itertools import combinations
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fevertrace.functions import moments
+from fevertrace.functions.generators import fan_out
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.ranking import cumulative_counts
-from fevertrace.operators.reshape import fan_out, pad_groups
+from fevertrace.operators.reshape import pad_groups
 from fevertrace.sources.folders import checkpoint
 
 Nulls = Literal["zero", "skip"]
@@ -38,18 +39,28 @@ def pairwise_correlations(
     """
     if nulls not in ("zero", "skip"):
         raise ValueError(f"nulls must be 'zero' or 'skip', not {nulls!r}")
-    values = rows.select(*by, *[F.col(name).cast("double") for name in columns])
+    numbers = {name: F.col(name).cast("double") for name in columns}
     if nulls == "zero":
-        values = values.withColumns({name: F.zeroifnull(name) for name in columns})
+        numbers = {name: F.zeroifnull(number) for name, number in numbers.items()}
+    values = pad_groups(rows.withColumns(numbers), groups)
+
+    def sides(name: str, other: str) -> tuple[Column, Column]:
+        value = F.when(F.isnotnull(other), F.col(name)) if nulls == "skip" else F.col(name)
+        return value, moments.variance(value)
 
     def summary(name_a: str, name_b: str) -> dict[str, object]:
-        x, y = F.col(name_a), F.col(name_b)
-        if nulls == "skip":
-            x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-        return {"col_a": name_a, "col_b": name_b, "n_pairs": F.count(x), "r": moments.pearson(x, y)}
+        (x, var_x), (y, var_y) = sides(name_a, name_b), sides(name_b, name_a)
+        pair = {"col_a": name_a, "col_b": name_b, "n_pairs": F.count(x)}
+        return pair | {"cov": F.covar_pop(x, y), "var_x": var_x, "var_y": var_y}
 
     pairs = fan_out(summary(name_a, name_b) for name_a, name_b in combinations(columns, 2))
-    return pad_groups(values, groups).groupBy(*by).agg(pairs)
+    return _with_r(values.groupBy(*by).agg(pairs))
+
+
+def _with_r(summaries: DataFrame) -> DataFrame:
+    """Replace the columns ``cov, var_x, var_y`` by the correlation ``r``."""
+    names = ("cov", "var_x", "var_y")
+    return summaries.withColumn("r", moments.correlation(*map(F.col, names))).drop(*names)
 
 
 def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -58,45 +69,18 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Ranks are exact, and equal values share the mean of theirs. Only distinct values are ranked.
     """
     complete = checkpoint(rows.select(*columns).dropna())
-    values = complete.select(fan_out({"name": name, "value": F.col(name)} for name in columns))
-    mean_rank = F.col("n_below") + (F.col("n") + 1) / 2
-    ranks = checkpoint(
-        cumulative_counts(values, "value", ["name"]).select("name", "value", mean_rank.alias("rank"))
-    )
+    values = complete.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+    mean_rank = (F.col("n_below") + (F.col("n") + 1) / 2).alias("_rank")
+    distributions = cumulative_counts(values, "value", ["position"])
+    ranks = checkpoint(distributions.select("position", "value", mean_rank))
     ranked = complete
-    for name in columns:
-        own = ranks.where(F.col("name") == name).select(F.col("value").alias(name), "rank")
-        ranked = Lookup(own, [name]).attach(ranked).drop(name).withColumnRenamed("rank", name)
+    for position, name in enumerate(columns):
+        own = ranks.where(F.col("position") == position).select(F.col("value").alias(name), "_rank")
+        joined = Lookup(own, [name], is_stored=True).attach(ranked, same_keys=complete)
+        ranked = joined.drop(name).withColumnRenamed("_rank", name)
     return pairwise_correlations(ranked, columns)
 
 
-def summarise_pairs(rows: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
-    """Reduce each group's non-null pairs to ``n, mean_x, mean_y, var_x, var_y, cov``."""
-    return rows.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        moments.mean(F.col(x)).alias("mean_x"),
-        moments.mean(F.col(y)).alias("mean_y"),
-        moments.variance(F.col(x)).alias("var_x"),
-        moments.variance(F.col(y)).alias("var_y"),
-        F.covar_pop(x, y).alias("cov"),
-    )
-
-
-def pooled_correlation(window: WindowSpec | None = None) -> list[Column]:
-    """Aggregates over ``summarise_pairs`` rows: ``n_pairs`` and ``r`` of all their pairs."""
-    n, mean_x, mean_y = F.col("n"), F.col("mean_x"), F.col("mean_y")
-
-    def within(moment: str) -> Column:
-        return moments.weighted_mean(F.col(moment), n, window)
-
-    r = moments.correlation(
-        within("cov") + moments.weighted_covariance(mean_x, mean_y, n, window),
-        within("var_x") + moments.weighted_variance(mean_x, n, window),
-        within("var_y") + moments.weighted_variance(mean_y, n, window),
-    )
-    return [F.zeroifnull(moments.over(F.sum(n), window)).alias("n_pairs"), r.alias("r")]
-
-
 def correlate_with_lookup(
     rows: DataFrame, x: str, lookup: DataFrame, y: str, keys: Sequence[str]
 ) -> DataFrame:
@@ -105,12 +89,25 @@ def correlate_with_lookup(
     Pairs that lack a value are skipped. The rows are reduced to one summary per key before the
     join, so no key is hot and nothing has to be broadcast.
     """
-    per_key = summarise_pairs(rows.dropna(subset=[x]), x, x, keys)
-    constant = lookup.dropna(subset=[y]).select(
-        *keys, F.col(y).cast("double").alias("mean_y")
+    summaries = (
+        rows.dropna(subset=[x])
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("_n"),
+            moments.mean(F.col(x)).alias("_mean"),
+            moments.variance(F.col(x)).alias("_variance"),
+        )
+        .join(lookup.dropna(subset=[y]), list(keys))
     )
-    summaries = per_key.select(*keys, "n", "mean_x", "var_x").join(constant, list(keys))
-    return summaries.withColumns({"var_y": F.lit(0.0), "cov": F.lit(0.0)}).agg(*pooled_correlation())
+    n, mean_x, value_y = F.col("_n"), F.col("_mean"), F.col(y).cast("double")
+    within_keys = moments.weighted_mean(F.col("_variance"), n)
+    pooled = summaries.agg(
+        F.zeroifnull(F.sum(n)).alias("n_pairs"),
+        moments.weighted_covariance(mean_x, value_y, n).alias("cov"),
+        (within_keys + moments.weighted_variance(mean_x, n)).alias("var_x"),
+        moments.weighted_variance(value_y, n).alias("var_y"),
+    )
+    return _with_r(pooled)
 
 
 def rolling_correlation(
@@ -118,12 +115,59 @@ def rolling_correlation(
 ) -> DataFrame:
     """For each series and day with pairs, the correlation over the last ``n_days`` calendar days.
 
-    The window slides over one summary per day, however many rows a day has.
+    The window slides over one summary per day, however many rows a day has. A series is cut into
+    blocks of ``n_days``, each preceded by a copy of the block before. A block's first day lies in
+    all of its windows, so deviations from that day are small and plain sums of them are precise.
     """
-    daily = summarise_pairs(rows.dropna(subset=[*by, day, x, y]), x, y, [*by, day])
-    numbered = daily.withColumn("_day_no", F.unix_date(day))
-    window = Window.partitionBy(*by).orderBy("_day_no").rangeBetween(1 - n_days, 0)
-    return numbered.select(*by, day, *pooled_correlation(window))
+    daily = (
+        rows.dropna(subset=[*by, day, x, y])
+        .groupBy(*by, F.unix_date(day).alias("day_no"))
+        .agg(
+            F.count("*").alias("n"),
+            moments.mean(F.col(x)).alias("mean_x"),
+            moments.mean(F.col(y)).alias("mean_y"),
+            moments.variance(F.col(x)).alias("var_x"),
+            moments.variance(F.col(y)).alias("var_y"),
+            F.covar_pop(x, y).alias("cov"),
+        )
+    )
+    own_block = F.floor(F.col("day_no") / n_days)
+    is_own = own_block == F.col("block")
+    block = Window.partitionBy(*by, "block").orderBy("day_no")
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def deviation(mean: Column) -> Column:
+        return mean - F.first(F.when(is_own, mean), ignorenulls=True).over(whole_block)
+
+    blocks = daily.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+    deviations = blocks.withColumns(
+        {"dx": deviation(F.col("mean_x")), "dy": deviation(F.col("mean_y"))}
+    )
+    n, dx, dy = F.col("n"), F.col("dx"), F.col("dy")
+    terms = {
+        "n_pairs": n,
+        "sum_x": n * dx,
+        "sum_y": n * dy,
+        "sum_xx": n * (F.col("var_x") + dx * dx),
+        "sum_yy": n * (F.col("var_y") + dy * dy),
+        "sum_xy": n * (F.col("cov") + dx * dy),
+    }
+    recent = block.rangeBetween(1 - n_days, 0)
+    sums = deviations.withColumns({name: F.sum(term).over(recent) for name, term in terms.items()})
+
+    def centred(a: str, b: str) -> Column:
+        return F.col(f"sum_{a}{b}") - F.col(f"sum_{a}") * F.col(f"sum_{b}") / F.col("n_pairs")
+
+    return _with_r(
+        sums.where(is_own).select(
+            *by,
+            F.date_from_unix_date("day_no").alias(day),
+            "n_pairs",
+            centred("x", "y").alias("cov"),
+            centred("x", "x").alias("var_x"),
+            centred("y", "y").alias("var_y"),
+        )
+    )
 
 
 def lagged_correlation(

@@ -17,65 +17,64 @@ JUMPS_WHEN_BROADCAST = 5
 def trace_roots(links: DataFrame) -> DataFrame:
     """Follow ``node -> parent`` links, at most one per node, to the nodes that have no parent.
 
-    Returns ``node, root, depth`` for every node with a link. Root and depth are null where the
-    walk never ends, on a ring or on the way into one.
+    Adds each node's ``root`` and its ``depth`` below that root. Both are null where the walk never
+    ends, on a ring or on the way into one.
 
     Each node points to an ancestor, and jumps on to where that ancestor points. The reach of the
     pointers therefore at least doubles with every pass.
     """
-    pointers = _pointer_lookup(
-        links.select(
-            "node",
-            F.col("parent").alias("ancestor"),
-            F.lit(1).cast("bigint").alias("depth"),
-            F.lit(False).alias("arrived"),
-        )
-    )
-    while pointers.n_rows:
-        pointers = _pointer_lookup(_advance(pointers))
-        if _only_rings_remain(_walks(pointers)):
-            break
+    first_step = {
+        "ancestor": F.col("parent"),
+        "depth": F.lit(1).cast("bigint"),
+        "arrived": F.lit(False),
+    }
+    walks = checkpoint(links.withColumns(first_step))
+    while _can_arrive(pointers := _pointers(walks)):
+        walks = checkpoint(_advance(walks, pointers))
     arrived = F.col("arrived")
-    return _walks(pointers).select(
-        "node",
+    return walks.select(
+        *links.columns,
         F.when(arrived, F.col("ancestor")).alias("root"),
         F.when(arrived, F.col("depth")).alias("depth"),
     )
 
 
-def _pointer_lookup(walks: DataFrame) -> Lookup:
-    return Lookup(walks.toDF("ancestor", "next_ancestor", "next_depth", "next_arrived"), ["ancestor"])
+def _pointers(walks: DataFrame) -> Lookup:
+    """Where each node's walk has got to, keyed for the walks whose ancestor it is."""
+    onward = [F.col(name).alias(f"next_{name}") for name in ("ancestor", "depth", "arrived")]
+    arrived, depth = F.col("next_arrived"), F.col("next_depth")
+    progress = [
+        F.zeroifnull(F.max(F.when(arrived, depth))).alias("deepest"),
+        F.min(F.when(~arrived, depth)).alias("reach"),
+    ]
+    table = walks.select(F.col("node").alias("ancestor"), *onward)
+    return Lookup(table, ["ancestor"], is_stored=True, statistics=progress)
 
 
-def _walks(pointers: Lookup) -> DataFrame:
-    return pointers.table.toDF("node", "ancestor", "depth", "arrived")
+def _can_arrive(pointers: Lookup) -> bool:
+    """Whether a walk that is still moving might have a root.
 
-
-def _advance(pointers: Lookup) -> DataFrame:
-    walks = _walks(pointers)
+    Moving walks have all taken the same number of steps. If one of them has a root, the node of its
+    chain that lies one step less deep has arrived already.
+    """
+    reach = pointers.summary.reach
+    return reach is not None and pointers.summary.deepest == reach - 1
+
+
+def _advance(walks: DataFrame, pointers: Lookup) -> DataFrame:
+    # An ancestor that points nowhere is a root.
+    jump = {
+        "ancestor": F.coalesce("next_ancestor", "ancestor"),
+        "depth": F.col("depth") + F.zeroifnull("next_depth"),
+        "arrived": F.coalesce("next_arrived", F.lit(True)),
+    }
+    jumped = [jump.get(name, F.col(name)).alias(name) for name in walks.columns]
     moving = walks.where(~F.col("arrived"))
     for _ in range(JUMPS_WHEN_BROADCAST if pointers.is_small else 1):
-        # An ancestor that points nowhere is a root.
-        moving = pointers.attach(moving, "left").select(
-            "node",
-            F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
-            (F.col("depth") + F.zeroifnull("next_depth")).alias("depth"),
-            F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
-        )
+        moving = pointers.attach(moving, "left").select(*jumped)
     return walks.where("arrived").union(moving)
 
 
-def _only_rings_remain(walks: DataFrame) -> bool:
-    """Whether no walk that is still moving can ever arrive.
-
-    Moving walks have all taken the same number of steps. Had one of them a root, the node one step
-    short of that number on its chain would have arrived.
-    """
-    arrived, depth = F.col("arrived"), F.col("depth")
-    deepest, reach = walks.agg(F.max(F.when(arrived, depth)), F.min(F.when(~arrived, depth))).first()
-    return reach is None or (deepest or 0) < reach - 1
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node linked to another by a two-column table of edges.
 
@@ -87,7 +86,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = _ordered_edges(edges)
     while True:
         hooks = remaining.groupBy("node").agg(F.min("neighbour").alias("parent"))
-        roots = Lookup(trace_roots(hooks).select("node", "root"), ["node"])
+        roots = Lookup(trace_roots(hooks).select("node", "root"), ["node"], is_stored=True)
         stages.append(roots)
         one_end_moved = _move_to_roots(remaining, roots).toDF("neighbour", "node")
         remaining = _ordered_edges(_move_to_roots(one_end_moved, roots))

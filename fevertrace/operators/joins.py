@@ -1,8 +1,9 @@
 """Joining many rows to a table with one row per key, whatever its size and however hot a key."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -10,9 +11,11 @@ from fevertrace.operators.sketches import frequent_values
 from fevertrace.sources.folders import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.fevertrace.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 2**20
-# Keys with this share of the rows are spread over all tasks. There are at most 2 / share of them.
-HOT_KEY_SHARE = 0.001
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+# No key with a smaller share of the rows is treated as hot, so at most 2 / share keys are.
+MIN_HOT_SHARE = 0.001
+# A hot key is cut into pieces so small that this many of them make one task's fair load.
+PIECES_PER_TASK = 64
 BYTES_PER_FIELD = 8
 
 
@@ -21,46 +24,65 @@ class Lookup:
 
     It is broadcast if it fits ``spark.fevertrace.broadcastLimitBytes``. Otherwise both sides are
     shuffled, and the hot keys of the other side are salted.
+
+    ``is_stored`` says that the table comes straight from files or a checkpoint and needs no other.
+    ``statistics`` are named aggregates to take in the same pass as the size, into ``summary``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self.table = checkpoint(table)
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        is_stored: bool = False,
+        statistics: Sequence[Column] = (),
+    ) -> None:
+        self.table = table if is_stored else checkpoint(table)
         self.keys = list(keys)
-        self.n_rows, n_bytes = _measure(self.table)
+        n_bytes = F.zeroifnull(F.sum(_row_bytes(table))).alias("n_bytes")
+        n_rows = F.count("*").alias("n_rows")
+        self.summary = self.table.agg(n_rows, n_bytes, *statistics).first()
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.is_small = n_bytes <= int(limit)
+        self.is_small = self.summary.n_bytes <= int(limit)
+
+    def attach(
+        self, rows: DataFrame, how: str = "inner", same_keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Join ``rows``, on the left, to this table: ``inner``, ``left``, ``semi`` or ``anti``.
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows``, on the left, to this table: ``inner``, ``left``, ``semi`` or ``anti``."""
+        Finding hot keys takes a pass over ``rows``, or over ``same_keys`` if that is cheaper.
+        """
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a lookup cannot be the outer side of a {how} join")
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return _salted_join(rows, self.table, self.keys, how)
+        n_salts = _count_salts(rows if same_keys is None else same_keys, self.keys)
+        # The partition id spreads exact copies of a row too. Unlike a random number, the salt is
+        # the same when a lost task is run again.
+        salt = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), n_salts)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return rows.withColumn("_salt", salt).join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+
+def _count_salts(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces to cut a row's key: 1, unless the key would fill half a task."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*keys)
+    hot_share = max(0.5 / n_tasks, MIN_HOT_SHARE)
+    hot = frequent_values(rows.select(key_hash.alias("key")), "key", hot_share).collect()
+    if not hot:
+        return F.lit(1)
+    hashes = [row.key for row in hot]
+    pieces = [math.ceil(row.n_estimate / row.total * n_tasks * PIECES_PER_TASK) for row in hot]
+    pieces_by_hash = F.map_from_arrays(F.lit(hashes), F.lit(pieces))
+    return F.when(key_hash.isin(hashes), pieces_by_hash[key_hash]).otherwise(1)
 
 
-def _measure(table: DataFrame) -> tuple[int, int]:
-    """The number of rows, and about how many bytes they take in memory."""
+def _row_bytes(table: DataFrame) -> Column:
+    """About how many bytes a row takes in memory."""
     size = F.lit(BYTES_PER_FIELD * (len(table.columns) + 1))
     for column in table.schema:
         if isinstance(column.dataType, StringType | BinaryType):
             size += F.zeroifnull(F.octet_length(column.name))
         elif not isinstance(column.dataType, AtomicType):
             size += F.zeroifnull(F.octet_length(F.to_json(column.name)))
-    n_rows, n_bytes = table.agg(F.count("*"), F.sum(size)).collect()[0]
-    return n_rows, n_bytes or 0
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*keys)
-    hot = frequent_values(rows.select(key_hash.alias("key_hash")), "key_hash", HOT_KEY_SHARE)
-    hot_hashes = [row.key_hash for row in hot.collect()]
-    if not hot_hashes:
-        return rows.join(table, keys, how)
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(key_hash.isin(hot_hashes), 4 * n_tasks).otherwise(1)
-    # The partition id spreads exact copies of a row too. Unlike a random number, the salt is the
-    # same when a lost task is run again.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return size

@@ -37,7 +37,7 @@ def clipped_means(
     )
     sizes = histograms.groupBy(*keys).agg(F.count("*").alias("size"), F.sum("weight").alias("n"))
     large = Lookup(sizes.where(F.col("size") > max_histogram_size).drop("size"), keys)
-    if large.n_rows == 0:
+    if large.summary.n_rows == 0:
         return _clip_in_rows(histograms, keys, n_deviations)
     return stack(
         [

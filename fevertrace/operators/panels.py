@@ -9,7 +9,7 @@ from fevertrace.functions.moments import mean
 
 
 def count_per(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The number of rows of each key. Rows with a null in the key could join nothing and drop out."""
+    """The number of rows of each key. A key with a null could join nothing, and drops out."""
     return rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(name))
 
 

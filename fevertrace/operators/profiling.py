@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
+from fevertrace.functions.generators import fan_out
 from fevertrace.functions.parsing import finite, is_blank, parse_date, parse_number
 from fevertrace.operators.quantiles import quantile_sketch
-from fevertrace.operators.reshape import fan_out, listing, pad_groups
+from fevertrace.operators.reshape import listing, pad_groups
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -62,9 +63,11 @@ def summarise(rows: DataFrame, rank_error: float = 0.0001) -> DataFrame:
     columns also get their smallest and largest value.
     """
     fields = rows.schema.fields
-    prepared = rows.select(
-        *[rows[index].alias(f"raw_{index}") for index in range(len(fields))],
-        *[_numbers(rows[index], field).alias(f"number_{index}") for index, field in enumerate(fields)],
+    prepared = rows.toDF(*[f"raw_{index}" for index in range(len(fields))]).withColumns(
+        {
+            f"number_{index}": _numbers(F.col(f"raw_{index}"), field)
+            for index, field in enumerate(fields)
+        }
     )
 
     def summary(index: int, field: StructField) -> dict[str, object]:
@@ -100,7 +103,8 @@ def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = rows.select(fan_out({"column_name": name, "value": F.col(name)} for name in columns))
     counts = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
     value = F.col("value")
-    return _with_every_column(counts, columns).groupBy("column_name").agg(
+    per_column = _with_every_column(counts, columns).groupBy("column_name")
+    return per_column.agg(
         F.sum("n").alias("n_rows"),
         _rows_where(value.isNull()).alias("n_null"),
         _rows_where(is_blank(value)).alias("n_blank"),
@@ -127,7 +131,8 @@ def count_parse_losses(rows: DataFrame, dates: Sequence[str], numbers: Sequence[
     counts = outcomes.groupBy("column_name", "is_null", "lost").agg(F.count("*").alias("n"))
     is_null, lost = F.col("is_null"), F.col("lost")
     target_type = F.when(F.col("column_name").isin(*dates), "date").otherwise("double")
-    return _with_every_column(counts, list(parsers)).groupBy("column_name").agg(
+    per_column = _with_every_column(counts, list(parsers)).groupBy("column_name")
+    return per_column.agg(
         target_type.alias("target_type"),
         _rows_where(is_null).alias("n_null"),
         _rows_where(~is_null & lost.isNull()).alias("n_readable"),

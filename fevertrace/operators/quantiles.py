@@ -7,8 +7,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fevertrace.functions.generators import fan_out
 from fevertrace.operators.ranking import cumulative_counts
-from fevertrace.operators.reshape import fan_out
 
 
 def quantile_sketch(value: Column, probs: Sequence[float], rank_error: float) -> Column:

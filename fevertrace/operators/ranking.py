@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fevertrace.operators.reshape import stack
 from fevertrace.sources.files import ROWS_PER_PARTITION_ID
 from fevertrace.sources.folders import checkpoint
 
@@ -55,22 +56,18 @@ def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFra
     ranges = checkpoint(
         counts.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id())
     )
-    # Joining on a struct lets null keys match.
-    piece = F.struct(*by, "_range").alias("_piece")
     group = Window.partitionBy(*by)
-    offsets = (
-        ranges.groupBy(*by, "_range")
-        .agg(F.sum("n").alias("n"))
-        .select(
-            piece,
-            (F.sum("n").over(group.orderBy("_range")) - F.col("n")).alias("_offset"),
-            F.sum("n").over(group).alias("n_group"),
-        )
+    n = F.col("n")
+    # One leading row per range of a group brings in the count below that range, and the total.
+    sizes = ranges.groupBy("_range", *by).agg(F.sum(n).alias("n"))
+    leads = sizes.withColumns(
+        {"n": F.sum(n).over(group.orderBy("_range")) - n, "_all": F.sum(n).over(group)}
     )
-    so_far = Window.partitionBy("_piece").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    n_below = F.col("_offset") + F.sum("n").over(so_far) - F.col("n")
-    return (
-        ranges.select(piece, value, "n")
-        .join(offsets, "_piece")
-        .select(*[f"_piece.{key}" for key in by], value, "n", n_below.alias("n_below"), "n_group")
+    is_value = F.isnull("_all")
+    so_far = (
+        Window.partitionBy("_range", *by)
+        .orderBy(is_value, value)
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
+    running = {"n_below": F.sum(n).over(so_far) - n, "n_group": F.first("_all").over(so_far)}
+    return stack([ranges, leads]).withColumns(running).where(is_value).drop("_range", "_all")

@@ -1,9 +1,9 @@
-"""Stacking tables and turning one wide row into several narrow ones."""
+"""Stacking tables, and making sure that a report has a row for every expected group."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,15 +17,6 @@ def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
-def fan_out(records: Iterable[Mapping[str, object]]) -> Column:
-    """A generator that emits one row per record of columns or constants, without a second scan."""
-    structs = [
-        F.struct(*[F.lit(value).alias(name) for name, value in record.items()])
-        for record in records
-    ]
-    return F.inline(F.array(*structs))
-
-
 def listing(spark: SparkSession, column: str, values: Sequence[object]) -> DataFrame:
     """A one-column table of the given constants."""
     return spark.tvf.explode(F.lit(list(values))).toDF(column)

@@ -59,12 +59,12 @@ def bootstrap_correlation(
     ``keys`` identify a pair. Each resample draws ``n_pairs`` pairs with replacement; the draws are
     rows of a join, so neither the pairs nor a resample have to fit in one place.
     """
-    numbered = Lookup(number_rows(pairs, keys).select("place", x, y), ["place"])
-    n_pairs = F.lit(max(numbered.n_rows, 1))
+    numbered = Lookup(number_rows(pairs, keys).select("place", x, y), ["place"], is_stored=True)
+    n_pairs = F.lit(max(numbered.summary.n_rows, 1))
     draw = F.col("id")
     # Resample 0 takes every pair once, and so gives the observed correlation.
     pick = F.when(draw < n_pairs, draw).otherwise(F.pmod(F.xxhash64(F.lit(seed), draw), n_pairs))
-    draws = pairs.sparkSession.range((n_resamples + 1) * numbered.n_rows).select(
+    draws = pairs.sparkSession.range((n_resamples + 1) * numbered.summary.n_rows).select(
         F.floor(draw / n_pairs).alias("resample"), (pick + 1).alias("place")
     )
     observed = F.col("resample") == 0

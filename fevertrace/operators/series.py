@@ -10,9 +10,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fevertrace.functions.generators import fan_out
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.panels import count_per
-from fevertrace.operators.reshape import fan_out
 
 
 def days_to_next(by: Sequence[str], day: str) -> Column:
@@ -23,18 +23,22 @@ def days_to_next(by: Sequence[str], day: str) -> Column:
 def fill_calendar(
     daily: DataFrame, by: Sequence[str], day: str, through: date | None = None
 ) -> DataFrame:
-    """Add a row of nulls for each day that a series skips, up to its last day or to ``through``."""
+    """Add a row of nulls for each day that a series skips, up to its last day or to ``through``.
+
+    The new column ``days_silent`` counts the days since the last real row.
+    """
     days_left = F.lit(None) if through is None else F.datediff(F.lit(through), day) + 1
     span = F.coalesce(days_to_next(by, day), F.greatest(days_left, F.lit(1)))
-    offset = F.col("_offset")
+    silent = F.col("days_silent")
     measures = [name for name in daily.columns if name not in (*by, day)]
     return (
         daily.withColumn("_span", span)
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_span") - 1)))
+        .withColumn("days_silent", F.explode(F.sequence(F.lit(0), F.col("_span") - 1)))
         .select(
             *by,
-            F.date_add(day, offset).alias(day),
-            *[F.when(offset == 0, F.col(name)).alias(name) for name in measures],
+            F.date_add(day, silent).alias(day),
+            *[F.when(silent == 0, F.col(name)).alias(name) for name in measures],
+            silent,
         )
     )
 
@@ -92,7 +96,7 @@ def daily_curve(rows: DataFrame, by: Sequence[str], day: str, mean_days: int) ->
     """
     every_day = fill_calendar(count_per(rows, [*by, day], "n"), by, day).fillna({"n": 0})
     series = Window.partitionBy(*by).orderBy(day)
-    return every_day.withColumns(
+    return every_day.drop("days_silent").withColumns(
         {
             "running_total": F.sum("n").over(series.rowsBetween(Window.unboundedPreceding, 0)),
             "moving_mean": F.sum("n").over(series.rowsBetween(1 - mean_days, 0)) / mean_days,

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fevertrace.operators.reshape import fan_out, stack
+from fevertrace.functions.generators import fan_out
+from fevertrace.operators.reshape import stack
 
 # The sketches of all tasks are first merged in this many groups, so no one task reads them all.
 MERGE_GROUPS = 128
@@ -31,7 +32,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         )
     )
     most = math.ceil(2 / share)
-    merged = partial.agg(
+    # Without a key, tasks that have no rows would emit an empty merge, which Spark cannot store.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("total").alias("total"),
     )

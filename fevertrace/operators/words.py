@@ -1,7 +1,8 @@
 """Words of a corpus: where they stand, how often they occur, and which carry no meaning.
 
-Words are counted before stop words are removed or anything is folded. Those steps then see each
-distinct word once, and the most frequent words, which are the hot keys, are single rows.
+Each task counts its own words before the shuffle, so the most frequent ones are not hot keys. The
+stop list gets no broadcast hint: Spark broadcasts it if its files are small, and otherwise joins
+it to the counts, where a word is one row.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fevertrace.functions.generators import once
 from fevertrace.functions.text import fold_word, has_word, split_words
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.ranking import Order, top_k
@@ -48,9 +50,14 @@ def fold_counts(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
 
     ``n_forms`` is the number of words merged. The stop list is folded in the same way.
     """
-    folded = fold_word(F.col("word")).alias("word")
-    merged = counts.groupBy(folded).agg(F.sum("n").alias("n"), F.count("*").alias("n_forms"))
-    return without_stop_words(merged.where(F.col("word") != ""), stop_words.select(folded))
+    folded = fold_word(F.col("word"))
+    merged = (
+        counts.withColumn("word", once(folded))
+        .where(F.col("word") != "")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_forms"))
+    )
+    return without_stop_words(merged, stop_words.withColumn("word", folded))
 
 
 def profile_texts(lines: DataFrame, text: str, by: str, stop_words: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fevertrace.functions.generators import fan_out
 from fevertrace.functions.parsing import is_blank, parse_date
 from fevertrace.functions.text import spelling_key
 from fevertrace.operators import keys, profiling
 from fevertrace.operators.cohorts import matching_rows
 from fevertrace.operators.ranking import top_k
-from fevertrace.operators.reshape import fan_out, stack, stack_labelled
+from fevertrace.operators.reshape import stack, stack_labelled
 from fevertrace.sources.folders import checkpoint
 from fevertrace.sources.tables import (
     ARRIVAL,
@@ -134,7 +135,7 @@ def patient_date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per province, how many cases a join to the day's temperature keeps, and why it loses the rest.
+    """Per province, the cases that a join to the day's temperature keeps, and why it loses others.
 
     The join itself is never run: both tables are counted per province and day in one aggregation.
     """

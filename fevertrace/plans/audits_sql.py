@@ -1,14 +1,14 @@
 """The results of ``audits`` in DuckDB SQL."""
 
 from fevertrace.plans.shared_sql import (
-    CASE_DATES,
     CASES,
+    CASE_DATES,
     MEASURES,
     READINGS,
-    SEARCHES,
     TERM_NAMES,
     as_date,
     as_number,
+    lower,
 )
 
 _DATED_BY = {
@@ -111,14 +111,14 @@ SELECT 'weather', province
 FROM (SELECT province FROM weather EXCEPT SELECT province FROM patient_info)
 """
 
-PROVINCE_SPELLING_MAP = """
+PROVINCE_SPELLING_MAP = f"""
 WITH spellings AS (
     SELECT province, count(*) AS n_rows
     FROM (SELECT province FROM patient_info UNION ALL SELECT province FROM weather
           UNION ALL SELECT province FROM search_trend)
     WHERE trim(province, ' ') <> '' GROUP BY 1)
 SELECT province, n_rows,
-       first_value(province) OVER (PARTITION BY nfc_normalize(lower(trim(province, ' ')))
+       first_value(province) OVER (PARTITION BY nfc_normalize({lower("trim(province, ' ')")})
                                    ORDER BY n_rows DESC, province) AS standard_province
 FROM spellings
 """

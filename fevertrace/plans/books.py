@@ -94,4 +94,5 @@ def book_topics(
         "topic_word": top_k(topics.words, [F.desc("weight"), "word"], n_words, by=["topic"]),
         "book_topic": top_k(topics.mixes, [F.desc("weight"), "topic"], n_topics, by=["book_id"]),
     }
-    return stack_labelled(ranked, "kind").select("kind", "topic", "word", "book_id", "weight", "place")
+    report = stack_labelled(ranked, "kind")
+    return report.select("kind", "topic", "word", "book_id", "weight", "place")

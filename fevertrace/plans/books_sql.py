@@ -1,8 +1,8 @@
 """The results of ``books`` in DuckDB SQL."""
 
-from fevertrace.plans.shared_sql import NOT_A_STOP_WORD, WORD, WORDS
+from fevertrace.plans.shared_sql import NOT_A_STOP_WORD, WORD, WORDS, lower
 
-_FOLDED = r"lower(regexp_replace(word, '^[^\pL\pM\pN]+|[^\pL\pM\pN]+$', '', 'g'))"
+_FOLDED = lower(r"regexp_replace(word, '^[^\pL\pM\pN]+|[^\pL\pM\pN]+$', '', 'g')")
 
 WORDS_BY_LINE = f"""
 SELECT book_id, line_no, len(found)::INTEGER AS n_words,

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fevertrace.functions.dates import year_month
+from fevertrace.functions.generators import fan_out
 from fevertrace.functions.moments import weighted_mean
 from fevertrace.models.logistic import fit_logistic
 from fevertrace.operators.quantiles import value_at_share
-from fevertrace.operators.reshape import fan_out
 from fevertrace.operators.sampling import sample_per_group
 from fevertrace.operators.series import daily_curve, with_prior_mean
 from fevertrace.operators.sketches import distinct_rollup
@@ -85,7 +85,8 @@ def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_case_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """A repeatable random preview of every province's reports, for checking the table by eye."""
-    cases = PATIENTS.raw(spark, data_dir).select("province", "patient_id", "confirmed_date", ARRIVAL)
+    shown = ["province", "patient_id", "confirmed_date", ARRIVAL]
+    cases = PATIENTS.raw(spark, data_dir).select(shown)
     return sample_per_group(cases, ["province"], size).withColumnRenamed("n_group", "n_province")
 
 

@@ -37,7 +37,8 @@ FROM (SELECT station, weather_date, avg_temp AS temp_text FROM weather)
 """
 
 READINGS_WITH_TEMPERATURE = f"""
-WITH {READINGS} SELECT station, province, weather_date, avg_temp FROM readings WHERE avg_temp NOTNULL
+WITH {READINGS}
+SELECT station, province, weather_date, avg_temp FROM readings WHERE avg_temp NOTNULL
 """
 
 TEMPERATURE_RANGES = f"""

@@ -16,7 +16,7 @@ BEST_RATING = 10
 
 
 def append_entries(stored: DataFrame, rows: Sequence[Sequence], names: Sequence[str]) -> DataFrame:
-    """A stored table followed by hand-entered rows, matched by column name and marked by ``origin``."""
+    """A stored table plus hand-entered rows, matched by column name and marked by ``origin``."""
     entered = from_rows(stored.sparkSession, rows, names)
     return stack_labelled({"stored": stored, "literal": entered}, "origin")
 

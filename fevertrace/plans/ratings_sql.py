@@ -3,16 +3,15 @@
 from fevertrace.plans.shared_sql import as_number
 
 _RATING_INT = "try_cast(trunc(rating) AS INTEGER)"
-# The first exponent form, from one decimal to sixteen, that reads back as the rating.
-_SHORTEST_EXPONENT_FORM = " ".join(
-    f"WHEN printf('%.{n}E', rating)::DOUBLE = rating THEN printf('%.{n}E', rating)"
-    for n in range(1, 17)
-)
-_RATING_TEXT = rf"""CASE
+# DuckDB prints the shortest digits too, but switches to exponents at other sizes.
+_DIGITS = "trim(regexp_replace(abs(rating)::VARCHAR, '[.]|e.*', '', 'g'), '0')"
+_EXPONENT = f"round(log10(abs(rating) / ('0.' || {_DIGITS})::DOUBLE))::INTEGER - 1"
+_RATING_TEXT = f"""CASE
     WHEN isnan(rating) THEN 'NaN'
     WHEN isinf(rating) THEN if(rating > 0, 'Infinity', '-Infinity')
     WHEN rating = 0 OR abs(rating) >= 0.001 AND abs(rating) < 1e7 THEN rating::VARCHAR
-    ELSE regexp_replace(CASE {_SHORTEST_EXPONENT_FORM} END, 'E\+?(-?)0*', 'E\1') END"""
+    ELSE if(rating < 0, '-', '') || {_DIGITS}[1] || '.'
+         || coalesce(nullif({_DIGITS}[2:], ''), '0') || 'E' || ({_EXPONENT}) END"""
 
 STORED_RATINGS = "SELECT * FROM ratings"
 

@@ -82,7 +82,9 @@ def rank_corr(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_search_corr(spark: SparkSession, data_dir: str, n_days: int = 28) -> DataFrame:
     """Per city and day, how cold and coronavirus searches correlated over the last four weeks."""
     volumes = SEARCHES.typed(spark, data_dir, *PLACE, "search_date", "cold", FOCUS_TERM)
-    return correlation.rolling_correlation(volumes, "cold", FOCUS_TERM, PLACE, "search_date", n_days)
+    return correlation.rolling_correlation(
+        volumes, "cold", FOCUS_TERM, by=PLACE, day="search_date", n_days=n_days
+    )
 
 
 def period_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,10 @@ def series_gap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That gap in one row: how often the others lead, their largest lead, and the focus term's mean."""
+    """How often the other terms lead in the outbreak, by how much at most, and the mean gap.
+
+    The mean is taken the other way round, as the focus term minus the others.
+    """
     volumes = _dated_volumes(spark, data_dir).where(in_outbreak("search_date"))
     return summarise_gap(volumes, OTHER_TERMS, FOCUS_TERM)
 

@@ -56,7 +56,8 @@ ROLLING_SEARCH_CORR = f"""
 WITH {SEARCHES},
 used AS (SELECT * FROM searches WHERE {_PLACED_AND_DATED} AND cold NOTNULL AND coronavirus NOTNULL)
 SELECT province, city, days.search_date, count(*) AS n_pairs, {pearson("cold", "coronavirus")} AS r
-FROM (SELECT DISTINCT province, city, search_date FROM used) AS days JOIN used USING (province, city)
+FROM (SELECT DISTINCT province, city, search_date FROM used) AS days
+JOIN used USING (province, city)
 WHERE days.search_date - used.search_date BETWEEN 0 AND 27 GROUP BY 1, 2, 3
 """
 

@@ -36,6 +36,12 @@ def month(day: str) -> str:
     return f"left({day}::VARCHAR, 7)"
 
 
+def lower(text: str) -> str:
+    """Lower case by Unicode's full rules; DuckDB lacks those for dotted I and final sigma."""
+    dotted = f"replace({text}, 'İ', 'i' || chr(775))"
+    return rf"lower(regexp_replace({dotted}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+
+
 def typed(table: str, dates: tuple[str, ...] = (), numbers: tuple[str, ...] = ()) -> str:
     """A query for a table with the named text columns typed in place."""
     casts = [f"{as_date(name)} AS {name}" for name in dates]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fevertrace.functions.dates import year_month
 from fevertrace.functions.moments import mean, pearson
 from fevertrace.models.forecast import forecast_cases
-from fevertrace.models.least_squares import plane_moments, solve_plane
+from fevertrace.models.least_squares import fit_plane
 from fevertrace.operators.correlation import correlate, correlate_with_lookup, lagged_correlation
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.panels import count_per, mean_per
@@ -92,7 +92,8 @@ def _cases_with_temperature(spark: SparkSession, data_dir: str, monthly: bool) -
     cases = _on_shared_date(PATIENTS, spark, data_dir, "province")
     readings = _on_shared_date(WEATHER, spark, data_dir, "province", "avg_temp")
     if monthly:
-        cases, readings = (rows.withColumn(DAY, F.trunc(DAY, "month")) for rows in (cases, readings))
+        month = F.trunc(DAY, "month")
+        cases, readings = cases.withColumn(DAY, month), readings.withColumn(DAY, month)
     temperatures = mean_per(readings, PROVINCE_DAY, "avg_temp", "mean_temp")
     return count_per(cases, PROVINCE_DAY, "n_cases").join(temperatures, PROVINCE_DAY)
 
@@ -152,16 +153,10 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log daily cases fitted to searches and temperature together, which separates their effects."""
-    days = daily_panel(spark, data_dir).where(F.col("n_cases") > 0).dropna()
-    moments = plane_moments(F.log("n_cases"), F.col("mean_search"), F.col("mean_temp"), F.lit(1))
-    return solve_plane(days.agg(F.count("*").alias("n"), *moments)).select(
-        "n",
-        "intercept",
-        F.col("slope_u").alias("b_search"),
-        F.col("slope_v").alias("b_temp"),
-        "r_squared",
-    )
+    """Log daily cases fitted to searches and temperature together, to tell the two apart."""
+    days = daily_panel(spark, data_dir).where(F.col("n_cases") > 0)
+    fit = fit_plane(days, F.log("n_cases"), F.col("mean_search"), F.col("mean_temp"))
+    return fit.withColumnsRenamed({"slope_u": "b_search", "slope_v": "b_temp"})
 
 
 def case_forecast(

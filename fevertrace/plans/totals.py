@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fevertrace.functions.dates import year_month
+from fevertrace.functions.generators import fan_out
 from fevertrace.operators.correlation import correlate
 from fevertrace.operators.panels import count_per, mean_per
 from fevertrace.operators.quantiles import approx_quantiles
 from fevertrace.operators.ranking import top_k
-from fevertrace.operators.reshape import fan_out
 from fevertrace.plans.definitions import PLACE, QUANTILES, is_high
 from fevertrace.sources.tables import PATIENTS, SEARCHES, TERMS, WEATHER
 

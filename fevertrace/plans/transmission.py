@@ -3,22 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fevertrace.functions.generators import fan_out
 from fevertrace.operators.graph import connected_components, trace_roots
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.reshape import stack
 from fevertrace.sources.folders import checkpoint
 from fevertrace.sources.tables import PATIENTS
 
+LINK = ("patient_id", "infected_by")
 
-def _patients(reports: DataFrame) -> Lookup:
-    return Lookup(reports.select("patient_id").dropna().distinct(), ["patient_id"])
 
+def mentioned_ids(reports: DataFrame) -> DataFrame:
+    """Every ``id`` that is reported or named as a source, and whether it ``is_patient``."""
+    roles = [{"id": F.col(name), "is_patient": name == "patient_id"} for name in LINK]
+    mentions = reports.select(fan_out(roles)).dropna()
+    return checkpoint(mentions.groupBy("id").agg(F.bool_or("is_patient").alias("is_patient")))
 
-def _links(reports: DataFrame, patients: Lookup) -> DataFrame:
+
+def known_links(reports: DataFrame, ids: DataFrame) -> DataFrame:
     """``node, parent`` for every report that names another known patient as its source."""
-    named = reports.where(F.col("patient_id") != F.col("infected_by"))
-    by_source = named.select(F.col("infected_by").alias("patient_id"), named.patient_id.alias("node"))
-    return patients.attach(by_source, "semi").select("node", F.col("patient_id").alias("parent"))
+    # Unknown ids are far fewer than patients, so they make the smaller side of the join.
+    unknown = ids.where(~F.col("is_patient")).select(F.col("id").alias("parent"))
+    named = reports.select(*LINK).toDF("node", "parent").where(F.col("node") != F.col("parent"))
+    known = Lookup(unknown, ["parent"], is_stored=True).attach(named, "anti")
+    return known.select("node", "parent")
+
+
+def chosen_sources(reports: DataFrame, ids: DataFrame) -> DataFrame:
+    """One link per patient who has any: that to the smallest of their recorded sources."""
+    return known_links(reports, ids).groupBy("node").agg(F.min("parent").alias("parent"))
 
 
 def transmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +41,11 @@ def transmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     Root and generation are null where the sources lead round in a ring.
     """
     reports = PATIENTS.raw(spark, data_dir)
-    patients = _patients(reports)
-    sources = checkpoint(
-        _links(reports, patients).groupBy("node").agg(F.min("parent").alias("parent"))
-    )
-    traced = sources.join(trace_roots(sources), "node").withColumnRenamed("node", "patient_id")
+    ids = mentioned_ids(reports)
+    patients = ids.where("is_patient").select(F.col("id").alias("patient_id"))
+    traced = trace_roots(chosen_sources(reports, ids)).withColumnRenamed("node", "patient_id")
     is_root = F.isnull("parent")
-    return patients.table.join(traced, "patient_id", "left").select(
+    return patients.join(traced, "patient_id", "left").select(
         "patient_id",
         F.col("parent").alias("source_id"),
         F.when(is_root, F.col("patient_id")).otherwise(F.col("root")).alias("root_id"),
@@ -43,9 +54,9 @@ def transmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group of linked patients, named after its smallest id, with its size, reach and dates."""
+    """The size, reach and dates of each group of linked patients, named after its smallest id."""
     reports = PATIENTS.raw(spark, data_dir)
-    components = connected_components(_links(reports, _patients(reports)))
+    components = connected_components(known_links(reports, mentioned_ids(reports)))
     members = Lookup(components.toDF("patient_id", "cluster_id"), ["patient_id"])
     cases = PATIENTS.typed(spark, data_dir, "patient_id", "province", "confirmed_date")
     # The members count the patients, each once; their reports bring the provinces and dates.

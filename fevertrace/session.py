@@ -20,7 +20,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. Without ``master``, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("fevertrace").config(map={**SETTINGS, **(settings or {})})
+    chosen = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("fevertrace").config(map=chosen)
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()

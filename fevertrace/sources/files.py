@@ -9,8 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# RFC 4180: a header line, and quotes doubled rather than escaped with a backslash.
-CSV_DIALECT = {"header": True, "escape": '"'}
+from fevertrace.functions.generators import once
+
+# RFC 4180: quotes are doubled rather than escaped with a backslash, and padding is data.
+CSV_DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 # Unicode noncharacters. With a null marker that no text uses, the reader keeps "" apart from null.
 UNUSED_NULL_MARKER = chr(0xFFFF) + chr(0xFFFE)
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -24,15 +30,22 @@ def from_rows(spark: SparkSession, rows: Sequence[Sequence], names: Sequence[str
     return spark.createDataFrame(pa.Table.from_pylist(records))
 
 
-def write_csv(rows: DataFrame, path: str, n_files: int | None = None) -> None:
-    """Write a CSV folder that keeps every value, including padding, quotes and line breaks.
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a CSV folder that keeps every value, including padding, quotes and line breaks."""
+    rows.write.options(**CSV_DIALECT).csv(path, header=True)
 
-    ``n_files`` is for recipients that need a fixed number of files. Each file has one writer.
+
+def write_single_csv(rows: DataFrame, path: str) -> None:
+    """Like ``write_csv``, for a recipient who needs the folder to hold exactly one file.
+
+    A file has one writer, which limits this to what one task can copy. To leave it nothing else to
+    do, all tasks format the lines first.
     """
-    rows = rows if n_files is None else rows.repartition(n_files)
-    rows.write.csv(
-        path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_DIALECT
-    )
+    names = F.struct(*[F.lit(name) for name in rows.columns])
+    header = rows.sparkSession.range(0, 1, 1, 1).select(F.to_csv(names, CSV_DIALECT), F.lit(0))
+    records = rows.select(F.to_csv(F.struct("*"), CSV_DIALECT), F.lit(1))
+    lines = header.union(records).toDF("line", "section")
+    lines.repartition(1).sortWithinPartitions("section").select("line").write.text(path)
 
 
 def read_csv(
@@ -43,23 +56,23 @@ def read_csv(
     Files whose values may hold line breaks are read by one task each. Say ``line_breaks=False``
     where they cannot, and large files are split among tasks.
     """
-    return spark.read.csv(
+    return spark.read.options(**CSV_DIALECT).csv(
         path,
         schema=schema,
+        header=True,
         multiLine=line_breaks,
         nullValue=UNUSED_NULL_MARKER,
         enforceSchema=False,
-        **CSV_DIALECT,
     )
 
 
 def write_lines(rows: DataFrame, column: str, path: str) -> None:
     """Write a text column as UTF-8 files, one line per row."""
-    line = F.col(column)
+    lines, line = rows.select(once(F.col(column)).alias("line")), F.col("line")
     opens_file = F.monotonically_increasing_id() % ROWS_PER_PARTITION_ID == 0
-    # Readers take a U+FEFF that opens a file for a byte order mark, so such a line needs a real one.
+    # Readers drop a U+FEFF that opens a file as a byte order mark, so such a line gets a second.
     mark = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
-    rows.select(F.concat(mark, line)).write.text(path)
+    lines.select(F.concat(mark, line)).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "value") -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fevertrace.functions.generators import once
 from fevertrace.functions.parsing import parse_date, parse_number
 
 ARRIVAL = "reported_at"
@@ -56,16 +57,12 @@ class Table:
 def parse_columns(
     rows: DataFrame, columns: Sequence[str], parser: Callable[[Column], Column]
 ) -> DataFrame:
-    """Replace those of ``columns`` that are present by their parsed values, in place.
-
-    The values come out of a one-row generator. Catalyst would copy a plain projection into every
-    filter and join condition above it, and parse each value two or three times.
-    """
+    """Replace those of ``columns`` that are present by their parsed values, in place."""
     names = rows.columns
     parsed = [parser(F.col(name)).alias(name) for name in names if name in columns]
     if not parsed:
         return rows
-    generated = rows.withColumn("_parsed", F.explode(F.array(F.struct(*parsed))))
+    generated = rows.withColumn("_parsed", once(F.struct(*parsed)))
     return generated.select(*[f"_parsed.{name}" if name in columns else name for name in names])
 
 

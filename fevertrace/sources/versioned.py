@@ -52,16 +52,18 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of some partitions, or of all. Later changes do not affect them."""
-        current = self.manifest()
-        if current.version == 0:
-            raise FileNotFoundError(f"no table has been stored in {self.path}")
-        return self._read(current, partitions)
+        return self._read(self.manifest(), partitions)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of the named partitions, or of the whole table."""
         current = self.manifest()
         self._commit(current, rows, partitions, current.last_batch)
 
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table by a function of it. Fails if another writer gets in between."""
+        current = self.manifest()
+        self._commit(current, change(self._read(current, None)), None, current.last_batch)
+
     def merge(
         self,
         changes: DataFrame,
@@ -99,6 +101,8 @@ class VersionedTable:
         ]
 
     def _read(self, manifest: Manifest, partitions: Collection[str] | None) -> DataFrame:
+        if manifest.version == 0:
+            raise FileNotFoundError(f"no table has been stored in {self.path}")
         schema = StructType.fromJson(manifest.schema)
         folders = [
             f"{self.path}/{folder}"

@@ -111,7 +111,7 @@ def track_search_weather(searches: DataFrame, readings: DataFrame, path: str) ->
 
 
 def read_search_weather(spark: SparkSession, path: str) -> DataFrame:
-    """The provinces and days that ``track_search_weather`` has seen on both sides, with the means."""
+    """The means of the provinces and days that ``track_search_weather`` has seen on both sides."""
     matched = VersionedTable(spark, path).read().dropna(subset=["n_searches", "n_readings"])
     return matched.select(
         "province",

@@ -1,14 +1,17 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from fevertrace.sources import tables
 
 # DuckDB's name for each Spark type that the results use.
 SQL_TYPES = {
@@ -20,13 +23,56 @@ SQL_TYPES = {
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
 }
+ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+SOURCES = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
+
+
+def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    """The rows under a schema such as ``"name string, n bigint"``."""
+    columns = dict(column.split() for column in schema.split(","))
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    fields = {name: ARROW_TYPES[data_type] for name, data_type in columns.items()}
+    return pa.Table.from_pylist(records, pa.schema(fields))
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    """A DataFrame of the given rows, handed over through Arrow so that no Python worker starts."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    """A DataFrame of the rows, handed over through Arrow so that no Python worker starts."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
+    """Make a data folder with the given rows in each named source table."""
+    folder.mkdir(exist_ok=True)
+    for name, content in rows.items():
+        pq.write_table(arrow_table(SOURCES[name].schema, content), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def assert_near_rank(
+    value: float | None, values: Sequence[float], share: float, error: float = 0.01
+) -> None:
+    """The value is one of the values, within ``error * n + 1`` places of its share of them."""
+    if not values:
+        assert value is None
+        return
+    first, last = sum(x < value for x in values) + 1, sum(x <= value for x in values)
+    slack = error * len(values) + 1
+    assert first <= last
+    assert first - slack <= share * len(values) <= last + slack
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
