@@ -2,9 +2,13 @@
 
 Spark's own casts accept too much for this: ``2020`` and ``2020-03-04 or so`` as dates, ``7d`` and
 ``0x1p3`` as numbers. Each parser therefore checks the shape first and leaves the rest to the cast.
+A regular expression costs more than the cast itself, so the usual shape is recognised without one.
 """
 
 import math
+from functools import reduce
+from operator import or_
+from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,12 +20,22 @@ DECIMAL_CHARACTERS = r"^[-+.0123456789eE ]+\z"
 
 def parse_date(text: Column) -> Column:
     """A real ``yyyy-M-d`` day of the years 0001 to 9999; outer spaces are ignored."""
-    return F.when(text.rlike(DATE_SHAPE), text.try_cast("date"))
+    usual_shape = (
+        (F.octet_length(text) == 10)
+        & (text >= "0001")
+        & (F.instr(text, "-") == 5)
+        & (text.substr(8, 1) == "-")
+        & F.lit(digits).contains(text.substr(10, 1))
+    )
+    return F.when(usual_shape | text.rlike(DATE_SHAPE), text.try_cast("date"))
 
 
 def parse_number(text: Column) -> Column:
     """A decimal, with optional sign and exponent, that is finite as a double."""
-    return finite(F.when(text.rlike(DECIMAL_CHARACTERS), text.try_cast("double")))
+    starts_unpadded = text >= "+"
+    ends_with_digit = reduce(or_, map(text.endswith, digits))
+    usual_shape = starts_unpadded & ends_with_digit & ~text.contains("x") & ~text.contains("X")
+    return finite(F.when(usual_shape | text.rlike(DECIMAL_CHARACTERS), text.try_cast("double")))
 
 
 def finite(number: Column) -> Column:

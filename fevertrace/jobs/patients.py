@@ -8,7 +8,7 @@ from fevertrace.functions.records import csv_fields
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.ranking import greatest_per_key
 from fevertrace.operators.reshape import stack, stack_labelled
-from fevertrace.sources.folders import new_folder, publishing
+from fevertrace.sources.folders import materialise, new_folder, publishing
 from fevertrace.sources.tables import ARRIVAL, PATIENTS, UPLOADS
 from fevertrace.sources.versioned import VersionedTable
 
@@ -77,15 +77,15 @@ class PatientRegister:
         """Add new patients, and replace those for whom an upload has a later version."""
         well_formed, _ = split_uploads(uploads)
         versions = well_formed.withColumnRenamed("uploaded_at", "updated_at")
-        latest = _current_versions(versions.withColumn("was_reported", F.lit(False)))
-        changes = Lookup(latest, ["patient_id"])
+        changes = materialise(_current_versions(versions.withColumn("was_reported", F.lit(False))))
+        mentioned = Lookup(changes.select("patient_id"), ["patient_id"], is_stored=True)
 
         def merge(stored: DataFrame) -> DataFrame:
-            if not changes.is_small:
-                return _current_versions(stack([stored, changes.table]))
+            if not mentioned.is_small:
+                return _current_versions(stack([stored, changes]))
             # Patients whom a small upload does not mention are copied without being shuffled.
-            contested = stack([changes.attach(stored, "semi"), changes.table])
-            return stack([changes.attach(stored, "anti"), _current_versions(contested)])
+            contested = stack([mentioned.attach(stored, "semi"), changes])
+            return stack([mentioned.attach(stored, "anti"), _current_versions(contested)])
 
         self.table.update(merge)
 

@@ -16,7 +16,7 @@ from fevertrace.functions.numeric import clamp
 from fevertrace.functions.parsing import finite
 from fevertrace.models.least_squares import fit_ridge
 from fevertrace.operators.series import fill_calendar
-from fevertrace.sources.folders import checkpoint
+from fevertrace.sources.folders import materialise
 
 HORIZON_DAYS = 7
 # No feature looks further back than this.
@@ -40,7 +40,7 @@ def forecast_cases(panel: DataFrame, first_day: date, last_day: date) -> DataFra
     on the days before ``first_day``, and covers the provinces that had a case by then. A forecast
     uses only what is dated at least a week before its day.
     """
-    history = checkpoint(_history(panel, first_day, last_day))
+    history = materialise(_history(panel, first_day, last_day))
     case_totals = [name for name in history.columns if name.startswith("cases_")]
     national = history.groupBy("panel_date").agg(
         *[F.sum(name).alias(f"all_{name}") for name in case_totals],

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fevertrace.functions.moments import mean, varies
-from fevertrace.sources.folders import checkpoint
+from fevertrace.sources.folders import materialise
 
 GRID_SIDE = 64
 # Cutting cells four times finer multiplies the occupied ones by at most 16, up to GRID_SIDE².
@@ -30,7 +30,7 @@ def cluster_points(
     nearer to a point than its own by more than twice the ``tolerance``.
     """
     position = {"_x": F.round(x, DECIMALS), "_y": F.round(y, DECIMALS)}
-    placed = checkpoint(points.withColumns(position))
+    placed = materialise(points.withColumns(position))
     cells, weights = _condense(placed)
     if len(cells) == 0:
         anchors = centres = np.zeros((1, 2))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from fevertrace.operators.ranking import top_k
 from fevertrace.operators.words import by_frequency
 from fevertrace.sources.files import from_rows
-from fevertrace.sources.folders import checkpoint
+from fevertrace.sources.folders import checkpoint, materialise
 
 # An update learns from all documents up to this number, and beyond it from a share of them.
 DOCUMENTS_PER_UPDATE = 1024
@@ -41,7 +41,7 @@ def learn_topics(
     The most frequent words have a feature each and all others share hashed ones. So every word
     counts, yet the model and each document's vector have a fixed size, however long the document.
     """
-    counts = checkpoint(counts)
+    counts = materialise(counts)
     totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
     named = top_k(totals, by_frequency(), n_named_words).select("word", "place")
     vocabulary = [row.word for row in sorted(named.collect(), key=lambda row: row.place)]

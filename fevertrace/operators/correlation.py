@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fevertrace.functions import moments
 from fevertrace.functions.generators import fan_out
 from fevertrace.operators.joins import Lookup
-from fevertrace.operators.ranking import cumulative_counts
-from fevertrace.operators.reshape import pad_groups
-from fevertrace.sources.folders import checkpoint
+from fevertrace.operators.ranking import cumulative_counts, sort_key
+from fevertrace.operators.reshape import with_all_groups
+from fevertrace.sources.folders import materialise
 
 Nulls = Literal["zero", "skip"]
 
@@ -42,25 +42,37 @@ def pairwise_correlations(
     numbers = {name: F.col(name).cast("double") for name in columns}
     if nulls == "zero":
         numbers = {name: F.zeroifnull(number) for name, number in numbers.items()}
-    values = pad_groups(rows.withColumns(numbers), groups)
 
-    def sides(name: str, other: str) -> tuple[Column, Column]:
-        value = F.when(F.isnotnull(other), F.col(name)) if nulls == "skip" else F.col(name)
-        return value, moments.variance(value)
+    def side(name: str, other: str) -> Column:
+        return F.when(F.isnotnull(other), F.col(name)) if nulls == "skip" else F.col(name)
+
+    pairs = list(combinations(columns, 2))
+    summaries = F.array(*[F.struct(*_pair_moments(side(a, b), side(b, a))) for a, b in pairs])
+    per_group = rows.withColumns(numbers).groupBy(*by).agg(summaries.alias("pairs"))
+    per_pair = with_all_groups(per_group, groups).select(
+        *by,
+        fan_out(
+            {"col_a": a, "col_b": b, "pair": F.col("pairs")[position]}
+            for position, (a, b) in enumerate(pairs)
+        ),
+    )
+    return _with_r(per_pair.select(*by, "col_a", "col_b", "pair.*"))
 
-    def summary(name_a: str, name_b: str) -> dict[str, object]:
-        (x, var_x), (y, var_y) = sides(name_a, name_b), sides(name_b, name_a)
-        pair = {"col_a": name_a, "col_b": name_b, "n_pairs": F.count(x)}
-        return pair | {"cov": F.covar_pop(x, y), "var_x": var_x, "var_y": var_y}
 
-    pairs = fan_out(summary(name_a, name_b) for name_a, name_b in combinations(columns, 2))
-    return _with_r(values.groupBy(*by).agg(pairs))
+def _pair_moments(x: Column, y: Column) -> list[Column]:
+    return [
+        F.count(x).alias("n_pairs"),
+        F.covar_pop(x, y).alias("cov"),
+        moments.variance(x).alias("var_x"),
+        moments.variance(y).alias("var_y"),
+    ]
 
 
 def _with_r(summaries: DataFrame) -> DataFrame:
-    """Replace the columns ``cov, var_x, var_y`` by the correlation ``r``."""
+    """Replace the moments by the correlation ``r``."""
     names = ("cov", "var_x", "var_y")
-    return summaries.withColumn("r", moments.correlation(*map(F.col, names))).drop(*names)
+    r = moments.correlation(*map(F.col, names))
+    return summaries.withColumns({"n_pairs": F.zeroifnull("n_pairs"), "r": r}).drop(*names)
 
 
 def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -68,11 +80,11 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Ranks are exact, and equal values share the mean of theirs. Only distinct values are ranked.
     """
-    complete = checkpoint(rows.select(*columns).dropna())
+    complete = materialise(rows.select(*columns).dropna())
     values = complete.select(F.posexplode(F.array(*columns)).alias("position", "value"))
     mean_rank = (F.col("n_below") + (F.col("n") + 1) / 2).alias("_rank")
     distributions = cumulative_counts(values, "value", ["position"])
-    ranks = checkpoint(distributions.select("position", "value", mean_rank))
+    ranks = materialise(distributions.select("position", "value", mean_rank))
     ranked = complete
     for position, name in enumerate(columns):
         own = ranks.where(F.col("position") == position).select(F.col("value").alias(name), "_rank")
@@ -102,7 +114,7 @@ def correlate_with_lookup(
     n, mean_x, value_y = F.col("_n"), F.col("_mean"), F.col(y).cast("double")
     within_keys = moments.weighted_mean(F.col("_variance"), n)
     pooled = summaries.agg(
-        F.zeroifnull(F.sum(n)).alias("n_pairs"),
+        F.sum(n).alias("n_pairs"),
         moments.weighted_covariance(mean_x, value_y, n).alias("cov"),
         (within_keys + moments.weighted_variance(mean_x, n)).alias("var_x"),
         moments.weighted_variance(value_y, n).alias("var_y"),
@@ -123,27 +135,24 @@ def rolling_correlation(
         rows.dropna(subset=[*by, day, x, y])
         .groupBy(*by, F.unix_date(day).alias("day_no"))
         .agg(
-            F.count("*").alias("n"),
+            *_pair_moments(F.col(x), F.col(y)),
             moments.mean(F.col(x)).alias("mean_x"),
             moments.mean(F.col(y)).alias("mean_y"),
-            moments.variance(F.col(x)).alias("var_x"),
-            moments.variance(F.col(y)).alias("var_y"),
-            F.covar_pop(x, y).alias("cov"),
         )
     )
     own_block = F.floor(F.col("day_no") / n_days)
     is_own = own_block == F.col("block")
-    block = Window.partitionBy(*by, "block").orderBy("day_no")
+    block = Window.partitionBy("sort_key", *by, "block").orderBy("day_no")
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def deviation(mean: Column) -> Column:
         return mean - F.first(F.when(is_own, mean), ignorenulls=True).over(whole_block)
 
     blocks = daily.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
-    deviations = blocks.withColumns(
+    deviations = blocks.withColumn("sort_key", sort_key(*by, "block")).withColumns(
         {"dx": deviation(F.col("mean_x")), "dy": deviation(F.col("mean_y"))}
     )
-    n, dx, dy = F.col("n"), F.col("dx"), F.col("dy")
+    n, dx, dy = F.col("n_pairs"), F.col("dx"), F.col("dy")
     terms = {
         "n_pairs": n,
         "sum_x": n * dx,

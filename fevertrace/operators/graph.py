@@ -1,14 +1,16 @@
 """Chains and clusters in a graph, in a number of passes that grows with the log of its depth.
 
 No step gathers a cluster or a node's neighbours in one place, and joins on a node that much of the
-graph points to are salted. Each pass is checkpointed.
+graph points to are salted. Each pass is stored, so lineage stays short.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fevertrace.functions.moments import varies
 from fevertrace.operators.joins import Lookup
-from fevertrace.sources.folders import checkpoint
+from fevertrace.operators.reshape import stack
+from fevertrace.sources.folders import materialise
 
 # Further jumps through a table that has been broadcast cost no shuffle, and save whole passes.
 JUMPS_WHEN_BROADCAST = 5
@@ -28,11 +30,13 @@ def trace_roots(links: DataFrame) -> DataFrame:
         "depth": F.lit(1).cast("bigint"),
         "arrived": F.lit(False),
     }
-    walks = checkpoint(links.withColumns(first_step))
-    while _can_arrive(pointers := _pointers(walks)):
-        walks = checkpoint(_advance(walks, pointers))
     arrived = F.col("arrived")
-    return walks.select(
+    finished, latest = [], materialise(links.withColumns(first_step))
+    while _can_arrive(pointers := _pointers(stack([*finished, latest]))):
+        finished.append(latest.where(arrived))
+        moving = latest.where(~arrived)
+        latest = materialise(_advance(moving, pointers.narrowed_to(moving)))
+    return stack([*finished, latest]).select(
         *links.columns,
         F.when(arrived, F.col("ancestor")).alias("root"),
         F.when(arrived, F.col("depth")).alias("depth"),
@@ -61,18 +65,17 @@ def _can_arrive(pointers: Lookup) -> bool:
     return reach is not None and pointers.summary.deepest == reach - 1
 
 
-def _advance(walks: DataFrame, pointers: Lookup) -> DataFrame:
+def _advance(moving: DataFrame, pointers: Lookup) -> DataFrame:
     # An ancestor that points nowhere is a root.
     jump = {
         "ancestor": F.coalesce("next_ancestor", "ancestor"),
         "depth": F.col("depth") + F.zeroifnull("next_depth"),
         "arrived": F.coalesce("next_arrived", F.lit(True)),
     }
-    jumped = [jump.get(name, F.col(name)).alias(name) for name in walks.columns]
-    moving = walks.where(~F.col("arrived"))
+    jumped = [jump.get(name, F.col(name)).alias(name) for name in moving.columns]
     for _ in range(JUMPS_WHEN_BROADCAST if pointers.is_small else 1):
         moving = pointers.attach(moving, "left").select(*jumped)
-    return walks.where("arrived").union(moving)
+    return moving
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,32 +86,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes that still have an edge.
     """
     stages = []
-    remaining = _ordered_edges(edges)
-    while True:
-        hooks = remaining.groupBy("node").agg(F.min("neighbour").alias("parent"))
-        roots = Lookup(trace_roots(hooks).select("node", "root"), ["node"], is_stored=True)
+    while edges is not None:
+        roots, edges = _shrink_trees(edges)
         stages.append(roots)
-        one_end_moved = _move_to_roots(remaining, roots).toDF("neighbour", "node")
-        remaining = _ordered_edges(_move_to_roots(one_end_moved, roots))
-        if remaining.isEmpty():
-            break
 
     # Later stages are the smaller ones, so their roots are handed back from the last to the first.
     labels = stages.pop()
     for earlier in reversed(stages):
-        moved = _move_to_roots(earlier.table.toDF("member", "node"), labels)
-        labels = Lookup(labels.table.union(moved), ["node"])
-    roots = labels.table.select("root").distinct()
-    return labels.table.union(roots.select("root", "root")).toDF("node", "component")
+        later = Lookup(labels, ["node"])
+        labels = later.table.union(_move_to_roots(earlier.toDF("member", "node"), later))
+    roots = labels.select("root").distinct()
+    return labels.union(roots.select("root", "root")).toDF("node", "component")
 
 
-def _ordered_edges(edges: DataFrame) -> DataFrame:
-    """The distinct edges between different nodes, each from the greater node to the smaller."""
+def _shrink_trees(edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``node, root`` for the hooked nodes, and the edges left between trees if there are any."""
     one, other = map(F.col, edges.columns)
-    ordered = edges.where(one != other).select(
+    downward = edges.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour")
     )
-    return checkpoint(ordered.distinct())
+    hooks = downward.groupBy("node").agg(
+        F.min("neighbour").alias("parent"), varies(F.col("neighbour")).alias("forks")
+    )
+    trees = trace_roots(hooks)
+    roots = trees.select("node", "root")
+
+    # The only downward edge of a node is its hook, and cannot lead to another tree.
+    forks = Lookup(trees.where("forks").select("node", "root"), ["node"], is_stored=True)
+    if forks.summary.n_rows == 0:
+        return roots, None
+    spare = materialise(forks.attach(downward).select("root", "neighbour").distinct())
+    from_roots = spare.toDF("start", "node")
+    far_roots = Lookup(roots, ["node"], is_stored=True).narrowed_to(from_roots)
+    between_trees = materialise(_move_to_roots(from_roots, far_roots).where("start != node"))
+    return roots, None if between_trees.isEmpty() else between_trees
 
 
 def _move_to_roots(rows: DataFrame, roots: Lookup) -> DataFrame:

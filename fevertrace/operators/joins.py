@@ -1,4 +1,4 @@
-"""Joining many rows to a table with one row per key, whatever its size and however hot a key."""
+"""Joining rows to a table with one row per key, whatever its size and however hot a key is."""
 
 import math
 from collections.abc import Sequence
@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from fevertrace.operators.sketches import frequent_values
-from fevertrace.sources.folders import checkpoint
+from fevertrace.sources.folders import materialise
 
 BROADCAST_LIMIT_SETTING = "spark.fevertrace.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+BYTES_PER_FIELD = 8
 # No key with a smaller share of the rows is treated as hot, so at most 2 / share keys are.
 MIN_HOT_SHARE = 0.001
 # A hot key is cut into pieces so small that this many of them make one task's fair load.
 PIECES_PER_TASK = 64
-BYTES_PER_FIELD = 8
 
 
 class Lookup:
@@ -25,7 +25,7 @@ class Lookup:
     It is broadcast if it fits ``spark.fevertrace.broadcastLimitBytes``. Otherwise both sides are
     shuffled, and the hot keys of the other side are salted.
 
-    ``is_stored`` says that the table comes straight from files or a checkpoint and needs no other.
+    ``is_stored`` says that the table comes straight from files, and need not be stored again.
     ``statistics`` are named aggregates to take in the same pass as the size, into ``summary``.
     """
 
@@ -36,10 +36,10 @@ class Lookup:
         is_stored: bool = False,
         statistics: Sequence[Column] = (),
     ) -> None:
-        self.table = table if is_stored else checkpoint(table)
+        self.table = table if is_stored else materialise(table)
         self.keys = list(keys)
-        n_bytes = F.zeroifnull(F.sum(_row_bytes(table))).alias("n_bytes")
         n_rows = F.count("*").alias("n_rows")
+        n_bytes = F.zeroifnull(F.sum(_row_bytes(table))).alias("n_bytes")
         self.summary = self.table.agg(n_rows, n_bytes, *statistics).first()
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_small = self.summary.n_bytes <= int(limit)
@@ -56,21 +56,32 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         n_salts = _count_salts(rows if same_keys is None else same_keys, self.keys)
+        if n_salts is None:
+            return rows.join(self.table, self.keys, how)
         # The partition id spreads exact copies of a row too. Unlike a random number, the salt is
         # the same when a lost task is run again.
         salt = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), n_salts)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return rows.withColumn("_salt", salt).join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
+    def narrowed_to(self, stored_rows: DataFrame) -> "Lookup":
+        """Only the entries that a few rows ask for, found without shuffling a large table."""
+        if self.is_small:
+            return self
+        wanted = Lookup(stored_rows.select(*self.keys), self.keys, is_stored=True)
+        if wanted.is_small and 2 * wanted.summary.n_rows < self.summary.n_rows:
+            return Lookup(wanted.attach(self.table, "semi"), self.keys)
+        return self
+
 
-def _count_salts(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many pieces to cut a row's key: 1, unless the key would fill half a task."""
+def _count_salts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces to cut each row's key; None if no key would fill even half a task."""
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
     hot_share = max(0.5 / n_tasks, MIN_HOT_SHARE)
     hot = frequent_values(rows.select(key_hash.alias("key")), "key", hot_share).collect()
     if not hot:
-        return F.lit(1)
+        return None
     hashes = [row.key for row in hot]
     pieces = [math.ceil(row.n_estimate / row.total * n_tasks * PIECES_PER_TASK) for row in hot]
     pieces_by_hash = F.map_from_arrays(F.lit(hashes), F.lit(pieces))

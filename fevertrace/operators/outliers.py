@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fevertrace.functions.moments import weighted_mean, weighted_variance
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.reshape import stack
-from fevertrace.sources.folders import checkpoint
+from fevertrace.sources.folders import materialise
 
 # A value exactly on the limit stays, whichever way the limit was rounded.
 ROUNDING_SLACK = 1 + 1e-12
@@ -30,7 +30,7 @@ def clipped_means(
     is packed into a row and clipped there; larger ones stay spread out and take a job per pass.
     """
     keys = list(by)
-    histograms = checkpoint(
+    histograms = materialise(
         rows.dropna(subset=[*keys, value])
         .groupBy(*keys, F.col(value).cast("double").alias("value"))
         .agg(F.count("*").alias("weight"))
@@ -120,5 +120,5 @@ def _clip_in_passes(histograms: DataFrame, keys: list[str], n_deviations: float)
         groups = Lookup(summaries, keys)
         finished.append(groups.table.where("settled"))
         goes_on = ~F.col("settled") & _within(value, F.col("mean"), F.col("reach"))
-        remaining = checkpoint(groups.attach(remaining).where(goes_on).select(*histograms.columns))
+        remaining = materialise(groups.attach(remaining).where(goes_on).select(*histograms.columns))
     return stack(finished).select(*keys, F.col("n_start").alias("n"), "n_kept", "mean")

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, St
 from fevertrace.functions.generators import fan_out
 from fevertrace.functions.parsing import finite, is_blank, parse_date, parse_number
 from fevertrace.operators.quantiles import quantile_sketch
-from fevertrace.operators.reshape import listing, pad_groups
+from fevertrace.operators.reshape import listing, stack
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -144,7 +144,7 @@ def count_parse_losses(rows: DataFrame, dates: Sequence[str], numbers: Sequence[
 def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a count of 0 for each column, so that an empty table still lists its columns."""
     names = listing(counts.sparkSession, "column_name", columns)
-    return pad_groups(counts, names.withColumn("n", F.lit(0)))
+    return stack([counts, names.withColumn("n", F.lit(0))])
 
 
 def _rows_where(condition: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fevertrace.functions.generators import fan_out
 from fevertrace.operators.ranking import cumulative_counts
+from fevertrace.operators.reshape import with_all_groups
 
 
 def quantile_sketch(value: Column, probs: Sequence[float], rank_error: float) -> Column:
@@ -25,8 +26,12 @@ def approx_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     rank_error: float = 0.01,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """One row of ``column_name, prob, n, quantile`` per group, column and share, in one pass."""
+    """One row of ``column_name, prob, n, quantile`` per group, column and share, in one pass.
+
+    Groups listed in ``groups`` are reported even without rows.
+    """
     sketches = rows.groupBy(*by).agg(
         *[
             F.struct(
@@ -40,13 +45,13 @@ def approx_quantiles(
         {
             "column_name": name,
             "prob": prob,
-            "n": F.col(name)["n"],
-            "quantile": F.col(name)["quantiles"][position],
+            "n": F.zeroifnull(f"{name}.n"),
+            "quantile": F.col(f"{name}.quantiles")[position],
         }
         for name in columns
         for position, prob in enumerate(probs)
     )
-    return sketches.select(*by, records)
+    return with_all_groups(sketches, groups).select(*by, records)
 
 
 def exact_quantiles(
@@ -56,18 +61,18 @@ def exact_quantiles(
 
     The quantile is the value at position ``share * n``, rounded up, in ascending order.
     """
-    values = rows.select(
-        *by,
-        fan_out({"column_name": name, "value": F.nanvl(name, F.lit(None))} for name in columns),
-    )
-    keys = [*by, "column_name"]
+    numbers = F.array(*[F.nanvl(name, F.lit(None)) for name in columns])
+    values = rows.select(*by, F.posexplode(numbers).alias("position", "value"))
+    keys = [*by, "position"]
     n_through = F.col("n_below") + F.col("n")
     quantiles = [
         value_at_share(F.col("value"), n_through, F.col("n_group"), prob).alias(name)
         for name, prob in probs.items()
     ]
     distribution = cumulative_counts(values, "value", keys)
-    return distribution.groupBy(*keys).agg(F.sum("n").alias("n"), *quantiles)
+    column_name = F.lit(list(columns))[F.col("position")].alias("column_name")
+    summary = distribution.groupBy(*keys).agg(F.sum("n").alias("n"), *quantiles)
+    return summary.select(*by, column_name, "n", *probs)
 
 
 def value_at_share(value: Column, n_through: Column, n_group: Column, prob: float) -> Column:

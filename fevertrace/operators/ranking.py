@@ -8,18 +8,27 @@ from pyspark.sql import functions as F
 
 from fevertrace.operators.reshape import stack
 from fevertrace.sources.files import ROWS_PER_PARTITION_ID
-from fevertrace.sources.folders import checkpoint
+from fevertrace.sources.folders import checkpoint, materialise
 
 Order = Sequence[Column | str]
 
 
+def sort_key(*keys: str) -> Column:
+    """A hash of a window's keys, to put before them.
+
+    Spark's sort is fast only as long as the first eight bytes decide, and ids tend to share those.
+    """
+    return F.xxhash64(*keys)
+
+
 def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows in ``order``, overall or per group, numbered from 1 in ``place``.
 
     Every task keeps only its own first ``k`` rows of each group before anything is shuffled.
     """
     candidates = rows if by else rows.orderBy(*order).limit(k)
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    groups = [sort_key(*by), *by] if by else []
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return candidates.withColumn("place", place).where(F.col("place") <= k)
 
 
@@ -52,8 +61,8 @@ def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFra
     it may be of any size.
     """
     counts = rows.groupBy(*by, value).agg(F.count(value).alias("n"))
-    # The ranges come from a sample; the checkpoint makes both uses below see the same ones.
-    ranges = checkpoint(
+    # The ranges come from a sample; storing them makes both uses below see the same ones.
+    ranges = materialise(
         counts.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id())
     )
     group = Window.partitionBy(*by)

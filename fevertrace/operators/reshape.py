@@ -22,6 +22,6 @@ def listing(spark: SparkSession, column: str, values: Sequence[object]) -> DataF
     return spark.tvf.explode(F.lit(list(values))).toDF(column)
 
 
-def pad_groups(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Add a row of nulls for each of ``groups``, so that aggregates report empty groups too."""
-    return rows if groups is None else stack([rows, groups])
+def with_all_groups(summary: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Add a row of nulls for each of ``groups`` that a summary lacks because it had no rows."""
+    return summary if groups is None else groups.join(summary, groups.columns, "left")

@@ -20,24 +20,31 @@ def sample_per_group(rows: DataFrame, by: Sequence[str], size: int, seed: int =
     The times depend on the content alone, not on how the rows are ordered or split into files.
     """
     columns = rows.columns
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    # Joining on a struct lets null keys match.
+    group = F.struct(*by).alias("_group")
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("n_group")).select(group, "n_group")
+    distinct = (
+        rows.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .select("*", group, fingerprint(columns, seed).alias("_fingerprint"))
+    )
 
-    def next_wait(elapsed: Column, position: Column) -> Column:
+    def wait(position: Column) -> Column:
         # The first of m exponential waits takes 1/m as long as one, so a row with millions of
         # copies needs only its first few times.
         waiting = F.col("_copies") - position + 1
-        return elapsed - F.log(_uniform(F.col("_fingerprint"), position)) / waiting
+        return -F.log(_uniform(F.col("_fingerprint"), position)) / waiting
 
-    positions = F.sequence(F.lit(1), F.least("_copies", F.lit(size)))
-    timed = distinct.select(
-        "*", fingerprint(columns, seed).alias("_fingerprint"), F.explode(positions).alias("_copy")
-    ).withColumn("_time", F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), next_wait))
+    # Rows that finish long after the sample must be full need not be sorted. The chance that it is
+    # not full by then is below 1e-40 (Meng 2013, "Scalable simple random sampling").
+    expected_earlier = -F.expm1(-wait(F.lit(1))) * F.col("n_group")
+    in_time = expected_earlier <= 2 * size + 400
+    contenders = Lookup(sizes, ["_group"]).attach(distinct).where(in_time)
 
-    # Joining on a struct lets null keys match.
-    group = F.struct(*by).alias("_group")
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("n_group")).select(group, "n_group")
-    drawn = top_k(timed, ["_time"], size, by).select(*columns, group)
-    return drawn.join(sizes, "_group").drop("_group")
+    copy = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size))))
+    time = F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), lambda past, n: past + wait(n))
+    timed = contenders.withColumn("_copy", copy).withColumn("_time", time)
+    return top_k(timed, ["_time"], size, by).select(*columns, "n_group")
 
 
 def _uniform(*seeds: Column) -> Column:

@@ -14,6 +14,7 @@ from fevertrace.functions.generators import once
 from fevertrace.functions.text import fold_word, has_word, split_words
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.ranking import Order, top_k
+from fevertrace.sources.folders import materialise
 
 
 def explode_words(lines: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -107,3 +108,13 @@ def widespread_words(documents: DataFrame, text: str, by: str, min_share: float)
         .select(*counts.columns, share.alias("document_share"))
         .where(F.col("document_share") >= min_share)
     )
+
+
+def score_distinctiveness(counts: DataFrame, document: str) -> DataFrame:
+    """Add ``n_documents`` that use each word, and its tf-idf ``score`` in each document."""
+    counts = materialise(counts)
+    n_all = counts.select(document).distinct().count()
+    usage = Lookup(counts.groupBy("word").agg(F.count("*").alias("n_documents")), ["word"])
+    # Rounding makes scores tie that are equal on paper, such as 2·ln(2) and ln(4).
+    score = F.rint(F.col("n") * F.log(n_all / F.col("n_documents")) * 1e9) / 1e9
+    return usage.attach(counts).select(*counts.columns, "n_documents", score.alias("score"))

@@ -12,7 +12,7 @@ from fevertrace.operators import keys, profiling
 from fevertrace.operators.cohorts import matching_rows
 from fevertrace.operators.ranking import top_k
 from fevertrace.operators.reshape import stack, stack_labelled
-from fevertrace.sources.folders import checkpoint
+from fevertrace.sources.folders import materialise
 from fevertrace.sources.tables import (
     ARRIVAL,
     PATIENTS,
@@ -106,7 +106,7 @@ def key_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def province_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a province with the most used one that means the same, to repair joins."""
     provinces = stack(table.raw(spark, data_dir).select("province") for table in STUDY_TABLES)
-    spellings = checkpoint(
+    spellings = materialise(
         provinces.where(~is_blank(F.col("province")))
         .groupBy("province")
         .agg(F.count("*").alias("n_rows"))

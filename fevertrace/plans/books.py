@@ -64,6 +64,14 @@ def top_words_per_book(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) -
     return top_k(_content_words_per_book(spark, data_dir), words.by_frequency(), k, by=["book_id"])
 
 
+def distinctive_words_per_book(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each book apart: frequent in it, and used by few of the other books."""
+    counts = words.count_words(BOOK_LINES.raw(spark, data_dir), "line_text", by=["book_id"])
+    scored = words.score_distinctiveness(counts, "book_id").where(F.col("score") > 0)
+    ranked = top_k(scored, [F.desc("score"), "word"], k, by=["book_id"])
+    return ranked.withColumnRenamed("n_documents", "n_books")
+
+
 def book_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's length, its vocabulary, and how much of it the stop list removes."""
     lines, stop_words = BOOK_LINES.raw(spark, data_dir), STOPWORDS.raw(spark, data_dir)

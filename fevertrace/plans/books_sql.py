@@ -58,3 +58,14 @@ SELECT words.lang, word, count(DISTINCT doc_id) AS n_documents, count(*) AS n,
 FROM words JOIN sizes ON words.lang IS NOT DISTINCT FROM sizes.lang
 GROUP BY words.lang, word, size HAVING 2 * n_documents >= size
 """
+
+DISTINCTIVE_WORDS_PER_BOOK = f"""
+WITH {WORDS},
+counts AS (SELECT book_id, word, count(*) AS n FROM words GROUP BY 1, 2),
+scored AS (
+    SELECT *, count(*) OVER (PARTITION BY word) AS n_books,
+           round(n * ln(count(DISTINCT book_id) OVER () / n_books), 9) AS score
+    FROM counts)
+SELECT *, (row_number() OVER (PARTITION BY book_id ORDER BY score DESC, word))::INTEGER AS place
+FROM scored WHERE score > 0 QUALIFY place <= 10
+"""

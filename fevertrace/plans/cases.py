@@ -1,5 +1,7 @@
 """The course of the epidemic, from the case reports. Every report counts, repeats included."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,11 +9,13 @@ from fevertrace.functions.dates import year_month
 from fevertrace.functions.generators import fan_out
 from fevertrace.functions.moments import weighted_mean
 from fevertrace.models.logistic import fit_logistic
+from fevertrace.models.survival import cumulative_incidence
+from fevertrace.operators.panels import count_per
 from fevertrace.operators.quantiles import value_at_share
 from fevertrace.operators.sampling import sample_per_group
 from fevertrace.operators.series import daily_curve, with_prior_mean
 from fevertrace.operators.sketches import distinct_rollup
-from fevertrace.sources.folders import checkpoint
+from fevertrace.sources.folders import materialise
 from fevertrace.sources.tables import ARRIVAL, PATIENTS, WEATHER
 
 AGE_BANDS = [f"{age}s" for age in range(0, 101, 10)]
@@ -97,7 +101,7 @@ def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.col("sex").isin("female", "male")
         & F.col("age").isin(AGE_BANDS)
     )
-    cells = checkpoint(
+    cells = materialise(
         closed.groupBy("age", "sex").agg(
             F.count("*").alias("n_cases"),
             F.count_if(F.col("outcome") == "deceased").alias("n_deceased"),
@@ -106,3 +110,35 @@ def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     decade = F.array_position(F.lit(AGE_BANDS), F.col("age")) - 1
     is_male = (F.col("sex") == "male").cast("int")
     return cells.withColumn("risk", fit_logistic(cells, [decade, is_male], "n_cases", "n_deceased"))
+
+
+def case_outcome_curve(
+    spark: SparkSession, data_dir: str, as_of: date = date(2020, 6, 30)
+) -> DataFrame:
+    """By age, the shares of cases released and deceased within each number of days.
+
+    Closed cases alone overstate how fast cases end, so those still open on ``as_of`` count for as
+    long as they were watched. The earlier ending counts, death on a tie. Cases that end before
+    their confirmation are skipped.
+    """
+    cases = PATIENTS.typed(spark, data_dir, "age", *PATIENTS.dates[1:])
+    end = F.least("released_date", "deceased_date", F.lit(as_of))
+    ending = F.when(F.col("deceased_date") == end, "deceased").when(
+        F.col("released_date") == end, "released"
+    )
+    watched = cases.withColumns({"n_days": F.datediff(end, "confirmed_date"), "ending": ending})
+    usable = watched.where(F.col("age").isin(AGE_BANDS) & (F.col("n_days") >= 0))
+    return cumulative_incidence(usable, "n_days", "ending", ["released", "deceased"], by=["age"])
+
+
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province, the share of reports that had arrived a number of days after confirmation.
+
+    It says how many of the latest days of a case curve are still too low to trust.
+    """
+    cases = PATIENTS.typed(spark, data_dir, "province", "confirmed_date", ARRIVAL)
+    delay = F.datediff(F.col(ARRIVAL).cast("date"), "confirmed_date")
+    counts = count_per(cases.withColumn("n_days", delay), ["province", "n_days"], "n_reports")
+    province, reports = Window.partitionBy("province"), F.sum("n_reports")
+    share = reports.over(province.orderBy("n_days")) / reports.over(province)
+    return counts.withColumn("share_arrived", share)

@@ -38,3 +38,36 @@ SELECT province, stage, count(*) AS n, avg(n_days) AS mean_days,
        list(n_days ORDER BY n_days)[(count(*) + 1) // 2] AS median_days, max(n_days) AS max_days
 FROM durations WHERE n_days >= 0 GROUP BY 1, 2
 """
+
+CASE_OUTCOME_CURVE = f"""
+WITH {CASES},
+watched AS (
+    SELECT age, least(released_date, deceased_date, DATE '2020-06-30') AS last_day,
+           (last_day - confirmed_date)::INTEGER AS length,
+           CASE last_day WHEN deceased_date THEN 'deceased' WHEN released_date THEN 'released' END
+               AS ending
+    FROM cases WHERE regexp_full_match(age, '([1-9]|10)?0s') AND length >= 0),
+days AS (
+    SELECT age, n_days, count(*) AS n_open,
+           count(*) FILTER (length = n_days AND ending = 'released') AS n_released,
+           count(*) FILTER (length = n_days AND ending = 'deceased') AS n_deceased
+    FROM (SELECT DISTINCT age, length AS n_days FROM watched) JOIN watched USING (age)
+    WHERE length >= n_days GROUP BY 1, 2),
+weighted AS (
+    SELECT *, coalesce(product(1 - (n_released + n_deceased) / n_open) OVER earlier, 1) / n_open
+                  AS weight
+    FROM days WINDOW earlier AS (PARTITION BY age ORDER BY n_days
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT * EXCLUDE (weight), sum(weight * n_released) OVER so_far AS share_released,
+       sum(weight * n_deceased) OVER so_far AS share_deceased
+FROM weighted WINDOW so_far AS (PARTITION BY age ORDER BY n_days)
+"""
+
+REPORTING_DELAYS = f"""
+WITH {CASES},
+delays AS (
+    SELECT province, (reported_at::DATE - confirmed_date)::INTEGER AS n_days,
+           cume_dist() OVER (PARTITION BY province ORDER BY n_days) AS share_arrived
+    FROM cases WHERE province NOTNULL AND confirmed_date NOTNULL)
+SELECT *, count(*) AS n_reports FROM delays GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from fevertrace.functions.dates import PERIODS, period
 from fevertrace.models.change_point import find_change_points
 from fevertrace.operators import correlation, quantiles
 from fevertrace.operators.comparison import summarise_gap, with_gap
-from fevertrace.operators.reshape import listing, pad_groups
+from fevertrace.operators.reshape import listing, with_all_groups
 from fevertrace.operators.series import find_episodes
 from fevertrace.plans.definitions import (
     FOCUS_TERM,
@@ -32,8 +32,10 @@ def correlations_by_period(volumes: DataFrame) -> DataFrame:
 
 def quantiles_by_period(volumes: DataFrame) -> DataFrame:
     """Each term's quantiles in each period, within 1% of their true rank."""
-    padded = pad_groups(_in_periods(volumes), _periods(volumes.sparkSession))
-    return quantiles.approx_quantiles(padded, TERMS, list(QUANTILES.values()), by=["period"])
+    probs, periods = list(QUANTILES.values()), _periods(volumes.sparkSession)
+    return quantiles.approx_quantiles(
+        _in_periods(volumes), TERMS, probs, by=["period"], groups=periods
+    )
 
 
 def _in_periods(volumes: DataFrame) -> DataFrame:
@@ -94,8 +96,10 @@ def period_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_period_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same quantiles exactly, for figures that must be reproducible."""
-    padded = pad_groups(_in_periods(_dated_volumes(spark, data_dir)), _periods(spark))
-    return quantiles.exact_quantiles(padded, TERMS, QUANTILES, by=["period"])
+    volumes = _in_periods(_dated_volumes(spark, data_dir))
+    found = quantiles.exact_quantiles(volumes, TERMS, QUANTILES, by=["period"])
+    wanted = _periods(spark).withColumn("column_name", F.explode(F.lit(list(TERMS))))
+    return with_all_groups(found, wanted).fillna({"n": 0})
 
 
 def series_gap_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,19 @@ rows is a single row by the time it is joined. Provinces match as exact text; nu
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fevertrace.functions.dates import year_month
 from fevertrace.functions.moments import mean, pearson
 from fevertrace.models.forecast import forecast_cases
 from fevertrace.models.least_squares import fit_plane
-from fevertrace.operators.correlation import correlate, correlate_with_lookup, lagged_correlation
+from fevertrace.operators.correlation import (
+    correlate,
+    correlate_with_lookup,
+    lagged_correlation,
+    pairwise_correlations,
+)
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.panels import count_per, mean_per
 from fevertrace.operators.reshape import stack_labelled
@@ -152,6 +157,24 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_change_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province, how week-on-week changes in cases, searches and temperature correlate.
+
+    Any two series that drift through the same spring correlate. Their changes do so only if they
+    really move together, and comparing like weekdays takes out the weekly rhythm of reporting.
+    """
+    days = daily_panel(spark, data_dir).where(in_outbreak(DAY)).withColumn(DAY, F.unix_date(DAY))
+    week_before = Window.partitionBy("province").orderBy(DAY).rangeBetween(-7, -7)
+    series = {"cases": "n_cases", "searches": "mean_search", "temperature": "mean_temp"}
+    # Rounding keeps equal changes equal: 0.3 - 0.2 and 0.2 - 0.1 are different doubles.
+    changes = {
+        name: F.round(F.col(level) - F.first(level).over(week_before), 9)
+        for name, level in series.items()
+    }
+    compared = days.withColumns(changes).dropna(subset=["cases"])
+    return pairwise_correlations(compared, list(series), by=["province"], nulls="skip")
+
+
 def case_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log daily cases fitted to searches and temperature together, to tell the two apart."""
     days = daily_panel(spark, data_dir).where(F.col("n_cases") > 0)

@@ -1,5 +1,7 @@
 """The results of ``studies`` in DuckDB SQL."""
 
+from itertools import combinations
+
 from fevertrace.plans.shared_sql import (
     CASES,
     OUTBREAK_START,
@@ -90,3 +92,20 @@ FROM daily_cases FULL JOIN daily_weather USING (province, panel_date)
 FULL JOIN daily_searches USING (province, panel_date)
 WHERE province NOTNULL AND panel_date NOTNULL
 """
+
+WEEKLY_CHANGE_CORR = f"""
+WITH days AS (SELECT * FROM ({DAILY_PANEL}) WHERE panel_date >= {OUTBREAK_START}),
+changes AS (
+    SELECT days.province, days.n_cases - old.n_cases AS cases,
+           days.mean_search - old.mean_search AS searches,
+           days.mean_temp - old.mean_temp AS temperature
+    FROM days JOIN days AS old
+      ON old.province = days.province AND old.panel_date = days.panel_date - 7)
+""" + " UNION ALL ".join(
+    f"""SELECT province, '{a}' AS col_a, '{b}' AS col_b, count(x) AS n_pairs,
+               {pearson("x", "y")} AS r
+        FROM (SELECT province, round({a} + 0 * {b}, 9) AS x, round({b} + 0 * {a}, 9) AS y
+              FROM changes)
+        GROUP BY 1"""
+    for a, b in combinations(["cases", "searches", "temperature"], 2)
+)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fevertrace.functions.dates import year_month
 from fevertrace.functions.generators import fan_out
 from fevertrace.operators.graph import connected_components, trace_roots
 from fevertrace.operators.joins import Lookup
+from fevertrace.operators.ranking import top_k
 from fevertrace.operators.reshape import stack
-from fevertrace.sources.folders import checkpoint
+from fevertrace.sources.folders import materialise
 from fevertrace.sources.tables import PATIENTS
 
 LINK = ("patient_id", "infected_by")
@@ -17,7 +19,7 @@ def mentioned_ids(reports: DataFrame) -> DataFrame:
     """Every ``id`` that is reported or named as a source, and whether it ``is_patient``."""
     roles = [{"id": F.col(name), "is_patient": name == "patient_id"} for name in LINK]
     mentions = reports.select(fan_out(roles)).dropna()
-    return checkpoint(mentions.groupBy("id").agg(F.bool_or("is_patient").alias("is_patient")))
+    return materialise(mentions.groupBy("id").agg(F.bool_or("is_patient").alias("is_patient")))
 
 
 def known_links(reports: DataFrame, ids: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def transmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's source, the first case of their chain, and the steps back to that case.
 
     Of several recorded sources the smallest id counts. A patient without one is their own root.
-    Root and generation are null where the sources lead round in a ring.
+    Root and generation are null where the sources run into a ring.
     """
     reports = PATIENTS.raw(spark, data_dir)
     ids = mentioned_ids(reports)
@@ -67,3 +69,63 @@ def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("confirmed_date").alias("first_date"),
         F.max("confirmed_date").alias("last_date"),
     )
+
+
+def offspring_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many patients infected nobody, one other, two others and so on.
+
+    A long tail shows that a few patients cause much of the spread.
+    """
+    reports = PATIENTS.raw(spark, data_dir)
+    ids = mentioned_ids(reports)
+    patients = ids.where("is_patient").select("id", F.lit(0).alias("infections"))
+    infections = chosen_sources(reports, ids).select("parent", F.lit(1))
+    return (
+        patients.union(infections)
+        .groupBy("id")
+        .agg(F.sum("infections").alias("n_infected"))
+        .groupBy("n_infected")
+        .agg(F.count("*").alias("n_patients"))
+    )
+
+
+def _dated_infections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and where each infected patient and their source were first confirmed."""
+    reports = PATIENTS.raw(spark, data_dir)
+    cases = PATIENTS.parse(reports, "patient_id", "confirmed_date", "province")
+    dated = cases.dropna(subset=["patient_id", "confirmed_date"])
+    earliest = ["confirmed_date", F.asc_nulls_last("province")]
+    first = materialise(top_k(dated, earliest, 1, by=["patient_id"]).drop("place"))
+    links = materialise(chosen_sources(reports, mentioned_ids(reports)))
+    infected = links.join(first.withColumnRenamed("patient_id", "node"), "node")
+    sources = first.toDF("parent", "source_date", "source_province")
+    return Lookup(sources, ["parent"], is_stored=True).attach(infected, same_keys=links)
+
+
+def serial_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days from a source's confirmation to that of the patient it infected, by source month.
+
+    Shorter intervals mean faster spread or faster tracing. Where the source was found second, the
+    interval is negative and counts in ``n_reversed``.
+    """
+    days = F.datediff("confirmed_date", "source_date")
+    return (
+        _dated_infections(spark, data_dir)
+        .groupBy(year_month(F.col("source_date")).alias("year_month"))
+        .agg(
+            F.count("*").alias("n_infections"),
+            F.count_if(days < 0).alias("n_reversed"),
+            F.avg(days).alias("mean_days"),
+            F.stddev_samp(days).alias("sd_days"),
+        )
+    )
+
+
+def transmission_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infections from each province to each other and to itself, and the date of the first."""
+    return (
+        _dated_infections(spark, data_dir)
+        .dropna(subset=["source_province", "province"])
+        .groupBy("source_province", "province")
+        .agg(F.count("*").alias("n_infections"), F.min("confirmed_date").alias("first_date"))
+    )

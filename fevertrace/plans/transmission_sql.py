@@ -1,6 +1,6 @@
 """The results of ``transmission`` in DuckDB SQL."""
 
-from fevertrace.plans.shared_sql import CASES
+from fevertrace.plans.shared_sql import CASES, month
 
 _LINKS = """links AS (
     SELECT DISTINCT patient_id, infected_by FROM patient_info
@@ -32,3 +32,40 @@ SELECT cluster_id, count(DISTINCT patient_id) AS n_patients,
        max(confirmed_date) AS last_date
 FROM members JOIN cases USING (patient_id) GROUP BY 1
 """
+
+_SOURCES = "sources AS (SELECT patient_id, min(infected_by) AS source_id FROM links GROUP BY 1)"
+
+OFFSPRING_DISTRIBUTION = f"""
+WITH {_LINKS}, {_SOURCES}
+SELECT n_infected, count(*) AS n_patients
+FROM (SELECT count(sources.patient_id) AS n_infected
+      FROM (SELECT DISTINCT patient_id AS source_id FROM patient_info WHERE patient_id NOTNULL)
+      LEFT JOIN sources USING (source_id) GROUP BY source_id)
+GROUP BY 1
+"""
+
+_INFECTIONS = f"""
+WITH {CASES}, {_LINKS}, {_SOURCES},
+firsts AS (
+    SELECT patient_id, confirmed_date, province FROM cases WHERE confirmed_date NOTNULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY patient_id
+                                   ORDER BY confirmed_date, province NULLS LAST)),
+infections AS (
+    SELECT * FROM sources JOIN firsts USING (patient_id)
+    JOIN firsts AS origins(source_id, source_date, source_province) USING (source_id))
+"""
+
+SERIAL_INTERVALS = f"""
+{_INFECTIONS}
+SELECT {month("source_date")} AS year_month, count(*) AS n_infections,
+       count(*) FILTER (confirmed_date < source_date) AS n_reversed,
+       avg(confirmed_date - source_date) AS mean_days,
+       stddev_samp(confirmed_date - source_date) AS sd_days
+FROM infections GROUP BY 1
+"""
+
+TRANSMISSION_FLOWS = f"""
+{_INFECTIONS}
+SELECT source_province, province, count(*) AS n_infections, min(confirmed_date) AS first_date
+FROM infections WHERE source_province NOTNULL AND province NOTNULL GROUP BY 1, 2
+"""

@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Iterative operators checkpoint every pass; Spark frees the passes that nothing uses any more.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Spark's default sorts a task's rows as soon as it holds sketches for 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Recording the Python call site of every column expression slows down building a plan.

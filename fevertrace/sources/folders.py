@@ -27,17 +27,29 @@ def _single_machine_folder(master: str) -> str:
     return tempfile.mkdtemp(prefix="fevertrace-")
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in the shared folder, where they outlive any executor.
+
+    As Parquet they are several times cheaper to scan again than as a checkpoint, and later
+    filters and column choices reach the files.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "interim")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialise``, for rows whose partitions and order must be kept."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder for files that are needed only inside the ``with`` block."""

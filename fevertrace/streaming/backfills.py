@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fevertrace.jobs.readings import MONTH
+from fevertrace.plans.definitions import FOCUS_TERM
 from fevertrace.sources.folders import new_folder
-from fevertrace.sources.tables import BOOK_LINES, PATIENTS, SEARCHES, STOPWORDS, WEATHER
+from fevertrace.sources.tables import ARRIVAL, BOOK_LINES, PATIENTS, SEARCHES, STOPWORDS, WEATHER
 from fevertrace.sources.versioned import VersionedTable
 from fevertrace.streaming import monitors
 from fevertrace.streaming.replay import catch_up, replay
@@ -13,7 +14,7 @@ from fevertrace.streaming.replay import catch_up, replay
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts without stop words, after all book lines have streamed in."""
     path = new_folder(spark, "word-counts")
-    with replay(spark, data_dir, BOOK_LINES) as lines:
+    with replay(spark, data_dir, BOOK_LINES, "line_text") as lines:
         catch_up(monitors.track_word_counts(lines, STOPWORDS.raw(spark, data_dir), path))
     return VersionedTable(spark, path).read()
 
@@ -21,7 +22,7 @@ def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases per province and day, after all reports have streamed in."""
     path = new_folder(spark, "daily-cases")
-    with replay(spark, data_dir, PATIENTS) as reports:
+    with replay(spark, data_dir, PATIENTS, "province", "confirmed_date", ARRIVAL) as reports:
         catch_up(monitors.track_daily_cases(reports, path))
     return VersionedTable(spark, path).read().drop(MONTH)
 
@@ -53,6 +54,9 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_search_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean searches beside mean temperature per province and day, after both have streamed in."""
     path = new_folder(spark, "search-weather")
-    with replay(spark, data_dir, SEARCHES) as searches, replay(spark, data_dir, WEATHER) as weather:
+    with (
+        replay(spark, data_dir, SEARCHES, "province", "search_date", FOCUS_TERM) as searches,
+        replay(spark, data_dir, WEATHER, "province", "weather_date", "avg_temp") as weather,
+    ):
         catch_up(monitors.track_search_weather(searches, weather, path))
     return monitors.read_search_weather(spark, path)

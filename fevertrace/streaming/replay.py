@@ -11,24 +11,28 @@ from fevertrace.sources.folders import scratch_folder
 from fevertrace.sources.tables import Table
 
 
+# A batch is read by one task per file, so files that are cut for a replay stay small.
+MAX_ROWS_PER_FILE = 250_000
+
+
 @contextmanager
 def replay(
-    spark: SparkSession, data_dir: str, table: Table, n_batches: int = 3
+    spark: SparkSession, data_dir: str, table: Table, *columns: str, n_batches: int = 3
 ) -> Iterator[DataFrame]:
-    """The table's raw rows as a stream of about ``n_batches`` batches, valid inside the block.
+    """Raw columns of a table, or all, as a stream of about ``n_batches``, valid inside the block.
 
     A batch is made of whole files. A table with enough files is streamed where it lies; only one
     with too few is first cut into more.
     """
     with scratch_folder(spark, "replay") as scratch:
-        stored = table.raw(spark, data_dir)
+        stored = table.raw(spark, data_dir).select(*columns or table.columns)
         if len(stored.inputFiles()) < n_batches:
-            rows_per_file = math.ceil(stored.count() / n_batches)
+            rows_per_file = min(math.ceil(stored.count() / n_batches), MAX_ROWS_PER_FILE)
             stored.write.option("maxRecordsPerFile", rows_per_file).parquet(table.path(scratch))
-            data_dir, stored = scratch, table.raw(spark, scratch)
-        files_per_batch = max(1, round(len(stored.inputFiles()) / n_batches))
-        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-        yield reader.parquet(table.path(data_dir))
+            data_dir = scratch
+        n_files = len(table.raw(spark, data_dir).inputFiles())
+        reader = spark.readStream.option("maxFilesPerTrigger", max(1, round(n_files / n_batches)))
+        yield reader.schema(stored.schema).parquet(table.path(data_dir))
 
 
 def catch_up(writer: DataStreamWriter) -> None:

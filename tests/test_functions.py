@@ -4,9 +4,11 @@ import csv
 import io
 import math
 import random
+import re
 import statistics
 import struct
 import sys
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 
@@ -45,6 +47,31 @@ def test_other_text_is_no_number(spark):
     assert set(apply(spark, parsing.parse_number, "string", unreadable)) == {None}
 
 
+def near_misses(valid, alphabet):
+    """Valid text with one or two characters replaced, in every possible way."""
+    texts = {valid}
+    for _ in range(2):
+        texts = {t[:at] + c + t[at + 1 :] for t in texts for at in range(len(t)) for c in alphabet}
+    return sorted(texts)
+
+
+def test_the_shortcut_for_usual_dates_admits_nothing_else(spark):
+    def expected(text):
+        parts = re.fullmatch(" *([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) *", text)
+        with suppress(ValueError):
+            return parts and date(*map(int, parts.groups()))
+
+    texts = near_misses("2020-03-04", "013-+ T\t")
+    assert apply(spark, parsing.parse_date, "string", texts) == list(map(expected, texts))
+
+
+def test_the_shortcut_for_usual_numbers_admits_nothing_else(spark):
+    decimal = re.compile(" *[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)? *")
+    texts = [*near_misses("0.125", "01.+-eEdFxXp \t"), *near_misses("-1e2", "01.+-eEdFxXp \t")]
+    expected = [decimal.fullmatch(text) and float(text) for text in texts]
+    assert apply(spark, parsing.parse_number, "string", texts) == expected
+
+
 def test_the_cutoff_day_starts_the_later_period(spark):
     days = [date(2019, 12, 31), date(2020, 1, 1), None]
     labels = apply(spark, lambda day: dates.period(day, date(2020, 1, 1)), "date", days)

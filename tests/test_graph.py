@@ -1,6 +1,7 @@
 """Chains and clusters against a walk through plain dictionaries."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -36,11 +37,10 @@ def test_a_ring_does_not_cut_short_a_chain_that_ends_near_the_reach_of_a_pass(sp
 
 
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    stored = []
-    checkpoint = graph.checkpoint
-    monkeypatch.setattr(graph, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    store = Mock(wraps=graph.materialise)
+    monkeypatch.setattr(graph, "materialise", store)
     assert_traced(spark, {node + 1: node for node in range(1000)})
-    assert len(stored) <= 5
+    assert store.call_count <= 5
 
 
 def components_of(edges):

@@ -21,7 +21,7 @@ from fevertrace.operators.outliers import clipped_means
 from fevertrace.plans import books, cases, studies, weather
 from fevertrace.plans.shared_sql import CASES, NOT_A_STOP_WORD, READINGS, WORDS, month
 from fevertrace.plans.studies_sql import DAILY_PANEL
-from fevertrace.sources.folders import checkpoint
+from fevertrace.sources.folders import materialise
 from tests.support import assert_rows, frame, sql_rows
 
 JUNE = date(2020, 6, 1), date(2020, 6, 30)
@@ -194,7 +194,7 @@ def test_every_province_with_an_earlier_case_is_forecast_for_all_of_june(spark,
 
 @pytest.fixture(scope="module")
 def panel(spark, larger_dir):
-    return checkpoint(studies.daily_panel(spark, larger_dir))
+    return materialise(studies.daily_panel(spark, larger_dir))
 
 
 @pytest.mark.parametrize("days", [(date(2020, 5, 1), date(2020, 5, 31)), JUNE])
