@@ -16,12 +16,13 @@ def varies(x: Column) -> Column:
     return F.min(x) < F.max(x)
 
 
-def mean(x: Column) -> Column:
+def mean(x: Column, weight: Column | None = None) -> Column:
     """The mean, held between the extremes so that equal values average to exactly that value.
 
     Rounding noise in a mean would otherwise make a constant series look as if it varied.
     """
-    return F.least(F.greatest(F.avg(x), F.min(x)), F.max(x))
+    average = F.avg(x) if weight is None else weighted_mean(x, weight)
+    return F.least(F.greatest(average, F.min(x)), F.max(x))
 
 
 def variance(x: Column) -> Column:

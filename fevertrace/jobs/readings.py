@@ -42,12 +42,12 @@ class ValidatedWeather:
     def load(self, raw: DataFrame) -> None:
         """Replace both tables. Every row lands in exactly one of them."""
         typed = WEATHER.parse(raw.withColumn("raw", F.struct("*")))
-        judged = typed.withColumn("status", reading_status())
+        checked = typed.withColumn("status", reading_status())
         is_ok = F.col("status") == "ok"
         month = year_month(F.col("weather_date")).alias(MONTH)
         contents = {
-            self.published: judged.where(is_ok).select(*raw.columns, month),
-            self.quarantine: judged.where(~is_ok).select("raw.*", "status"),
+            self.published: checked.where(is_ok).select(*raw.columns, month),
+            self.quarantine: checked.where(~is_ok).select("raw.*", "status"),
         }
         run_together(raw.sparkSession, lambda table: table.replace(contents[table]), contents)
 

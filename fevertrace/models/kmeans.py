@@ -16,18 +16,20 @@ GRID_SIDE = 64
 # Cutting cells four times finer multiplies the occupied ones by at most 16, up to GRID_SIDE².
 REFINEMENT = 4
 ENOUGH_CELLS = (GRID_SIDE // REFINEMENT) ** 2
+MAX_EXTENT = 1e100
 N_STARTS = 40
+MAX_STEPS_PER_START = 100
 # Points are compared at this many decimals, so rounding noise does not make two out of one.
 DECIMALS = 9
 
 
 def cluster_points(
-    points: DataFrame, x: str, y: str, k: int, tolerance: float = 0.001, seed: int = 0
+    points: DataFrame, x: str, y: str, k: int, tolerance: float = 0.002, seed: int = 0
 ) -> DataFrame:
     """Add ``cluster``, numbered from 0, and the cluster's mean point ``centre_x, centre_y``.
 
     There are ``k`` non-empty clusters, or one per distinct point if there are fewer. No centre is
-    nearer to a point than its own by more than twice the ``tolerance``.
+    nearer to a point than its own by more than the ``tolerance``.
     """
     position = {"_x": F.round(x, DECIMALS), "_y": F.round(y, DECIMALS)}
     placed = materialise(points.withColumns(position))
@@ -56,6 +58,8 @@ def _condense(placed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     x, y = F.col("_x"), F.col("_y")
     extent = placed.agg(F.greatest(F.max(x) - F.min(x), F.max(y) - F.min(y))).first()[0]
     width = (extent or 1.0) / GRID_SIDE
+    if not width < MAX_EXTENT:
+        raise ValueError("the points are not finite, or too far apart to square their distances")
     while True:
         cells = sorted(
             placed.groupBy(F.rint(x / width), F.rint(y / width))
@@ -85,12 +89,13 @@ def _best_start(
         for _ in range(k):
             centres = np.vstack([centres, random.choice(cells, p=pull / pull.sum())])
             pull = weights * distances(centres).min(axis=1)
-        previous = None
-        while not np.array_equal(owners := distances(centres).argmin(axis=1), previous):
-            for owner in np.unique(owners):
-                own = owners == owner
-                centres[owner] = np.average(cells[own], axis=0, weights=weights[own])
-            previous = owners
+        for _ in range(MAX_STEPS_PER_START):
+            shares = weights * (distances(centres).argmin(axis=1) == np.arange(k)[:, None])
+            sizes = shares.sum(axis=1, keepdims=True)
+            moved = np.where(sizes > 0, shares @ cells / np.maximum(sizes, 1), centres)
+            if np.array_equal(moved, centres):
+                break
+            centres = moved
         return centres
 
     runs = (run() for _ in range(N_STARTS))
@@ -118,7 +123,7 @@ def _refine(
         empty = set(range(len(anchors))) - {row.cluster for row in clusters}
         if empty:
             centres[min(empty)] = max(row.farthest for row in clusters)[1:]
-        elif np.linalg.norm(centres - anchors, axis=1).max() <= tolerance:
+        elif np.allclose(centres, anchors, rtol=1e-12, atol=tolerance / 3):
             return anchors, centres
         anchors = centres
 

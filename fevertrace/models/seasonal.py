@@ -32,27 +32,27 @@ def fill_from_yearly_curve(
         .orderBy(day)
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    products = ("uu", "vv", "uv", "uy", "vy")
-    sums = {
-        f"sum_{term}": F.sum(math.prod(map(F.col, term), start=F.col("n"))).over(series)
-        for term in ("y", "u", "v", *products)
-    }
-    sizes = {"n_days": F.count("*").over(series), "n_train": F.sum("n").over(series)}
-    before_gaps = daily.withColumns({"span": days_to_next(by, day)} | sizes | sums).where(
-        (F.col("n_days") >= min_days) & (F.col("span") > 1)
-    )
 
-    def average(term: str) -> Column:
-        return F.col(f"sum_{term}") / F.col("n_train")
+    def average(term: Column) -> Column:
+        return F.sum(F.col("n") * term).over(series) / F.col("n_train")
 
-    # Sines and cosines are at most 1, so sums of their products lose no precision that matters.
-    moments = before_gaps.withColumns(
-        {f"mean_{term}": average(term) for term in "yuv"}
-        | {f"cov_{a}{b}": average(a + b) - average(a) * average(b) for a, b in products}
+    def deviation(name: str) -> Column:
+        return F.col(name) - F.col(f"mean_{name}")
+
+    sizes = {"n_days": F.count("*").over(series), "n_train": F.sum("n").over(series)}
+    covariances = {
+        f"cov_{a}{b}": average(deviation(a) * deviation(b))
+        for a, b in ("uu", "vv", "uv", "uy", "vy")
+    }
+    before_gaps = (
+        daily.withColumns({"span": days_to_next(by, day)} | sizes)
+        .withColumns({f"mean_{name}": average(F.col(name)) for name in "yuv"})
+        .withColumns(covariances)
+        .where((F.col("n_days") >= min_days) & (F.col("span") > 1))
     )
     wave = F.col("slope_u") * F.sin(_angle(day)) + F.col("slope_v") * F.cos(_angle(day))
     return (
-        solve_plane(moments)
+        solve_plane(before_gaps)
         .withColumn("offset", F.explode(F.sequence(F.lit(1), F.col("span") - 1)))
         .withColumn(day, F.date_add(day, "offset"))
         .select(*by, day, (F.col("intercept") + wave).alias("fitted"), "n_train")

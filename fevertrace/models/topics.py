@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from fevertrace.operators.ranking import top_k
 from fevertrace.operators.words import by_frequency
 from fevertrace.sources.files import from_rows
-from fevertrace.sources.folders import checkpoint, materialise
+from fevertrace.sources.folders import materialise
 
 # An update learns from all documents up to this number, and beyond it from a share of them.
 DOCUMENTS_PER_UPDATE = 1024
@@ -33,7 +33,7 @@ def learn_topics(
     n_leading_words: int = 10,
     n_named_words: int = 4096,
     n_shared_features: int = 1024,
-    n_updates: int = 20,
+    n_updates: int = 10,
     seed: int = 0,
 ) -> Topics:
     """Learn topics from a table of ``document, word, n``.
@@ -51,7 +51,7 @@ def learn_topics(
             nothing.select("topic", "word", "weight"), nothing.select(document, "topic", "weight")
         )
 
-    vectors = checkpoint(_count_vectors(counts, document, vocabulary, n_shared_features))
+    vectors = materialise(_count_vectors(counts, document, vocabulary, n_shared_features))
     share = min(1.0, max(DOCUMENTS_PER_UPDATE / vectors.count(), 1 / n_updates))
     model = LDA(
         k=n_topics, maxIter=n_updates, subsamplingRate=share, learningOffset=1.0, seed=seed
@@ -78,6 +78,7 @@ def _count_vectors(
     shared = len(vocabulary) + F.pmod(F.xxhash64("word"), F.lit(n_shared_features))
     entries = F.sort_array(F.collect_list(F.struct("feature", "n")))
     vector = _sparse_vector(len(vocabulary) + n_shared_features, entries["feature"], entries["n"])
+    # The vocabulary has a fixed number of rows, whatever the size of the corpus.
     return (
         counts.join(F.broadcast(named), "word", "left")
         .groupBy(document, F.coalesce("feature", shared).alias("feature"))

@@ -12,7 +12,7 @@ from fevertrace.functions.generators import fan_out
 
 
 def is_met(condition: Column) -> Column:
-    """The condition with false for null, so that its negation keeps the rows it cannot judge."""
+    """The condition with false for null, so that its negation keeps the rows it cannot decide."""
     return F.coalesce(condition, F.lit(False))
 
 

@@ -1,8 +1,9 @@
 """Pearson and rank correlations: between columns, per group, and pooled from group summaries."""
 
 from collections.abc import Sequence
+from functools import cache
 from itertools import combinations
-from typing import Literal
+from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from fevertrace.operators.reshape import with_all_groups
 from fevertrace.sources.folders import materialise
 
 Nulls = Literal["zero", "skip"]
+MOMENTS = ("mean_x", "mean_y", "var_x", "var_y", "cov")
 
 
 def correlate(
@@ -37,42 +39,82 @@ def pairwise_correlations(
     each pair uses the rows that have both of its values, as in SQL. ``r`` is null if either side
     has under two distinct values. Groups listed in ``groups`` are reported even without rows.
     """
+    return correlations_from(pairwise_moments(rows, columns, by, nulls, groups))
+
+
+def pairwise_moments(
+    rows: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    nulls: Nulls = "zero",
+    groups: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``pairwise_correlations``, with the ``MOMENTS`` that can be pooled in place of ``r``."""
     if nulls not in ("zero", "skip"):
         raise ValueError(f"nulls must be 'zero' or 'skip', not {nulls!r}")
     numbers = {name: F.col(name).cast("double") for name in columns}
     if nulls == "zero":
         numbers = {name: F.zeroifnull(number) for name, number in numbers.items()}
 
-    def side(name: str, other: str) -> Column:
-        return F.when(F.isnotnull(other), F.col(name)) if nulls == "skip" else F.col(name)
+    @cache
+    def side(name: str, needs: str | None) -> _Side:
+        return _Side.of(F.when(F.isnotnull(needs), F.col(name)) if needs else F.col(name))
+
+    def summary(a: str, b: str) -> Column:
+        skip = nulls == "skip"
+        return F.struct(*_pair_moments(side(a, b if skip else None), side(b, a if skip else None)))
 
     pairs = list(combinations(columns, 2))
-    summaries = F.array(*[F.struct(*_pair_moments(side(a, b), side(b, a))) for a, b in pairs])
+    summaries = F.array(*[summary(a, b) for a, b in pairs])
     per_group = rows.withColumns(numbers).groupBy(*by).agg(summaries.alias("pairs"))
-    per_pair = with_all_groups(per_group, groups).select(
-        *by,
-        fan_out(
-            {"col_a": a, "col_b": b, "pair": F.col("pairs")[position]}
-            for position, (a, b) in enumerate(pairs)
-        ),
+    labels = fan_out({"col_a": a, "col_b": b, "_at": at} for at, (a, b) in enumerate(pairs))
+    return (
+        with_all_groups(per_group, groups)
+        .select("*", labels)
+        .withColumn("_pair", F.col("pairs")[F.col("_at")])
+        .select(*by, "col_a", "col_b", "_pair.*")
     )
-    return _with_r(per_pair.select(*by, "col_a", "col_b", "pair.*"))
 
 
-def _pair_moments(x: Column, y: Column) -> list[Column]:
-    return [
-        F.count(x).alias("n_pairs"),
-        F.covar_pop(x, y).alias("cov"),
-        moments.variance(x).alias("var_x"),
-        moments.variance(y).alias("var_y"),
-    ]
+class _Side(NamedTuple):
+    """One column of a pair, with its own aggregates."""
+
+    value: Column
+    mean: Column
+    variance: Column
+
+    @classmethod
+    def of(cls, value: Column) -> Self:
+        return cls(value, moments.mean(value), moments.variance(value))
+
+
+def _pair_moments(x: _Side, y: _Side) -> list[Column]:
+    found = (x.mean, y.mean, x.variance, y.variance, F.covar_pop(x.value, y.value))
+    named = [moment.alias(name) for moment, name in zip(found, MOMENTS, strict=True)]
+    return [F.count(x.value).alias("n_pairs"), *named]
 
 
-def _with_r(summaries: DataFrame) -> DataFrame:
+def pool_moments(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The moments of all the pairs behind several rows of moments."""
+    n, mean_x, mean_y = F.col("n_pairs"), F.col("mean_x"), F.col("mean_y")
+
+    def within(name: str) -> Column:
+        return moments.weighted_mean(F.col(name), n)
+
+    return summaries.groupBy(*by).agg(
+        F.sum(n).alias("n_pairs"),
+        moments.mean(mean_x, n).alias("mean_x"),
+        moments.mean(mean_y, n).alias("mean_y"),
+        (within("var_x") + moments.weighted_variance(mean_x, n)).alias("var_x"),
+        (within("var_y") + moments.weighted_variance(mean_y, n)).alias("var_y"),
+        (within("cov") + moments.weighted_covariance(mean_x, mean_y, n)).alias("cov"),
+    )
+
+
+def correlations_from(summaries: DataFrame) -> DataFrame:
     """Replace the moments by the correlation ``r``."""
-    names = ("cov", "var_x", "var_y")
-    r = moments.correlation(*map(F.col, names))
-    return summaries.withColumns({"n_pairs": F.zeroifnull("n_pairs"), "r": r}).drop(*names)
+    r = moments.correlation(F.col("cov"), F.col("var_x"), F.col("var_y"))
+    return summaries.withColumns({"n_pairs": F.zeroifnull("n_pairs"), "r": r}).drop(*MOMENTS)
 
 
 def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -101,25 +143,18 @@ def correlate_with_lookup(
     Pairs that lack a value are skipped. The rows are reduced to one summary per key before the
     join, so no key is hot and nothing has to be broadcast.
     """
-    summaries = (
+    per_key = (
         rows.dropna(subset=[x])
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("_n"),
-            moments.mean(F.col(x)).alias("_mean"),
-            moments.variance(F.col(x)).alias("_variance"),
+            F.count("*").alias("n_pairs"),
+            moments.mean(F.col(x)).alias("mean_x"),
+            moments.variance(F.col(x)).alias("var_x"),
         )
-        .join(lookup.dropna(subset=[y]), list(keys))
-    )
-    n, mean_x, value_y = F.col("_n"), F.col("_mean"), F.col(y).cast("double")
-    within_keys = moments.weighted_mean(F.col("_variance"), n)
-    pooled = summaries.agg(
-        F.sum(n).alias("n_pairs"),
-        moments.weighted_covariance(mean_x, value_y, n).alias("cov"),
-        (within_keys + moments.weighted_variance(mean_x, n)).alias("var_x"),
-        moments.weighted_variance(value_y, n).alias("var_y"),
     )
-    return _with_r(pooled)
+    constant = {"mean_y": F.col(y).cast("double"), "var_y": F.lit(0.0), "cov": F.lit(0.0)}
+    summaries = per_key.join(lookup.dropna(subset=[y]).withColumns(constant), list(keys))
+    return correlations_from(pool_moments(summaries))
 
 
 def rolling_correlation(
@@ -134,11 +169,7 @@ def rolling_correlation(
     daily = (
         rows.dropna(subset=[*by, day, x, y])
         .groupBy(*by, F.unix_date(day).alias("day_no"))
-        .agg(
-            *_pair_moments(F.col(x), F.col(y)),
-            moments.mean(F.col(x)).alias("mean_x"),
-            moments.mean(F.col(y)).alias("mean_y"),
-        )
+        .agg(*_pair_moments(_Side.of(F.col(x)), _Side.of(F.col(y))))
     )
     own_block = F.floor(F.col("day_no") / n_days)
     is_own = own_block == F.col("block")
@@ -167,7 +198,7 @@ def rolling_correlation(
     def centred(a: str, b: str) -> Column:
         return F.col(f"sum_{a}{b}") - F.col(f"sum_{a}") * F.col(f"sum_{b}") / F.col("n_pairs")
 
-    return _with_r(
+    return correlations_from(
         sums.where(is_own).select(
             *by,
             F.date_from_unix_date("day_no").alias(day),

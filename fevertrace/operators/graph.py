@@ -32,10 +32,14 @@ def trace_roots(links: DataFrame) -> DataFrame:
     }
     arrived = F.col("arrived")
     finished, latest = [], materialise(links.withColumns(first_step))
-    while _can_arrive(pointers := _pointers(stack([*finished, latest]))):
+    pointers = _pointers(latest)
+    while _can_arrive(pointers):
         finished.append(latest.where(arrived))
         moving = latest.where(~arrived)
-        latest = materialise(_advance(moving, pointers.narrowed_to(moving)))
+        # A walk only ever jumps to where another one points, so no other entry is needed again.
+        needed = pointers.narrowed_to(moving)
+        latest = materialise(_advance(moving, needed))
+        pointers = _pointers(latest, needed.table.where("next_arrived"))
     return stack([*finished, latest]).select(
         *links.columns,
         F.when(arrived, F.col("ancestor")).alias("root"),
@@ -43,7 +47,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def _pointers(walks: DataFrame) -> Lookup:
+def _pointers(walks: DataFrame, *earlier: DataFrame) -> Lookup:
     """Where each node's walk has got to, keyed for the walks whose ancestor it is."""
     onward = [F.col(name).alias(f"next_{name}") for name in ("ancestor", "depth", "arrived")]
     arrived, depth = F.col("next_arrived"), F.col("next_depth")
@@ -51,7 +55,7 @@ def _pointers(walks: DataFrame) -> Lookup:
         F.zeroifnull(F.max(F.when(arrived, depth))).alias("deepest"),
         F.min(F.when(~arrived, depth)).alias("reach"),
     ]
-    table = walks.select(F.col("node").alias("ancestor"), *onward)
+    table = stack([walks.select(F.col("node").alias("ancestor"), *onward), *earlier])
     return Lookup(table, ["ancestor"], is_stored=True, statistics=progress)
 
 

@@ -46,16 +46,16 @@ def by_frequency() -> Order:
     return [F.desc("n"), F.asc("word")]
 
 
-def fold_counts(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
+def fold_counts(counts: DataFrame, stop_words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Merge the counts of words that differ in case or outer punctuation, and drop stop words.
 
-    ``n_forms`` is the number of words merged. The stop list is folded in the same way.
+    ``n_forms`` is the number of rows merged. The stop list is folded in the same way.
     """
     folded = fold_word(F.col("word"))
     merged = (
         counts.withColumn("word", once(folded))
         .where(F.col("word") != "")
-        .groupBy("word")
+        .groupBy(*by, "word")
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_forms"))
     )
     return without_stop_words(merged, stop_words.withColumn("word", folded))

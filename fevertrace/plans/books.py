@@ -54,19 +54,20 @@ def top_words_folded(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) ->
     return top_k(folded, words.by_frequency(), k)
 
 
-def _content_words_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = words.count_words(BOOK_LINES.raw(spark, data_dir), "line_text", by=["book_id"])
-    return words.without_stop_words(counts, STOPWORDS.raw(spark, data_dir))
+def _word_counts_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    return words.count_words(BOOK_LINES.raw(spark, data_dir), "line_text", by=["book_id"])
 
 
 def top_words_per_book(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) -> DataFrame:
     """The most frequent words of every book, without stop words."""
-    return top_k(_content_words_per_book(spark, data_dir), words.by_frequency(), k, by=["book_id"])
+    counts, stop_words = _word_counts_per_book(spark, data_dir), STOPWORDS.raw(spark, data_dir)
+    content = words.without_stop_words(counts, stop_words)
+    return top_k(content, words.by_frequency(), k, by=["book_id"])
 
 
 def distinctive_words_per_book(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The words that set each book apart: frequent in it, and used by few of the other books."""
-    counts = words.count_words(BOOK_LINES.raw(spark, data_dir), "line_text", by=["book_id"])
+    counts = _word_counts_per_book(spark, data_dir)
     scored = words.score_distinctiveness(counts, "book_id").where(F.col("score") > 0)
     ranked = top_k(scored, [F.desc("score"), "word"], k, by=["book_id"])
     return ranked.withColumnRenamed("n_documents", "n_books")
@@ -86,18 +87,20 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = 0.0
 
 def stopword_candidates(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
     """A proposed stop list for each language: the words that most of its documents use."""
-    return words.widespread_words(DOCUMENTS.raw(spark, data_dir), "text", "lang", min_share)
+    return words.widespread_words(DOCUMENTS.spread(spark, data_dir), "text", "lang", min_share)
 
 
 def book_topics(
     spark: SparkSession, data_dir: str, n_topics: int = 8, n_words: int = 10
 ) -> DataFrame:
-    """Topics learned from the books without their stop words.
+    """Topics learned from the books, with words folded so that no form of a stop word remains.
 
     Rows of ``kind`` topic_word give a topic's leading words and their probabilities. Rows of kind
     book_topic give each topic's share of a book. ``place`` ranks both by falling ``weight``.
     """
-    topics = learn_topics(_content_words_per_book(spark, data_dir), "book_id", n_topics, n_words)
+    occurrences = explode_tokens(spark, data_dir).withColumn("n", F.lit(1))
+    counts = words.fold_counts(occurrences, STOPWORDS.raw(spark, data_dir), by=["book_id"])
+    topics = learn_topics(counts.drop("n_forms"), "book_id", n_topics, n_words)
     ranked = {
         "topic_word": top_k(topics.words, [F.desc("weight"), "word"], n_words, by=["topic"]),
         "book_topic": top_k(topics.mixes, [F.desc("weight"), "topic"], n_topics, by=["book_id"]),

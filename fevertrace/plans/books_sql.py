@@ -2,7 +2,7 @@
 
 from fevertrace.plans.shared_sql import NOT_A_STOP_WORD, WORD, WORDS, lower
 
-_FOLDED = lower(r"regexp_replace(word, '^[^\pL\pM\pN]+|[^\pL\pM\pN]+$', '', 'g')")
+FOLDED_WORD = lower(r"regexp_replace(word, '^[^\pL\pM\pN]+|[^\pL\pM\pN]+$', '', 'g')")
 
 WORDS_BY_LINE = f"""
 SELECT book_id, line_no, len(found)::INTEGER AS n_words,
@@ -25,10 +25,10 @@ CONTENT_WORD_COUNTS = f"SELECT * FROM ({WORD_COUNTS}) WHERE {NOT_A_STOP_WORD}"
 
 TOP_WORDS_FOLDED = f"""
 WITH {WORDS},
-folded AS (SELECT {_FOLDED} AS form, count(*) AS n, count(DISTINCT word) AS n_forms
+folded AS (SELECT {FOLDED_WORD} AS form, count(*) AS n, count(DISTINCT word) AS n_forms
            FROM words GROUP BY 1)
 SELECT form AS word, n, n_forms, (row_number() OVER (ORDER BY n DESC, form))::INTEGER AS place
-FROM folded WHERE form <> '' AND form NOT IN (SELECT {_FOLDED} FROM stopwords)
+FROM folded WHERE form <> '' AND form NOT IN (SELECT {FOLDED_WORD} FROM stopwords)
 QUALIFY place <= 25
 """
 

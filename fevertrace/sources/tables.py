@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from fevertrace.functions.generators import once
 from fevertrace.functions.parsing import parse_date, parse_number
+from fevertrace.sources.folders import size_in_bytes
 
 ARRIVAL = "reported_at"
 TERMS = ("cold", "flu", "pneumonia", "coronavirus")
+# The usual size of a Parquet row group, which only one task can read.
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,15 @@ class Table:
         """The table as it is stored."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like ``raw``, for work that costs far more per row than a shuffle does.
+
+        A table too small to give every core a row group of its own is dealt out to all cores.
+        """
+        rows, n_cores = self.raw(spark, data_dir), spark.sparkContext.defaultParallelism
+        fills_cores = size_in_bytes(spark, self.path(data_dir)) >= n_cores * ROW_GROUP_BYTES
+        return rows if fills_cores else rows.repartition(n_cores)
+
     def typed(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
         """The named columns, or all, with real dates and numbers in place of their text."""
         return self.parse(self.raw(spark, data_dir), *columns)

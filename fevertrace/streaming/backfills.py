@@ -40,7 +40,7 @@ def stream_monthly_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "monthly-correlations")
     with replay(spark, data_dir, SEARCHES) as searches:
         catch_up(monitors.track_monthly_correlations(searches, path))
-    return VersionedTable(spark, path).read()
+    return monitors.read_monthly_correlations(spark, path)
 
 
 def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

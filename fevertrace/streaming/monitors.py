@@ -9,13 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fevertrace.functions.dates import year_month
 from fevertrace.jobs.readings import MONTH, current_readings, reading_versions
-from fevertrace.operators.correlation import pairwise_correlations
+from fevertrace.operators.correlation import correlations_from, pairwise_moments, pool_moments
 from fevertrace.operators.reshape import stack
 from fevertrace.operators.words import explode_words, without_stop_words
 from fevertrace.plans.definitions import FOCUS_TERM, PLACE, in_outbreak, is_high
 from fevertrace.sources.tables import ARRIVAL, PATIENTS, SEARCHES, TERMS, WEATHER, Table
 from fevertrace.sources.versioned import VersionedTable
-from fevertrace.streaming.sinks import merge_into, replace_with, writer_for
+from fevertrace.streaming.sinks import merge_into, writer_for
 
 LATE_AFTER_DAYS = 7
 ALERT_SCHEMA = "province string, city string, search_date date"
@@ -56,24 +56,32 @@ def track_latest_weather(readings: DataFrame, path: str) -> DataStreamWriter:
 
 
 def track_monthly_correlations(searches: DataFrame, path: str) -> DataStreamWriter:
-    """Keep each month's correlations between the terms. The state is one row of moments a month."""
+    """Keep the moments of every pair of terms in each month, a missing volume counting as 0."""
     volumes = SEARCHES.parse(searches, "search_date", *TERMS).dropna(subset=["search_date"])
-    monthly = volumes.withColumn("month", F.trunc("search_date", "month"))
-    correlations = pairwise_correlations(monthly, TERMS, by=["month"]).select(
+    return merge_into(
+        volumes.withColumn("month", F.trunc("search_date", "month")),
+        path,
+        summarise=lambda batch: pairwise_moments(batch, TERMS, by=["month"]),
+        combine=lambda moments: pool_moments(moments, by=["month", "col_a", "col_b"]),
+    )
+
+
+def read_monthly_correlations(spark: SparkSession, path: str) -> DataFrame:
+    """The correlations that the moments of ``track_monthly_correlations`` give so far."""
+    return correlations_from(VersionedTable(spark, path).read()).select(
         year_month(F.col("month")).alias(MONTH),
         "col_a",
         "col_b",
         F.col("n_pairs").alias("n_rows"),
         "r",
     )
-    return replace_with(correlations, path)
 
 
 def raise_search_alerts(searches: DataFrame, path: str) -> DataStreamWriter:
     """Append an alert the first time a city's day is high in both coronavirus and pneumonia.
 
-    A row may be sent again at any time, so raised alerts stay in the state store for good. Use
-    Spark's RocksDB store where they would outgrow the executors' memory.
+    A row may be sent again at any time, so raised alerts stay in the state store for good.
+    ``build_session`` chooses Spark's RocksDB store, which keeps them on disk and not in memory.
     """
     keys = [*PLACE, "search_date"]
     volumes = SEARCHES.parse(searches, *keys, FOCUS_TERM, "pneumonia")

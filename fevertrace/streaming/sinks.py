@@ -18,22 +18,18 @@ def merge_into(
     path: str,
     combine: Callable[[DataFrame], DataFrame],
     partition_by: str | None = None,
+    summarise: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataStreamWriter:
     """Fold each batch into the versioned table at ``path``; ``combine`` leaves one row per key.
 
+    A batch is first reduced on its own, by ``summarise`` if its rows differ from the stored ones.
+
     The table is the only state. No watermark is needed, so no row is too late, and executors hold
     nothing between batches. A batch that is run again after a stop is recognised by its number.
     """
     table = VersionedTable(stream.sparkSession, path, partition_by)
 
     def merge(batch: DataFrame, number: int) -> None:
-        table.merge(combine(batch), combine, number)
+        table.merge((summarise or combine)(batch), combine, number)
 
     return writer_for(stream, path).foreachBatch(merge)
-
-
-def replace_with(aggregate: DataFrame, path: str) -> DataStreamWriter:
-    """Store a small streaming aggregate whole after each batch."""
-    table = VersionedTable(aggregate.sparkSession, path)
-    writer = writer_for(aggregate, path).outputMode("complete")
-    return writer.foreachBatch(lambda result, _: table.replace(result))

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from fevertrace.operators import graph
+from fevertrace.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.support import assert_rows, frame
 
 LINKS = "node int, parent int"
@@ -31,6 +32,12 @@ def test_chains_stars_and_rings_are_traced(spark, at_any_size):
     assert_traced(spark, chain | star | ring_with_tail | {400: 400})
 
 
+def test_the_last_walks_of_a_large_graph_finish_through_a_narrowed_table(spark, as_if_large):
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "5000")
+    pairs = {node: -node for node in range(1000, 1400)}
+    assert_traced(spark, pairs | {node + 1: node for node in range(80)} | {-1: -2, -2: -1})
+
+
 @pytest.mark.parametrize("length", [0, 1, 5, 6, 7])
 def test_a_ring_does_not_cut_short_a_chain_that_ends_near_the_reach_of_a_pass(spark, length):
     assert_traced(spark, {node + 1: node for node in range(length)} | {-1: -2, -2: -1})

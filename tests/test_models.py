@@ -19,7 +19,8 @@ from fevertrace.models.logistic import fit_logistic
 from fevertrace.models.topics import learn_topics
 from fevertrace.operators.outliers import clipped_means
 from fevertrace.plans import books, cases, studies, weather
-from fevertrace.plans.shared_sql import CASES, NOT_A_STOP_WORD, READINGS, WORDS, month
+from fevertrace.plans.books_sql import FOLDED_WORD
+from fevertrace.plans.shared_sql import CASES, READINGS, WORDS, month
 from fevertrace.plans.studies_sql import DAILY_PANEL
 from fevertrace.sources.folders import materialise
 from tests.support import assert_rows, frame, sql_rows
@@ -171,6 +172,11 @@ def test_clustering_copes_with_repeated_points_and_far_outliers(spark, points):
     assert assert_settled(rows) == pytest.approx(least_error(np.array(points)))
 
 
+def test_clustering_refuses_infinite_points(spark):
+    with pytest.raises(ValueError, match="not finite"):
+        cluster_points(frame(spark, "x double, y double", [(0, 0), (1, math.inf)]), "x", "y", 4)
+
+
 def test_clusters_of_many_points_settle_and_do_not_depend_on_the_layout(spark):
     points = frame(spark, "x double, y double", np.random.default_rng(8).normal(0, 9, (2000, 2)))
     rows = cluster_points(points, "x", "y", 4).collect()
@@ -233,7 +239,9 @@ def test_topics_recover_planted_themes(spark):
 
 
 def test_every_book_with_content_gets_a_whole_mix_of_topics(spark, data_dir):
-    content = sql_rows(data_dir, f"WITH {WORDS} FROM words WHERE {NOT_A_STOP_WORD}")
+    sql = f"""WITH {WORDS} SELECT book_id, {FOLDED_WORD} AS form FROM words
+        WHERE form <> '' AND form NOT IN (SELECT {FOLDED_WORD} FROM stopwords)"""
+    content = sql_rows(data_dir, sql)
     report = books.book_topics(spark, data_dir, n_topics=3, n_words=4).collect()
     shares = Counter()
     for row in report:

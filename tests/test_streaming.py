@@ -76,7 +76,7 @@ def test_latest_weather_survives_a_crash(rehearsal):
 
 def test_monthly_correlations_survive_a_crash(rehearsal):
     rehearsal.run(monitors.track_monthly_correlations, SEARCHES)
-    rehearsal.assert_result(backfills_sql.STREAM_MONTHLY_CORR)
+    rehearsal.assert_result(backfills_sql.STREAM_MONTHLY_CORR, monitors.read_monthly_correlations)
 
 
 def test_alerts_are_raised_once_across_a_crash(rehearsal):
