@@ -1,10 +1,12 @@
 """The command line: run an analysis on a data folder, or a report on CSV or text files."""
 
 import argparse
+import ast
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ from fevertrace.session import build_session
 from fevertrace.sources.files import store_parquet
 
 Analysis = Callable[[SparkSession, str], DataFrame]
+SETTING_READERS = {int: int, float: float, bool: ast.literal_eval, date: date.fromisoformat}
 
 
 def find_analyses() -> dict[str, Analysis]:
@@ -43,11 +46,17 @@ def _is_analysis(member: object) -> bool:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print the first rows of its result."""
     analyses = find_analyses()
-    options = _parser(analyses).parse_args(arguments)
+    parser = _parser(analyses)
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, analysis in analyses.items():
-            print(f"{name}: {inspect.getdoc(analysis).splitlines()[0]}")
+            settings = "".join(f" [{p.name}={p.default}]" for p in _settings(analysis).values())
+            print(f"{name}{settings}: {inspect.getdoc(analysis).splitlines()[0]}")
         return
+    try:
+        chosen = dict(_read_setting(analyses[options.name], text) for text in options.settings)
+    except ValueError as error:
+        parser.error(str(error))
 
     spark = build_session(options.master)
     match options.command:
@@ -58,21 +67,37 @@ def main(arguments: Sequence[str] | None = None) -> None:
         case "top-words":
             result = rank_words_in_files(spark, options.books, options.stop_list)
         case _:
-            result = analyses[options.name](spark, options.data_dir)
+            result = analyses[options.name](spark, options.data_dir, **chosen)
             result = store_parquet(result, options.output) if options.output else result
     result.show(options.show, truncate=False)
 
 
+def _settings(analysis: Analysis) -> dict[str, inspect.Parameter]:
+    """The parameters after the session and the data folder."""
+    return dict(list(inspect.signature(analysis).parameters.items())[2:])
+
+
+def _read_setting(analysis: Analysis, assignment: str) -> tuple[str, object]:
+    """Turn ``name=text`` into a value of the same type as that parameter's default."""
+    name, _, text = assignment.partition("=")
+    if name not in _settings(analysis):
+        raise ValueError(f"{analysis.__name__} has no setting {name!r}")
+    read = SETTING_READERS.get(type(_settings(analysis)[name].default), str)
+    return name, read(text)
+
+
 def _parser(analyses: dict[str, Analysis]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fevertrace", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--show", type=int, default=50, help="rows to print (default: 50)")
+    parser.set_defaults(settings=[])
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the analyses")
 
     run = commands.add_parser("run", help="run an analysis on a folder of Parquet tables")
     run.add_argument("name", choices=analyses, metavar="name", help="one of the listed analyses")
     run.add_argument("data_dir")
+    run.add_argument("settings", nargs="*", metavar="setting=value", help="as shown by list")
     run.add_argument("--output", help="new folder for the whole result, as Parquet")
 
     for name in ("search-report", "outbreak-study"):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fevertrace.functions.generators import once
 from fevertrace.functions.records import csv_fields
 from fevertrace.operators.joins import Lookup
+from fevertrace.operators.missing import complete
 from fevertrace.operators.ranking import greatest_per_key
 from fevertrace.operators.reshape import stack, stack_labelled
 from fevertrace.sources.folders import materialise, new_folder, publishing
@@ -68,7 +69,7 @@ class PatientRegister:
 
     def load_reports(self, reports: DataFrame) -> None:
         """Start the register from the stored case reports."""
-        identified = reports.dropna(subset=["patient_id"])
+        identified = complete(reports, "patient_id")
         current = greatest_per_key(identified, ["patient_id"], [ARRIVAL, *DETAILS])
         origin = dict.fromkeys(LINE_ID, F.lit(None).cast("bigint")) | {"was_reported": F.lit(True)}
         self.table.replace(current.withColumnRenamed(ARRIVAL, "updated_at").withColumns(origin))
@@ -101,7 +102,7 @@ class PatientRegister:
 
 def _current_versions(versions: DataFrame) -> DataFrame:
     return (
-        versions.dropna(subset=["patient_id"])
+        complete(versions, "patient_id")
         .groupBy("patient_id")
         .agg(
             F.max(F.struct(*VERSION_ORDER)).alias("current"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fevertrace.functions.dates import year_month
 from fevertrace.functions.parsing import blank_to_null
 from fevertrace.jobs.steps import run_together
+from fevertrace.operators.missing import complete
 from fevertrace.operators.ranking import greatest_per_key
 from fevertrace.operators.reshape import stack
 from fevertrace.sources.folders import new_folder
@@ -66,7 +67,7 @@ def weather_validated_load(
 def reading_versions(raw: DataFrame) -> DataFrame:
     """The rows that name a station and a day, typed and labelled with their month."""
     typed = WEATHER.parse(raw, *WEATHER.natural_key, "province", "avg_temp", ARRIVAL)
-    keyed = typed.dropna(subset=WEATHER.natural_key)
+    keyed = complete(typed, *WEATHER.natural_key)
     return keyed.withColumn(MONTH, year_month(F.col("weather_date")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fevertrace.functions import moments
+from fevertrace.operators.missing import complete
 
 # Splits whose errors differ by less than this share count as equally good.
 TIE_TOLERANCE = 1e-9
@@ -18,7 +19,7 @@ def find_change_points(rows: DataFrame, value: str, by: Sequence[str], day: str)
     two values. All splits are scored at once from running sums over one summary per day.
     """
     daily = (
-        rows.dropna(subset=[*by, day, value])
+        complete(rows, *by, day, value)
         .groupBy(*by, day)
         .agg(
             F.count("*").alias("n"),

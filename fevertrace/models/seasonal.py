@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fevertrace.models.least_squares import solve_plane
+from fevertrace.operators.missing import complete
 from fevertrace.operators.series import days_to_next
 
 DAYS_PER_YEAR = 365.25
@@ -22,7 +23,7 @@ def fill_from_yearly_curve(
     the calendar bounds.
     """
     daily = (
-        rows.dropna(subset=[*by, day, value])
+        complete(rows, *by, day, value)
         .groupBy(*by, day)
         .agg(F.count("*").alias("n"), F.avg(value).alias("y"))
         .withColumns({"u": F.sin(_angle(day)), "v": F.cos(_angle(day))})

@@ -1,9 +1,8 @@
 """Pearson and rank correlations: between columns, per group, and pooled from group summaries."""
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Callable, Sequence
 from itertools import combinations
-from typing import Literal, NamedTuple, Self
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from fevertrace.functions import moments
 from fevertrace.functions.generators import fan_out
 from fevertrace.operators.joins import Lookup
+from fevertrace.operators.missing import complete
 from fevertrace.operators.ranking import cumulative_counts, sort_key
-from fevertrace.operators.reshape import with_all_groups
 from fevertrace.sources.folders import materialise
 
 Nulls = Literal["zero", "skip"]
@@ -27,71 +26,58 @@ def correlate(
 
 
 def pairwise_correlations(
-    rows: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str] = (),
-    nulls: Nulls = "zero",
-    groups: DataFrame | None = None,
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), nulls: Nulls = "zero"
 ) -> DataFrame:
     """One row of ``col_a, col_b, n_pairs, r`` per group and pair of columns, in one pass.
 
     With ``nulls="zero"`` a missing value counts as 0, as in ``DataFrame.corr``. With ``"skip"``
     each pair uses the rows that have both of its values, as in SQL. ``r`` is null if either side
-    has under two distinct values. Groups listed in ``groups`` are reported even without rows.
+    has under two distinct values.
     """
-    return correlations_from(pairwise_moments(rows, columns, by, nulls, groups))
+    return correlations_from(_per_pair(rows, columns, by, nulls, _spreads))
 
 
 def pairwise_moments(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), nulls: Nulls = "zero"
+) -> DataFrame:
+    """Like ``pairwise_correlations``, with ``MOMENTS`` that can be pooled in place of ``r``."""
+    return _per_pair(rows, columns, by, nulls, _moments)
+
+
+def _per_pair(
     rows: DataFrame,
     columns: Sequence[str],
-    by: Sequence[str] = (),
-    nulls: Nulls = "zero",
-    groups: DataFrame | None = None,
+    by: Sequence[str],
+    nulls: Nulls,
+    aggregates: Callable[[Column, Column], dict[str, Column]],
 ) -> DataFrame:
-    """Like ``pairwise_correlations``, with the ``MOMENTS`` that can be pooled in place of ``r``."""
     if nulls not in ("zero", "skip"):
         raise ValueError(f"nulls must be 'zero' or 'skip', not {nulls!r}")
     numbers = {name: F.col(name).cast("double") for name in columns}
     if nulls == "zero":
         numbers = {name: F.zeroifnull(number) for name, number in numbers.items()}
 
-    @cache
-    def side(name: str, needs: str | None) -> _Side:
-        return _Side.of(F.when(F.isnotnull(needs), F.col(name)) if needs else F.col(name))
-
-    def summary(a: str, b: str) -> Column:
-        skip = nulls == "skip"
-        return F.struct(*_pair_moments(side(a, b if skip else None), side(b, a if skip else None)))
-
-    pairs = list(combinations(columns, 2))
-    summaries = F.array(*[summary(a, b) for a, b in pairs])
-    per_group = rows.withColumns(numbers).groupBy(*by).agg(summaries.alias("pairs"))
-    labels = fan_out({"col_a": a, "col_b": b, "_at": at} for at, (a, b) in enumerate(pairs))
-    return (
-        with_all_groups(per_group, groups)
-        .select("*", labels)
-        .withColumn("_pair", F.col("pairs")[F.col("_at")])
-        .select(*by, "col_a", "col_b", "_pair.*")
-    )
-
+    def summary(name_a: str, name_b: str) -> dict[str, object]:
+        x, y = F.col(name_a), F.col(name_b)
+        if nulls == "skip":
+            x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+        return {"col_a": name_a, "col_b": name_b} | aggregates(x, y)
 
-class _Side(NamedTuple):
-    """One column of a pair, with its own aggregates."""
+    pairs = fan_out(summary(*names) for names in combinations(columns, 2))
+    return rows.withColumns(numbers).groupBy(*by).agg(pairs)
 
-    value: Column
-    mean: Column
-    variance: Column
 
-    @classmethod
-    def of(cls, value: Column) -> Self:
-        return cls(value, moments.mean(value), moments.variance(value))
+def _spreads(x: Column, y: Column) -> dict[str, Column]:
+    return {
+        "n_pairs": F.count(x),
+        "var_x": moments.variance(x),
+        "var_y": moments.variance(y),
+        "cov": F.covar_pop(x, y),
+    }
 
 
-def _pair_moments(x: _Side, y: _Side) -> list[Column]:
-    found = (x.mean, y.mean, x.variance, y.variance, F.covar_pop(x.value, y.value))
-    named = [moment.alias(name) for moment, name in zip(found, MOMENTS, strict=True)]
-    return [F.count(x.value).alias("n_pairs"), *named]
+def _moments(x: Column, y: Column) -> dict[str, Column]:
+    return _spreads(x, y) | {"mean_x": moments.mean(x), "mean_y": moments.mean(y)}
 
 
 def pool_moments(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -101,7 +87,8 @@ def pool_moments(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def within(name: str) -> Column:
         return moments.weighted_mean(F.col(name), n)
 
-    return summaries.groupBy(*by).agg(
+    groups = summaries.where(n > 0).groupBy(*by)
+    return groups.agg(
         F.sum(n).alias("n_pairs"),
         moments.mean(mean_x, n).alias("mean_x"),
         moments.mean(mean_y, n).alias("mean_y"),
@@ -122,15 +109,15 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Ranks are exact, and equal values share the mean of theirs. Only distinct values are ranked.
     """
-    complete = materialise(rows.select(*columns).dropna())
-    values = complete.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+    usable = materialise(complete(rows.select(*columns)))
+    values = usable.select(F.posexplode(F.array(*columns)).alias("position", "value"))
     mean_rank = (F.col("n_below") + (F.col("n") + 1) / 2).alias("_rank")
     distributions = cumulative_counts(values, "value", ["position"])
     ranks = materialise(distributions.select("position", "value", mean_rank))
-    ranked = complete
+    ranked = usable
     for position, name in enumerate(columns):
         own = ranks.where(F.col("position") == position).select(F.col("value").alias(name), "_rank")
-        joined = Lookup(own, [name], is_stored=True).attach(ranked, same_keys=complete)
+        joined = Lookup(own, [name], is_stored=True).attach(ranked, same_keys=usable)
         ranked = joined.drop(name).withColumnRenamed("_rank", name)
     return pairwise_correlations(ranked, columns)
 
@@ -144,7 +131,7 @@ def correlate_with_lookup(
     join, so no key is hot and nothing has to be broadcast.
     """
     per_key = (
-        rows.dropna(subset=[x])
+        complete(rows, x)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_pairs"),
@@ -153,7 +140,7 @@ def correlate_with_lookup(
         )
     )
     constant = {"mean_y": F.col(y).cast("double"), "var_y": F.lit(0.0), "cov": F.lit(0.0)}
-    summaries = per_key.join(lookup.dropna(subset=[y]).withColumns(constant), list(keys))
+    summaries = per_key.join(complete(lookup, y).withColumns(constant), list(keys))
     return correlations_from(pool_moments(summaries))
 
 
@@ -163,13 +150,13 @@ def rolling_correlation(
     """For each series and day with pairs, the correlation over the last ``n_days`` calendar days.
 
     The window slides over one summary per day, however many rows a day has. A series is cut into
-    blocks of ``n_days``, each preceded by a copy of the block before. A block's first day lies in
-    all of its windows, so deviations from that day are small and plain sums of them are precise.
+    blocks of ``n_days``, each preceded by a copy of the block before. A block's first day with
+    pairs lies in all of its windows, so plain sums of deviations from that day are precise.
     """
     daily = (
-        rows.dropna(subset=[*by, day, x, y])
+        complete(rows, *by, day, x, y)
         .groupBy(*by, F.unix_date(day).alias("day_no"))
-        .agg(*_pair_moments(_Side.of(F.col(x)), _Side.of(F.col(y))))
+        .agg(*[moment.alias(name) for name, moment in _moments(F.col(x), F.col(y)).items()])
     )
     own_block = F.floor(F.col("day_no") / n_days)
     is_own = own_block == F.col("block")

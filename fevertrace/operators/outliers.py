@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fevertrace.functions.moments import weighted_mean, weighted_variance
 from fevertrace.operators.joins import Lookup
+from fevertrace.operators.missing import complete
 from fevertrace.operators.reshape import stack
 from fevertrace.sources.folders import materialise
 
@@ -31,7 +32,7 @@ def clipped_means(
     """
     keys = list(by)
     histograms = materialise(
-        rows.dropna(subset=[*keys, value])
+        complete(rows, *keys, value)
         .groupBy(*keys, F.col(value).cast("double").alias("value"))
         .agg(F.count("*").alias("weight"))
     )

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fevertrace.functions.moments import mean
+from fevertrace.operators.missing import complete
 
 
 def count_per(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The number of rows of each key. A key with a null could join nothing, and drops out."""
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(name))
+    return complete(rows, *keys).groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def mean_per(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The unweighted mean of each non-null key's values; null where all of them are."""
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(mean(F.col(value)).alias(name))
+    return complete(rows, *keys).groupBy(*keys).agg(mean(F.col(value)).alias(name))

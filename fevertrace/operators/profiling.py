@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from fevertrace.functions.generators import fan_out
 from fevertrace.functions.parsing import finite, is_blank, parse_date, parse_number
+from fevertrace.operators.missing import is_present
 from fevertrace.operators.quantiles import quantile_sketch
-from fevertrace.operators.reshape import listing, stack
+from fevertrace.operators.reshape import stack
+from fevertrace.sources.files import from_rows
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -30,10 +32,8 @@ def describe_columns(rows: DataFrame, count_values: bool = False) -> DataFrame:
 
 
 def count_missing(rows: DataFrame, column: str) -> DataFrame:
-    """The rows before and after ``dropna`` on a column, which drops NaN as well as null."""
-    present = F.col(column).isNotNull()
-    if isinstance(rows.schema[column].dataType, FloatType | DoubleType):
-        present &= ~F.isnan(column)
+    """The rows before and after dropping those in which a column is null or NaN."""
+    present = is_present(rows, column)
     return rows.agg(
         F.count("*").alias("n_before"),
         F.count_if(present).alias("n_after"),
@@ -143,8 +143,8 @@ def count_parse_losses(rows: DataFrame, dates: Sequence[str], numbers: Sequence[
 
 def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a count of 0 for each column, so that an empty table still lists its columns."""
-    names = listing(counts.sparkSession, "column_name", columns)
-    return stack([counts, names.withColumn("n", F.lit(0))])
+    zeros = from_rows(counts.sparkSession, [(name, 0) for name in columns], ["column_name", "n"])
+    return stack([counts, zeros])
 
 
 def _rows_where(condition: Column) -> Column:

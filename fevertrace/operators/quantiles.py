@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fevertrace.functions.generators import fan_out
 from fevertrace.operators.ranking import cumulative_counts
-from fevertrace.operators.reshape import with_all_groups
 
 
 def quantile_sketch(value: Column, probs: Sequence[float], rank_error: float) -> Column:
@@ -26,12 +25,8 @@ def approx_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     rank_error: float = 0.01,
-    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """One row of ``column_name, prob, n, quantile`` per group, column and share, in one pass.
-
-    Groups listed in ``groups`` are reported even without rows.
-    """
+    """One row of ``column_name, prob, n, quantile`` per group, column and share, in one pass."""
     sketches = rows.groupBy(*by).agg(
         *[
             F.struct(
@@ -45,13 +40,13 @@ def approx_quantiles(
         {
             "column_name": name,
             "prob": prob,
-            "n": F.zeroifnull(f"{name}.n"),
+            "n": F.col(f"{name}.n"),
             "quantile": F.col(f"{name}.quantiles")[position],
         }
         for name in columns
         for position, prob in enumerate(probs)
     )
-    return with_all_groups(sketches, groups).select(*by, records)
+    return sketches.select(*by, records)
 
 
 def exact_quantiles(

@@ -24,7 +24,8 @@ def sort_key(*keys: str) -> Column:
 def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows in ``order``, overall or per group, numbered from 1 in ``place``.
 
-    Every task keeps only its own first ``k`` rows of each group before anything is shuffled.
+    Every task keeps only its own first ``k`` rows before anything is shuffled. For groups, Spark
+    does so up to a ``k`` of ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1000.
     """
     candidates = rows if by else rows.orderBy(*order).limit(k)
     groups = [sort_key(*by), *by] if by else []

@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fevertrace.sources.files import from_rows
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. A column that a table lacks is null."""
@@ -17,11 +19,8 @@ def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
-def listing(spark: SparkSession, column: str, values: Sequence[object]) -> DataFrame:
-    """A one-column table of the given constants."""
-    return spark.tvf.explode(F.lit(list(values))).toDF(column)
-
-
-def with_all_groups(summary: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Add a row of nulls for each of ``groups`` that a summary lacks because it had no rows."""
-    return summary if groups is None else groups.join(summary, groups.columns, "left")
+def with_all_groups(
+    summary: DataFrame, keys: Sequence[str], groups: Iterable[Sequence]
+) -> DataFrame:
+    """A summary's rows for the listed groups, with nulls for those that it lacks."""
+    return from_rows(summary.sparkSession, list(groups), keys).join(summary, list(keys), "left")

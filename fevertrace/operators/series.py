@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fevertrace.functions.generators import fan_out
 from fevertrace.operators.joins import Lookup
+from fevertrace.operators.missing import complete
 from fevertrace.operators.panels import count_per
 
 
@@ -45,7 +46,7 @@ def fill_calendar(
 
 def find_gaps(rows: DataFrame, by: Sequence[str], day: str) -> DataFrame:
     """Each run of days without rows between two days of a series that have some."""
-    covered = rows.select(*by, day).dropna().distinct()
+    covered = complete(rows.select(*by, day)).distinct()
     return (
         covered.withColumn("n_days", days_to_next(by, day) - 1)
         .where(F.col("n_days") > 0)
@@ -64,7 +65,7 @@ def find_episodes(
     """Each run of consecutive days on which a column reaches the threshold, with its first peak."""
     any_high = F.greatest(F.lit(False), *[F.col(name) >= threshold for name in columns])
     high_days = (
-        rows.dropna(subset=[*by, day])
+        complete(rows, *by, day)
         .where(any_high)
         .groupBy(*by, day)
         .agg(fan_out({"column_name": name, "value": F.max(name)} for name in columns))
@@ -114,7 +115,7 @@ def with_prior_mean(
     """
     keys = [*by, day]
     daily = (
-        readings.dropna(subset=[*keys, value])
+        complete(readings, *keys, value)
         .groupBy(*keys)
         .agg(F.count("*").alias("n"), F.sum(value).alias("total"))
     )

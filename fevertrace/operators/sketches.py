@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fevertrace.functions.generators import fan_out
+from fevertrace.operators.missing import complete
 from fevertrace.operators.reshape import stack
 
 # The sketches of all tasks are first merged in this many groups, so no one task reads them all.
@@ -53,7 +54,7 @@ def distinct_rollup(
     standard error is ``1.04 / sqrt(2**precision)``. Rows with a null key or value are left out.
     """
     finest = (
-        rows.dropna(subset=[column, *by])
+        complete(rows, column, *by)
         .groupBy(*by)
         .agg(
             F.count("*").alias("n_rows"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fevertrace.functions.dates import year_month
 from fevertrace.functions.parsing import parse_date, parse_number
 from fevertrace.operators.comparison import with_gap
+from fevertrace.operators.missing import complete
 from fevertrace.plans.definitions import FOCUS_TERM, OTHER_TERMS, PLACE, in_outbreak
 from fevertrace.sources.tables import ARRIVAL, PATIENTS, SEARCHES, WEATHER
 
@@ -22,7 +23,7 @@ def earliest_reports(spark: SparkSession, data_dir: str, n_rows: int = 20) -> Da
 
 def stated_confirmation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw confirmation date of every report that has one."""
-    return PATIENTS.raw(spark, data_dir).select("confirmed_date").dropna()
+    return complete(PATIENTS.raw(spark, data_dir).select("confirmed_date"))
 
 
 def parsed_confirmation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def parsed_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that have a mean temperature, whatever else they lack."""
     readings = WEATHER.typed(spark, data_dir, "station", "province", "weather_date", "avg_temp")
-    return readings.dropna(subset=["avg_temp"])
+    return complete(readings, "avg_temp")
 
 
 def temperature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """How the four search terms behave, before and during the outbreak."""
 
 from datetime import date
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from fevertrace.functions.dates import PERIODS, period
 from fevertrace.models.change_point import find_change_points
 from fevertrace.operators import correlation, quantiles
 from fevertrace.operators.comparison import summarise_gap, with_gap
-from fevertrace.operators.reshape import listing, with_all_groups
+from fevertrace.operators.missing import complete
+from fevertrace.operators.reshape import with_all_groups
 from fevertrace.operators.series import find_episodes
 from fevertrace.plans.definitions import (
     FOCUS_TERM,
@@ -25,17 +27,17 @@ from fevertrace.sources.tables import SEARCHES, TERMS
 
 def correlations_by_period(volumes: DataFrame) -> DataFrame:
     """The correlation of every pair of terms in each period, a missing volume counting as 0."""
-    return correlation.pairwise_correlations(
-        _in_periods(volumes), TERMS, by=["period"], groups=_periods(volumes.sparkSession)
-    ).drop("n_pairs")
+    found = correlation.pairwise_correlations(_in_periods(volumes), TERMS, by=["period"])
+    wanted = [(label, *pair) for label in PERIODS for pair in combinations(TERMS, 2)]
+    return with_all_groups(found.drop("n_pairs"), ["period", "col_a", "col_b"], wanted)
 
 
 def quantiles_by_period(volumes: DataFrame) -> DataFrame:
     """Each term's quantiles in each period, within 1% of their true rank."""
-    probs, periods = list(QUANTILES.values()), _periods(volumes.sparkSession)
-    return quantiles.approx_quantiles(
-        _in_periods(volumes), TERMS, probs, by=["period"], groups=periods
-    )
+    probs = list(QUANTILES.values())
+    found = quantiles.approx_quantiles(_in_periods(volumes), TERMS, probs, by=["period"])
+    wanted = product(PERIODS, TERMS, probs)
+    return with_all_groups(found, ["period", "column_name", "prob"], wanted).fillna({"n": 0})
 
 
 def _in_periods(volumes: DataFrame) -> DataFrame:
@@ -43,10 +45,6 @@ def _in_periods(volumes: DataFrame) -> DataFrame:
     return dated.withColumn("period", period(F.col("search_date"), OUTBREAK_START))
 
 
-def _periods(spark: SparkSession) -> DataFrame:
-    return listing(spark, "period", PERIODS)
-
-
 def _dated_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return SEARCHES.typed(spark, data_dir, "search_date", *TERMS)
 
@@ -71,7 +69,7 @@ def period_corr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_pairwise_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations within each city, skipping missing volumes instead of counting them as 0."""
-    volumes = SEARCHES.typed(spark, data_dir, *PLACE, *TERMS).dropna(subset=PLACE)
+    volumes = complete(SEARCHES.typed(spark, data_dir, *PLACE, *TERMS), *PLACE)
     return correlation.pairwise_correlations(volumes, TERMS, by=PLACE, nulls="skip")
 
 
@@ -98,8 +96,8 @@ def exact_period_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same quantiles exactly, for figures that must be reproducible."""
     volumes = _in_periods(_dated_volumes(spark, data_dir))
     found = quantiles.exact_quantiles(volumes, TERMS, QUANTILES, by=["period"])
-    wanted = _periods(spark).withColumn("column_name", F.explode(F.lit(list(TERMS))))
-    return with_all_groups(found, wanted).fillna({"n": 0})
+    wanted = product(PERIODS, TERMS)
+    return with_all_groups(found, ["period", "column_name"], wanted).fillna({"n": 0})
 
 
 def series_gap_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from fevertrace.operators.correlation import (
     pairwise_correlations,
 )
 from fevertrace.operators.joins import Lookup
+from fevertrace.operators.missing import complete
 from fevertrace.operators.panels import count_per, mean_per
 from fevertrace.operators.reshape import stack_labelled
 from fevertrace.operators.sampling import bootstrap_correlation
@@ -146,8 +147,7 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # One aggregation over the stacked sources stands in for two full outer joins.
     return (
-        stack_labelled(sources, "counts_toward")
-        .dropna(subset=PROVINCE_DAY)
+        complete(stack_labelled(sources, "counts_toward"), *PROVINCE_DAY)
         .groupBy(*PROVINCE_DAY)
         .agg(
             *[F.count_if(F.col("counts_toward") == name).alias(name) for name in sources],

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fevertrace.functions.dates import year_month
 from fevertrace.functions.generators import fan_out
 from fevertrace.operators.correlation import correlate
+from fevertrace.operators.missing import complete
 from fevertrace.operators.panels import count_per, mean_per
 from fevertrace.operators.quantiles import approx_quantiles
 from fevertrace.operators.ranking import top_k
@@ -69,7 +70,7 @@ def precipitation_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hottest_day_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's highest temperature, and the last day on which it was measured."""
-    readings = WEATHER.typed(spark, data_dir, "province", "weather_date", "max_temp").dropna()
+    readings = complete(WEATHER.typed(spark, data_dir, "province", "weather_date", "max_temp"))
     record = F.max(F.struct("max_temp", "weather_date")).alias("record")
     records = readings.groupBy("province").agg(record)
     return records.select("province", "record.*").toDF("province", "record_temp", "record_date")

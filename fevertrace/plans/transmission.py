@@ -7,6 +7,7 @@ from fevertrace.functions.dates import year_month
 from fevertrace.functions.generators import fan_out
 from fevertrace.operators.graph import connected_components, trace_roots
 from fevertrace.operators.joins import Lookup
+from fevertrace.operators.missing import complete
 from fevertrace.operators.ranking import top_k
 from fevertrace.operators.reshape import stack
 from fevertrace.sources.folders import materialise
@@ -93,7 +94,7 @@ def _dated_infections(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and where each infected patient and their source were first confirmed."""
     reports = PATIENTS.raw(spark, data_dir)
     cases = PATIENTS.parse(reports, "patient_id", "confirmed_date", "province")
-    dated = cases.dropna(subset=["patient_id", "confirmed_date"])
+    dated = complete(cases, "patient_id", "confirmed_date")
     earliest = ["confirmed_date", F.asc_nulls_last("province")]
     first = materialise(top_k(dated, earliest, 1, by=["patient_id"]).drop("place"))
     links = materialise(chosen_sources(reports, mentioned_ids(reports)))

@@ -7,6 +7,7 @@ from fevertrace.functions.dates import year_month
 from fevertrace.functions.moments import mean, varies
 from fevertrace.models.kmeans import cluster_points
 from fevertrace.models.seasonal import fill_from_yearly_curve
+from fevertrace.operators.missing import complete
 from fevertrace.operators.outliers import clipped_means
 from fevertrace.operators.quantiles import quantile_sketch
 from fevertrace.operators.series import find_gaps
@@ -17,11 +18,11 @@ from fevertrace.sources.tables import WEATHER
 def _temperatures(spark: SparkSession, data_dir: str, place: str) -> DataFrame:
     """The readings that have a date and a mean temperature, with their station or province."""
     readings = WEATHER.typed(spark, data_dir, place, "weather_date", "avg_temp")
-    return readings.dropna(subset=["weather_date", "avg_temp"])
+    return complete(readings, "weather_date", "avg_temp")
 
 
 def _by_province_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = _temperatures(spark, data_dir, "province").dropna()
+    readings = complete(_temperatures(spark, data_dir, "province"))
     return readings.select("province", F.trunc("weather_date", "month").alias("month"), "avg_temp")
 
 
@@ -86,8 +87,7 @@ def station_climate_clusters(
     """Stations grouped into climates by the mean and the spread of their temperatures."""
     temperature = F.col("avg_temp")
     stations = (
-        WEATHER.typed(spark, data_dir, "station", "avg_temp")
-        .dropna()
+        complete(WEATHER.typed(spark, data_dir, "station", "avg_temp"))
         .groupBy("station")
         .agg(
             F.count("*").alias("n"),

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fevertrace.functions.dates import year_month
 from fevertrace.jobs.readings import MONTH, current_readings, reading_versions
 from fevertrace.operators.correlation import correlations_from, pairwise_moments, pool_moments
+from fevertrace.operators.missing import complete
 from fevertrace.operators.reshape import stack
 from fevertrace.operators.words import explode_words, without_stop_words
 from fevertrace.plans.definitions import FOCUS_TERM, PLACE, in_outbreak, is_high
@@ -85,7 +86,7 @@ def raise_search_alerts(searches: DataFrame, path: str) -> DataStreamWriter:
     """
     keys = [*PLACE, "search_date"]
     volumes = SEARCHES.parse(searches, *keys, FOCUS_TERM, "pneumonia")
-    triggers = volumes.where(is_high(FOCUS_TERM) & is_high("pneumonia")).select(*keys).dropna()
+    triggers = complete(volumes.where(is_high(FOCUS_TERM) & is_high("pneumonia")).select(*keys))
     return writer_for(triggers.dropDuplicates(), path).format("parquet").option("path", path)
 
 
@@ -102,7 +103,7 @@ def track_search_weather(searches: DataFrame, readings: DataFrame, path: str) ->
     """
 
     def side(table: Table, raw: DataFrame, value: str, count: str, total: str) -> DataFrame:
-        typed = table.parse(raw, "province", table.dated_by, value).dropna()
+        typed = complete(table.parse(raw, "province", table.dated_by, value))
         kept = typed.toDF("province", "panel_date", total).where(in_outbreak("panel_date"))
         return kept.withColumn(count, F.lit(1))
 

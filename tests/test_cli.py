@@ -25,6 +25,17 @@ def test_an_analysis_can_be_stored(spark, run, folders, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3
 
 
+def test_settings_take_the_type_of_their_default(run, folders):
+    table = run("run", "filter_by_date", folders["awkward"], "cutoff=2019-03-09")
+    assert table.count("|Early") == 2
+
+
+@pytest.mark.parametrize("setting", ["depth=3", "k=many"])
+def test_bad_settings_are_refused(run, folders, setting):
+    with pytest.raises(SystemExit):
+        run("run", "first_words", folders["awkward"], setting)
+
+
 def test_words_of_text_files_are_ranked(run, tmp_path):
     (tmp_path / "book.txt").write_text("ka zu ka\nka zu bé\n", encoding="utf-8")
     (tmp_path / "stop.txt").write_text("ka\n")

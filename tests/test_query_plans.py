@@ -59,6 +59,10 @@ def test_scans_read_only_the_columns_in_use(plan):
     }
 
 
+def test_null_checks_on_stored_columns_reach_the_scan(plan):
+    assert "PushedFilters: [IsNotNull(station)]" in plan(weather.weather_reporting_gaps)
+
+
 def test_each_value_is_parsed_once_and_numbers_only_after_the_date_filter(plan):
     numbers, dates = plan(searches.series_gap_stats).split(">= 2020-01-01")
     assert (numbers.count("RLIKE"), dates.count("RLIKE")) == (4, 1)
