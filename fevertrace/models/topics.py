@@ -83,6 +83,8 @@ def _count_vectors(
         counts.join(F.broadcast(named), "word", "left")
         .groupBy(document, F.coalesce("feature", shared).alias("feature"))
         .agg(F.sum("n").alias("n"))
+        # Vectors are small but costly to learn from, so Spark must not merge their partitions.
+        .repartition(counts.sparkSession.sparkContext.defaultParallelism, document)
         .groupBy(document)
         .agg(vector.alias("features"))
     )

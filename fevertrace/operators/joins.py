@@ -53,6 +53,8 @@ class Lookup:
         """
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a lookup cannot be the outer side of a {how} join")
+        if _types(rows, self.keys) != _types(self.table, self.keys):
+            raise TypeError(f"the keys {self.keys} must have the same types on both sides")
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         n_salts = _count_salts(rows if same_keys is None else same_keys, self.keys)
@@ -68,12 +70,18 @@ class Lookup:
         """Only the entries that a few rows ask for, found without shuffling a large table."""
         if self.is_small:
             return self
+        # Keys may repeat here, as that does no harm to a semi join.
         wanted = Lookup(stored_rows.select(*self.keys), self.keys, is_stored=True)
         if wanted.is_small and 2 * wanted.summary.n_rows < self.summary.n_rows:
             return Lookup(wanted.attach(self.table, "semi"), self.keys)
         return self
 
 
+def _types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Equal keys hash alike, and so get the same salts, only if these are equal too."""
+    return [rows.schema[key].dataType.simpleString() for key in keys]
+
+
 def _count_salts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces to cut each row's key; None if no key would fill even half a task."""
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,62 +1,82 @@
-"""Each streaming job run over the stored history of a data folder, and the table it ends with."""
+"""Each streaming job run over the stored history of a data folder, and the table it ends with.
+
+After a stop, call it again with the same ``output_dir``: it goes on with the unfinished batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fevertrace.jobs.readings import MONTH
-from fevertrace.plans.definitions import FOCUS_TERM
-from fevertrace.sources.folders import new_folder
-from fevertrace.sources.tables import ARRIVAL, BOOK_LINES, PATIENTS, SEARCHES, STOPWORDS, WEATHER
+from fevertrace.plans.definitions import FOCUS_TERM, PLACE
+from fevertrace.sources.tables import (
+    ARRIVAL,
+    BOOK_LINES,
+    PATIENTS,
+    SEARCHES,
+    STOPWORDS,
+    TERMS,
+    WEATHER,
+)
 from fevertrace.sources.versioned import VersionedTable
 from fevertrace.streaming import monitors
-from fevertrace.streaming.replay import catch_up, replay
+from fevertrace.streaming.replay import Replay, catch_up
 
 
-def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The word counts without stop words, after all book lines have streamed in."""
-    path = new_folder(spark, "word-counts")
-    with replay(spark, data_dir, BOOK_LINES, "line_text") as lines:
-        catch_up(monitors.track_word_counts(lines, STOPWORDS.raw(spark, data_dir), path))
-    return VersionedTable(spark, path).read()
+    replay = Replay(spark, data_dir, output_dir)
+    lines = replay.stream(BOOK_LINES, "line_text")
+    catch_up(monitors.track_word_counts(lines, STOPWORDS.raw(spark, data_dir), replay.output))
+    return VersionedTable(spark, replay.output).read()
 
 
-def stream_daily_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_case_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The cases per province and day, after all reports have streamed in."""
-    path = new_folder(spark, "daily-cases")
-    with replay(spark, data_dir, PATIENTS, "province", "confirmed_date", ARRIVAL) as reports:
-        catch_up(monitors.track_daily_cases(reports, path))
-    return VersionedTable(spark, path).read().drop(MONTH)
+    replay = Replay(spark, data_dir, output_dir)
+    reports = replay.stream(PATIENTS, "province", "confirmed_date", ARRIVAL)
+    catch_up(monitors.track_daily_cases(reports, replay.output))
+    return VersionedTable(spark, replay.output).read().drop(MONTH)
 
 
-def stream_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_weather(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The current reading of each station and day, after all versions have streamed in."""
-    path = new_folder(spark, "latest-weather")
-    with replay(spark, data_dir, WEATHER) as readings:
-        catch_up(monitors.track_latest_weather(readings, path))
-    return VersionedTable(spark, path).read().drop(MONTH)
+    replay = Replay(spark, data_dir, output_dir)
+    readings = replay.stream(WEATHER, *WEATHER.natural_key, "province", "avg_temp", ARRIVAL)
+    catch_up(monitors.track_latest_weather(readings, replay.output))
+    return VersionedTable(spark, replay.output).read().drop(MONTH)
 
 
-def stream_monthly_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_corr(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each month's correlations between the terms, after all volumes have streamed in."""
-    path = new_folder(spark, "monthly-correlations")
-    with replay(spark, data_dir, SEARCHES) as searches:
-        catch_up(monitors.track_monthly_correlations(searches, path))
-    return monitors.read_monthly_correlations(spark, path)
+    replay = Replay(spark, data_dir, output_dir)
+    searches = replay.stream(SEARCHES, "search_date", *TERMS)
+    catch_up(monitors.track_monthly_correlations(searches, replay.output))
+    return monitors.read_monthly_correlations(spark, replay.output)
 
 
-def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every alert that the search history raises, each exactly once."""
-    path = new_folder(spark, "search-alerts")
-    with replay(spark, data_dir, SEARCHES) as searches:
-        catch_up(monitors.raise_search_alerts(searches, path))
-    return monitors.read_search_alerts(spark, path)
+    replay = Replay(spark, data_dir, output_dir)
+    searches = replay.stream(SEARCHES, *PLACE, "search_date", FOCUS_TERM, "pneumonia")
+    catch_up(monitors.raise_search_alerts(searches, replay.output))
+    return monitors.read_search_alerts(spark, replay.output)
 
 
-def stream_search_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_weather_join(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Mean searches beside mean temperature per province and day, after both have streamed in."""
-    path = new_folder(spark, "search-weather")
-    with (
-        replay(spark, data_dir, SEARCHES, "province", "search_date", FOCUS_TERM) as searches,
-        replay(spark, data_dir, WEATHER, "province", "weather_date", "avg_temp") as weather,
-    ):
-        catch_up(monitors.track_search_weather(searches, weather, path))
-    return monitors.read_search_weather(spark, path)
+    replay = Replay(spark, data_dir, output_dir)
+    searches = replay.stream(SEARCHES, "province", "search_date", FOCUS_TERM)
+    readings = replay.stream(WEATHER, "province", "weather_date", "avg_temp")
+    catch_up(monitors.track_search_weather(searches, readings, replay.output))
+    return monitors.read_search_weather(spark, replay.output)

@@ -1,38 +1,50 @@
-"""Reading a stored table as a stream, to backfill a streaming job or rehearse it on history."""
+"""Reading stored tables as streams, to backfill a streaming job or rehearse it on history."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from fevertrace.sources.folders import scratch_folder
+from fevertrace.sources.folders import exists, new_folder, publishing
 from fevertrace.sources.tables import Table
 
-
 # A batch is read by one task per file, so files that are cut for a replay stay small.
 MAX_ROWS_PER_FILE = 250_000
 
 
-@contextmanager
-def replay(
-    spark: SparkSession, data_dir: str, table: Table, *columns: str, n_batches: int = 3
-) -> Iterator[DataFrame]:
-    """Raw columns of a table, or all, as a stream of about ``n_batches``, valid inside the block.
+class Replay:
+    """Streams of a data folder's tables, and the ``output`` folder for the job that reads them.
 
-    A batch is made of whole files. A table with enough files is streamed where it lies; only one
-    with too few is first cut into more.
+    A second replay in the same ``folder`` offers the same files, so a stopped job resumes.
     """
-    with scratch_folder(spark, "replay") as scratch:
-        stored = table.raw(spark, data_dir).select(*columns or table.columns)
-        if len(stored.inputFiles()) < n_batches:
-            rows_per_file = min(math.ceil(stored.count() / n_batches), MAX_ROWS_PER_FILE)
-            stored.write.option("maxRecordsPerFile", rows_per_file).parquet(table.path(scratch))
-            data_dir = scratch
-        n_files = len(table.raw(spark, data_dir).inputFiles())
-        reader = spark.readStream.option("maxFilesPerTrigger", max(1, round(n_files / n_batches)))
-        yield reader.schema(stored.schema).parquet(table.path(data_dir))
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, folder: str | None = None, n_batches: int = 3
+    ) -> None:
+        self.spark, self.data_dir, self.n_batches = spark, data_dir, n_batches
+        self.folder = folder or new_folder(spark, "replay")
+        self.output = f"{self.folder}/output"
+
+    def stream(self, table: Table, *columns: str) -> DataFrame:
+        """Raw columns of a table, or all, in about ``n_batches`` batches of whole files.
+
+        A table with enough files is streamed where it lies; one with too few is cut into more.
+        """
+        stored = table.raw(self.spark, self.data_dir).select(*columns or table.columns)
+        has_enough_files = len(stored.inputFiles()) >= self.n_batches
+        source_dir = self.data_dir if has_enough_files else self._cut(table, stored)
+        n_files = len(table.raw(self.spark, source_dir).inputFiles())
+        files_per_batch = max(1, round(n_files / self.n_batches))
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.schema(stored.schema).parquet(table.path(source_dir))
+
+    def _cut(self, table: Table, stored: DataFrame) -> str:
+        cut_dir = f"{self.folder}/input"
+        if not exists(self.spark, table.path(cut_dir)):
+            rows_per_file = min(math.ceil(stored.count() / self.n_batches), MAX_ROWS_PER_FILE)
+            with publishing(self.spark, table.path(cut_dir)) as draft:
+                stored.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
+        return cut_dir
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import importlib
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -84,6 +85,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_beside(analysis: Callable) -> str | None:
+    """The SQL that states the result of an analysis, if there is any."""
+    module = importlib.import_module(f"{analysis.__module__}_sql")
+    return getattr(module, analysis.__name__.upper(), None)
+
+
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     """The rows of a DuckDB query over a data folder."""
     with connect(data_dir) as connection:

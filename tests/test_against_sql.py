@@ -1,27 +1,19 @@
 """Every analysis that has SQL beside it returns what DuckDB makes of that SQL."""
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fevertrace.cli import find_analyses
-from tests.support import assert_matches_sql
-
-ANALYSES = find_analyses()
-
-
-def sql_for(name: str) -> str | None:
-    module = importlib.import_module(f"{ANALYSES[name].__module__}_sql")
-    return getattr(module, name.upper(), None)
+from tests.support import assert_matches_sql, sql_beside
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, folders):
     """The selected comparisons, running side by side: each one alone leaves most cores idle."""
 
-    def compare(name: str, folder: str) -> None:
-        assert_matches_sql(ANALYSES[name](spark, folders[folder]), sql_for(name), folders[folder])
+    def compare(analysis, folder):
+        assert_matches_sql(analysis(spark, folders[folder]), sql_beside(analysis), folders[folder])
 
     selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -30,6 +22,6 @@ def comparisons(request, spark, folders):
 
 
 @pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", list(filter(sql_for, ANALYSES)))
-def test_result_equals_sql(request, comparisons, name, folder):
+@pytest.mark.parametrize("analysis", list(filter(sql_beside, find_analyses().values())))
+def test_result_equals_sql(request, comparisons, analysis, folder):
     comparisons[request.node.name].result()

@@ -126,6 +126,11 @@ def test_a_lookup_joins_like_a_plain_join(spark, at_any_size, how):
     assert_rows(Lookup(table, ["k"]).attach(rows, how), rows.join(table, "k", how).collect())
 
 
+def test_a_lookup_refuses_keys_of_another_type(spark):
+    with pytest.raises(TypeError, match="same types"):
+        Lookup(spark.range(3), ["id"]).attach(frame(spark, "id int", [(1,)]))
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, as_if_large):
     spark.conf.set(BROADCAST_LIMIT_SETTING, "1000")
     for width, is_broadcast in [(10, True), (2000, False)]:

@@ -2,11 +2,12 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fevertrace.sources.tables import BOOK_LINES, PATIENTS, SEARCHES, STOPWORDS, WEATHER
 from fevertrace.sources.versioned import VersionedTable
-from fevertrace.streaming import backfills_sql, monitors
-from fevertrace.streaming.replay import catch_up, replay
+from fevertrace.streaming import backfills, backfills_sql, monitors
+from fevertrace.streaming.replay import Replay, catch_up
 from tests.support import assert_matches_sql
 
 
@@ -89,12 +90,28 @@ def test_searches_meet_weather_that_arrives_after_a_crash(rehearsal):
     rehearsal.assert_result(backfills_sql.STREAM_SEARCH_WEATHER_JOIN, monitors.read_search_weather)
 
 
+def test_a_stopped_backfill_resumes_at_the_unfinished_batch(spark, folders, tmp_path, monkeypatch):
+    merge, attempts = VersionedTable.merge, []
+
+    def fails_once(table, changes, combine, batch):
+        attempts.append(batch)
+        assert len(attempts) != 2, "power cut"
+        merge(table, changes, combine, batch)
+
+    monkeypatch.setattr(VersionedTable, "merge", fails_once)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        backfills.stream_word_counts(spark, folders["awkward"], str(tmp_path))
+    counts = backfills.stream_word_counts(spark, folders["awkward"], str(tmp_path))
+    assert attempts == [0, 1, 1, 2]
+    assert_matches_sql(counts, backfills_sql.STREAM_WORD_COUNTS, folders["awkward"])
+
+
 @pytest.mark.parametrize("n_files", [1, 6])
 def test_a_replay_delivers_every_row_in_several_batches(spark, folders, tmp_path, n_files):
     stored = WEATHER.raw(spark, folders["awkward"])
     stored.repartition(n_files).write.parquet(WEATHER.path(str(tmp_path)))
     sizes = []
-    with replay(spark, str(tmp_path), WEATHER) as stream:
-        catch_up(stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())))
+    stream = Replay(spark, str(tmp_path)).stream(WEATHER)
+    catch_up(stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())))
     assert len(sizes) == 3
     assert sum(sizes) == stored.count()
