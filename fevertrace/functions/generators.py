@@ -1,6 +1,7 @@
 """Generators: expressions that emit rows. A ``select`` or ``agg`` can hold one of them."""
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 def fan_out(records: Iterable[Mapping[str, object]]) -> Column:
     """One row per record of columns, aggregates or constants, without a second scan."""
+    field_name = cache(F.lit)
     structs = [
-        F.struct(*[F.lit(value).alias(name) for name, value in record.items()])
-        for record in records
+        F.named_struct(*[part for key in row for part in (field_name(key), F.lit(row[key]))])
+        for row in records
     ]
     return F.inline(F.array(*structs))
 

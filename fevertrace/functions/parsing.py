@@ -3,11 +3,12 @@
 Spark's own casts accept too much for this: ``2020`` and ``2020-03-04 or so`` as dates, ``7d`` and
 ``0x1p3`` as numbers. Each parser therefore checks the shape first and leaves the rest to the cast.
 A regular expression costs more than the cast itself, so the usual shape is recognised without one.
+
+The parsers are SQL expressions because nearly every plan has several, and building their many small
+tests one call to the JVM at a time would take longer than running a small query.
 """
 
 import math
-from functools import reduce
-from operator import or_
 from string import digits
 
 from pyspark.sql import Column
@@ -18,24 +19,31 @@ DATE_SHAPE = r"^ *(?!0000)\d{4}-\d\d?-\d\d? *\z"
 DECIMAL_CHARACTERS = r"^[-+.0123456789eE ]+\z"
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(column: str) -> Column:
     """A real ``yyyy-M-d`` day of the years 0001 to 9999; outer spaces are ignored."""
-    usual_shape = (
-        (F.octet_length(text) == 10)
-        & (text >= "0001")
-        & (F.instr(text, "-") == 5)
-        & (text.substr(8, 1) == "-")
-        & F.lit(digits).contains(text.substr(10, 1))
-    )
-    return F.when(usual_shape | text.rlike(DATE_SHAPE), text.try_cast("date"))
+    text = _quoted(column)
+    days = ", ".join(f"'-{day:02}'" for day in range(1, 32))
+    usual_shape = f"{text} >= '0001' AND instr({text}, '-') = 5 AND substr({text}, 8) IN ({days})"
+    return _cast_if(f"{usual_shape} OR {text} RLIKE r'{DATE_SHAPE}'", text, "DATE")
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(column: str) -> Column:
     """A decimal, with optional sign and exponent, that is finite as a double."""
-    starts_unpadded = text >= "+"
-    ends_with_digit = reduce(or_, map(text.endswith, digits))
-    usual_shape = starts_unpadded & ends_with_digit & ~text.contains("x") & ~text.contains("X")
-    return finite(F.when(usual_shape | text.rlike(DECIMAL_CHARACTERS), text.try_cast("double")))
+    text = _quoted(column)
+    starts_unpadded = f"{text} >= '+'"
+    ends_with_digit = " OR ".join(f"endswith({text}, '{digit}')" for digit in digits)
+    is_hexadecimal = f"contains({text}, 'x') OR contains({text}, 'X')"
+    usual_shape = f"{starts_unpadded} AND ({ends_with_digit}) AND NOT ({is_hexadecimal})"
+    readable = f"{usual_shape} OR {text} RLIKE r'{DECIMAL_CHARACTERS}'"
+    return finite(_cast_if(readable, text, "DOUBLE"))
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _cast_if(condition: str, text: str, data_type: str) -> Column:
+    return F.expr(f"CASE WHEN {condition} THEN try_cast({text} AS {data_type}) END")
 
 
 def finite(number: Column) -> Column:

@@ -64,10 +64,7 @@ def summarise(rows: DataFrame, rank_error: float = 0.0001) -> DataFrame:
     """
     fields = rows.schema.fields
     prepared = rows.toDF(*[f"raw_{index}" for index in range(len(fields))]).withColumns(
-        {
-            f"number_{index}": _numbers(F.col(f"raw_{index}"), field)
-            for index, field in enumerate(fields)
-        }
+        {f"number_{index}": _numbers(f"raw_{index}", field) for index, field in enumerate(fields)}
     )
 
     def summary(index: int, field: StructField) -> dict[str, object]:
@@ -90,11 +87,11 @@ def summarise(rows: DataFrame, rank_error: float = 0.0001) -> DataFrame:
     return prepared.agg(fan_out(summary(index, field) for index, field in enumerate(fields)))
 
 
-def _numbers(column: Column, field: StructField) -> Column:
+def _numbers(column: str, field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return parse_number(column)
     if isinstance(field.dataType, NumericType):
-        return finite(column.cast("double"))
+        return finite(F.col(column).cast("double"))
     return F.lit(None).cast("double")
 
 
@@ -123,7 +120,7 @@ def count_parse_losses(rows: DataFrame, dates: Sequence[str], numbers: Sequence[
             {
                 "column_name": name,
                 "is_null": F.isnull(name),
-                "lost": F.when(parser(F.col(name)).isNull(), F.col(name)),
+                "lost": F.when(parser(name).isNull(), F.col(name)),
             }
             for name, parser in parsers.items()
         )

@@ -27,26 +27,20 @@ def approx_quantiles(
     rank_error: float = 0.01,
 ) -> DataFrame:
     """One row of ``column_name, prob, n, quantile`` per group, column and share, in one pass."""
-    sketches = rows.groupBy(*by).agg(
-        *[
-            F.struct(
-                F.count(F.nanvl(name, F.lit(None))).alias("n"),
-                quantile_sketch(F.col(name), probs, rank_error).alias("quantiles"),
-            ).alias(name)
-            for name in columns
-        ]
-    )
-    records = fan_out(
+    summaries = fan_out(
         {
             "column_name": name,
-            "prob": prob,
-            "n": F.col(f"{name}.n"),
-            "quantile": F.col(f"{name}.quantiles")[position],
+            "n": F.count(F.nanvl(name, F.lit(None))),
+            "quantiles": quantile_sketch(F.col(name), probs, rank_error),
         }
         for name in columns
-        for position, prob in enumerate(probs)
     )
-    return sketches.select(*by, records)
+    return (
+        rows.groupBy(*by)
+        .agg(summaries)
+        .select("*", F.posexplode(F.lit(list(probs))).alias("position", "prob"))
+        .select(*by, "column_name", "prob", "n", F.get("quantiles", "position").alias("quantile"))
+    )
 
 
 def exact_quantiles(

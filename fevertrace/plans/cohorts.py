@@ -28,13 +28,13 @@ def high_cold_and_flu_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of both cohorts. Repeats stay, and a row that is in both comes twice."""
+    """The high-cold and the high-coronavirus rows. Repeats stay, and a row in both comes twice."""
     memberships = [(is_high(term), {}) for term in ("cold", FOCUS_TERM)]
     return cohorts.matching_rows(_volumes(spark, data_dir), memberships)
 
 
 def cohort_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct rows that are in both cohorts."""
+    """The distinct rows that are high in both cold and coronavirus searches."""
     return high_cold_rows(spark, data_dir).where(is_high(FOCUS_TERM)).distinct()
 
 

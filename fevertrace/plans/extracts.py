@@ -28,9 +28,10 @@ def stated_confirmation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_confirmation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's confirmation date as written and as read."""
-    text = F.col("confirmed_date")
     return PATIENTS.raw(spark, data_dir).select(
-        "patient_id", text.alias("date_text"), parse_date(text).alias("confirmed_date")
+        "patient_id",
+        F.col("confirmed_date").alias("date_text"),
+        parse_date("confirmed_date").alias("confirmed_date"),
     )
 
 
@@ -48,9 +49,11 @@ def typed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's mean temperature as written and as read."""
-    text = F.col("avg_temp")
     return WEATHER.raw(spark, data_dir).select(
-        "station", "weather_date", text.alias("temp_text"), parse_number(text).alias("avg_temp")
+        "station",
+        "weather_date",
+        F.col("avg_temp").alias("temp_text"),
+        parse_number("avg_temp").alias("avg_temp"),
     )
 
 

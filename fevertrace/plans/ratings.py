@@ -10,7 +10,7 @@ from fevertrace.functions.parsing import parse_number
 from fevertrace.operators.profiling import summarise
 from fevertrace.operators.reshape import stack_labelled
 from fevertrace.sources.files import from_rows
-from fevertrace.sources.tables import RATINGS, TRIANGLES
+from fevertrace.sources.tables import RATINGS, TRIANGLES, parse_columns
 
 BEST_RATING = 10
 
@@ -38,23 +38,19 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def square_root(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roots of each rating and name: NaN for a negative number, null for any other text."""
-    root_name = F.sqrt(parse_number(F.col("person_name")))
+    root_name = F.sqrt(parse_number("person_name"))
     return _per_person(spark, data_dir, root_rating=F.sqrt("rating"), root_name=root_name)
 
 
 def means_of_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the ratings after a detour through text, and of the names that are numbers."""
-    numbers = _per_person(
-        spark,
-        data_dir,
-        rating=parse_number(shortest_text(F.col("rating"))),
-        name=parse_number(F.col("person_name")),
-    )
+    texts = ratings_as_text(spark, data_dir)
+    numbers = parse_columns(texts, ["rating", "person_name"], parse_number)
     return numbers.agg(
         F.count("rating").alias("n_ratings"),
         F.avg("rating").alias("mean_rating"),
-        F.count("name").alias("n_names"),
-        F.avg("name").alias("mean_name"),
+        F.count("person_name").alias("n_names"),
+        F.avg("person_name").alias("mean_name"),
     )
 
 

@@ -63,7 +63,7 @@ def pairwise_corr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same correlations before the outbreak and from its start."""
+    """The correlation of every pair of terms before the outbreak and from its start."""
     return correlations_by_period(_dated_volumes(spark, data_dir))
 
 
@@ -93,7 +93,7 @@ def period_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_period_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same quantiles exactly, for figures that must be reproducible."""
+    """Exact quantiles of each term in both periods, for figures that must be reproducible."""
     volumes = _in_periods(_dated_volumes(spark, data_dir))
     found = quantiles.exact_quantiles(volumes, TERMS, QUANTILES, by=["period"])
     wanted = product(PERIODS, TERMS)
@@ -109,7 +109,7 @@ def series_gap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the other terms lead in the outbreak, by how much at most, and the mean gap.
 
-    The mean is taken the other way round, as the focus term minus the others.
+    The mean has the opposite sign: it is that of the focus term minus the others.
     """
     volumes = _dated_volumes(spark, data_dir).where(in_outbreak("search_date"))
     return summarise_gap(volumes, OTHER_TERMS, FOCUS_TERM)

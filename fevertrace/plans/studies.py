@@ -24,6 +24,7 @@ from fevertrace.operators.missing import complete
 from fevertrace.operators.panels import count_per, mean_per
 from fevertrace.operators.reshape import stack_labelled
 from fevertrace.operators.sampling import bootstrap_correlation
+from fevertrace.plans.audits import province_spelling_map
 from fevertrace.plans.definitions import FOCUS_TERM, PLACE, in_outbreak
 from fevertrace.sources.tables import PATIENTS, SEARCHES, WEATHER, Table
 
@@ -73,7 +74,7 @@ def daily_mean_corr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_count_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether they moved with the day's confirmed cases. Days without cases are absent, not 0."""
+    """Whether coronavirus searches moved with the day's cases, on the days that have some."""
     searches, cases = _outbreak_searches(spark, data_dir), _national_cases(spark, data_dir)
     return correlate_with_lookup(searches, FOCUS_TERM, cases, "n_cases", [DAY])
 
@@ -93,20 +94,28 @@ def lagged_search_case_corr(spark: SparkSession, data_dir: str, max_lag: int = 1
     )
 
 
-def _cases_with_temperature(spark: SparkSession, data_dir: str, monthly: bool) -> DataFrame:
-    """Case counts and mean temperatures for each province and day, or month, found in both."""
-    cases = _on_shared_date(PATIENTS, spark, data_dir, "province")
-    readings = _on_shared_date(WEATHER, spark, data_dir, "province", "avg_temp")
-    if monthly:
-        month = F.trunc(DAY, "month")
-        cases, readings = cases.withColumn(DAY, month), readings.withColumn(DAY, month)
+def _cases_and_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        _on_shared_date(PATIENTS, spark, data_dir, "province"),
+        _on_shared_date(WEATHER, spark, data_dir, "province", "avg_temp"),
+    )
+
+
+def _join_by_day(cases: DataFrame, readings: DataFrame) -> DataFrame:
     temperatures = mean_per(readings, PROVINCE_DAY, "avg_temp", "mean_temp")
     return count_per(cases, PROVINCE_DAY, "n_cases").join(temperatures, PROVINCE_DAY)
 
 
+def _join_by_month(cases: DataFrame, readings: DataFrame) -> DataFrame:
+    first_day = F.trunc(DAY, "month")
+    months = _join_by_day(cases.withColumn(DAY, first_day), readings.withColumn(DAY, first_day))
+    label = year_month(F.col(DAY)).alias("year_month")
+    return months.select("province", label, "n_cases", "mean_temp")
+
+
 def case_temperature_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases and mean temperature for each province and day that has both."""
-    return _cases_with_temperature(spark, data_dir, monthly=False).dropna(subset=["mean_temp"])
+    return _join_by_day(*_cases_and_readings(spark, data_dir)).dropna(subset=["mean_temp"])
 
 
 def province_case_temperature_corr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +130,7 @@ def province_case_temperature_corr(spark: SparkSession, data_dir: str) -> DataFr
 
 def province_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases and mean temperature per province and month; the mean is null without any value."""
-    months = _cases_with_temperature(spark, data_dir, monthly=True)
-    return months.select(
-        "province", year_month(F.col(DAY)).alias("year_month"), "n_cases", "mean_temp"
-    )
+    return _join_by_month(*_cases_and_readings(spark, data_dir))
 
 
 def area_month_corr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +139,24 @@ def area_month_corr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_month_corr_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That correlation with a repeatable 95% bootstrap interval."""
+    """The correlation of monthly cases and temperature with a repeatable 95% bootstrap interval."""
     months = province_month_panel(spark, data_dir)
     return bootstrap_correlation(months, "n_cases", "mean_temp", keys=["province", "year_month"])
 
 
+def respelled_area_month_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly correlation after every province has been given its standard spelling.
+
+    Otherwise each misspelling counts as a province of its own, with next to no cases.
+    """
+    spellings = Lookup(province_spelling_map(spark, data_dir).drop("n_rows"), ["province"])
+    cases, readings = (
+        spellings.attach(rows).withColumn("province", F.col("standard_province"))
+        for rows in _cases_and_readings(spark, data_dir)
+    )
+    return correlate(_join_by_month(cases, readings), "n_cases", "mean_temp")
+
+
 def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases, temperature and searches for every province and day that any source has."""
     sources = {

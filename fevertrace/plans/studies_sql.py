@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+from fevertrace.plans.audits_sql import PROVINCE_SPELLING_MAP
 from fevertrace.plans.shared_sql import (
     CASES,
     OUTBREAK_START,
@@ -70,18 +71,25 @@ SELECT province, count(*) AS n_pairs, sum(days.n_cases)::BIGINT AS n_cases,
 FROM ({CASE_TEMPERATURE_DAYS}) AS days GROUP BY 1
 """
 
-PROVINCE_MONTH_PANEL = f"""
-WITH {CASES}, {READINGS},
+_MONTHS = f"""
 counts AS (SELECT province, {month("confirmed_date")} AS year_month, count(*) AS n_cases
            FROM cases GROUP BY 1, 2),
 means AS (SELECT province, {month("weather_date")} AS year_month, {mean("avg_temp")} AS mean_temp
-          FROM readings GROUP BY 1, 2)
-SELECT * FROM counts JOIN means USING (province, year_month)
-"""
+          FROM readings GROUP BY 1, 2),
+months AS (SELECT * FROM counts JOIN means USING (province, year_month))"""
+_MONTH_CORR = f"""
+SELECT count(*) AS n_pairs, {pearson("n_cases", "coalesce(mean_temp, 0)")} AS r FROM months"""
+
+PROVINCE_MONTH_PANEL = f"WITH {CASES}, {READINGS}, {_MONTHS} SELECT * FROM months"
+AREA_MONTH_CORR = f"WITH {CASES}, {READINGS}, {_MONTHS} {_MONTH_CORR}"
 
-AREA_MONTH_CORR = f"""
-SELECT count(*) AS n_pairs, {pearson("n_cases", "coalesce(mean_temp, 0)")} AS r
-FROM ({PROVINCE_MONTH_PANEL})
+RESPELLED_AREA_MONTH_CORR = f"""
+WITH standards AS ({PROVINCE_SPELLING_MAP}),
+cases AS (WITH {CASES} SELECT standard_province AS province, confirmed_date
+          FROM cases JOIN standards USING (province)),
+readings AS (WITH {READINGS} SELECT standard_province AS province, weather_date, avg_temp
+             FROM readings JOIN standards USING (province)),
+{_MONTHS} {_MONTH_CORR}
 """
 
 DAILY_PANEL = f"""

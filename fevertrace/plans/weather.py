@@ -75,7 +75,7 @@ def weather_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A temperature for each of those days, from the station's own yearly curve."""
+    """A temperature for each day that a station missed, from its own yearly curve."""
     readings = _temperatures(spark, data_dir, "station")
     filled = fill_from_yearly_curve(readings, "avg_temp", ["station"], "weather_date")
     return filled.withColumnRenamed("fitted", "filled_temp")

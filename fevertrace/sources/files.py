@@ -26,6 +26,8 @@ ROWS_PER_PARTITION_ID = 2**33
 
 def from_rows(spark: SparkSession, rows: Sequence[Sequence], names: Sequence[str]) -> DataFrame:
     """A table of hand-entered rows, with string, bigint and double taken from the values."""
+    if not rows:
+        raise ValueError("the types of a table cannot be taken from no rows")
     records = [dict(zip(names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records))
 
@@ -68,6 +70,7 @@ def read_csv(
 
 def write_lines(rows: DataFrame, column: str, path: str) -> None:
     """Write a text column as UTF-8 files, one line per row."""
+    # Behind a generator, rows are numbered by the writing tasks even if the table is a literal.
     lines, line = rows.select(once(F.col(column)).alias("line")), F.col("line")
     opens_file = F.monotonically_increasing_id() % ROWS_PER_PARTITION_ID == 0
     # Readers drop a U+FEFF that opens a file as a byte order mark, so such a line gets a second.

@@ -67,11 +67,11 @@ class Table:
 
 
 def parse_columns(
-    rows: DataFrame, columns: Sequence[str], parser: Callable[[Column], Column]
+    rows: DataFrame, columns: Sequence[str], parser: Callable[[str], Column]
 ) -> DataFrame:
     """Replace those of ``columns`` that are present by their parsed values, in place."""
     names = rows.columns
-    parsed = [parser(F.col(name)).alias(name) for name in names if name in columns]
+    parsed = [parser(name).alias(name) for name in names if name in columns]
     if not parsed:
         return rows
     generated = rows.withColumn("_parsed", once(F.struct(*parsed)))

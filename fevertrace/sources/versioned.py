@@ -1,12 +1,12 @@
 """A Parquet table that jobs can update without readers ever seeing half of a change.
 
 Spark's overwrite modes delete before they write, so a job that stops in between loses the table.
-Here every change goes to a new ``version=N`` folder, which is published by one rename::
+Here every change goes to a new ``table_version=N`` folder, published by one rename::
 
-    readings/version=1/year_month=2020-03/...
-    readings/version=1/year_month=2020-04/...
-    readings/version=2/year_month=2020-04/...    only the month that changed
-    readings/version=2/_manifest.json            names the current folder of every month
+    readings/table_version=1/year_month=2020-03/...
+    readings/table_version=1/year_month=2020-04/...
+    readings/table_version=2/year_month=2020-04/...    only the month that changed
+    readings/table_version=2/_manifest.json            names the current folder of every month
 """
 
 import json
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from fevertrace.sources.folders import list_names, publishing, read_note, write_note
 
-VERSION = "version"
+VERSION = "table_version"
 MANIFEST = "_manifest.json"
 
 
@@ -127,9 +127,8 @@ class VersionedTable:
         }
         with publishing(self.spark, f"{self.path}/{name}") as draft:
             if self.partition_by:
-                # Rebalancing gives each partition few files and still splits a large one.
-                balanced = rows.hint("rebalance", self.partition_by)
-                balanced.write.partitionBy(self.partition_by).parquet(draft)
+                # No shuffle: a change touches few partitions, so each task writes few files.
+                rows.write.partitionBy(self.partition_by).parquet(draft)
                 written = _subfolders(self.spark, draft, self.partition_by)
                 folders |= {partition: f"{name}/{sub}" for partition, sub in written.items()}
             else:

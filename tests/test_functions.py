@@ -27,24 +27,28 @@ def apply(spark, function, data_type, values):
     return [row[0] for row in rows.select(function(F.col("x"))).collect()]
 
 
+def parse(spark, parser, texts):
+    return apply(spark, lambda _: parser("x"), "string", texts)
+
+
 def test_dates_may_be_padded_and_short(spark):
     spellings = ["2020-03-04", "2020-3-4", "  2020-03-4 "]
-    assert apply(spark, parsing.parse_date, "string", spellings) == [date(2020, 3, 4)] * 3
+    assert parse(spark, parsing.parse_date, spellings) == [date(2020, 3, 4)] * 3
 
 
 def test_other_text_is_no_date(spark):
     unreadable = [*BAD_DATES, "2019-02-29", "2020-13-01", "2020-003-04", "12020-03-04", "20-3-4"]
-    assert set(apply(spark, parsing.parse_date, "string", unreadable)) == {None}
+    assert set(parse(spark, parsing.parse_date, unreadable)) == {None}
 
 
 def test_numbers_take_every_decimal_form(spark):
     forms = ["7", "-0.5", ".5", "5.", " 1.250E+01 ", "+3", "1e-999", "1.7976931348623157e308"]
-    assert apply(spark, parsing.parse_number, "string", forms) == [float(form) for form in forms]
+    assert parse(spark, parsing.parse_number, forms) == [float(form) for form in forms]
 
 
 def test_other_text_is_no_number(spark):
     unreadable = [*BAD_NUMBERS, "e5", "1e", "--1", "1.2.3", "5\n", "inf", "1f", "٧", "9" * 400]
-    assert set(apply(spark, parsing.parse_number, "string", unreadable)) == {None}
+    assert set(parse(spark, parsing.parse_number, unreadable)) == {None}
 
 
 def near_misses(valid, alphabet):
@@ -62,14 +66,19 @@ def test_the_shortcut_for_usual_dates_admits_nothing_else(spark):
             return parts and date(*map(int, parts.groups()))
 
     texts = near_misses("2020-03-04", "013-+ T\t")
-    assert apply(spark, parsing.parse_date, "string", texts) == list(map(expected, texts))
+    assert parse(spark, parsing.parse_date, texts) == list(map(expected, texts))
 
 
 def test_the_shortcut_for_usual_numbers_admits_nothing_else(spark):
     decimal = re.compile(" *[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)? *")
     texts = [*near_misses("0.125", "01.+-eEdFxXp \t"), *near_misses("-1e2", "01.+-eEdFxXp \t")]
     expected = [decimal.fullmatch(text) and float(text) for text in texts]
-    assert apply(spark, parsing.parse_number, "string", texts) == expected
+    assert parse(spark, parsing.parse_number, texts) == expected
+
+
+def test_parsers_take_any_column_name(spark):
+    rows = frame(spark, "x string", [("7",)]).toDF("temp. `max`")
+    assert rows.select(parsing.parse_number("temp. `max`")).first() == (7.0,)
 
 
 def test_the_cutoff_day_starts_the_later_period(spark):

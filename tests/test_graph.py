@@ -1,13 +1,15 @@
 """Chains and clusters against a walk through plain dictionaries."""
 
 import random
+import re
 from unittest.mock import Mock
 
 import pytest
 
 from fevertrace.operators import graph
 from fevertrace.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.support import assert_rows, frame
+from fevertrace.sources.folders import shared_folder
+from tests.support import assert_rows, frame, plan_of
 
 LINKS = "node int, parent int"
 
@@ -50,6 +52,12 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     assert store.call_count <= 5
 
 
+def test_results_rest_only_on_files_in_the_shared_folder(spark):
+    traced = graph.trace_roots(frame(spark, LINKS, [(2, 1), (1, 0)]))
+    assert not re.search("ExistingRDD|InMemoryRelation|Exchange", plan_of(traced))
+    assert {shared_folder(spark).split(":")[-1] in file for file in traced.inputFiles()} == {True}
+
+
 def components_of(edges):
     smallest = {node: node for edge in edges for node in edge}
     while unsettled := [(a, b) for a, b in edges if smallest[a] != smallest[b]]:

@@ -138,4 +138,4 @@ def test_a_delivery_adds_changes_and_removes_only_its_own_months(spark, tmp_path
     for _ in range(2):
         table.apply(corrections)
         assert_rows(table.means.read(), expected)
-    assert table.means.manifest().folders["2020-01"].startswith("version=1/")
+    assert table.means.manifest().folders["2020-01"].startswith("table_version=1/")

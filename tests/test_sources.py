@@ -96,7 +96,7 @@ def table(spark, tmp_path):
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
     assert table.merge(counts(spark, ("a/b c", 5)), add_up) == ["a/b c"]
-    assert len(list(tmp_path.glob("version=2/month=*"))) == 1
+    assert len(list(tmp_path.glob("table_version=2/month=*"))) == 1
     assert_rows(table.read(), [("01", 1), ("a/b c", 7)])
     assert_rows(table.read(["01"]), [("01", 1)])
 
@@ -135,7 +135,7 @@ def test_the_slower_of_two_writers_fails(spark, table):
 def test_only_versions_without_current_data_are_unused(spark, table, tmp_path):
     for _ in range(2):
         table.merge(counts(spark, ("01", 1)), add_up)
-    assert table.unused_versions() == [f"{tmp_path}/version=2"]
+    assert table.unused_versions() == [f"{tmp_path}/table_version=2"]
 
 
 def test_reading_a_table_that_was_never_stored_is_an_error(spark, tmp_path):
