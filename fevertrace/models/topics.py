@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fevertrace.operators.ranking import top_k
+from fevertrace.operators.reshape import spread_by
 from fevertrace.operators.words import by_frequency
 from fevertrace.sources.files import from_rows
 from fevertrace.sources.folders import materialise
@@ -79,15 +80,12 @@ def _count_vectors(
     entries = F.sort_array(F.collect_list(F.struct("feature", "n")))
     vector = _sparse_vector(len(vocabulary) + n_shared_features, entries["feature"], entries["n"])
     # The vocabulary has a fixed number of rows, whatever the size of the corpus.
-    return (
+    per_feature = (
         counts.join(F.broadcast(named), "word", "left")
         .groupBy(document, F.coalesce("feature", shared).alias("feature"))
         .agg(F.sum("n").alias("n"))
-        # Vectors are small but costly to learn from, so Spark must not merge their partitions.
-        .repartition(counts.sparkSession.sparkContext.defaultParallelism, document)
-        .groupBy(document)
-        .agg(vector.alias("features"))
     )
+    return spread_by(per_feature, document).groupBy(document).agg(vector.alias("features"))
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:

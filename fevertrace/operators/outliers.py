@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fevertrace.functions.moments import weighted_mean, weighted_variance
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.missing import complete
-from fevertrace.operators.reshape import stack
+from fevertrace.operators.reshape import spread_by, stack
 from fevertrace.sources.folders import materialise
 
 # A value exactly on the limit stays, whichever way the limit was rounded.
@@ -77,7 +77,8 @@ def _clip_in_rows(histograms: DataFrame, keys: list[str], n_deviations: float) -
         lambda now, _: F.when(now["settled"], now).otherwise(one_pass(now["kept"])),
         lambda last: F.aggregate(last["kept"], _no_moments(), _add_bin),
     )
-    packed = histograms.groupBy(*keys).agg(
+    groups = spread_by(histograms, *keys).groupBy(*keys)
+    packed = groups.agg(
         F.sum("weight").alias("n"),
         F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("bins"),
     )

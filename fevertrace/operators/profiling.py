@@ -1,4 +1,4 @@
-"""What a table holds: its schema, its gaps, and the spread of each column. One scan each."""
+"""What a table holds: its schema, its gaps, and the spread of each column."""
 
 from collections.abc import Sequence
 
@@ -115,26 +115,28 @@ def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def count_parse_losses(rows: DataFrame, dates: Sequence[str], numbers: Sequence[str]) -> DataFrame:
     """For each text column, how many values turn null when typed, and the most common of them."""
     parsers = dict.fromkeys(dates, parse_date) | dict.fromkeys(numbers, parse_number)
-    outcomes = rows.select(
-        fan_out(
-            {
-                "column_name": name,
-                "is_null": F.isnull(name),
-                "lost": F.when(parser(name).isNull(), F.col(name)),
-            }
-            for name, parser in parsers.items()
-        )
+    outcomes = fan_out(
+        {"column_name": name, "text": F.col(name), "is_null": F.isnull(parser(name))}
+        for name, parser in parsers.items()
     )
-    counts = outcomes.groupBy("column_name", "is_null", "lost").agg(F.count("*").alias("n"))
-    is_null, lost = F.col("is_null"), F.col("lost")
-    target_type = F.when(F.col("column_name").isin(*dates), "date").otherwise("double")
+    # Only the few values that fail are grouped; the readable ones are all the rest.
+    failures = rows.select(outcomes).where("is_null")
+    counts = failures.groupBy("column_name", "text").agg(F.count("*").alias("n"))
+    text = F.col("text")
     per_column = _with_every_column(counts, list(parsers)).groupBy("column_name")
-    return per_column.agg(
-        target_type.alias("target_type"),
-        _rows_where(is_null).alias("n_null"),
-        _rows_where(~is_null & lost.isNull()).alias("n_readable"),
-        _rows_where(lost.isNotNull()).alias("n_lost"),
-        _most_common(lost).alias("top_lost_text"),
+    losses = per_column.agg(
+        _rows_where(text.isNull()).alias("n_null"),
+        _rows_where(text.isNotNull()).alias("n_lost"),
+        _most_common(text).alias("top_lost_text"),
+    )
+    n_rows = rows.agg(F.count("*")).scalar()
+    return losses.select(
+        "column_name",
+        F.when(F.col("column_name").isin(*dates), "date").otherwise("double").alias("target_type"),
+        "n_null",
+        (n_rows - F.col("n_null") - F.col("n_lost")).alias("n_readable"),
+        "n_lost",
+        "top_lost_text",
     )
 
 

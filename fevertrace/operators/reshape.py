@@ -1,4 +1,4 @@
-"""Stacking tables, and making sure that a report has a row for every expected group."""
+"""Stacking tables, spreading them over tasks, and filling in the groups that a report lacks."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -19,6 +19,14 @@ def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by key onto all cores, ahead of work that is costly for the size of its input.
+
+    Left to itself, Spark merges small partitions by their bytes and gives that work to few tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def with_all_groups(
     summary: DataFrame, keys: Sequence[str], groups: Iterable[Sequence]
 ) -> DataFrame:

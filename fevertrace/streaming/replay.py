@@ -9,7 +9,7 @@ from fevertrace.sources.folders import exists, new_folder, publishing
 from fevertrace.sources.tables import Table
 
 # A batch is read by one task per file, so files that are cut for a replay stay small.
-MAX_ROWS_PER_FILE = 250_000
+MAX_ROWS_PER_FILE = 100_000
 
 
 class Replay:
