@@ -17,6 +17,7 @@ from fevertrace.session import build_session
 from fevertrace.sources.files import store_parquet
 
 Analysis = Callable[[SparkSession, str], DataFrame]
+REPORTS = {"search-report": run_search_report, "outbreak-study": run_outbreak_study}
 SETTING_READERS = {int: int, float: float, bool: ast.literal_eval, date: date.fromisoformat}
 
 
@@ -60,10 +61,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(options.master)
     match options.command:
-        case "search-report":
-            result = run_search_report(spark, options.input_dir, options.output_dir)
-        case "outbreak-study":
-            result = run_outbreak_study(spark, options.input_dir, options.output_dir)
+        case "search-report" | "outbreak-study":
+            report = REPORTS[options.command]
+            result = report(spark, options.input_dir, options.output_dir, options.line_breaks)
         case "top-words":
             result = rank_words_in_files(spark, options.books, options.stop_list)
         case _:
@@ -100,10 +100,16 @@ def _parser(analyses: dict[str, Analysis]) -> argparse.ArgumentParser:
     run.add_argument("settings", nargs="*", metavar="setting=value", help="as shown by list")
     run.add_argument("--output", help="new folder for the whole result, as Parquet")
 
-    for name in ("search-report", "outbreak-study"):
+    for name in REPORTS:
         report = commands.add_parser(name, help=f"write the {name.replace('-', ' ')} from CSV")
         report.add_argument("input_dir", help="holds a CSV folder named after each table")
         report.add_argument("output_dir")
+        report.add_argument(
+            "--no-line-breaks",
+            dest="line_breaks",
+            action="store_false",
+            help="no value spans lines, so large files can be split among tasks",
+        )
 
     words = commands.add_parser("top-words", help="rank the words of text files")
     words.add_argument("books")

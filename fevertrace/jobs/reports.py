@@ -1,4 +1,7 @@
-"""The two end-to-end reports, from CSV folders named after the tables to Parquet results."""
+"""The two end-to-end reports, from CSV folders named after the tables to Parquet results.
+
+Pass ``line_breaks=False`` if no value spans lines; many tasks can then share one large file.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +26,15 @@ GAP_MEASURES = {
 }
 
 
-def run_search_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_search_report(
+    spark: SparkSession, input_dir: str, output_dir: str, line_breaks: bool = True
+) -> DataFrame:
     """Write the search terms' correlations, quantiles and gap as one table, and return it.
 
     Exact figures are in ``result``, and the approximate quantiles in ``estimate``.
     """
-    typed = SEARCHES.parse(read_csv(spark, f"{input_dir}/{SEARCHES.name}"), "search_date", *TERMS)
+    raw = read_csv(spark, f"{input_dir}/{SEARCHES.name}", line_breaks=line_breaks)
+    typed = SEARCHES.parse(raw, "search_date", *TERMS)
     with scratch_folder(spark, "search-report") as scratch:
         # Four analyses read the volumes, so the CSV is parsed once for all of them.
         volumes = store_parquet(typed, f"{scratch}/volumes")
@@ -88,7 +94,9 @@ STUDY_COLUMNS = {
 }
 
 
-def run_outbreak_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_outbreak_study(
+    spark: SparkSession, input_dir: str, output_dir: str, line_breaks: bool = True
+) -> DataFrame:
     """Write the audits, cohort tables and correlations to subfolders, and return the correlations.
 
     Each CSV source is read once, into Parquet. Sources and results appear whole or not at all, so
@@ -96,9 +104,12 @@ def run_outbreak_study(spark: SparkSession, input_dir: str, output_dir: str) ->
     """
     loaded_dir = f"{output_dir}/sources"
 
+    def delivered(table: Table) -> DataFrame:
+        raw = read_csv(spark, f"{input_dir}/{table.name}", line_breaks=line_breaks)
+        return raw.select(STUDY_COLUMNS[table.name])
+
     def load(table: Table) -> None:
-        csv_path, columns = f"{input_dir}/{table.name}", STUDY_COLUMNS[table.name]
-        write_once(spark, table.path(loaded_dir), lambda: read_csv(spark, csv_path).select(columns))
+        write_once(spark, table.path(loaded_dir), lambda: delivered(table))
 
     def report(name: str) -> None:
         write_once(spark, f"{output_dir}/{name}", lambda: STUDY_OUTPUTS[name](spark, loaded_dir))

@@ -117,9 +117,10 @@ WITH spellings AS (
     FROM (SELECT province FROM patient_info UNION ALL SELECT province FROM weather
           UNION ALL SELECT province FROM search_trend)
     WHERE trim(province, ' ') <> '' GROUP BY 1)
-SELECT province, n_rows,
+SELECT province,
        first_value(province) OVER (PARTITION BY nfc_normalize({lower("trim(province, ' ')")})
-                                   ORDER BY n_rows DESC, province) AS standard_province
+                                   ORDER BY n_rows DESC, province) AS standard_province,
+       n_rows
 FROM spellings
 """
 

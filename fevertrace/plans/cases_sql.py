@@ -69,5 +69,5 @@ delays AS (
     SELECT province, (reported_at::DATE - confirmed_date)::INTEGER AS n_days,
            cume_dist() OVER (PARTITION BY province ORDER BY n_days) AS share_arrived
     FROM cases WHERE province NOTNULL AND confirmed_date NOTNULL)
-SELECT *, count(*) AS n_reports FROM delays GROUP BY ALL
+SELECT province, n_days, count(*) AS n_reports, share_arrived FROM delays GROUP BY ALL
 """

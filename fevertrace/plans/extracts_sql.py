@@ -13,7 +13,7 @@ from fevertrace.plans.shared_sql import (
 CASE_PLACES = "SELECT patient_id, province, city FROM patient_info"
 
 EARLIEST_REPORTS = """
-SELECT reported_at, * EXCLUDE (reported_at) FROM patient_info ORDER BY ALL NULLS FIRST LIMIT 20
+SELECT * FROM patient_info ORDER BY reported_at, COLUMNS(*) NULLS FIRST LIMIT 20
 """
 
 STATED_CONFIRMATION_DATES = "SELECT confirmed_date FROM patient_info WHERE confirmed_date NOTNULL"

@@ -46,6 +46,7 @@ searched AS (
 measured AS (
     SELECT province, weather_date AS panel_date, count(*) AS n_readings, avg(avg_temp) AS mean_temp
     FROM readings WHERE avg_temp NOTNULL GROUP BY 1, 2)
-SELECT * FROM searched JOIN measured USING (province, panel_date)
+SELECT province, panel_date, n_searches, n_readings, mean_search, mean_temp
+FROM searched JOIN measured USING (province, panel_date)
 WHERE panel_date >= {OUTBREAK_START}
 """

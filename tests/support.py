@@ -98,13 +98,12 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the SQL, in any order."""
+    """The result has the columns and types of the SQL, and its rows in any order."""
     with connect(data_dir) as connection:
         described = connection.execute(f"DESCRIBE {sql}").fetchall()
-        types = {name: SQL_TYPES[data_type] for name, data_type in result.dtypes}
-        assert types == {row[0]: row[1] for row in described}
-        columns = ", ".join(f'"{name}"' for name in result.columns)
-        expected = connection.execute(f"SELECT {columns} FROM ({sql})").fetchall()
+        columns = [(name, SQL_TYPES[data_type]) for name, data_type in result.dtypes]
+        assert columns == [row[:2] for row in described], (columns, described)
+        expected = connection.execute(sql).fetchall()
     assert_rows(result, expected)
 
 

@@ -43,10 +43,11 @@ def test_words_of_text_files_are_ranked(run, tmp_path):
     assert table.replace(" ", "").splitlines()[3:5] == ["|zu|2|1|", "|bé|1|2|"]
 
 
-def test_the_search_report_runs_on_a_delivered_csv_file(run, tmp_path):
+@pytest.mark.parametrize("flags", [[], ["--no-line-breaks"]])
+def test_the_search_report_runs_on_a_delivered_csv_file(run, tmp_path, flags):
     (tmp_path / "search_trend").mkdir()
     (tmp_path / "search_trend/export.csv").write_text(
         "search_date,cold,flu,pneumonia,coronavirus\n2020-01-01,1,2,3,4\n2020-01-02,2,4,1,9\n"
     )
-    table = run("search-report", tmp_path, tmp_path / "out").replace(" ", "")
+    table = run("search-report", tmp_path, tmp_path / "out", *flags).replace(" ", "")
     assert "|post|max_gap|gap|2.0|NULL|" in table
