@@ -1,7 +1,6 @@
 """The command line: run an analysis on a data folder, or a report on CSV or text files."""
 
 import argparse
-import ast
 import importlib
 import inspect
 import pkgutil
@@ -18,7 +17,6 @@ from fevertrace.sources.files import store_parquet
 
 Analysis = Callable[[SparkSession, str], DataFrame]
 REPORTS = {"search-report": run_search_report, "outbreak-study": run_outbreak_study}
-SETTING_READERS = {int: int, float: float, bool: ast.literal_eval, date: date.fromisoformat}
 
 
 def find_analyses() -> dict[str, Analysis]:
@@ -82,8 +80,14 @@ def _read_setting(analysis: Analysis, assignment: str) -> tuple[str, object]:
     name, _, text = assignment.partition("=")
     if name not in _settings(analysis):
         raise ValueError(f"{analysis.__name__} has no setting {name!r}")
-    read = SETTING_READERS.get(type(_settings(analysis)[name].default), str)
-    return name, read(text)
+    readers = {int: int, float: float, bool: _read_flag, date: date.fromisoformat}
+    return name, readers.get(type(_settings(analysis)[name].default), str)(text)
+
+
+def _read_flag(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError(f"{text!r} is neither true nor false")
+    return text.lower() == "true"
 
 
 def _parser(analyses: dict[str, Analysis]) -> argparse.ArgumentParser:

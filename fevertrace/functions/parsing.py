@@ -5,7 +5,7 @@ Spark's own casts accept too much for this: ``2020`` and ``2020-03-04 or so`` as
 A regular expression costs more than the cast itself, so the usual shape is recognised without one.
 
 The parsers are SQL expressions because nearly every plan has several, and building their many small
-tests one call to the JVM at a time would take longer than running a small query.
+tests one call to the JVM at a time would noticeably slow down a small query.
 """
 
 import math
@@ -15,8 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_SHAPE = r"^ *(?!0000)\d{4}-\d\d?-\d\d? *\z"
-# Digits are spelled out because Java matches a list of characters faster than a range.
-DECIMAL_CHARACTERS = r"^[-+.0123456789eE ]+\z"
+DECIMAL_CHARACTERS = r"^[-+.0-9eE ]+\z"
 
 
 def parse_date(column: str) -> Column:

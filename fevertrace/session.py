@@ -1,4 +1,4 @@
-"""Session settings that suit the library. Results do not depend on any of them."""
+"""Session settings that suit the library. None of them is needed for right results."""
 
 from collections.abc import Mapping
 
@@ -9,6 +9,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default sorts a task's rows as soon as it holds sketches for 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Streaming state lives on disk, so it may outgrow the memory of the executors.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,7 +22,10 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or fetch a session. Without ``master``, the one given to spark-submit is used."""
+    """Start or fetch a session, with ``settings`` overriding the ones above.
+
+    Without ``master``, the one given to spark-submit is used.
+    """
     chosen = {**SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("fevertrace").config(map=chosen)
     if master is not None:

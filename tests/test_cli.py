@@ -30,10 +30,13 @@ def test_settings_take_the_type_of_their_default(run, folders):
     assert table.count("|Early") == 2
 
 
-@pytest.mark.parametrize("setting", ["depth=3", "k=many"])
-def test_bad_settings_are_refused(run, folders, setting):
+@pytest.mark.parametrize(
+    ("name", "setting"),
+    [("first_words", "depth=3"), ("first_words", "k=many"), ("format_round_trip", "single_file=")],
+)
+def test_bad_settings_are_refused(run, folders, name, setting):
     with pytest.raises(SystemExit):
-        run("run", "first_words", folders["awkward"], setting)
+        run("run", name, folders["awkward"], setting)
 
 
 def test_words_of_text_files_are_ranked(run, tmp_path):

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fevertrace.operators.quantiles import approx_quantiles
 from fevertrace.operators.sampling import bootstrap_correlation, sample_per_group
 from fevertrace.operators.sketches import distinct_rollup, frequent_values
 from fevertrace.plans import books, cases, ratings, searches, studies, totals, weather
@@ -32,6 +33,14 @@ def test_search_quantiles_are_near_their_rank(spark, data_dir):
         assert_near_rank(quantile, volumes[period, term], prob)
 
 
+@pytest.mark.parametrize("stride", [1, 7919])
+def test_merging_the_sketches_of_many_tasks_keeps_the_rank_error(spark, stride):
+    n = 1_000_000
+    rows = spark.range(0, n, 1, 200).select((F.col("id") * stride % n + 1).alias("rank"))
+    for row in approx_quantiles(rows, ["rank"], [0.02, 0.25, 0.5, 0.9]).collect():
+        assert abs(row.quantile - row.prob * n) <= 0.01 * n
+
+
 def test_temperature_quantiles_are_near_their_rank(spark, data_dir):
     sql = f"""WITH {READINGS}
         SELECT province, {month("weather_date")} AS label, list(avg_temp) FROM readings

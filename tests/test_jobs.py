@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fevertrace.jobs import corpus, exports, patients, readings, reports
+from fevertrace.jobs.exports_sql import FORMAT_ROUND_TRIP
 from fevertrace.jobs.patients_sql import PATIENT_UPSERT
 from fevertrace.jobs.reports_sql import OUTBREAK_STUDY_REPORT
 from fevertrace.plans import ratings, searches_sql
 from fevertrace.plans.shared_sql import SEARCHES
-from fevertrace.sources.tables import UPLOADS, WEATHER
+from fevertrace.sources.tables import PATIENTS, UPLOADS, WEATHER
 from tests.support import assert_matches_sql, assert_near_rank, assert_rows, frame, sql_rows
 
 
@@ -39,6 +40,16 @@ def test_exports_do_not_overwrite(spark, folders, tmp_path, export):
     assert_rows(first, rows)
 
 
+@pytest.mark.parametrize("single_file", [True, False])
+def test_formats_agree_in_one_csv_file_or_many(spark, folders, tmp_path, single_file):
+    split = PATIENTS.raw(spark, folders["awkward"]).repartition(4)
+    split.write.parquet(PATIENTS.path(str(tmp_path)))
+    found = exports.format_round_trip(spark, str(tmp_path), f"{tmp_path}/out", single_file)
+    assert_matches_sql(found, FORMAT_ROUND_TRIP, folders["awkward"])
+    n_csv, n_parquet = (len(list(tmp_path.glob(f"out/{f}/part-*"))) for f in ("csv", "parquet"))
+    assert n_csv == (1 if single_file else n_parquet)
+
+
 def test_frequency_files_follow_the_ranks_in_name_order(spark, folders, tmp_path, as_if_large):
     n_words = corpus.word_frequency_table(spark, folders["sample"], f"{tmp_path}/out").count()
     files = sorted(tmp_path.glob("out/part-*"))

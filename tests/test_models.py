@@ -172,6 +172,13 @@ def test_clustering_copes_with_repeated_points_and_far_outliers(spark, points):
     assert assert_settled(rows) == pytest.approx(least_error(np.array(points)))
 
 
+def test_a_centre_without_points_moves_to_the_farthest_point(spark, monkeypatch):
+    stranded = np.array([(0.0, 0.0), (5.0, 0.0), (900.0, 0.0), (999.0, 0.0)])
+    monkeypatch.setattr("fevertrace.models.kmeans._best_start", lambda *_: stranded)
+    points = frame(spark, "x double, y double", [(0, 0), (1, 0), (5, 0), (9, 0), (9, 4)])
+    assert_settled(cluster_points(points, "x", "y", 4).collect())
+
+
 def test_clustering_refuses_infinite_points(spark):
     with pytest.raises(ValueError, match="not finite"):
         cluster_points(frame(spark, "x double, y double", [(0, 0), (1, math.inf)]), "x", "y", 4)
