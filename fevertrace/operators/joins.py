@@ -5,10 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from fevertrace.operators.sketches import frequent_values
-from fevertrace.sources.folders import materialise
+from fevertrace.sources.folders import materialise_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.fevertrace.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -36,11 +36,13 @@ class Lookup:
         is_stored: bool = False,
         statistics: Sequence[Column] = (),
     ) -> None:
-        self.table = table if is_stored else materialise(table)
         self.keys = list(keys)
         n_rows = F.count("*").alias("n_rows")
         n_bytes = F.zeroifnull(F.sum(_row_bytes(table))).alias("n_bytes")
-        self.summary = self.table.agg(n_rows, n_bytes, *statistics).first()
+        if is_stored:
+            self.table, self.summary = table, table.agg(n_rows, n_bytes, *statistics).first()
+        else:
+            self.table, self.summary = materialise_and_measure(table, n_rows, n_bytes, *statistics)
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_small = self.summary.n_bytes <= int(limit)
 
@@ -100,8 +102,9 @@ def _row_bytes(table: DataFrame) -> Column:
     """About how many bytes a row takes in memory."""
     size = F.lit(BYTES_PER_FIELD * (len(table.columns) + 1))
     for column in table.schema:
+        value = F.col("`{}`".format(column.name.replace("`", "``")))
         if isinstance(column.dataType, StringType | BinaryType):
-            size += F.zeroifnull(F.octet_length(column.name))
-        elif not isinstance(column.dataType, AtomicType):
-            size += F.zeroifnull(F.octet_length(F.to_json(column.name)))
+            size += F.zeroifnull(F.octet_length(value))
+        elif isinstance(column.dataType, ArrayType | MapType | StructType):
+            size += F.zeroifnull(F.octet_length(F.to_json(value)))
     return size

@@ -48,12 +48,33 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     ranges = checkpoint(
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_position": position})
     )
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    place = F.lit(list(starts))[F.col("_range")] + F.col("_position")
+    place = _total_before_range(ranges, F.count("*")) + F.col("_position") + 1
     return ranges.select(*rows.columns, place.alias("place"))
 
 
+def running_totals(rows: DataFrame, order: Order, amount: str) -> DataFrame:
+    """All rows with ``before``, the sum of a whole-number ``amount`` over the rows before them.
+
+    The order is cut into ranges of about equal length, however often its leading keys repeat.
+    """
+    ranges = materialise(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
+    earlier = (
+        Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    in_range = F.zeroifnull(F.sum(amount).over(earlier))
+    before = _total_before_range(ranges, F.sum(amount)) + in_range
+    return ranges.withColumn("before", before).drop("_range")
+
+
+def _total_before_range(ranges: DataFrame, total: Column) -> Column:
+    """The sum of the totals of all earlier ranges. One number per range reaches the driver."""
+    totals = dict(ranges.groupBy("_range").agg(F.zeroifnull(total)).collect())
+    earlier = (totals.get(index, 0) for index in range(max(totals, default=0)))
+    return F.lit(list(accumulate(earlier, initial=0)))[F.col("_range")]
+
+
 def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """The exact distribution of ``value`` in each group, one row per distinct value.
 

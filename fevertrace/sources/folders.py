@@ -3,14 +3,18 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
@@ -40,10 +44,35 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "interim")
+    if (clean_up := _clean_up.get()) is not None:
+        clean_up.callback(_delete, spark, folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialise_and_measure(rows: DataFrame, *statistics: Column) -> tuple[DataFrame, Row]:
+    """Like ``materialise``, and also take named aggregates of the rows as they are written."""
+    observation = Observation()
+    stored = materialise(rows.observe(observation, *statistics))
+    return stored, Row(**observation.get)
+
+
+def leaves_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what a function returns, and delete whatever it materialised on the way."""
+
+    @wraps(compute)
+    def compute_and_clean_up(*arguments: object, **settings: object) -> DataFrame:
+        with ExitStack() as clean_up:
+            outer = _clean_up.set(clean_up)
+            try:
+                result = compute(*arguments, **settings)
+            finally:
+                _clean_up.reset(outer)
+            return materialise(result)
+
+    return compute_and_clean_up
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialise``, for rows whose partitions and order must be kept."""
     shared_folder(rows.sparkSession)
@@ -59,7 +88,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system.delete(location, True)
+        _delete(spark, folder)
 
 
 @contextmanager
@@ -120,6 +149,11 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path, for which PySpark has no Python interface."""
     context = spark.sparkContext
