@@ -1,4 +1,4 @@
-"""Hashed features of whole texts, and the bounded sample of labelled texts that models learn from."""
+"""Hashed features of whole texts, and the bounded labelled sample that models learn from."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -39,7 +39,7 @@ SHAPE_OF_BYTE = bytes.maketrans(
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A sparse matrix with a row for each text: row ``i`` has the entries from ``offsets[i]`` on."""
+    """A sparse matrix with a row per text: row ``i`` has the entries from ``offsets[i]`` on."""
 
     columns: np.ndarray
     values: np.ndarray

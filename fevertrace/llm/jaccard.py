@@ -172,7 +172,7 @@ def _link_profiles(profiles: DataFrame, threshold: Fraction) -> DataFrame:
         members.select("block", "tile", "profile", "earlier_blocks")
         .join(profiles, "profile")
         .join(needed, ["block", "tile"])
-        # A fixed number of tasks: the work is large for its bytes, so it must not be merged by them.
+        # A fixed number of tasks: the work is large for its bytes, which must not decide.
         .repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *TILE_PAIR)
         .sortWithinPartitions(*TILE_PAIR, "profile")
         .mapInArrow(

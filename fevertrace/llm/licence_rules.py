@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """A licence is stated by these sentences in this order; those ending in ``?`` may be missing."""
+    """A licence is stated by these sentences in this order; those with a ``?`` may be missing."""
 
     licence: str
     terms: str

@@ -70,7 +70,7 @@ def nearest_neighbours(
     shards = indexed.withColumns({"shard": _one_of(n_shards), "block": _each_of(n_blocks)})
     blocks = asking.withColumns({"shard": _each_of(n_shards), "block": _one_of(n_blocks)})
     n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A fixed number of tasks: the work is large for its bytes, so it must not be merged by them.
+    # A fixed number of tasks: the work is large for its bytes, which must not decide.
     shards, blocks = (rows.repartition(n_tasks, *task).groupBy(*task) for rows in (shards, blocks))
     found = (
         shards.cogroup(blocks)

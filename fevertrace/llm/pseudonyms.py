@@ -215,7 +215,8 @@ def _write_ipv4(value: Column, symbols: Column) -> Column:
 
 def _by_layout(value: Column, convert: Callable[[str], Column]) -> Column:
     layouts = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
-    return F.coalesce(*[F.when(value.contains(mark), convert(own)) for mark, own in layouts.items()])
+    choices = [F.when(value.contains(mark), convert(own)) for mark, own in layouts.items()]
+    return F.coalesce(*choices)
 
 
 def _read_date(value: Column) -> Column:

@@ -1,6 +1,8 @@
 """DuckDB SQL that states the exact results of the queries beside it, by brute force."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 
@@ -8,7 +10,8 @@ BENCHMARK_OVERLAP = f"""
 WITH items AS (SELECT item_id, {_PLAIN_WORDS} AS words, least(len(words), 13) AS n FROM benchmark),
 windows AS (
     SELECT item_id::VARCHAR AS item, n,
-        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS w
+        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)])
+            AS w
     FROM items WHERE n > 0),
 texts AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
 places AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS i FROM texts),
@@ -19,7 +22,8 @@ ahead AS (
 candidates AS (
     SELECT doc_id, i, n, array_to_string(words[1:n], ' ') AS w
     FROM ahead, (SELECT DISTINCT n FROM windows)),
-hits AS (SELECT doc_id, item, unnest(range(i, i + n)) AS i FROM candidates JOIN windows USING (n, w)),
+hits AS (
+    SELECT doc_id, item, unnest(range(i, i + n)) AS i FROM candidates JOIN windows USING (n, w)),
 totals AS (
     SELECT doc_id, count(DISTINCT i) AS hit, list_sort(list_distinct(list(item))) AS items
     FROM hits GROUP BY doc_id)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from fevertrace.llm.arrays import (
     distinct_in_lists,
-    from_lists,
     list_sums,
     offsets_of,
     opens_run,

@@ -33,7 +33,7 @@ LETTERS["greek"] = "αβγδεζ"
 
 
 def ngrams_of(text):
-    padded = b" " + b"".join(w + b" " for w in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+    padded = b" ".join([b"", *re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()), b""])
     cuts = [padded[i : i + n] for n in NGRAM_BYTES for i in range(len(padded) - n + 1)]
     return np.array([int.from_bytes(cut, "little") for cut in cuts], np.uint64)
 
@@ -76,7 +76,8 @@ def test_coverage_equals_that_of_exact_sets(monkeypatch):
 def test_false_positives_of_a_crowded_slice_are_taken_off(monkeypatch):
     monkeypatch.setattr(languages, "CELLS_PER_NGRAM", 1)
     text = prose(1, 4000, "nopqrstuvwxyz")
-    crowded, own = np.unique(ngrams_of(prose(2, 20_000, "abcdefghijklm"))), np.unique(ngrams_of(text))
+    own = np.unique(ngrams_of(text))
+    crowded = np.unique(ngrams_of(prose(2, 20_000, "abcdefghijklm")))
     model = LanguageFilter.of_ngrams({"crowded": crowded, "sparse": own[::5]})
     assert model.false_positive_rates[0] > 0.3
     assert model.coverage(pa.array([text]))[0] == pytest.approx([0, 0.2], abs=0.06)

@@ -42,7 +42,7 @@ CASES = {
     "Shared under CC BY-NC-SA 3.0.": (["CC-BY-NC-SA-3.0"], "non-commercial"),
     "Available under Creative Commons Attribution-ShareAlike.": (["CC-BY-SA"], "copyleft"),
     "License: CC-BY-4.0": (["CC-BY-4.0"], "permissive"),
-    "It is licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
+    "Licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
     "// SPDX-License-Identifier: GPL-2.0-or-later": (["GPL-2.0-or-later"], "copyleft"),
     "Distributed under the AGPLv3.": (["AGPL-3.0-only"], "copyleft"),
     "It is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "copyleft"),

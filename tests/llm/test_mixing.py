@@ -60,12 +60,14 @@ def test_the_schedule_equals_ranking_the_points_one_by_one(spark, n_blocks):
 def test_blocks_are_full_and_sources_reach_their_targets(spark, at_any_size):
     docs = documents(spark, skewed_rows())
     mixture = plan_mixture(docs, WEIGHTS, block_words=16)
-    usage, sources = mixture.usage().collect(), {row.source: row for row in mixture.sources.collect()}
+    usage = mixture.usage().collect()
+    sources = {row.source: row for row in mixture.sources.collect()}
     total, code = sum(row.size for row in usage), sources["code"].source_size
     rest = total - 3 * code
     targets = {"code": 3 * code, "books": rest * 2 / 3, "web": rest / 3, "spam": 0}
     for name, target in targets.items():
-        own, epochs = [row for row in usage if row.source == name], target / sources[name].source_size
+        own = [row for row in usage if row.source == name]
+        epochs = target / sources[name].source_size
         assert sources[name].target == pytest.approx(target)
         assert sum(row.taken for row in own) == round(target)
         assert all(np.floor(epochs) * r.size <= r.taken <= np.ceil(epochs) * r.size for r in own)
@@ -89,7 +91,8 @@ def test_the_seed_decides_the_shuffle_and_the_partitions_do_not(spark):
 
 
 def test_documents_are_repeated_or_left_out_whole(spark, at_any_size):
-    rows = [(i, prose(i, 10), None, "web") for i in range(9)] + [(9, prose(9, 10), None, "code")] * 2
+    rows = [(i, prose(i, 10), None, "web") for i in range(9)]
+    rows += [(9, prose(9, 10), None, "code")] * 2
     mixed = mix_documents(documents(spark, [*rows, (10, prose(10, 10), None, "books")]), WEIGHTS)
     uses = Counter(row.doc_id for row in mixed.collect())
     assert (uses.pop(9), uses.pop(10), list(uses.values())) == (6, 3, [1, 1, 1])

@@ -106,7 +106,8 @@ def test_an_empty_table_and_missing_limits(spark):
 
 
 def test_the_files_of_a_shard_hold_its_slots_in_order(spark, tmp_path, as_if_large):
-    write_shards(assign_shards(texts(spark, map(str, range(100, 400))), n_shards=3), f"{tmp_path}/s")
+    docs = texts(spark, map(str, range(100, 400)))
+    write_shards(assign_shards(docs, n_shards=3), f"{tmp_path}/s")
     for shard in range(3):
         files = sorted(Path(tmp_path, "s", f"shard={shard}").glob("*.parquet"))
         slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]

@@ -36,7 +36,8 @@ def test_shingles_are_equal_exactly_where_their_words_are(table, texts, width):
 
 
 def test_every_byte_of_a_long_word_counts_and_so_does_its_place():
-    variants = ["a" * i + "b" + "a" * (99 - i) for i in range(100)] + ["a" * n for n in range(1, 99)]
+    variants = ["a" * i + "b" + "a" * (99 - i) for i in range(100)]
+    variants += ["a" * n for n in range(1, 99)]
     assert len(set(Words.split(pa.array(variants), BETWEEN_SPACES).hashes())) == len(variants)
 
 
