@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PERIODS = ("pre", "post")
+DAYS_PER_WEEK = 7
 
 
 def year_month(day: Column) -> Column:
@@ -16,6 +17,11 @@ def year_month(day: Column) -> Column:
     return F.concat(year, F.lit("-"), month)
 
 
+def week_start(day: Column) -> Column:
+    """The Monday of a date's week."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def period(day: Column, cutoff: date) -> Column:
     """``pre`` before the cutoff and ``post`` from that day on. A null date is in neither."""
     before, after = PERIODS

@@ -4,12 +4,17 @@ All of them are combined inside each task before the shuffle, and all rest on Sp
 moments rather than on sums of squares, so values far from zero keep their precision.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fevertrace.functions.numeric import clamp
 from fevertrace.functions.parsing import finite
 
+# The square of any double times this power of two is finite.
+SAFE_SCALE = 2.0**-600
+
 
 def varies(x: Column) -> Column:
     """Whether the group has at least two different values."""
@@ -30,6 +35,11 @@ def variance(x: Column) -> Column:
     return F.when(varies(x), F.var_pop(x)).otherwise(0.0)
 
 
+def without_overflow(statistic: Callable[[Column], Column], x: Column) -> Column:
+    """A mean or a spread that is taken of scaled-down values where it would otherwise overflow."""
+    return F.coalesce(finite(statistic(x)), statistic(x * SAFE_SCALE) / SAFE_SCALE)
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Pearson's correlation of two columns that are null in the same rows, if in any.
 

@@ -20,7 +20,7 @@ DECIMAL_CHARACTERS = r"^[-+.0-9eE ]+\z"
 
 def parse_date(column: str) -> Column:
     """A real ``yyyy-M-d`` day of the years 0001 to 9999; outer spaces are ignored."""
-    text = _quoted(column)
+    text = quoted(column)
     days = ", ".join(f"'-{day:02}'" for day in range(1, 32))
     usual_shape = f"{text} >= '0001' AND instr({text}, '-') = 5 AND substr({text}, 8) IN ({days})"
     return _cast_if(f"{usual_shape} OR {text} RLIKE r'{DATE_SHAPE}'", text, "DATE")
@@ -28,7 +28,7 @@ def parse_date(column: str) -> Column:
 
 def parse_number(column: str) -> Column:
     """A decimal, with optional sign and exponent, that is finite as a double."""
-    text = _quoted(column)
+    text = quoted(column)
     starts_unpadded = f"{text} >= '+'"
     ends_with_digit = " OR ".join(f"endswith({text}, '{digit}')" for digit in digits)
     is_hexadecimal = f"contains({text}, 'x') OR contains({text}, 'X')"
@@ -37,7 +37,8 @@ def parse_number(column: str) -> Column:
     return finite(_cast_if(readable, text, "DOUBLE"))
 
 
-def _quoted(column: str) -> str:
+def quoted(column: str) -> str:
+    """A column's name, such that dots and spaces in it are taken literally."""
     return "`" + column.replace("`", "``") + "`"
 
 

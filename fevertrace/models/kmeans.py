@@ -9,14 +9,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fevertrace.functions.moments import mean, varies
+from fevertrace.functions.moments import mean
+from fevertrace.functions.parsing import finite
 from fevertrace.sources.folders import materialise
 
 GRID_SIDE = 64
 # Cutting cells four times finer multiplies the occupied ones by at most 16, up to GRID_SIDE².
 REFINEMENT = 4
 ENOUGH_CELLS = (GRID_SIDE // REFINEMENT) ** 2
-MAX_EXTENT = 1e100
+# Points are scaled down by this power of two, so that no sum or difference of them overflows.
+SCALE = 2.0**-64
 N_STARTS = 40
 MAX_STEPS_PER_START = 100
 # Points are compared at this many decimals, so rounding noise does not make two out of one.
@@ -29,22 +31,22 @@ def cluster_points(
     """Add ``cluster``, numbered from 0, and the cluster's mean point ``centre_x, centre_y``.
 
     There are ``k`` non-empty clusters, or one per distinct point if there are fewer. No centre is
-    nearer to a point than its own by more than the ``tolerance``.
+    nearer to a point than its own by more than the ``tolerance``. Any finite points will do.
     """
-    position = {"_x": F.round(x, DECIMALS), "_y": F.round(y, DECIMALS)}
+    position = {"_x": F.round(x, DECIMALS) * SCALE, "_y": F.round(y, DECIMALS) * SCALE}
     placed = materialise(points.withColumns(position))
     cells, weights = _condense(placed)
     if len(cells) == 0:
         anchors = centres = np.zeros((1, 2))
     else:
         start = _best_start(cells, weights, min(k, len(cells)), np.random.default_rng(seed))
-        anchors, centres = _refine(placed, start, tolerance)
+        anchors, centres = _refine(placed, start, tolerance * SCALE)
     cluster = F.col("cluster")
     assigned = placed.select(*points.columns, _nearest(anchors)["cluster"].alias("cluster"))
     return assigned.withColumns(
         {
-            "centre_x": F.lit(centres[:, 0].tolist())[cluster],
-            "centre_y": F.lit(centres[:, 1].tolist())[cluster],
+            "centre_x": F.lit(centres[:, 0].tolist())[cluster] / SCALE,
+            "centre_y": F.lit(centres[:, 1].tolist())[cluster] / SCALE,
         }
     )
 
@@ -56,24 +58,19 @@ def _condense(placed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     cells are occupied or none holds different points.
     """
     x, y = F.col("_x"), F.col("_y")
-    extent = placed.agg(F.greatest(F.max(x) - F.min(x), F.max(y) - F.min(y))).first()[0]
-    width = (extent or 1.0) / GRID_SIDE
-    if not width < MAX_EXTENT:
-        raise ValueError("the points are not finite, or too far apart to square their distances")
+    extent = F.greatest(F.max(x) - F.min(x), F.max(y) - F.min(y))
+    width = (placed.agg(extent).first()[0] or 1.0) / GRID_SIDE
+    if not np.isfinite(width):
+        raise ValueError("the points are not finite")
+    figures = mean(x).alias("x"), mean(y).alias("y"), F.count("*").alias("n"), extent.alias("span")
     while True:
-        cells = sorted(
-            placed.groupBy(F.rint(x / width), F.rint(y / width))
-            .agg(
-                mean(x).alias("x"),
-                mean(y).alias("y"),
-                F.count("*").alias("n"),
-                (varies(x) | varies(y)).alias("mixed"),
-            )
-            .collect()
-        )
-        if len(cells) >= ENOUGH_CELLS or not any(cell.mixed for cell in cells):
+        # A coordinate too large to be divided by the width has no other one near it.
+        keys = [F.coalesce(finite(F.rint(own / width) * width), own) for own in (x, y)]
+        cells = sorted(placed.groupBy(*keys).agg(*figures).collect())
+        widest = max((cell.span for cell in cells), default=0)
+        if len(cells) >= ENOUGH_CELLS or widest == 0:
             return np.array([(cell.x, cell.y) for cell in cells]), np.array([c.n for c in cells])
-        width /= REFINEMENT
+        width = min(width, widest) / REFINEMENT
 
 
 def _best_start(
@@ -82,13 +79,14 @@ def _best_start(
     """The best of several weighted k-means++ runs over the grid, ordered from left to right."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        return np.hypot.reduce(cells[:, None, :] - centres[None, :, :], axis=2)
 
     def run() -> np.ndarray:
         centres, pull = np.empty((0, 2)), weights
         for _ in range(k):
             centres = np.vstack([centres, random.choice(cells, p=pull / pull.sum())])
-            pull = weights * distances(centres).min(axis=1)
+            nearest = distances(centres).min(axis=1)
+            pull = weights * (nearest / (nearest.max() or 1)) ** 2
         for _ in range(MAX_STEPS_PER_START):
             shares = weights * (distances(centres).argmin(axis=1) == np.arange(k)[:, None])
             sizes = shares.sum(axis=1, keepdims=True)
@@ -99,7 +97,7 @@ def _best_start(
         return centres
 
     runs = (run() for _ in range(N_STARTS))
-    best = min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
+    best = min(runs, key=lambda own: np.hypot.reduce(np.sqrt(weights) * distances(own).min(axis=1)))
     return np.array(sorted(best.tolist()))
 
 
@@ -112,7 +110,7 @@ def _refine(
             placed.select("_x", "_y", _nearest(anchors).alias("nearest"))
             .groupBy("nearest.cluster")
             .agg(
-                F.array(F.avg("_x"), F.avg("_y")).alias("centre"),
+                F.array(mean(F.col("_x")), mean(F.col("_y"))).alias("centre"),
                 F.max(F.array("nearest.distance", "_x", "_y")).alias("farthest"),
             )
             .collect()
@@ -129,10 +127,10 @@ def _refine(
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    """The squared ``distance`` to the nearest centre, and its number as ``cluster``."""
+    """The ``distance`` to the nearest centre, and its number as ``cluster``."""
     candidates = [
         F.struct(
-            ((F.col("_x") - x) ** 2 + (F.col("_y") - y) ** 2).alias("distance"),
+            F.hypot(F.col("_x") - x, F.col("_y") - y).alias("distance"),
             F.lit(number).alias("cluster"),
         )
         for number, (x, y) in enumerate(centres.tolist())

@@ -1,22 +1,25 @@
-"""Topics of a corpus, by latent Dirichlet allocation."""
+"""Topics of a corpus: latent Dirichlet allocation, fitted by expectation maximisation.
+
+A pass shares the occurrences of every word in every document among the topics, and adds them up by
+word and by document. Both tallies are tables, so the vocabulary and the corpus may have any size.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from fevertrace.operators.joins import Lookup
 from fevertrace.operators.ranking import top_k
-from fevertrace.operators.reshape import spread_by
-from fevertrace.operators.words import by_frequency
-from fevertrace.sources.files import from_rows
-from fevertrace.sources.folders import materialise
+from fevertrace.sources.folders import leaves_only_result, materialise, materialise_and_measure
 
-# An update learns from all documents up to this number, and beyond it from a share of them.
-DOCUMENTS_PER_UPDATE = 1024
+# Pseudo-counts that every topic has of each word, and every document of each topic.
+WORD_PRIOR, TOPIC_PRIOR = 0.05, 0.1
+# The passes start from a grouping of this many documents, each hashed to a vector of fixed length.
+N_SEEDS, SKETCH_LENGTH = 512, 1024
+N_STARTS, STEPS_PER_START = 10, 15
 
 
 @dataclass(frozen=True)
@@ -32,65 +35,112 @@ def learn_topics(
     document: str,
     n_topics: int,
     n_leading_words: int = 10,
-    n_named_words: int = 4096,
-    n_shared_features: int = 1024,
-    n_updates: int = 10,
+    n_passes: int = 8,
     seed: int = 0,
 ) -> Topics:
-    """Learn topics from a table of ``document, word, n``.
+    """Learn topics from a table of ``document, word, n`` without nulls.
 
-    The most frequent words have a feature each and all others share hashed ones. So every word
-    counts, yet the model and each document's vector have a fixed size, however long the document.
+    A word's weight is its probability in the topic, and a topic's its share of the document.
     """
-    counts = materialise(counts)
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    named = top_k(totals, by_frequency(), n_named_words).select("word", "place")
-    vocabulary = [row.word for row in sorted(named.collect(), key=lambda row: row.place)]
-    if not vocabulary:
-        nothing = counts.withColumns({"topic": F.lit(0), "weight": F.lit(0.0)})
-        return Topics(
-            nothing.select("topic", "word", "weight"), nothing.select(document, "topic", "weight")
-        )
-
-    vectors = materialise(_count_vectors(counts, document, vocabulary, n_shared_features))
-    share = min(1.0, max(DOCUMENTS_PER_UPDATE / vectors.count(), 1 / n_updates))
-    model = LDA(
-        k=n_topics, maxIter=n_updates, subsamplingRate=share, learningOffset=1.0, seed=seed
-    ).fit(vectors)
-
-    weights = model.topicsMatrix().toArray()
-    word_weights = (weights / weights.sum(axis=0))[: len(vocabulary)]
-    leading = [
-        (topic, vocabulary[index], float(own[index]))
-        for topic, own in enumerate(word_weights.T)
-        for index in (-own).argsort(kind="stable")[:n_leading_words]
-    ]
-    words = from_rows(counts.sparkSession, leading, ["topic", "word", "weight"])
-    mixes = model.transform(vectors).select(
-        document, F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
-    )
-    return Topics(words.withColumn("topic", F.col("topic").cast("int")), mixes)
-
-
-def _count_vectors(
-    counts: DataFrame, document: str, vocabulary: list[str], n_shared_features: int
-) -> DataFrame:
-    named = from_rows(counts.sparkSession, list(enumerate(vocabulary)), ["feature", "word"])
-    shared = len(vocabulary) + F.pmod(F.xxhash64("word"), F.lit(n_shared_features))
-    entries = F.sort_array(F.collect_list(F.struct("feature", "n")))
-    vector = _sparse_vector(len(vocabulary) + n_shared_features, entries["feature"], entries["n"])
-    # The vocabulary has a fixed number of rows, whatever the size of the corpus.
-    per_feature = (
-        counts.join(F.broadcast(named), "word", "left")
-        .groupBy(document, F.coalesce("feature", shared).alias("feature"))
-        .agg(F.sum("n").alias("n"))
+    tallies = _fit(counts.select(document, "word", "n"), document, n_topics, n_passes, seed)
+    own = [F.col(f"n_{topic}") for topic in range(n_topics)]
+    totals = tallies.agg(*_totals(n_topics)).first()
+
+    def by_topic(key: str, weights: list[Column]) -> DataFrame:
+        listed = F.posexplode(F.array(*weights)).alias("topic", "weight")
+        return tallies.where(F.isnotnull(key)).select(key, listed)
+
+    words = by_topic("word", _word_probabilities(own, totals)).select("topic", "word", "weight")
+    length = sum(own) + n_topics * TOPIC_PRIOR
+    return Topics(
+        top_k(words, [F.desc("weight"), "word"], n_leading_words, by=["topic"]).drop("place"),
+        by_topic(document, [(n + TOPIC_PRIOR) / length for n in own]),
     )
-    return spread_by(per_feature, document).groupBy(document).agg(vector.alias("features"))
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Build an ML vector through JSON, the one way to do so that needs no Python function."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    stored = F.struct(*[value.alias(name) for name, value in fields.items()])
-    wrapped = F.to_json(F.struct(stored.alias("vector")))
-    return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
+@leaves_only_result
+def _fit(counts: DataFrame, document: str, n_topics: int, n_passes: int, seed: int) -> DataFrame:
+    """A row for each word and one for each document, with its occurrences ``n_<topic>``."""
+    counts = materialise(counts)
+    topics = range(n_topics)
+    seeded = counts.join(F.broadcast(_seeds(counts, document, n_topics, seed)), document, "left")
+    first_shares = [F.col("start").eqNullSafe(topic).cast("double") for topic in topics]
+    tallies, totals = _tally(seeded, document, first_shares)
+
+    def side(key: str, prefix: str) -> DataFrame:
+        named = [F.col(f"n_{topic}").alias(f"{prefix}_{topic}") for topic in topics]
+        return tallies.where(F.isnotnull(key)).select(key, *named)
+
+    words = Lookup(side("word", "of_word"), ["word"], is_stored=True)
+    mixes = Lookup(side(document, "of_document"), [document], is_stored=True)
+    for _ in range(n_passes):
+        with_mixes = mixes.like(side(document, "of_document")).attach(counts)
+        joined = words.like(side("word", "of_word")).attach(with_mixes, same_keys=counts)
+        chances = _word_probabilities([F.col(f"of_word_{topic}") for topic in topics], totals)
+        pulls = {
+            f"pull_{topic}": chances[topic] * (F.col(f"of_document_{topic}") + TOPIC_PRIOR)
+            for topic in topics
+        }
+        pulled = joined.withColumns(pulls).withColumn("pull", sum(map(F.col, pulls)))
+        tallies, totals = _tally(pulled, document, [F.col(name) / F.col("pull") for name in pulls])
+    return tallies
+
+
+def _tally(rows: DataFrame, document: str, shares: list[Column]) -> tuple[DataFrame, Row]:
+    sums = [F.sum(F.col("n") * share).alias(f"n_{topic}") for topic, share in enumerate(shares)]
+    tallies = rows.groupingSets([[document], ["word"]], document, "word").agg(*sums)
+    return materialise_and_measure(tallies, *_totals(len(shares)))
+
+
+def _totals(n_topics: int) -> list[Column]:
+    """The size of the vocabulary, then each topic's occurrences, which the tallies hold twice."""
+    halves = [(F.zeroifnull(F.sum(f"n_{t}")) / 2).alias(f"n_{t}") for t in range(n_topics)]
+    return [F.count("word").alias("n_words"), *halves]
+
+
+def _word_probabilities(occurrences: list[Column], totals: Row) -> list[Column]:
+    prior = max(totals.n_words, 1) * WORD_PRIOR
+    return [(n + WORD_PRIOR) / (totals[f"n_{t}"] + prior) for t, n in enumerate(occurrences)]
+
+
+def _seeds(counts: DataFrame, document: str, n_topics: int, seed: int) -> DataFrame:
+    """A topic to ``start`` from for a few documents. From chance alone, a fit takes far longer."""
+    drawn = counts.select(document).distinct().orderBy(F.xxhash64(document, F.lit(seed)))
+    n_users, word_hash = F.count("*").over(Window.partitionBy("word")), F.xxhash64("word")
+    weight = F.signum(word_hash) * F.sqrt("n") * F.log1p(N_SEEDS / F.col("n_users"))
+    cells = (
+        counts.join(F.broadcast(drawn.limit(N_SEEDS)), document)
+        .withColumn("n_users", n_users)
+        .groupBy(document, F.pmod(word_hash, F.lit(SKETCH_LENGTH)).alias("cell"))
+        # A word of just one of these documents says little about which others it is like.
+        .agg(F.sum(weight * F.when(F.col("n_users") > 1, 1).otherwise(0.01)).alias("weight"))
+        .toArrow()
+        .sort_by(document)
+    )
+    documents = cells[document].combine_chunks().dictionary_encode()
+    sketches = np.zeros((len(documents.dictionary), SKETCH_LENGTH))
+    sketches[documents.indices, cells["cell"]] = np.round(cells["weight"], 6)
+    starts = _group(sketches, n_topics, np.random.default_rng(seed)) if len(cells) else []
+    seeds = {document: documents.dictionary, "start": pa.array(starts, pa.int32())}
+    return counts.sparkSession.createDataFrame(pa.table(seeds))
+
+
+def _group(sketches: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """The groups of the best of several runs of k-means++ by cosine."""
+
+    def unit(vectors: np.ndarray) -> np.ndarray:
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+    def run() -> np.ndarray:
+        likeness = np.empty((len(points), 0))
+        for _ in range(k):
+            pull = (1 - likeness.max(axis=1, initial=0)) ** 2 + 1e-12
+            centre = random.choice(points, p=pull / pull.sum())
+            likeness = np.column_stack([likeness, points @ centre])
+        for _ in range(STEPS_PER_START):
+            likeness = points @ unit(np.eye(k)[likeness.argmax(axis=1)].T @ points).T
+        return likeness
+
+    points = unit(sketches)
+    runs = (run() for _ in range(N_STARTS))
+    return max(runs, key=lambda likeness: likeness.max(axis=1).sum()).argmax(axis=1)

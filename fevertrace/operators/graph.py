@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fevertrace.functions.moments import varies
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.reshape import stack
-from fevertrace.sources.folders import materialise
+from fevertrace.sources.folders import materialise, materialise_and_measure
 
 # Further jumps through a table that has been broadcast cost no shuffle, and save whole passes.
 JUMPS_WHEN_BROADCAST = 5
@@ -31,15 +31,21 @@ def trace_roots(links: DataFrame) -> DataFrame:
         "arrived": F.lit(False),
     }
     arrived = F.col("arrived")
-    finished, latest = [], materialise(links.withColumns(first_step))
-    pointers = _pointers(latest)
+    finished = []
+    latest, pointers = _store(links.withColumns(first_step))
     while _can_arrive(pointers):
         finished.append(latest.where(arrived))
         moving = latest.where(~arrived)
         # A walk only ever jumps to where another one points, so no other entry is needed again.
         needed = pointers.narrowed_to(moving)
-        latest = materialise(_advance(moving, needed))
-        pointers = _pointers(latest, needed.table.where("next_arrived"))
+        latest, advanced = _store(_advance(moving, needed))
+        # No node is added, so the sizes known so far bound that of the next table.
+        bounds = {
+            size: min(advanced.summary[size] + needed.summary[size], pointers.summary[size])
+            for size in ("n_rows", "n_bytes")
+        }
+        both = stack([advanced.table, needed.table.where("next_arrived")])
+        pointers = advanced.like(both, **bounds)
     return stack([*finished, latest]).select(
         *links.columns,
         F.when(arrived, F.col("ancestor")).alias("root"),
@@ -47,16 +53,17 @@ def trace_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def _pointers(walks: DataFrame, *earlier: DataFrame) -> Lookup:
-    """Where each node's walk has got to, keyed for the walks whose ancestor it is."""
-    onward = [F.col(name).alias(f"next_{name}") for name in ("ancestor", "depth", "arrived")]
-    arrived, depth = F.col("next_arrived"), F.col("next_depth")
+def _store(walks: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The stored walks, and where each has got to, keyed for the walks whose ancestor it is."""
+    arrived, depth = F.col("arrived"), F.col("depth")
     progress = [
         F.zeroifnull(F.max(F.when(arrived, depth))).alias("deepest"),
         F.min(F.when(~arrived, depth)).alias("reach"),
     ]
-    table = stack([walks.select(F.col("node").alias("ancestor"), *onward), *earlier])
-    return Lookup(table, ["ancestor"], is_stored=True, statistics=progress)
+    stored = Lookup(walks, ["node"], statistics=progress)
+    onward = [F.col(name).alias(f"next_{name}") for name in ("ancestor", "depth", "arrived")]
+    pointers = stored.table.select(F.col("node").alias("ancestor"), *onward)
+    return stored.table, stored.like(pointers, ["ancestor"])
 
 
 def _can_arrive(pointers: Lookup) -> bool:
@@ -122,8 +129,10 @@ def _shrink_trees(edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     spare = materialise(forks.attach(downward).select("root", "neighbour").distinct())
     from_roots = spare.toDF("start", "node")
     far_roots = Lookup(roots, ["node"], is_stored=True).narrowed_to(from_roots)
-    between_trees = materialise(_move_to_roots(from_roots, far_roots).where("start != node"))
-    return roots, None if between_trees.isEmpty() else between_trees
+    between_trees, found = materialise_and_measure(
+        _move_to_roots(from_roots, far_roots).where("start != node"), F.count("*").alias("n_edges")
+    )
+    return roots, between_trees if found.n_edges else None
 
 
 def _move_to_roots(rows: DataFrame, roots: Lookup) -> DataFrame:

@@ -1,12 +1,14 @@
 """Joining rows to a table with one row per key, whatever its size and however hot a key is."""
 
+import copy
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from fevertrace.functions.parsing import quoted
 from fevertrace.operators.sketches import frequent_values
 from fevertrace.sources.folders import materialise_and_measure
 
@@ -44,7 +46,12 @@ class Lookup:
         else:
             self.table, self.summary = materialise_and_measure(table, n_rows, n_bytes, *statistics)
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.is_small = self.summary.n_bytes <= int(limit)
+        self._limit = int(limit)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is broadcast."""
+        return self.summary.n_bytes <= self._limit
 
     def attach(
         self, rows: DataFrame, how: str = "inner", same_keys: DataFrame | None = None
@@ -68,6 +75,13 @@ class Lookup:
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return rows.withColumn("_salt", salt).join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
+    def like(self, stored: DataFrame, keys: Sequence[str] = (), **summary: int) -> "Lookup":
+        """A lookup of another stored table that is no larger, and so need not be measured."""
+        other = copy.copy(self)
+        other.table, other.keys = stored, list(keys or self.keys)
+        other.summary = Row(**self.summary.asDict() | summary)
+        return other
+
     def narrowed_to(self, stored_rows: DataFrame) -> "Lookup":
         """Only the entries that a few rows ask for, found without shuffling a large table."""
         if self.is_small:
@@ -102,7 +116,7 @@ def _row_bytes(table: DataFrame) -> Column:
     """About how many bytes a row takes in memory."""
     size = F.lit(BYTES_PER_FIELD * (len(table.columns) + 1))
     for column in table.schema:
-        value = F.col("`{}`".format(column.name.replace("`", "``")))
+        value = F.col(quoted(column.name))
         if isinstance(column.dataType, StringType | BinaryType):
             size += F.zeroifnull(F.octet_length(value))
         elif isinstance(column.dataType, ArrayType | MapType | StructType):

@@ -26,25 +26,24 @@ def sample_per_group(rows: DataFrame, by: Sequence[str], size: int, seed: int =
     distinct = (
         rows.groupBy(*columns)
         .agg(F.count("*").alias("_copies"))
-        .select("*", group, fingerprint(columns, seed).alias("_fingerprint"))
+        .select("*", fingerprint(columns, seed).alias("_fingerprint"))
     )
 
     def wait(position: Column) -> Column:
         # The first of m exponential waits takes 1/m as long as one, so a row with millions of
         # copies needs only its first few times.
         waiting = F.col("_copies") - position + 1
-        return -F.log(_uniform(F.col("_fingerprint"), position)) / waiting
+        return -F.log(_uniform(F.col("_fingerprint"), position.cast("bigint"))) / waiting
 
-    # Rows that finish long after the sample must be full need not be sorted. The chance that it is
-    # not full by then is below 1e-40 (Meng 2013, "Scalable simple random sampling").
-    expected_earlier = -F.expm1(-wait(F.lit(1))) * F.col("n_group")
-    in_time = expected_earlier <= 2 * size + 400
-    contenders = Lookup(sizes, ["_group"]).attach(distinct).where(in_time)
+    def first_to_finish(waiting: DataFrame, time: Column) -> DataFrame:
+        return top_k(waiting.withColumn("_time", time), ["_time"], size, by).drop("place")
 
+    # A copy can be drawn only if the first copy of its row is.
+    contenders = first_to_finish(distinct, wait(F.lit(1)))
     copy = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size))))
     time = F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), lambda past, n: past + wait(n))
-    timed = contenders.withColumn("_copy", copy).withColumn("_time", time)
-    return top_k(timed, ["_time"], size, by).select(*columns, "n_group")
+    drawn = first_to_finish(contenders.withColumn("_copy", copy), time)
+    return drawn.select(*columns, group).join(sizes, "_group").select(*columns, "n_group")
 
 
 def _uniform(*seeds: Column) -> Column:
