@@ -45,7 +45,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "interim")
     if (clean_up := _clean_up.get()) is not None:
-        clean_up.callback(_delete, spark, folder)
+        clean_up.callback(delete_own, spark, folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -88,7 +88,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        _delete(spark, folder)
+        delete_own(spark, folder)
 
 
 @contextmanager
@@ -100,13 +100,17 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """
     draft_name = f"_draft-{uuid.uuid4().hex}"
     draft = posixpath.join(posixpath.dirname(target.rstrip("/")), draft_name)
-    yield draft
-    file_system, source = _locate(spark, draft)
-    _, destination = _locate(spark, target)
-    renamed = not file_system.exists(destination) and file_system.rename(source, destination)
+    try:
+        yield draft
+    except Exception as error:
+        # The other writer may have replaced the very files from which the draft was being made.
+        if exists(spark, target):
+            raise FileExistsError(f"another writer has published {target}") from error
+        raise
+    move(spark, draft, target)
     # If another writer has just made the target, Hadoop moves the draft into it instead of failing.
-    if not renamed or exists(spark, f"{target}/{draft_name}"):
-        raise FileExistsError(f"could not publish {target}: another writer may have made it")
+    if exists(spark, f"{target}/{draft_name}"):
+        raise FileExistsError(f"could not publish {target}: another writer has made it")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -149,8 +153,19 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _delete(spark: SparkSession, own_folder: str) -> None:
-    file_system, location = _locate(spark, own_folder)
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    file_system, source = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    if not file_system.exists(destination.getParent()):
+        file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(source, destination):
+        raise FileExistsError(f"could not move to {target}: another writer may have made it")
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this run has made."""
+    file_system, location = _locate(spark, path)
     file_system.delete(location, True)
 
 

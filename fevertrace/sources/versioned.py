@@ -1,145 +1,257 @@
-"""A Parquet table that jobs can update without readers ever seeing half of a change.
+"""A Parquet table that jobs can update safely, and that any Parquet reader can read.
 
 Spark's overwrite modes delete before they write, so a job that stops in between loses the table.
-Here every change goes to a new ``table_version=N`` folder, published by one rename::
+Here a change is first written in full and committed by one rename, and only then moved into place::
 
-    readings/table_version=1/year_month=2020-03/...
-    readings/table_version=1/year_month=2020-04/...
-    readings/table_version=2/year_month=2020-04/...    only the month that changed
-    readings/table_version=2/_manifest.json            names the current folder of every month
+    readings/year_month=2020-03/...         the current rows, and no others
+    readings/year_month=2020-04/...
+    readings/_versions/2/manifest.json      what the table consists of since its second change
+    readings/_versions/2/new/...            that change, until it has been moved into place
+    readings/_versions/2/old/...            what it replaced, unless this run had written that too
+
+After a stop at any point this class reads the old or the new table, and its next change finishes
+the move. Other readers skip ``_versions``; during a move they can miss rows, but never see a row
+together with the one that replaces it. A table has one writer at a time.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fevertrace.sources.folders import list_names, publishing, read_note, write_note
+from fevertrace.sources import folders
 
-VERSION = "table_version"
-MANIFEST = "_manifest.json"
+Combine = Callable[[DataFrame], DataFrame]
+# When so many changes are pending, they are combined into one.
+MAX_PENDING = 32
+# Marks what this process writes, which is all that it may delete.
+THIS_RUN = uuid.uuid4().hex
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """What a version consists of: the folder of each partition, relative to the table."""
+    """A version of a table.
+
+    ``entries`` are the files or partition folders in the table's folder, and ``pending`` the
+    versions whose changes are not yet part of those; both map to the run that wrote them.
+    ``retired`` are the entries of the version before that this one has replaced.
+    """
 
     version: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    entries: dict[str, str] = field(default_factory=dict)
+    retired: list[str] = field(default_factory=list)
+    pending: dict[str, str] = field(default_factory=dict)
     schema: dict | None = None
     last_batch: int = -1
+    properties: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """The table in ``path``, optionally split by a non-null text column with few values."""
+    """The table in ``path``, optionally split by a non-null column with few values.
+
+    With a ``max_pending_share``, a merge only stores its changes, until they amount to that share
+    of the table and are folded in together. Merging then costs in proportion to the changes, but
+    other readers see the table as of the last folding.
+    """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    max_pending_share: float = 0.0
 
     def manifest(self) -> Manifest:
         """The current version; version 0 if nothing has been stored yet."""
-        versions = [int(value) for value in _subfolders(self.spark, self.path, VERSION)]
-        if not versions:
+        names = folders.list_names(self.spark, f"{self.path}/_versions")
+        latest = max((int(name) for name in names if name.isdigit()), default=0)
+        if latest == 0:
             return Manifest()
-        note = read_note(self.spark, f"{self.path}/{VERSION}={max(versions)}/{MANIFEST}")
+        note = folders.read_note(self.spark, f"{self._version(latest)}/manifest.json")
         return Manifest(**json.loads(note))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of some partitions, or of all. Later changes do not affect them."""
-        return self._read(self.manifest(), partitions)
+    def read(
+        self, partitions: Collection[str] | None = None, combine: Combine | None = None
+    ) -> DataFrame:
+        """The current rows of some partitions, or of all. Use them before the next change.
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make ``rows`` the content of the named partitions, or of the whole table."""
+        A table with pending changes needs the function that combines them.
+        """
         current = self.manifest()
-        self._commit(current, rows, partitions, current.last_batch)
+        rows = self._read_entries(current, partitions)
+        if not current.pending:
+            return rows
+        if combine is None:
+            raise ValueError(f"{self.path} has pending changes, and no way to combine them")
+        changes = self._read_pending(current)
+        if partitions is not None:
+            changes = changes.where(F.col(self.partition_by).isin(list(partitions)))
+        return combine(rows.unionByName(changes))
 
-    def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the table by a function of it. Fails if another writer gets in between."""
-        current = self.manifest()
-        self._commit(current, change(self._read(current, None)), None, current.last_batch)
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, **properties: int
+    ) -> None:
+        """Make ``rows`` the content of the named partitions, or of the whole table.
+
+        ``properties`` are kept in the manifest.
+        """
+        current = self._settled()
+        if current.pending and partitions is not None:
+            raise ValueError(f"fold in the pending changes of {self.path} first")
+        self._commit(replace(current, properties=current.properties | properties), rows, partitions)
+
+    def update(self, change: Combine, partitions: Collection[str] | None = None) -> None:
+        """Replace partitions, or all, by a function of them. Fails if another writer intervenes."""
+        current = self._settled()
+        self._commit(current, change(self.read(partitions)), partitions)
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: int | None = None,
+        self, changes: DataFrame, combine: Combine, batch: int | None = None
     ) -> list[str] | None:
-        """Fold changes into the partitions they touch, and return those (None if unpartitioned).
+        """Add changes, and return the partitions that were rewritten (None for the whole table).
 
         ``combine`` reduces stored rows and changes together to one row per key. If it adds things
         up, number the changes with a rising ``batch``: one that was merged before is skipped.
         """
-        current = self.manifest()
-        if batch is not None and batch <= current.last_batch:
-            return []
+        current = self._settled()
+        if batch is not None:
+            if batch <= current.last_batch:
+                return []
+            current = replace(current, last_batch=batch)
+        if current.version == 0:
+            stored = self._commit(current, combine(changes), None)
+            return list(map(_partition_of, stored.entries)) if self.partition_by else None
+        if self.max_pending_share:
+            current = self._defer(current, changes, combine)
+            return self.fold_pending(combine) if self._is_due(current) else []
+        with folders.scratch_folder(self.spark, "changes") as scratch:
+            changes.write.parquet(f"{scratch}/rows")
+            stored = self.spark.read.schema(changes.schema).parquet(f"{scratch}/rows")
+            return self._fold(current, stored, combine)
+
+    def fold_pending(self, combine: Combine) -> list[str] | None:
+        """Bring the table up to date for other readers, and return the rewritten partitions."""
+        current = self._settled()
+        return self._fold(current, None, combine) if current.pending else []
+
+    def _fold(
+        self, base: Manifest, changes: DataFrame | None, combine: Combine
+    ) -> list[str] | None:
+        if base.pending:
+            pending = self._read_pending(base)
+            changes = pending if changes is None else pending.unionByName(changes)
         touched = None
-        try:
-            if self.partition_by:
-                distinct = changes.persist().select(self.partition_by).distinct()
-                touched = [row[0] for row in distinct.collect()]
-            rows = self._read(current, touched).unionByName(changes) if current.version else changes
-            last_batch = current.last_batch if batch is None else batch
-            self._commit(current, combine(rows), touched, last_batch)
-        finally:
-            changes.unpersist()
+        if self.partition_by:
+            values = changes.select(self.partition_by).distinct()
+            touched = [str(row[0]) for row in values.collect()]
+        self._commit(base, combine(self._read_entries(base, touched).unionByName(changes)), touched)
         return touched
 
-    def unused_versions(self) -> list[str]:
-        """Version folders without current data, to expire once their last readers have finished."""
+    def _defer(self, base: Manifest, changes: DataFrame, combine: Combine) -> Manifest:
+        version, kept = base.version + 1, base.pending
+        if len(kept) >= MAX_PENDING:
+            changes, kept = combine(self._read_pending(base).unionByName(changes)), {}
+        pending = kept | {str(version): THIS_RUN}
+        manifest = replace(base, version=version, retired=[], pending=pending)
+        with folders.publishing(self.spark, self._version(version)) as draft:
+            changes.to(StructType.fromJson(base.schema)).write.parquet(f"{draft}/pending")
+            folders.write_note(self.spark, f"{draft}/manifest.json", json.dumps(asdict(manifest)))
+        self._expire(base, manifest)
+        return manifest
+
+    def _is_due(self, manifest: Manifest) -> bool:
+        def total(paths: list[str]) -> int:
+            return sum(folders.size_in_bytes(self.spark, path) for path in paths)
+
+        stored = total([f"{self.path}/{name}" for name in manifest.entries])
+        return total(self._pending_folders(manifest.pending)) > self.max_pending_share * stored
+
+    def _commit(
+        self, base: Manifest, rows: DataFrame, replaced: Collection[str] | None
+    ) -> Manifest:
+        with folders.publishing(self.spark, self._version(base.version + 1)) as draft:
+            rows.write.parquet(f"{draft}/new", partitionBy=self.partition_by)
+            added = dict.fromkeys(self._entries_in(f"{draft}/new"), THIS_RUN)
+            if foreign := set(self._entries_in(self.path)) & added.keys() - base.entries.keys():
+                raise FileExistsError(f"{self.path} has folders of another writer: {foreign}")
+            retired = {*_within(base.entries, replaced), *(added.keys() & base.entries.keys())}
+            kept = {name: run for name, run in base.entries.items() if name not in retired}
+            manifest = replace(
+                base,
+                version=base.version + 1,
+                entries=kept | added,
+                retired=sorted(retired),
+                pending={},
+                schema=rows.schema.toNullable().jsonValue(),
+            )
+            folders.write_note(self.spark, f"{draft}/manifest.json", json.dumps(asdict(manifest)))
+        self._move_into_place(manifest)
+        self._expire(base, manifest)
+        return manifest
+
+    def _settled(self) -> Manifest:
+        """The current version, after finishing any move that a stop has interrupted."""
         current = self.manifest()
-        used = {folder.split("/")[0] for folder in current.folders.values()}
-        return [
-            f"{self.path}/{name}"
-            for number, name in _subfolders(self.spark, self.path, VERSION).items()
-            if int(number) < current.version and name not in used
-        ]
-
-    def _read(self, manifest: Manifest, partitions: Collection[str] | None) -> DataFrame:
+        self._move_into_place(current)
+        return current
+
+    def _move_into_place(self, manifest: Manifest) -> None:
+        version = self._version(manifest.version)
+        waiting = set(self._entries_in(f"{version}/new"))
+        for name in set(manifest.retired).intersection(self._entries_in(self.path)):
+            if name in waiting or name not in manifest.entries:
+                folders.move(self.spark, f"{self.path}/{name}", f"{version}/old/{name}")
+        for name in sorted(waiting):
+            folders.move(self.spark, f"{version}/new/{name}", f"{self.path}/{name}")
+
+    def _expire(self, base: Manifest, manifest: Manifest) -> None:
+        """Delete what this run has both written and replaced."""
+        old = f"{self._version(manifest.version)}/old"
+        entries = [f"{old}/{name}" for name in manifest.retired if base.entries[name] == THIS_RUN]
+        absorbed = base.pending.items() - manifest.pending.items()
+        changes = self._pending_folders([version for version, run in absorbed if run == THIS_RUN])
+        for path in entries + changes:
+            folders.delete_own(self.spark, path)
+
+    def _read_entries(self, manifest: Manifest, partitions: Collection[str] | None) -> DataFrame:
         if manifest.version == 0:
             raise FileNotFoundError(f"no table has been stored in {self.path}")
-        schema = StructType.fromJson(manifest.schema)
-        folders = [
-            f"{self.path}/{folder}"
-            for partition, folder in manifest.folders.items()
-            if partitions is None or partition in partitions
-        ]
-        if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        schema, staging = StructType.fromJson(manifest.schema), self._version(manifest.version)
+        wanted = set(_within(manifest.entries, partitions))
+        waiting = wanted.intersection(self._entries_in(f"{staging}/new"))
+        rows = self.spark.range(0).select(
+            [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        )
+        for folder, names in [(self.path, wanted - waiting), (f"{staging}/new", waiting)]:
+            if names:
+                reader = self.spark.read.schema(schema).option("basePath", folder)
+                found = reader.parquet(*[f"{folder}/{name}" for name in sorted(names)])
+                rows = rows.unionByName(found)
+        return rows
 
-    def _commit(
-        self, base: Manifest, rows: DataFrame, replaced: Collection[str] | None, last_batch: int
-    ) -> None:
-        version = base.version + 1
-        name = f"{VERSION}={version}"
-        folders = {
-            partition: folder
-            for partition, folder in base.folders.items()
-            if replaced is not None and partition not in replaced
-        }
-        with publishing(self.spark, f"{self.path}/{name}") as draft:
-            if self.partition_by:
-                # No shuffle: a change touches few partitions, so each task writes few files.
-                rows.write.partitionBy(self.partition_by).parquet(draft)
-                written = _subfolders(self.spark, draft, self.partition_by)
-                folders |= {partition: f"{name}/{sub}" for partition, sub in written.items()}
-            else:
-                rows.write.parquet(draft)
-                folders = {"": name}
-            manifest = Manifest(version, folders, rows.schema.jsonValue(), last_batch)
-            write_note(self.spark, f"{draft}/{MANIFEST}", json.dumps(asdict(manifest)))
-
-
-def _subfolders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
-    """The names of a folder's ``column=value`` subfolders, by value."""
-    prefix = f"{column}="
-    names = [name for name in list_names(spark, folder) if name.startswith(prefix)]
-    return {unquote(name.removeprefix(prefix)): name for name in names}
+    def _read_pending(self, manifest: Manifest) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+        return reader.parquet(*self._pending_folders(manifest.pending))
+
+    def _pending_folders(self, versions: Collection[str]) -> list[str]:
+        return [f"{self._version(version)}/pending" for version in versions]
+
+    def _version(self, number: int | str) -> str:
+        return f"{self.path}/_versions/{number}"
+
+    def _entries_in(self, folder: str) -> list[str]:
+        names = folders.list_names(self.spark, folder)
+        return [name for name in names if not name.startswith(("_", "."))]
+
+
+def _partition_of(entry: str) -> str:
+    return unquote(entry.partition("=")[2])
+
+
+def _within(entries: Collection[str], partitions: Collection[str] | None) -> list[str]:
+    wanted = set(partitions or ())
+    return [name for name in entries if partitions is None or _partition_of(name) in wanted]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from fevertrace.sources import files, folders
+from fevertrace.sources import files, folders, versioned
 from fevertrace.sources.versioned import VersionedTable
 from tests.awkward import ODD_TEXT
 from tests.support import assert_rows, frame
@@ -79,6 +79,22 @@ def test_scratch_folders_go_away_even_after_an_error(spark):
     assert not folders.exists(spark, scratch)
 
 
+def test_a_computation_leaves_only_its_result_and_nothing_after_an_error(spark):
+    @folders.leaves_only_result
+    def halve(n):
+        stored, found = folders.materialise_and_measure(spark.range(n), F.max("id").alias("last"))
+        return stored.where(F.col("id") < found.last / 2)
+
+    def names():
+        return set(folders.list_names(spark, folders.shared_folder(spark)))
+
+    before = names()
+    with pytest.raises(TypeError):
+        halve(0)
+    assert_rows(halve(5), [(0,), (1,)])
+    assert len(names() - before) == 1
+
+
 def counts(spark, *rows):
     return frame(spark, "month string, n bigint", rows)
 
@@ -94,10 +110,20 @@ def table(spark, tmp_path):
     return stored
 
 
+def data_files(folder):
+    return set(folder.glob("**/part-*"))
+
+
+def as_others_read_it(table):
+    return table.spark.read.parquet(table.path).select("month", "n")
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
+    before = data_files(tmp_path)
     assert table.merge(counts(spark, ("a/b c", 5)), add_up) == ["a/b c"]
-    assert len(list(tmp_path.glob("table_version=2/month=*"))) == 1
+    assert {file.parent.name for file in before & data_files(tmp_path)} == {"month=01"}
     assert_rows(table.read(), [("01", 1), ("a/b c", 7)])
+    assert_rows(as_others_read_it(table), [("01", 1), ("a/b c", 7)])
     assert_rows(table.read(["01"]), [("01", 1)])
 
 
@@ -107,11 +133,28 @@ def test_a_numbered_batch_is_merged_once(spark, table):
     assert_rows(table.read(), [("01", 21), ("a/b c", 2)])
 
 
-def test_a_partition_can_be_emptied_while_earlier_readers_keep_their_rows(spark, table):
-    earlier = table.read()
+def test_a_partition_can_be_emptied_for_every_reader(spark, table):
     table.replace(counts(spark), ["01"])
     assert_rows(table.read(), [("a/b c", 2)])
-    assert earlier.count() == 2
+    assert_rows(as_others_read_it(table), [("a/b c", 2)])
+
+
+@pytest.mark.parametrize("n_moves", range(5))
+def test_a_stop_between_any_two_renames_leaves_a_whole_table(spark, table, monkeypatch, n_moves):
+    old, new = [("01", 1), ("a/b c", 2)], [("a/b c", 7), ("x", 8)]
+    allowed = iter(range(n_moves))
+
+    def stopping(*arguments, move=folders.move):
+        assert next(allowed, None) is not None, "power cut"
+        move(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(AssertionError, match="power cut"):
+        patched.setattr(folders, "move", stopping)
+        table.replace(counts(spark, *new))
+    survivor = new if n_moves else old
+    assert_rows(table.read(), survivor)
+    table.merge(counts(spark, ("y", 9)), add_up)
+    assert_rows(as_others_read_it(table), [*survivor, ("y", 9)])
 
 
 def test_a_failed_change_leaves_the_old_table(spark, table):
@@ -132,10 +175,32 @@ def test_the_slower_of_two_writers_fails(spark, table):
     assert_rows(table.read(), [("03", 3)])
 
 
-def test_only_versions_without_current_data_are_unused(spark, table, tmp_path):
+def test_a_run_deletes_only_replaced_files_that_it_wrote(spark, table, tmp_path, monkeypatch):
+    table.merge(counts(spark, ("01", 1)), add_up)
+    assert not data_files(tmp_path / "_versions")
+    earlier = {file.name for file in data_files(tmp_path / "month=01")}
+    monkeypatch.setattr(versioned, "THIS_RUN", "a later run")
     for _ in range(2):
         table.merge(counts(spark, ("01", 1)), add_up)
-    assert table.unused_versions() == [f"{tmp_path}/table_version=2"]
+    assert {file.name for file in data_files(tmp_path / "_versions")} == earlier
+
+
+def test_small_changes_wait_beside_the_table_until_they_add_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PENDING", 2)
+    table = VersionedTable(spark, str(tmp_path), max_pending_share=0.5)
+    everything = counts(spark, *[(str(key), 1) for key in range(5000)])
+    table.merge(everything, add_up, 0)
+    before = data_files(tmp_path)
+    for batch in (1, 2, 2, 3):
+        assert table.merge(counts(spark, ("7", 10)), add_up, batch) == []
+    assert before < data_files(tmp_path) and len(data_files(tmp_path / "_versions")) == 1
+    assert_rows(table.read(combine=add_up).where("n > 1"), [("7", 31)])
+    with pytest.raises(ValueError, match="pending"):
+        table.read()
+
+    table.merge(everything, add_up, 4)
+    assert not data_files(tmp_path / "_versions")
+    assert_rows(as_others_read_it(table).groupBy("n").count(), [(2, 4999), (32, 1)])
 
 
 def test_reading_a_table_that_was_never_stored_is_an_error(spark, tmp_path):
