@@ -1,16 +1,19 @@
 """What a table holds: its schema, its gaps, and the spread of each column."""
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from fevertrace.functions.generators import fan_out
+from fevertrace.functions.moments import weighted_mean, weighted_variance
 from fevertrace.functions.parsing import finite, is_blank, parse_date, parse_number
 from fevertrace.operators.missing import is_present
-from fevertrace.operators.quantiles import quantile_sketch
+from fevertrace.operators.quantiles import merged_quantiles, partial_sketch
 from fevertrace.operators.reshape import stack
+from fevertrace.operators.sketches import merge_group
 from fevertrace.sources.files import from_rows
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -67,24 +70,43 @@ def summarise(rows: DataFrame, rank_error: float = 0.0001) -> DataFrame:
         {f"number_{index}": _numbers(f"raw_{index}", field) for index, field in enumerate(fields)}
     )
 
-    def summary(index: int, field: StructField) -> dict[str, object]:
+    def partial(index: int, field: StructField) -> Column:
         raw, number = F.col(f"raw_{index}"), F.col(f"number_{index}")
         text = raw if isinstance(field.dataType, StringType) else F.lit(None).cast("string")
-        quartiles = quantile_sketch(number, list(QUARTILES.values()), rank_error)
-        return {
-            "column_name": field.name,
+        statistics = {
             "n": F.count(raw),
-            "n_numeric": F.count(number),
+            "n_numeric": F.nullif(F.count(number), F.lit(0)),
             "mean": F.avg(number),
-            "stddev": F.stddev_samp(number),
+            "variance": F.var_pop(number),
+            "sketch": partial_sketch(number, rank_error),
             "min_value": F.min(number),
-            **{name: quartiles[position] for position, name in enumerate(QUARTILES)},
             "max_value": F.max(number),
             "min_text": F.min(text),
             "max_text": F.max(text),
         }
+        named = [value.alias(name) for name, value in statistics.items()]
+        return F.struct(*named).alias(f"_{index}")
+
+    def merged(index: int, field: StructField) -> dict[str, object]:
+        part = F.col(f"_{index}")
+        weight, n = part.n_numeric, F.sum(part.n_numeric)
+        variance = weighted_mean(part.variance, weight) + weighted_variance(part.mean, weight)
+        quartiles = merged_quantiles(f"_{index}.sketch", f"_{index}.n_numeric", QUARTILES.values())
+        return {
+            "column_name": field.name,
+            "n": F.zeroifnull(F.sum(part.n)),
+            "n_numeric": F.zeroifnull(n),
+            "mean": weighted_mean(part.mean, weight),
+            "stddev": F.sqrt(variance * F.try_divide(n, n - 1)),
+            "min_value": F.min(part.min_value),
+            **{name: quartiles[position] for position, name in enumerate(QUARTILES)},
+            "max_value": F.max(part.max_value),
+            "min_text": F.min(part.min_text),
+            "max_text": F.max(part.max_text),
+        }
 
-    return prepared.agg(fan_out(summary(index, field) for index, field in enumerate(fields)))
+    parts = prepared.groupBy(merge_group()).agg(*starmap(partial, enumerate(fields)))
+    return parts.agg(fan_out(starmap(merged, enumerate(fields))))
 
 
 def _numbers(column: str, field: StructField) -> Column:

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from fevertrace.functions.generators import fan_out
 from fevertrace.operators.ranking import cumulative_counts
+from fevertrace.operators.sketches import merge_group
+
+# A KLL sketch of size k is within about 3 / k of the rank 99 times in 100. It gets twice that size.
+SIZE_TIMES_ERROR = 6
+MAX_SKETCH_SIZE = 2**16 - 1
 
 
 def quantile_sketch(value: Column, probs: Sequence[float], rank_error: float) -> Column:
@@ -19,6 +24,20 @@ def quantile_sketch(value: Column, probs: Sequence[float], rank_error: float) ->
     return F.percentile_approx(F.nanvl(value, F.lit(None)), list(probs), math.ceil(2 / rank_error))
 
 
+def partial_sketch(value: Column, rank_error: float) -> Column:
+    """An aggregate for few large groups: a sketch of the values that ``merged_quantiles`` reads."""
+    size = max(math.ceil(SIZE_TIMES_ERROR / rank_error), 200)
+    if size > MAX_SKETCH_SIZE:
+        raise ValueError(f"no sketch keeps a rank error of {rank_error}; use exact_quantiles")
+    return F.kll_sketch_agg_double(value.cast("double"), size)
+
+
+def merged_quantiles(sketch: str, n: str, probs: Sequence[float]) -> Column:
+    """An aggregate of partial sketches and their numbers of values: the array of quantiles."""
+    found = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(sketch), F.lit(list(probs)))
+    return F.when(F.sum(n) > 0, found)
+
+
 def approx_quantiles(
     rows: DataFrame,
     columns: Sequence[str],
@@ -27,16 +46,20 @@ def approx_quantiles(
     rank_error: float = 0.01,
 ) -> DataFrame:
     """One row of ``column_name, prob, n, quantile`` per group, column and share, in one pass."""
+    partial = rows.groupBy(*by, merge_group()).agg(
+        *[F.count(F.nanvl(name, F.lit(None))).alias(f"n_{name}") for name in columns],
+        *[partial_sketch(F.col(name), rank_error).alias(name) for name in columns],
+    )
     summaries = fan_out(
         {
             "column_name": name,
-            "n": F.count(F.nanvl(name, F.lit(None))),
-            "quantiles": quantile_sketch(F.col(name), probs, rank_error),
+            "n": F.zeroifnull(F.sum(f"n_{name}")),
+            "quantiles": merged_quantiles(name, f"n_{name}", probs),
         }
         for name in columns
     )
     return (
-        rows.groupBy(*by)
+        partial.groupBy(*by)
         .agg(summaries)
         .select("*", F.posexplode(F.lit(list(probs))).alias("position", "prob"))
         .select(*by, "column_name", "prob", "n", F.get("quantiles", "position").alias("quantile"))

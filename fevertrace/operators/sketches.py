@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fevertrace.functions.generators import fan_out
@@ -16,6 +16,11 @@ MERGE_GROUPS = 128
 COUNT_ERROR_FACTOR = 3.5
 
 
+def merge_group() -> Column:
+    """The key by which to merge the sketches of tasks before merging the results."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The non-null values that fill at least ``share`` of the rows, in one pass.
 
@@ -26,7 +31,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     counters = math.ceil(COUNT_ERROR_FACTOR / error)
     partial = (
         rows.where(F.col(column).isNotNull())
-        .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .groupBy(merge_group())
         .agg(
             F.expr(f"approx_top_k_accumulate(`{column}`, {counters})").alias("sketch"),
             F.count("*").alias("total"),

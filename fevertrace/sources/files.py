@@ -43,11 +43,13 @@ def write_single_csv(rows: DataFrame, path: str) -> None:
     A file has one writer, which limits this to what one task can copy. To leave it nothing else to
     do, all tasks format the lines first.
     """
-    names = F.struct(*[F.lit(name) for name in rows.columns])
-    header = rows.sparkSession.range(0, 1, 1, 1).select(F.to_csv(names, CSV_DIALECT), F.lit(0))
-    records = rows.select(F.to_csv(F.struct("*"), CSV_DIALECT), F.lit(1))
-    lines = header.union(records).toDF("line", "section")
-    lines.repartition(1).sortWithinPartitions("section").select("line").write.text(path)
+    header = F.to_csv(F.struct(*[F.lit(name) for name in rows.columns]), CSV_DIALECT)
+    # Whichever row comes first carries the header. A null row does so if there is no other.
+    null_row = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string"))
+    records = rows.select(F.to_csv(F.struct("*"), CSV_DIALECT).alias("line")).union(null_row)
+    gathered = records.repartition(1).withColumn("is_first", F.monotonically_increasing_id() == 0)
+    line = F.when(F.col("is_first"), F.concat_ws("\n", header, "line")).otherwise(F.col("line"))
+    gathered.select(line.alias("line")).dropna().write.text(path)
 
 
 def read_csv(

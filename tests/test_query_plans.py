@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fevertrace.plans import audits, books, cases, cohorts, extracts, searches, studies, weather
+from fevertrace.plans.ratings import summary_stats
+from fevertrace.sources.files import write_single_csv
 from tests.support import plan_of
 
 
@@ -18,7 +21,6 @@ def plan(spark, folders):
     [
         (searches.pairwise_corr, 1, 1),
         (searches.period_corr, 1, 1),
-        (searches.period_quantiles, 1, 1),
         (searches.series_gap_stats, 1, 1),
         (searches.city_pairwise_corr, 1, 1),
         (searches.rolling_search_corr, 1, 2),
@@ -52,6 +54,20 @@ def test_tables_are_read_once_shuffled_little_and_kept_in_the_jvm(
     assert not re.search("Python|Cartesian|NestedLoop", text)
 
 
+@pytest.mark.parametrize("analysis", [searches.period_quantiles, summary_stats])
+def test_the_sketches_of_one_scan_are_merged_in_two_levels(plan, analysis):
+    text = plan(analysis)
+    _, _, in_tasks = re.split(r"\bExchange\b", text)
+    assert "SPARK_PARTITION_ID" in in_tasks and text.count("FileScan") == 1 and "Python" not in text
+
+
+def test_the_writer_of_a_single_file_does_not_sort(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "text", lambda own, _: plans.append(plan_of(own._df)))
+    write_single_csv(spark.range(9), "unused")
+    assert "SinglePartition" in plans[0] and "Sort" not in plans[0]
+
+
 def test_scans_read_only_the_columns_in_use(plan):
     assert set(re.findall("ReadSchema: struct<(.*)>", plan(studies.area_month_corr))) == {
         "province:string,confirmed_date:string",
