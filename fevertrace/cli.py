@@ -4,7 +4,8 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,10 @@ from fevertrace.jobs.corpus import rank_words_in_files
 from fevertrace.jobs.reports import run_outbreak_study, run_search_report
 from fevertrace.session import build_session
 from fevertrace.sources.files import store_parquet
+from fevertrace.sources.tables import TABLES, Source
 
 Analysis = Callable[[SparkSession, str], DataFrame]
+FILE_FORMATS = ("parquet", "csv")
 REPORTS = {"search-report": run_search_report, "outbreak-study": run_outbreak_study}
 
 
@@ -65,11 +68,32 @@ def main(arguments: Sequence[str] | None = None) -> None:
         case "top-words":
             result = rank_words_in_files(spark, options.books, options.stop_list)
         case _:
-            result = analyses[options.name](spark, options.data_dir, **chosen)
+            result = analyses[options.name](spark, _sources(spark, options), **chosen)
             result = store_parquet(result, options.output) if options.output else result
     result.show(options.show, truncate=False)
 
 
+def _sources(spark: SparkSession, options: argparse.Namespace) -> dict[str, Source]:
+    """Each table's source: that of the data folder, unless the options name another."""
+    sources = {name: table.source(spark, options.data_dir) for name, table in TABLES.items()}
+    for file_format in FILE_FORMATS:
+        sources |= {name: Source(path, file_format) for name, path in vars(options)[file_format]}
+    for column, theirs in options.column:
+        name, _, ours = column.partition(".")
+        sources[name] = replace(sources[name], names={**sources[name].names, ours: theirs})
+    return sources
+
+
+def _assignment_to(known: Collection[str]) -> Callable[[str], tuple[str, str]]:
+    def read(text: str) -> tuple[str, str]:
+        name, _, value = text.partition("=")
+        if name not in known or not value:
+            raise argparse.ArgumentTypeError(f"{text!r} does not assign to one of {sorted(known)}")
+        return name, value
+
+    return read
+
+
 def _settings(analysis: Analysis) -> dict[str, inspect.Parameter]:
     """The parameters after the session and the data folder."""
     return dict(list(inspect.signature(analysis).parameters.items())[2:])
@@ -98,11 +122,28 @@ def _parser(analyses: dict[str, Analysis]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the analyses")
 
-    run = commands.add_parser("run", help="run an analysis on a folder of Parquet tables")
+    run = commands.add_parser("run", help="run an analysis on a folder of Parquet or CSV tables")
     run.add_argument("name", choices=analyses, metavar="name", help="one of the listed analyses")
     run.add_argument("data_dir")
     run.add_argument("settings", nargs="*", metavar="setting=value", help="as shown by list")
     run.add_argument("--output", help="new folder for the whole result, as Parquet")
+    for file_format in FILE_FORMATS:
+        run.add_argument(
+            f"--{file_format}",
+            type=_assignment_to(TABLES),
+            action="append",
+            default=[],
+            metavar="table=path",
+            help=f"read a table from this {file_format} file or folder",
+        )
+    run.add_argument(
+        "--column",
+        type=_assignment_to([f"{name}.{own}" for name in TABLES for own in TABLES[name].columns]),
+        action="append",
+        default=[],
+        metavar="table.column=name",
+        help="what your files call a column",
+    )
 
     for name in REPORTS:
         report = commands.add_parser(name, help=f"write the {name.replace('-', ' ')} from CSV")

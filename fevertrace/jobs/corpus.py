@@ -8,7 +8,7 @@ from fevertrace.operators.words import by_frequency, count_words, without_stop_w
 from fevertrace.plans.books import TOP_WORDS, word_counts
 from fevertrace.sources.files import read_lines, store_parquet, write_lines
 from fevertrace.sources.folders import new_folder
-from fevertrace.sources.tables import BOOK_LINES, STOPWORDS
+from fevertrace.sources.tables import BOOK_LINES, STOPWORDS, Data
 
 
 def rank_words_in_files(
@@ -21,14 +21,14 @@ def rank_words_in_files(
     return top_k(counts, by_frequency(), k)
 
 
-def export_books(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:
+def export_books(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> str:
     """Write the books' lines as text files, and return their folder."""
     folder = output_dir or new_folder(spark, "books")
     write_lines(BOOK_LINES.raw(spark, data_dir), "line_text", folder)
     return folder
 
 
-def export_stop_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:
+def export_stop_list(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> str:
     """Write the stop list as a text file, and return its folder."""
     folder = output_dir or new_folder(spark, "stop-list")
     # An entry with a line break equals no word, but in a file its halves would become entries.
@@ -37,17 +37,17 @@ def export_stop_list(spark: SparkSession, data_dir: str, output_dir: str | None
     return folder
 
 
-def book_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_text_export(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The books as they are read from text files: one ``value`` per line, blank ones included."""
     return read_lines(spark, export_books(spark, data_dir))
 
 
-def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_words(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The most frequent words of the books, read from text files."""
     return rank_words_in_files(spark, export_books(spark, data_dir))
 
 
-def top_words_no_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_words_no_stopwords(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The most frequent words that are not on the stop list, both read from text files."""
     return rank_words_in_files(
         spark, export_books(spark, data_dir), export_stop_list(spark, data_dir)
@@ -55,7 +55,7 @@ def top_words_no_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_frequency_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """The whole vocabulary ranked by frequency, in Parquet files whose names follow the ranks."""
     ranked = number_rows(word_counts(spark, data_dir), by_frequency())

@@ -7,7 +7,7 @@ exists already is an error.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fevertrace.functions.parsing import blank_to_null
@@ -19,21 +19,21 @@ from fevertrace.plans.studies import daily_panel
 from fevertrace.plans.totals import cases_per_day
 from fevertrace.sources.files import read_csv, store_parquet, write_csv, write_single_csv
 from fevertrace.sources.folders import new_folder
-from fevertrace.sources.tables import PATIENTS, SEARCHES, STUDY_TABLES, WEATHER, Table
+from fevertrace.sources.tables import PATIENTS, SEARCHES, STUDY_TABLES, WEATHER, Data, Table
 
 
 def export_csv(
-    spark: SparkSession, data_dir: str, output_dir: str, tables: Iterable[Table] = STUDY_TABLES
+    spark: SparkSession, data_dir: Data, output_dir: str, tables: Iterable[Table] = STUDY_TABLES
 ) -> None:
     """Write each table, without its arrival stamp, to the CSV folder ``output_dir/<name>``."""
 
     def export(table: Table) -> None:
-        write_csv(table.raw(spark, data_dir).select(*table.exported), f"{output_dir}/{table.name}")
+        write_csv(table.raw(spark, data_dir, *table.exported), f"{output_dir}/{table.name}")
 
     run_together(spark, export, tables)
 
 
-def table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def table_profile(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """The columns, types and row count of each study table when it is loaded from CSV."""
     folder = output_dir or new_folder(spark, "study-csv")
     export_csv(spark, data_dir, folder)
@@ -41,7 +41,7 @@ def table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def search_csv_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """The raw search table through CSV. Every value comes back unchanged, as text."""
     folder = output_dir or new_folder(spark, "search-csv")
@@ -50,7 +50,7 @@ def search_csv_export(
 
 
 def typed_patient_csv_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """The case reports as CSV with tidy dates. CSV has no types, so these come back as ISO text."""
     folder = output_dir or new_folder(spark, "patient-csv")
@@ -59,7 +59,7 @@ def typed_patient_csv_export(
 
 
 def daily_cases_csv_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """The national case count of each day in a single CSV file, which the calendar keeps small."""
     folder = output_dir or new_folder(spark, "daily-cases-csv")
@@ -69,7 +69,7 @@ def daily_cases_csv_export(
 
 
 def typed_patient_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """The case reports as Parquet with real dates, so that later analyses need not parse them."""
     folder = output_dir or new_folder(spark, "typed-patients")
@@ -77,7 +77,7 @@ def typed_patient_export(
 
 
 def typed_weather_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """The weather readings as Parquet with real dates and numbers."""
     folder = output_dir or new_folder(spark, "typed-weather")
@@ -85,7 +85,7 @@ def typed_weather_export(
 
 
 def province_day_panel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """One Parquet table of cases, temperature and searches per province and day."""
     folder = output_dir or new_folder(spark, "province-day-panel")
@@ -93,7 +93,7 @@ def province_day_panel(
 
 
 def format_round_trip(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, single_file: bool = True
 ) -> DataFrame:
     """Which types and how many values of the typed case reports survive CSV and Parquet.
 
@@ -103,10 +103,12 @@ def format_round_trip(
     folder = output_dir or new_folder(spark, "patient-formats")
     raw = PATIENTS.raw(spark, data_dir)
     tidy = raw.select(*[blank_to_null(F.col(name)).alias(name) for name in PATIENTS.exported])
-    parquet = store_parquet(PATIENTS.parse(tidy), f"{folder}/parquet")
+    typed, seen = PATIENTS.parse(tidy), Observation()
+    watched = typed.observe(seen, _count_line_breaks(typed).alias("n_line_breaks"))
+    parquet = store_parquet(watched, f"{folder}/parquet")
     write = write_single_csv if single_file else write_csv
     write(parquet, f"{folder}/csv")
-    csv = read_csv(spark, f"{folder}/csv", line_breaks=_has_line_breaks(parquet))
+    csv = read_csv(spark, f"{folder}/csv", line_breaks=seen.get["n_line_breaks"] > 0)
     described = {
         "csv": describe_columns(csv, count_values=True),
         "parquet": describe_columns(parquet, count_values=True),
@@ -114,7 +116,7 @@ def format_round_trip(
     return stack_labelled(described, "file_format").drop("column_no")
 
 
-def _has_line_breaks(rows: DataFrame) -> bool:
-    """Whether any value spans lines. If none does, many tasks can share the reading of one file."""
+def _count_line_breaks(rows: DataFrame) -> Column:
+    """The rows with a value that spans lines. Without any, many tasks can share one file."""
     text = F.concat_ws("", *[name for name, data_type in rows.dtypes if data_type == "string"])
-    return rows.agg(F.count_if(text.contains("\n") | text.contains("\r"))).first()[0] > 0
+    return F.count_if(text.contains("\n") | text.contains("\r"))

@@ -1,16 +1,20 @@
 """Uploaded CSV files of new and corrected cases: loading them, and merging them per patient."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fevertrace.functions.generators import once
 from fevertrace.functions.records import csv_fields
+from fevertrace.operators.history import state_periods
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.missing import complete
 from fevertrace.operators.ranking import greatest_per_key
 from fevertrace.operators.reshape import stack, stack_labelled
 from fevertrace.sources.folders import materialise, new_folder, publishing
-from fevertrace.sources.tables import ARRIVAL, PATIENTS, UPLOADS
+from fevertrace.sources.tables import ARRIVAL, PATIENTS, UPLOADS, Data
 from fevertrace.sources.versioned import VersionedTable
 
 HEADER_LINE = 1
@@ -19,6 +23,10 @@ DETAILS = PATIENTS.exported[1:]
 # The greatest version of a patient in this order is the current one. Stored reports have no file,
 # and null is lowest, so an upload wins a tie with them.
 VERSION_ORDER = ("updated_at", *LINE_ID, *DETAILS)
+STATE = ("province", "confirmed_date", "released_date", "deceased_date", "outcome")
+HISTORY_COLUMNS = ("patient_id", "updated_at", *LINE_ID, *STATE)
+BUCKET = "bucket"
+MIN_BUCKETS, REPORTS_PER_BUCKET = 16, 10_000_000
 
 
 def split_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +53,7 @@ def ingest_uploads(uploads: DataFrame, output_dir: str) -> None:
 
 
 def patient_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Load the uploads, and list each line as ``ok`` with its typed fields or as ``malformed``."""
     folder = output_dir or new_folder(spark, "patient-ingest")
@@ -57,38 +65,63 @@ def patient_csv_ingest(
     return stack_labelled(outputs, "status").select(*LINE_ID, "status", *PATIENTS.exported)
 
 
+def _with_bucket(rows: DataFrame, n_buckets: int) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64("patient_id"), F.lit(n_buckets)).cast("int"))
+
+
+def _by_bucket(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """The rows laid out so that a bucket is written as few files, a large one by many tasks."""
+    return _with_bucket(rows, n_buckets).hint("rebalance", BUCKET)
+
+
+def _count_buckets(reports: DataFrame) -> int:
+    return max(MIN_BUCKETS, reports.count() // REPORTS_PER_BUCKET)
+
+
+def _upload_versions(uploads: DataFrame) -> DataFrame:
+    well_formed, _ = split_uploads(uploads)
+    return complete(well_formed, "patient_id").withColumnRenamed("uploaded_at", "updated_at")
+
+
+def _report_versions(reports: DataFrame) -> DataFrame:
+    timed = complete(reports, "patient_id").withColumnRenamed(ARRIVAL, "updated_at")
+    return timed.withColumns(dict.fromkeys(LINE_ID, F.lit(None).cast("bigint")))
+
+
 class PatientRegister:
     """A stored table with the current version of every patient.
 
     A version wins whole, nulls included. Each row keeps the upload line it came from, so merging
-    the same uploads again changes nothing.
+    the same uploads again changes nothing. Patients lie in buckets by a hash of their id, and a
+    merge rewrites only the buckets of those it mentions.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path)
+        self.table = VersionedTable(spark, path, BUCKET)
 
     def load_reports(self, reports: DataFrame) -> None:
         """Start the register from the stored case reports."""
-        identified = complete(reports, "patient_id")
-        current = greatest_per_key(identified, ["patient_id"], [ARRIVAL, *DETAILS])
-        origin = dict.fromkeys(LINE_ID, F.lit(None).cast("bigint")) | {"was_reported": F.lit(True)}
-        self.table.replace(current.withColumnRenamed(ARRIVAL, "updated_at").withColumns(origin))
+        n_buckets = _count_buckets(reports)
+        current = greatest_per_key(_report_versions(reports), ["patient_id"], VERSION_ORDER)
+        reported = current.withColumn("was_reported", F.lit(True))
+        self.table.replace(_by_bucket(reported, n_buckets), n_buckets=n_buckets)
 
     def merge_uploads(self, uploads: DataFrame) -> None:
         """Add new patients, and replace those for whom an upload has a later version."""
-        well_formed, _ = split_uploads(uploads)
-        versions = well_formed.withColumnRenamed("uploaded_at", "updated_at")
-        changes = materialise(_current_versions(versions.withColumn("was_reported", F.lit(False))))
+        n_buckets = self.table.manifest().properties["n_buckets"]
+        versions = _upload_versions(uploads).withColumn("was_reported", F.lit(False))
+        changes = materialise(_with_bucket(_current_versions(versions), n_buckets))
         mentioned = Lookup(changes.select("patient_id"), ["patient_id"], is_stored=True)
 
         def merge(stored: DataFrame) -> DataFrame:
             if not mentioned.is_small:
                 return _current_versions(stack([stored, changes]))
-            # Patients whom a small upload does not mention are copied without being shuffled.
+            # Patients whom a small upload does not mention need not be compared with anything.
             contested = stack([mentioned.attach(stored, "semi"), changes])
             return stack([mentioned.attach(stored, "anti"), _current_versions(contested)])
 
-        self.table.update(merge)
+        touched = [str(row[0]) for row in changes.select(BUCKET).distinct().collect()]
+        self.table.update(lambda stored: _by_bucket(merge(stored), n_buckets), touched)
 
     def read(self) -> DataFrame:
         """The current rows. ``action`` says whether uploads inserted, updated or kept each."""
@@ -97,7 +130,52 @@ class PatientRegister:
             .when(F.isnotnull("file_id"), "updated")
             .otherwise("kept")
         )
-        return self.table.read().withColumn("action", action).drop("was_reported")
+        return self.table.read().withColumn("action", action).drop("was_reported", BUCKET)
+
+
+class PatientHistory:
+    """Every state of each patient's record, with the period for which it was valid.
+
+    A backdated upload can cut a period in two, and the state that follows it is known only from the
+    versions, so those are stored too. A merge rewrites only the buckets that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.versions = VersionedTable(spark, f"{path}/versions", BUCKET)
+        self.periods = VersionedTable(spark, f"{path}/periods", BUCKET)
+
+    def load_reports(self, reports: DataFrame) -> None:
+        """Start the history from the stored case reports."""
+        n_buckets = _count_buckets(reports)
+        versions = _one_per_time(_report_versions(reports), VERSION_ORDER)
+        self.versions.replace(_by_bucket(versions, n_buckets), n_buckets=n_buckets)
+        self._rebuild(None, n_buckets)
+
+    def merge_uploads(self, uploads: DataFrame) -> None:
+        """Merge uploads of any age. Doing so twice is harmless, and recovers from a stop."""
+        n_buckets = self.versions.manifest().properties["n_buckets"]
+        changes = _with_bucket(_upload_versions(uploads).select(*HISTORY_COLUMNS), n_buckets)
+        touched = self.versions.merge(
+            changes, lambda versions: _by_bucket(_one_per_time(versions, LINE_ID), n_buckets)
+        )
+        self._rebuild(touched, n_buckets)
+
+    def read(self, as_of: datetime | None = None) -> DataFrame:
+        """All periods, or each patient's state as it was known at a time."""
+        periods = self.periods.read().drop(BUCKET)
+        if as_of is None:
+            return periods
+        time = F.lit(as_of.isoformat()).cast("timestamp_ntz")
+        is_open = F.isnull("valid_to") | (time < F.col("valid_to"))
+        return periods.where((F.col("valid_from") <= time) & is_open)
+
+    def _rebuild(self, buckets: list[str] | None, n_buckets: int) -> None:
+        periods = state_periods(self.versions.read(buckets), "patient_id", "updated_at", STATE)
+        self.periods.replace(_by_bucket(periods, n_buckets), buckets)
+
+
+def _one_per_time(versions: DataFrame, order: Sequence[str]) -> DataFrame:
+    return greatest_per_key(versions, ["patient_id", "updated_at"], order).select(*HISTORY_COLUMNS)
 
 
 def _current_versions(versions: DataFrame) -> DataFrame:
@@ -112,10 +190,19 @@ def _current_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def patient_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def patient_upsert(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Build the register from the reports, merge the uploads, and show each patient's status."""
     register = PatientRegister(spark, output_dir or new_folder(spark, "patient-register"))
     register.load_reports(PATIENTS.raw(spark, data_dir))
     register.merge_uploads(UPLOADS.raw(spark, data_dir))
-    status = ["confirmed_date", "released_date", "deceased_date", "outcome"]
-    return register.read().select("patient_id", "province", *status, "updated_at", "action")
+    return register.read().select("patient_id", *STATE, "updated_at", "action")
+
+
+def patient_history(
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
+) -> DataFrame:
+    """Build the history from the reports, merge the uploads, and show each patient's states."""
+    history = PatientHistory(spark, output_dir or new_folder(spark, "patient-history"))
+    history.load_reports(PATIENTS.raw(spark, data_dir))
+    history.merge_uploads(UPLOADS.raw(spark, data_dir))
+    return history.read()

@@ -20,18 +20,34 @@ PATIENT_CSV_INGEST = f"""
 WITH {_UPLOADS} SELECT * EXCLUDE (uploaded_at) FROM ({typed("uploads", CASE_DATES)})
 """
 
-PATIENT_UPSERT = f"""
-WITH {_UPLOADS},
-versions AS (
+_VERSIONS = """versions AS (
     SELECT *, reported_at AS updated_at, false AS is_upload FROM patient_info
     UNION ALL BY NAME
-    SELECT *, uploaded_at AS updated_at, true AS is_upload FROM uploads WHERE status = 'ok')
+    SELECT *, uploaded_at AS updated_at, true AS is_upload FROM uploads WHERE status = 'ok')"""
+_TIE_ORDER = ", ".join(
+    f"{name} DESC NULLS LAST" for name in ["is_upload", "file_id", "line_no", *PATIENTS.exported]
+)
+
+PATIENT_UPSERT = f"""
+WITH {_UPLOADS}, {_VERSIONS}
 SELECT patient_id, province, confirmed_date, released_date, deceased_date, outcome, updated_at,
        CASE WHEN bool_and(is_upload) OVER (PARTITION BY patient_id) THEN 'inserted'
             WHEN is_upload THEN 'updated' ELSE 'kept' END AS action
 FROM versions WHERE patient_id NOTNULL
-QUALIFY 1 = row_number() OVER (
-    PARTITION BY patient_id
-    ORDER BY updated_at DESC, is_upload DESC, file_id DESC, line_no DESC,
-             {", ".join(f"{name} DESC NULLS LAST" for name in PATIENTS.exported)})
+QUALIFY 1 = row_number() OVER (PARTITION BY patient_id ORDER BY updated_at DESC, {_TIE_ORDER})
+"""
+
+PATIENT_HISTORY = f"""
+WITH {_UPLOADS}, {_VERSIONS},
+counted AS (
+    SELECT *, [province, confirmed_date, released_date, deceased_date, outcome] AS state
+    FROM versions WHERE patient_id NOTNULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY patient_id, updated_at ORDER BY {_TIE_ORDER})),
+changes AS (
+    SELECT * FROM counted
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY patient_id ORDER BY updated_at))
+SELECT patient_id, (row_number() OVER in_order)::INTEGER AS version_no,
+       province, confirmed_date, released_date, deceased_date, outcome,
+       updated_at AS valid_from, lead(updated_at) OVER in_order AS valid_to
+FROM changes WINDOW in_order AS (PARTITION BY patient_id ORDER BY updated_at)
 """

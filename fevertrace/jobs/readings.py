@@ -12,7 +12,7 @@ from fevertrace.operators.missing import complete
 from fevertrace.operators.ranking import greatest_per_key
 from fevertrace.operators.reshape import stack
 from fevertrace.sources.folders import new_folder
-from fevertrace.sources.tables import ARRIVAL, WEATHER
+from fevertrace.sources.tables import ARRIVAL, WEATHER, Data
 from fevertrace.sources.versioned import VersionedTable
 
 MONTH = "year_month"
@@ -54,7 +54,7 @@ class ValidatedWeather:
 
 
 def weather_validated_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Validate and store the weather, and list every reading with its status."""
     weather = ValidatedWeather(spark, output_dir or new_folder(spark, "validated-weather"))
@@ -101,7 +101,7 @@ class MonthlyTemperatures:
 
 def monthly_temperature_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     second_delivery: date = date(2020, 4, 1),
 ) -> DataFrame:

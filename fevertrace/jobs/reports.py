@@ -1,4 +1,4 @@
-"""The two end-to-end reports, from CSV folders named after the tables to Parquet results.
+"""End-to-end reports, from CSV or raw tables to Parquet results.
 
 Pass ``line_breaks=False`` if no value spans lines; many tasks can then share one large file.
 """
@@ -12,11 +12,20 @@ from fevertrace.jobs.steps import run_together, write_once
 from fevertrace.operators.comparison import summarise_gap
 from fevertrace.operators.correlation import pairwise_correlations
 from fevertrace.operators.reshape import stack, stack_labelled
-from fevertrace.plans import audits, cohorts, searches, studies
+from fevertrace.plans import audits, cases, cohorts, searches, studies, surveillance
 from fevertrace.plans.definitions import FOCUS_TERM, OTHER_TERMS, in_outbreak
-from fevertrace.sources.files import read_csv, store_parquet
+from fevertrace.sources.files import read_csv, store_parquet, write_csv
 from fevertrace.sources.folders import new_folder, scratch_folder
-from fevertrace.sources.tables import PATIENTS, SEARCHES, STUDY_TABLES, TERMS, WEATHER, Table
+from fevertrace.sources.tables import (
+    PATIENTS,
+    SEARCHES,
+    STUDY_TABLES,
+    TERMS,
+    WEATHER,
+    Data,
+    Source,
+    Table,
+)
 
 # The report's name for each statistic of the gap between the focus term and the others.
 GAP_MEASURES = {
@@ -66,7 +75,7 @@ def _search_report(volumes: DataFrame) -> DataFrame:
     return stack([correlations, quantiles, gap])
 
 
-def study_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_correlations(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The three correlations between searches, cases and temperature, one row per ``study``."""
     results = {
         "search_temperature": studies.daily_mean_corr(spark, data_dir),
@@ -119,15 +128,65 @@ def run_outbreak_study(
     return spark.read.parquet(f"{output_dir}/correlations")
 
 
-def search_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_trend_report(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The search report of a data folder, by way of a CSV export of its search table."""
     with scratch_folder(spark, "search-csv") as csv_dir:
         export_csv(spark, data_dir, csv_dir, [SEARCHES])
         return run_search_report(spark, csv_dir, new_folder(spark, "search-report"))
 
 
-def outbreak_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def outbreak_study_report(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The outbreak study of a data folder, by way of a CSV export of its three study tables."""
     with scratch_folder(spark, "study-csv") as csv_dir:
         export_csv(spark, data_dir, csv_dir)
         return run_outbreak_study(spark, csv_dir, new_folder(spark, "outbreak-study"))
+
+
+def mapped_csv_study(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """``search_weather_corr`` from CSV files whose headers say ``date`` and ``region``.
+
+    It shows how any analysis reads someone else's files: through a ``Source`` for each table.
+    """
+    with scratch_folder(spark, "renamed-csv") as csv_dir:
+        sources = {}
+
+        def deliver(table: Table) -> None:
+            names = {table.dated_by: "date", "province": "region"}
+            sources[table.name] = Source(f"{csv_dir}/{table.name}", "csv", names)
+            rows = table.raw(spark, data_dir, *table.exported).withColumnsRenamed(names)
+            write_csv(rows, sources[table.name].path)
+
+        run_together(spark, deliver, [SEARCHES, WEATHER])
+        correlations = studies.search_weather_corr(spark, sources)
+        return store_parquet(correlations, new_folder(spark, "search-weather"))
+
+
+BULLETIN_OUTPUTS = {
+    "epidemic_curve": cases.epidemic_curve,
+    "area_month_corr": studies.area_month_corr,
+    "period_corr": searches.period_corr,
+    "bulletin": surveillance.weekly_bulletin,
+}
+
+
+def typed_store_bulletin(
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
+) -> DataFrame:
+    """Store the three sources typed, write the standard results from them, and show the bulletin.
+
+    The subfolder ``tables`` is a data folder for any later analysis, which then parses nothing and
+    skips the parts of files that its dates rule out. After a stop the same call finishes the rest.
+    """
+    folder = output_dir or new_folder(spark, "typed-store")
+    store = f"{folder}/tables"
+
+    def load(table: Table) -> None:
+        typed = table.typed(spark, data_dir)
+        write_once(spark, table.path(store), lambda: typed.sortWithinPartitions(table.dated_by))
+
+    def report(name: str) -> None:
+        write_once(spark, f"{folder}/{name}", lambda: BULLETIN_OUTPUTS[name](spark, store))
+
+    run_together(spark, load, STUDY_TABLES)
+    run_together(spark, report, BULLETIN_OUTPUTS)
+    return spark.read.parquet(f"{folder}/bulletin")

@@ -1,6 +1,15 @@
 """The results of ``reports`` in DuckDB SQL."""
 
-from fevertrace.plans.studies_sql import AREA_MONTH_CORR, DAILY_COUNT_CORR, DAILY_MEAN_CORR
+from fevertrace.plans.studies_sql import (
+    AREA_MONTH_CORR,
+    DAILY_COUNT_CORR,
+    DAILY_MEAN_CORR,
+    SEARCH_WEATHER_CORR,
+)
+from fevertrace.plans.surveillance_sql import WEEKLY_BULLETIN
+
+MAPPED_CSV_STUDY = SEARCH_WEATHER_CORR
+TYPED_STORE_BULLETIN = WEEKLY_BULLETIN
 
 OUTBREAK_STUDY_REPORT = f"""
 SELECT 'search_temperature' AS study, * FROM ({DAILY_MEAN_CORR})

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,27 +11,34 @@ def cumulative_incidence(
 ) -> DataFrame:
     """The Aalen-Johansen estimate of the share of cases that has reached each ending by each day.
 
-    A case whose ``ending`` is null was still open after its ``days``; it counts in ``n_open`` until
-    then. The windows run over one row per group and day.
+    A row stands for ``n`` cases, which together have a ``weight`` in the shares. Cases whose
+    ``ending`` is null were still open after their ``days``; they count in ``n_open`` until then.
+    The windows run over one row per group and day.
     """
+
+    def reaching(name: str, amount: str) -> Column:
+        return F.sum(F.when(F.col(ending) == name, F.col(amount)).otherwise(0))
+
     daily = cases.groupBy(*by, days).agg(
-        F.count("*").alias("n_last_seen"),
-        *[F.count_if(F.col(ending) == name).alias(f"n_{name}") for name in endings],
+        F.sum("n").alias("n"),
+        F.sum("weight").alias("weight"),
+        *[reaching(name, "n").alias(f"n_{name}") for name in endings],
+        *[reaching(name, "weight").alias(f"weight_{name}") for name in endings],
     )
-    group = Window.partitionBy(*by).orderBy(days)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_open = F.sum("n_last_seen").over(whole) - F.zeroifnull(F.sum("n_last_seen").over(earlier))
-
-    counts = {name: F.col(f"n_{name}") for name in endings}
-    stays_open = 1 - sum(counts.values()) / F.col("n_open")
+    group = Window.partitionBy(*by)
+    so_far, from_then_on = group.orderBy(days), group.orderBy(F.desc(days))
+    hazards = {
+        name: F.zeroifnull(F.try_divide(f"weight_{name}", "weight_open")) for name in endings
+    }
+    stays_open = F.product(1 - sum(hazards.values()))
+    share_open = stays_open.over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     shares = {
-        f"share_{name}": F.sum(F.col("share_open") * count / F.col("n_open")).over(group)
-        for name, count in counts.items()
+        f"share_{name}": F.sum(F.col("share_open") * hazard).over(so_far)
+        for name, hazard in hazards.items()
     }
     return (
-        daily.withColumn("n_open", n_open)
-        .withColumn("share_open", F.coalesce(F.product(stays_open).over(earlier), F.lit(1.0)))
+        daily.withColumns({f"{own}_open": F.sum(own).over(from_then_on) for own in ("n", "weight")})
+        .withColumn("share_open", F.coalesce(share_open, F.lit(1.0)))
         .withColumns(shares)
-        .select(*by, days, "n_open", *counts.values(), *shares)
+        .select(*by, days, "n_open", *[f"n_{name}" for name in endings], *shares)
     )

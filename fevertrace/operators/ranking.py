@@ -52,14 +52,18 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     return ranges.select(*rows.columns, place.alias("place"))
 
 
+def cut_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """All rows with a ``_range`` that rises along the order and holds about one task's rows."""
+    # The ranges come from a sample; storing them makes all later uses see the same ones.
+    return materialise(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def running_totals(rows: DataFrame, order: Order, amount: str) -> DataFrame:
     """All rows with ``before``, the sum of a whole-number ``amount`` over the rows before them.
 
     The order is cut into ranges of about equal length, however often its leading keys repeat.
     """
-    ranges = materialise(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
+    ranges = cut_into_ranges(rows, order)
     earlier = (
         Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -83,10 +87,7 @@ def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFra
     it may be of any size.
     """
     counts = rows.groupBy(*by, value).agg(F.count(value).alias("n"))
-    # The ranges come from a sample; storing them makes both uses below see the same ones.
-    ranges = materialise(
-        counts.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id())
-    )
+    ranges = cut_into_ranges(counts, [*by, value])
     group = Window.partitionBy(*by)
     n = F.col("n")
     # One leading row per range of a group brings in the count below that range, and the total.

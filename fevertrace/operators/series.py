@@ -22,7 +22,7 @@ def days_to_next(by: Sequence[str], day: str) -> Column:
 
 
 def fill_calendar(
-    daily: DataFrame, by: Sequence[str], day: str, through: date | None = None
+    daily: DataFrame, by: Sequence[str], day: str, through: date | Column | None = None
 ) -> DataFrame:
     """Add a row of nulls for each day that a series skips, up to its last day or to ``through``.
 

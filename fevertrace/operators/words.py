@@ -7,14 +7,16 @@ it to the counts, where a word is one row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fevertrace.functions.generators import once
 from fevertrace.functions.text import fold_word, has_word, split_words
 from fevertrace.operators.joins import Lookup
-from fevertrace.operators.ranking import Order, top_k
-from fevertrace.sources.folders import materialise
+from fevertrace.operators.ranking import Order, cut_into_ranges, top_k
+from fevertrace.sources.folders import materialise, materialise_and_measure
+
+PAIR = ("first_word", "second_word")
 
 
 def explode_words(lines: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -118,3 +120,49 @@ def score_distinctiveness(counts: DataFrame, document: str) -> DataFrame:
     # Rounding makes scores tie that are equal on paper, such as 2·ln(2) and ln(4).
     score = F.rint(F.col("n") * F.log(n_all / F.col("n_documents")) * 1e9) / 1e9
     return usage.attach(counts).select(*counts.columns, "n_documents", score.alias("score"))
+
+
+def neighbouring_words(lines: DataFrame, text: str, document: str, line_no: str) -> DataFrame:
+    """The document, ``first_word`` and ``second_word`` of every two words that follow each other.
+
+    Only the first and last word of each line are sorted, in ranges, to find the pairs across line
+    ends. A document may therefore be of any length.
+    """
+    words, n = F.col("words"), F.size("words")
+    split = lines.where(has_word(F.col(text))).withColumn("words", once(split_words(F.col(text))))
+    neighbours = F.arrays_zip(F.slice(words, 1, n - 1), F.slice(words, 2, n - 1))
+    ends = split.select(document, line_no, words[0].alias("opening"), words[n - 1].alias("closing"))
+    line_ends = cut_into_ranges(ends, [document, line_no])
+    range_ends = line_ends.groupBy(document, "_range").agg(
+        F.min_by("opening", line_no).alias("opening"), F.max_by("closing", line_no).alias("closing")
+    )
+
+    def across(parts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+        before = F.lag("closing").over(Window.partitionBy(*within).orderBy(order))
+        return parts.select(document, before.alias("before"), "opening").dropna(subset="before")
+
+    return (
+        split.select(document, F.inline(neighbours).alias(*PAIR))
+        .union(across(line_ends, [document, "_range"], line_no))
+        .union(across(range_ends, [document], "_range"))
+    )
+
+
+def score_phrases(pairs: DataFrame, document: str, min_count: int) -> DataFrame:
+    """``n``, ``n_documents`` and the pointwise mutual information ``pmi`` of recurring pairs.
+
+    Rarer pairs are not listed, but count towards what chance would give.
+    """
+    n = F.col("n")
+    per_document = pairs.groupBy(*PAIR, document).agg(F.count("*").alias("n"))
+    counts, total = materialise_and_measure(
+        per_document.groupBy(*PAIR).agg(F.sum(n).alias("n"), F.count("*").alias("n_documents")),
+        F.zeroifnull(F.sum(n)).alias("n"),
+    )
+    recurring = scored = counts.where(n >= min_count)
+    for side in PAIR:
+        totals = counts.groupBy(side).agg(F.sum(n).alias(f"n_{side}"), F.max(n).alias("most"))
+        needed = Lookup(totals.where(F.col("most") >= min_count).drop("most"), [side])
+        scored = needed.attach(scored, same_keys=recurring)
+    by_chance = F.col("n_first_word").cast("double") * F.col("n_second_word")
+    return scored.select(*counts.columns, F.log2(n * float(total.n) / by_chance).alias("pmi"))

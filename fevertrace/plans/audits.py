@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fevertrace.functions.generators import fan_out
-from fevertrace.functions.parsing import is_blank, parse_date
+from fevertrace.functions.parsing import is_blank
 from fevertrace.functions.text import spelling_key
 from fevertrace.operators import keys, profiling
 from fevertrace.operators.cohorts import matching_rows
@@ -19,6 +19,7 @@ from fevertrace.sources.tables import (
     SEARCHES,
     STUDY_TABLES,
     WEATHER,
+    Data,
     Table,
     parse_columns,
 )
@@ -31,19 +32,22 @@ def per_table(
     return stack_labelled({table.name: audit(table) for table in tables}, "table_name")
 
 
-def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_count(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The number of rows of each source, including repeated and incomplete ones."""
-    return per_table(lambda table: table.raw(spark, data_dir).agg(F.count("*").alias("n_rows")))
+    n_rows = F.count("*").alias("n_rows")
+    return per_table(lambda table: table.source(spark, data_dir).read(spark).agg(n_rows))
 
 
-def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The rows that each source loses if those without any date text are dropped."""
     return per_table(
-        lambda table: profiling.count_missing(table.raw(spark, data_dir), table.dated_by)
+        lambda table: profiling.count_missing(
+            table.stored(spark, data_dir, table.dated_by), table.dated_by
+        )
     )
 
 
-def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_coverage(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The first and last date of each source, to see how well they line up."""
 
     def coverage(table: Table) -> DataFrame:
@@ -52,7 +56,7 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(coverage)
 
 
-def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_mean(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The count, sum and mean of every weather and search measure, skipping what is no number."""
 
     def totals(table: Table) -> DataFrame:
@@ -61,14 +65,14 @@ def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(totals, [WEATHER, SEARCHES])
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Missing, blank, distinct, longest and most common values of every raw text column."""
     return per_table(
         lambda table: profiling.profile_text(table.raw(spark, data_dir), table.exported)
     )
 
 
-def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_loss_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How many dates and numbers silently turn null when typed, and the most common offender."""
 
     def losses(table: Table) -> DataFrame:
@@ -77,7 +81,7 @@ def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(losses)
 
 
-def grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def grain_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Whether each source has one row per natural key, and whether repeats agree with each other.
 
     Dates in a key compare as days. All else compares as raw text; the arrival stamp is ignored.
@@ -86,26 +90,26 @@ def grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     def grain(table: Table) -> DataFrame:
         key_dates = [name for name in table.natural_key if name in table.dates]
         rows = table.raw(spark, data_dir).select(*table.exported)
-        return keys.check_grain(parse_columns(rows, key_dates, parse_date), table.natural_key)
+        return keys.check_grain(parse_columns(rows, key_dates, "date"), table.natural_key)
 
     return per_table(grain)
 
 
-def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_overlap(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The number of provinces in the patient table, in the weather table and in both."""
-    cases, weather = PATIENTS.raw(spark, data_dir), WEATHER.raw(spark, data_dir)
+    cases, weather = (table.raw(spark, data_dir, "province") for table in (PATIENTS, WEATHER))
     return keys.count_shared_keys(cases, weather, "province")
 
 
-def key_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_difference(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The provinces that only the patient table or only the weather table has."""
-    cases, weather = PATIENTS.raw(spark, data_dir), WEATHER.raw(spark, data_dir)
+    cases, weather = (table.raw(spark, data_dir, "province") for table in (PATIENTS, WEATHER))
     return keys.one_sided_keys(cases, weather, "province", (PATIENTS.name, WEATHER.name))
 
 
-def province_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_spelling_map(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each spelling of a province with the most used one that means the same, to repair joins."""
-    provinces = stack(table.raw(spark, data_dir).select("province") for table in STUDY_TABLES)
+    provinces = stack(table.raw(spark, data_dir, "province") for table in STUDY_TABLES)
     spellings = materialise(
         provinces.where(~is_blank(F.col("province")))
         .groupBy("province")
@@ -117,7 +121,7 @@ def province_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.join(standards, "meaning").select("province", "standard_province", "n_rows")
 
 
-def patient_date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_date_order_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """One row per case report and contradiction between two of its dates."""
     cases = PATIENTS.typed(spark, data_dir, "patient_id", ARRIVAL, *PATIENTS.dates)
     onset, confirmed, released, deceased = map(F.col, PATIENTS.dates)
@@ -134,7 +138,7 @@ def patient_date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching_rows(cases, findings).select("patient_id", ARRIVAL, "problem", "days_apart")
 
 
-def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_loss_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Per province, the cases that a join to the day's temperature keeps, and why it loses others.
 
     The join itself is never run: both tables are counted per province and day in one aggregation.

@@ -9,13 +9,14 @@ from fevertrace.operators import words
 from fevertrace.operators.ranking import top_k
 from fevertrace.operators.reshape import stack_labelled
 from fevertrace.operators.sketches import frequent_values
-from fevertrace.sources.tables import BOOK_LINES, DOCUMENTS, STOPWORDS
+from fevertrace.sources.folders import leaves_only_result
+from fevertrace.sources.tables import BOOK_LINES, DOCUMENTS, STOPWORDS, STORY_LINES, Data, Table
 
 TOP_WORDS = 25
 READING_ORDER = ("book_id", "line_no")
 
 
-def words_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def words_by_line(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every line's number of words, and its words with single spaces between them."""
     split = BOOK_LINES.raw(spark, data_dir).withColumn("words", split_words(F.col("line_text")))
     return split.select(
@@ -23,49 +24,49 @@ def words_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def explode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_tokens(spark: SparkSession, data_dir: Data) -> DataFrame:
     """One row per word, with its book, line and position in the line."""
     return words.explode_words(BOOK_LINES.raw(spark, data_dir), "line_text", READING_ORDER)
 
 
-def first_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def first_words(spark: SparkSession, data_dir: Data, k: int = 10) -> DataFrame:
     """A preview of the tokenised text: its first words in reading order."""
     return words.opening_words(BOOK_LINES.raw(spark, data_dir), "line_text", READING_ORDER, k)
 
 
-def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The whole vocabulary with each word's occurrences."""
     return words.count_words(BOOK_LINES.raw(spark, data_dir), "line_text")
 
 
-def sorted_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_word_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The whole vocabulary from the most to the least frequent word."""
     return word_counts(spark, data_dir).orderBy(*words.by_frequency())
 
 
-def content_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_word_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The vocabulary without the stop words."""
     return words.without_stop_words(word_counts(spark, data_dir), STOPWORDS.raw(spark, data_dir))
 
 
-def top_words_folded(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) -> DataFrame:
+def top_words_folded(spark: SparkSession, data_dir: Data, k: int = TOP_WORDS) -> DataFrame:
     """The most frequent words regardless of case and outer punctuation, without stop words."""
     folded = words.fold_counts(word_counts(spark, data_dir), STOPWORDS.raw(spark, data_dir))
     return top_k(folded, words.by_frequency(), k)
 
 
-def _word_counts_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
+def _word_counts_per_book(spark: SparkSession, data_dir: Data) -> DataFrame:
     return words.count_words(BOOK_LINES.raw(spark, data_dir), "line_text", by=["book_id"])
 
 
-def top_words_per_book(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) -> DataFrame:
+def top_words_per_book(spark: SparkSession, data_dir: Data, k: int = TOP_WORDS) -> DataFrame:
     """The most frequent words of every book, without stop words."""
     counts, stop_words = _word_counts_per_book(spark, data_dir), STOPWORDS.raw(spark, data_dir)
     content = words.without_stop_words(counts, stop_words)
     return top_k(content, words.by_frequency(), k, by=["book_id"])
 
 
-def distinctive_words_per_book(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def distinctive_words_per_book(spark: SparkSession, data_dir: Data, k: int = 10) -> DataFrame:
     """The words that set each book apart: frequent in it, and used by few of the other books."""
     counts = _word_counts_per_book(spark, data_dir)
     scored = words.score_distinctiveness(counts, "book_id").where(F.col("score") > 0)
@@ -73,34 +74,61 @@ def distinctive_words_per_book(spark: SparkSession, data_dir: str, k: int = 10)
     return ranked.withColumnRenamed("n_documents", "n_books")
 
 
-def book_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_text_profile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each book's length, its vocabulary, and how much of it the stop list removes."""
     lines, stop_words = BOOK_LINES.raw(spark, data_dir), STOPWORDS.raw(spark, data_dir)
     return words.profile_texts(lines, "line_text", "book_id", stop_words)
 
 
-def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
+def approx_frequent_words(spark: SparkSession, data_dir: Data, share: float = 0.001) -> DataFrame:
     """The words that make up a thousandth of the corpus, found without shuffling the vocabulary."""
     occurrences = words.explode_words(BOOK_LINES.raw(spark, data_dir), "line_text")
     return frequent_values(occurrences, "word", share).withColumnRenamed("total", "total_words")
 
 
-def stopword_candidates(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
+def stopword_candidates(spark: SparkSession, data_dir: Data, min_share: float = 0.5) -> DataFrame:
     """A proposed stop list for each language: the words that most of its documents use."""
     return words.widespread_words(DOCUMENTS.spread(spark, data_dir), "text", "lang", min_share)
 
 
+@leaves_only_result
+def word_collocations(spark: SparkSession, data_dir: Data, min_count: int = 2) -> DataFrame:
+    """The recurring two-word phrases without stop words, also those that span the end of a line.
+
+    ``pmi`` is the base-2 logarithm of how much more often the words stand together than by chance.
+    """
+    lines, stop_words = BOOK_LINES.raw(spark, data_dir), STOPWORDS.raw(spark, data_dir)
+    pairs = words.neighbouring_words(lines, "line_text", *READING_ORDER)
+    phrases = words.score_phrases(pairs, "book_id", min_count)
+    for side in words.PAIR:
+        phrases = phrases.join(stop_words.toDF(side), side, "anti")
+    return phrases.select(*words.PAIR, "n", F.col("n_documents").alias("n_books"), "pmi")
+
+
 def book_topics(
-    spark: SparkSession, data_dir: str, n_topics: int = 8, n_words: int = 10
+    spark: SparkSession, data_dir: Data, n_topics: int = 8, n_words: int = 10
 ) -> DataFrame:
     """Topics learned from the books, with words folded so that no form of a stop word remains.
 
     Rows of ``kind`` topic_word give a topic's leading words and their probabilities. Rows of kind
     book_topic give each topic's share of a book. ``place`` ranks both by falling ``weight``.
     """
-    occurrences = explode_tokens(spark, data_dir).withColumn("n", F.lit(1))
-    counts = words.fold_counts(occurrences, STOPWORDS.raw(spark, data_dir), by=["book_id"])
-    topics = learn_topics(counts.drop("n_forms"), "book_id", n_topics, n_words)
+    return _topic_report(BOOK_LINES, spark, data_dir, n_topics, n_words)
+
+
+def story_topics(
+    spark: SparkSession, data_dir: Data, n_topics: int = 8, n_words: int = 10
+) -> DataFrame:
+    """Like ``book_topics``, for the shelf of short stories."""
+    return _topic_report(STORY_LINES, spark, data_dir, n_topics, n_words)
+
+
+def _topic_report(
+    shelf: Table, spark: SparkSession, data_dir: Data, n_topics: int, n_words: int
+) -> DataFrame:
+    written = words.count_words(shelf.raw(spark, data_dir), "line_text", by=["book_id"])
+    counts = words.fold_counts(written, STOPWORDS.raw(spark, data_dir), by=["book_id"])
+    topics = learn_topics(counts, "book_id", n_topics, n_words)
     ranked = {
         "topic_word": top_k(topics.words, [F.desc("weight"), "word"], n_words, by=["topic"]),
         "book_topic": top_k(topics.mixes, [F.desc("weight"), "topic"], n_topics, by=["book_id"]),

@@ -69,3 +69,18 @@ scored AS (
 SELECT *, (row_number() OVER (PARTITION BY book_id ORDER BY score DESC, word))::INTEGER AS place
 FROM scored WHERE score > 0 QUALIFY place <= 10
 """
+
+WORD_COLLOCATIONS = f"""
+WITH {WORDS},
+pairs AS (
+    SELECT book_id, word AS first_word,
+           lead(word) OVER (PARTITION BY book_id ORDER BY line_no, word_no) AS second_word
+    FROM words QUALIFY second_word NOTNULL),
+scored AS (
+    SELECT first_word, second_word, count(*) AS n, count(DISTINCT book_id) AS n_books,
+           log2(n * sum(n) OVER () / sum(n) OVER (PARTITION BY first_word)
+                / sum(n) OVER (PARTITION BY second_word)) AS pmi
+    FROM pairs GROUP BY 1, 2)
+SELECT * FROM scored
+WHERE n >= 2 AND first_word NOT IN (FROM stopwords) AND second_word NOT IN (FROM stopwords)
+"""

@@ -1,4 +1,4 @@
-"""The course of the epidemic, from the case reports. Every report counts, repeats included."""
+"""The course of the epidemic, from the case reports. Repeats count unless stated otherwise."""
 
 from datetime import date
 
@@ -10,13 +10,16 @@ from fevertrace.functions.generators import fan_out
 from fevertrace.functions.moments import weighted_mean
 from fevertrace.models.logistic import fit_logistic
 from fevertrace.models.survival import cumulative_incidence
+from fevertrace.operators.missing import complete
 from fevertrace.operators.panels import count_per
 from fevertrace.operators.quantiles import value_at_share
+from fevertrace.operators.ranking import greatest_per_key
 from fevertrace.operators.sampling import sample_per_group
 from fevertrace.operators.series import daily_curve, with_prior_mean
 from fevertrace.operators.sketches import distinct_rollup
+from fevertrace.plans.definitions import ENDINGS, case_end
 from fevertrace.sources.folders import materialise
-from fevertrace.sources.tables import ARRIVAL, PATIENTS, WEATHER
+from fevertrace.sources.tables import ARRIVAL, PATIENTS, WEATHER, Data
 
 AGE_BANDS = [f"{age}s" for age in range(0, 101, 10)]
 # The dates on which each stage of a case starts and ends.
@@ -27,7 +30,7 @@ STAGES = {
 }
 
 
-def epidemic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def epidemic_curve(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each province's daily cases without gaps, with a running total and a seven-day mean."""
     cases = PATIENTS.typed(spark, data_dir, "province", "confirmed_date")
     return daily_curve(cases, ["province"], "confirmed_date", mean_days=7).withColumnsRenamed(
@@ -35,7 +38,7 @@ def epidemic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def case_weather_exposure(spark: SparkSession, data_dir: str, n_days: int = 14) -> DataFrame:
+def case_weather_exposure(spark: SparkSession, data_dir: Data, n_days: int = 14) -> DataFrame:
     """Every report with its province's mean temperature over the two weeks before confirmation."""
     cases = PATIENTS.typed(spark, data_dir, "patient_id", "province", "confirmed_date")
     weather = WEATHER.typed(spark, data_dir, "province", "weather_date", "avg_temp")
@@ -44,7 +47,7 @@ def case_weather_exposure(spark: SparkSession, data_dir: str, n_days: int = 14)
     return exposed.withColumnRenamed("prior_mean", "mean_temp")
 
 
-def case_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_duration_stats(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Per province, how many days confirmation, release and death take; the median is exact.
 
     Negative durations are recording errors and are skipped.
@@ -73,7 +76,7 @@ def case_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_patients(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimated distinct patients per province and month, per province, and overall.
 
     A null ``year_month`` or ``province`` marks a total. The typical error is below 1%.
@@ -87,16 +90,16 @@ def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def province_case_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
+def province_case_sample(spark: SparkSession, data_dir: Data, size: int = 20) -> DataFrame:
     """A repeatable random preview of every province's reports, for checking the table by eye."""
     shown = ["province", "patient_id", "confirmed_date", ARRIVAL]
-    cases = PATIENTS.raw(spark, data_dir).select(shown)
+    cases = PATIENTS.raw(spark, data_dir, *shown)
     return sample_per_group(cases, ["province"], size).withColumnRenamed("n_group", "n_province")
 
 
-def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fatality_risk_model(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The risk of death by age and sex, learned from closed cases with both in standard form."""
-    closed = PATIENTS.raw(spark, data_dir).where(
+    closed = PATIENTS.raw(spark, data_dir, "age", "sex", "outcome").where(
         F.col("outcome").isin("released", "deceased")
         & F.col("sex").isin("female", "male")
         & F.col("age").isin(AGE_BANDS)
@@ -113,25 +116,54 @@ def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_outcome_curve(
-    spark: SparkSession, data_dir: str, as_of: date = date(2020, 6, 30)
+    spark: SparkSession, data_dir: Data, as_of: date = date(2020, 6, 30)
 ) -> DataFrame:
     """By age, the shares of cases released and deceased within each number of days.
 
-    Closed cases alone overstate how fast cases end, so those still open on ``as_of`` count for as
-    long as they were watched. The earlier ending counts, death on a tie. Cases that end before
-    their confirmation are skipped.
+    Each patient counts once, by their latest report. Closed cases alone overstate how fast cases
+    end, so those still open on ``as_of`` count for as long as they were watched. The earlier ending
+    counts, death on a tie; one before the confirmation is no usable date.
+
+    An age has ``n_untimed`` patients whose ``outcome`` is closed but who have no usable date. They
+    are in none of the daily counts. In the shares they are taken to have ended like the dated cases
+    of their age and outcome, which count for them too.
     """
-    cases = PATIENTS.typed(spark, data_dir, "age", *PATIENTS.dates[1:])
-    end = F.least("released_date", "deceased_date", F.lit(as_of))
-    ending = F.when(F.col("deceased_date") == end, "deceased").when(
-        F.col("released_date") == end, "released"
+    columns = ["patient_id", "age", *PATIENTS.dates[1:], "outcome", ARRIVAL]
+    reports = complete(PATIENTS.typed(spark, data_dir, *columns), "patient_id", "confirmed_date")
+    end, outcome = F.col("end"), F.col("outcome")
+    ending = (
+        F.when(F.col("deceased_date") == end, "deceased")
+        .when(end.isNotNull(), "released")
+        .when(outcome.isin(*ENDINGS), outcome)
+    )
+    versions = reports.withColumn("end", case_end()).withColumn("ending", ending)
+    order = [ARRIVAL, "confirmed_date", "end", "ending", "age"]
+    n_days = F.datediff(F.least(end, F.lit(as_of)), "confirmed_date")
+    is_untimed = end.isNull() & F.isnotnull("ending")
+    alike = (
+        greatest_per_key(versions, ["patient_id"], order)
+        .where(F.col("age").isin(AGE_BANDS) & (F.col("confirmed_date") <= as_of))
+        .groupBy(
+            "age",
+            "ending",
+            F.when(is_untimed, 0).otherwise(n_days).alias("n_days"),
+            F.when(end <= as_of, F.col("ending")).alias("seen_ending"),
+        )
+        .agg(F.count_if(~is_untimed).alias("n"), F.count_if(is_untimed).alias("n_untimed"))
+    )
+    same_ending = Window.partitionBy("age", "ending")
+    share_missing = F.try_divide(F.sum("n_untimed").over(same_ending), F.sum("n").over(same_ending))
+    weighted = alike.withColumns(
+        {
+            "weight": F.col("n") * (1 + F.zeroifnull(share_missing)),
+            "n_untimed": F.sum("n_untimed").over(Window.partitionBy("age")),
+        }
     )
-    watched = cases.withColumns({"n_days": F.datediff(end, "confirmed_date"), "ending": ending})
-    usable = watched.where(F.col("age").isin(AGE_BANDS) & (F.col("n_days") >= 0))
-    return cumulative_incidence(usable, "n_days", "ending", ["released", "deceased"], by=["age"])
+    curves = cumulative_incidence(weighted, "n_days", "seen_ending", ENDINGS, ["age", "n_untimed"])
+    return curves.select(*curves.drop("n_untimed").columns, "n_untimed")
 
 
-def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_delays(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Per province, the share of reports that had arrived a number of days after confirmation.
 
     It says how many of the latest days of a case curve are still too low to trust.

@@ -1,6 +1,6 @@
 """The results of ``cases`` in DuckDB SQL."""
 
-from fevertrace.plans.shared_sql import CASES, READINGS
+from fevertrace.plans.shared_sql import CASE_END, CASES, READINGS
 
 EPIDEMIC_CURVE = f"""
 WITH {CASES},
@@ -41,26 +41,39 @@ FROM durations WHERE n_days >= 0 GROUP BY 1, 2
 
 CASE_OUTCOME_CURVE = f"""
 WITH {CASES},
+versions AS (
+    SELECT *, {CASE_END} AS ended,
+           CASE WHEN ended = deceased_date THEN 'deceased' WHEN ended NOTNULL THEN 'released'
+                WHEN outcome IN ('released', 'deceased') THEN outcome END AS ending
+    FROM cases WHERE patient_id NOTNULL AND confirmed_date NOTNULL),
+patients AS (
+    SELECT *, ended ISNULL AND ending NOTNULL AS untimed FROM versions
+    QUALIFY 1 = row_number() OVER (PARTITION BY patient_id ORDER BY reported_at DESC,
+        confirmed_date DESC, ended DESC NULLS LAST, ending DESC NULLS LAST, age DESC NULLS LAST)),
 watched AS (
-    SELECT age, least(released_date, deceased_date, DATE '2020-06-30') AS last_day,
-           (last_day - confirmed_date)::INTEGER AS length,
-           CASE last_day WHEN deceased_date THEN 'deceased' WHEN released_date THEN 'released' END
-               AS ending
-    FROM cases WHERE regexp_full_match(age, '([1-9]|10)?0s') AND length >= 0),
+    SELECT age, untimed, CASE WHEN ended <= DATE '2020-06-30' THEN ending END AS seen,
+           if(untimed, 0, least(ended, DATE '2020-06-30') - confirmed_date)::INTEGER AS length,
+           if(untimed, 0, 1 / avg(if(untimed, 0, 1)) OVER (PARTITION BY age, ending)) AS w
+    FROM patients
+    WHERE regexp_full_match(age, '([1-9]|10)?0s') AND confirmed_date <= DATE '2020-06-30'),
 days AS (
-    SELECT age, n_days, count(*) AS n_open,
-           count(*) FILTER (length = n_days AND ending = 'released') AS n_released,
-           count(*) FILTER (length = n_days AND ending = 'deceased') AS n_deceased
+    SELECT age, n_days, count(*) FILTER (NOT untimed) AS n_open,
+           count(*) FILTER (length = n_days AND seen = 'released') AS n_released,
+           count(*) FILTER (length = n_days AND seen = 'deceased') AS n_deceased,
+           coalesce(sum(w) FILTER (length = n_days AND seen = 'released') / sum(w), 0) AS releases,
+           coalesce(sum(w) FILTER (length = n_days AND seen = 'deceased') / sum(w), 0) AS deaths
     FROM (SELECT DISTINCT age, length AS n_days FROM watched) JOIN watched USING (age)
     WHERE length >= n_days GROUP BY 1, 2),
 weighted AS (
-    SELECT *, coalesce(product(1 - (n_released + n_deceased) / n_open) OVER earlier, 1) / n_open
-                  AS weight
+    SELECT *, coalesce(product(1 - releases - deaths) OVER earlier, 1) AS still_open
     FROM days WINDOW earlier AS (PARTITION BY age ORDER BY n_days
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
-SELECT * EXCLUDE (weight), sum(weight * n_released) OVER so_far AS share_released,
-       sum(weight * n_deceased) OVER so_far AS share_deceased
-FROM weighted WINDOW so_far AS (PARTITION BY age ORDER BY n_days)
+SELECT age, n_days, n_open, n_released, n_deceased,
+       sum(still_open * releases) OVER so_far AS share_released,
+       sum(still_open * deaths) OVER so_far AS share_deceased, n_untimed
+FROM weighted
+JOIN (SELECT age, count(*) FILTER (untimed) AS n_untimed FROM watched GROUP BY 1) USING (age)
+WINDOW so_far AS (PARTITION BY age ORDER BY n_days)
 """
 
 REPORTING_DELAYS = f"""

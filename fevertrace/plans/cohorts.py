@@ -7,53 +7,52 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fevertrace.functions.parsing import parse_number
 from fevertrace.operators import cohorts
 from fevertrace.plans.definitions import FOCUS_TERM, is_high
-from fevertrace.sources.tables import SEARCHES, TERMS, parse_columns
+from fevertrace.sources.tables import SEARCHES, TERMS, Data, parse_columns
 
 
-def _volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_columns(SEARCHES.raw(spark, data_dir), TERMS, parse_number)
+def _volumes(spark: SparkSession, data_dir: Data) -> DataFrame:
+    return parse_columns(SEARCHES.stored(spark, data_dir), TERMS, "double")
 
 
-def high_cold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_cold_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The rows with high cold searches."""
     return _volumes(spark, data_dir).where(is_high("cold"))
 
 
-def high_cold_and_flu_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_cold_and_flu_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The rows where cold and flu searches are high together, as in an ordinary bad winter."""
     return _volumes(spark, data_dir).where(is_high("cold") & is_high("flu"))
 
 
-def cohort_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_union(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The high-cold and the high-coronavirus rows. Repeats stay, and a row in both comes twice."""
     memberships = [(is_high(term), {}) for term in ("cold", FOCUS_TERM)]
     return cohorts.matching_rows(_volumes(spark, data_dir), memberships)
 
 
-def cohort_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_intersection(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The distinct rows that are high in both cold and coronavirus searches."""
     return high_cold_rows(spark, data_dir).where(is_high(FOCUS_TERM)).distinct()
 
 
-def cohort_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_difference(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The distinct high-cold rows whose coronavirus volume is low or missing."""
     return high_cold_rows(spark, data_dir).where(~cohorts.is_met(is_high(FOCUS_TERM))).distinct()
 
 
-def cohort_set_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_set_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The union, intersection and difference in one table, told apart by ``set_name``."""
     return cohorts.list_sets(_volumes(spark, data_dir), is_high("cold"), is_high(FOCUS_TERM))
 
 
-def cohort_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_set_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The sizes of the two cohorts and of their union, intersection and difference."""
     return cohorts.count_sets(_volumes(spark, data_dir), is_high("cold"), is_high(FOCUS_TERM))
 
 
-def cohort_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_date_ranges(spark: SparkSession, data_dir: Data) -> DataFrame:
     """When cold searches, coronavirus searches and both in one row were first and last high."""
     volumes = SEARCHES.typed(spark, data_dir, "search_date", "cold", FOCUS_TERM)
     cold, focus = is_high("cold"), is_high(FOCUS_TERM)
@@ -61,7 +60,7 @@ def cohort_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.date_ranges(volumes, "search_date", named)
 
 
-def cohort_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_cooccurrence(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each cohort's rows that are also high in flu or pneumonia, once per such pair of terms."""
     pairs = [
         (is_high(a) & is_high(b), {"col_a": a, "col_b": b})

@@ -11,6 +11,7 @@ OTHER_TERMS = ("cold", "flu", "pneumonia")
 HIGH_VOLUME = 1.0
 # Provinces can share a city name, so a search series is named by both.
 PLACE = ("province", "city")
+ENDINGS = ("released", "deceased")
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
 
 
@@ -22,3 +23,9 @@ def is_high(term: str) -> Column:
 def in_outbreak(day: str) -> Column:
     """Whether a date lies on or after the start of the outbreak; null where the date is."""
     return F.col(day) >= OUTBREAK_START
+
+
+def case_end() -> Column:
+    """The earlier of a typed report's release and death, ignoring one before its confirmation."""
+    days = [F.col(f"{ending}_date") for ending in ENDINGS]
+    return F.least(*[F.when(day >= F.col("confirmed_date"), day) for day in days])

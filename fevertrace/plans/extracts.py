@@ -8,25 +8,25 @@ from fevertrace.functions.parsing import parse_date, parse_number
 from fevertrace.operators.comparison import with_gap
 from fevertrace.operators.missing import complete
 from fevertrace.plans.definitions import FOCUS_TERM, OTHER_TERMS, PLACE, in_outbreak
-from fevertrace.sources.tables import ARRIVAL, PATIENTS, SEARCHES, WEATHER
+from fevertrace.sources.tables import ARRIVAL, PATIENTS, SEARCHES, WEATHER, Data
 
 
-def case_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_places(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Where each case was reported."""
-    return PATIENTS.raw(spark, data_dir).select("patient_id", *PLACE)
+    return PATIENTS.raw(spark, data_dir, "patient_id", *PLACE)
 
 
-def earliest_reports(spark: SparkSession, data_dir: str, n_rows: int = 20) -> DataFrame:
+def earliest_reports(spark: SparkSession, data_dir: Data, n_rows: int = 20) -> DataFrame:
     """A repeatable preview of the case reports: the first to arrive."""
     return PATIENTS.raw(spark, data_dir).orderBy(ARRIVAL, *PATIENTS.exported).limit(n_rows)
 
 
-def stated_confirmation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stated_confirmation_dates(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The raw confirmation date of every report that has one."""
-    return complete(PATIENTS.raw(spark, data_dir).select("confirmed_date"))
+    return complete(PATIENTS.raw(spark, data_dir, "confirmed_date"))
 
 
-def parsed_confirmation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_confirmation_dates(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each report's confirmation date as written and as read."""
     return PATIENTS.raw(spark, data_dir).select(
         "patient_id",
@@ -35,19 +35,19 @@ def parsed_confirmation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def confirmation_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def confirmation_months(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The month in which each dated case was confirmed."""
     cases = PATIENTS.typed(spark, data_dir, "patient_id", "province", "confirmed_date")
     month = year_month(F.col("confirmed_date")).alias("year_month")
     return cases.dropna(subset=["confirmed_date"]).select("patient_id", "province", month)
 
 
-def typed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_weather(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The weather table with its date and measures typed, each column in its old place."""
     return WEATHER.typed(spark, data_dir)
 
 
-def parsed_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_temperatures(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each reading's mean temperature as written and as read."""
     return WEATHER.raw(spark, data_dir).select(
         "station",
@@ -57,13 +57,13 @@ def parsed_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def readings_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_with_temperature(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The readings that have a mean temperature, whatever else they lack."""
     readings = WEATHER.typed(spark, data_dir, "station", "province", "weather_date", "avg_temp")
     return complete(readings, "avg_temp")
 
 
-def temperature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_ranges(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The span and the midpoint between each reading's lowest and highest temperature."""
     readings = WEATHER.typed(spark, data_dir, "station", "weather_date", "min_temp", "max_temp")
     low, high = F.col("min_temp"), F.col("max_temp")
@@ -75,13 +75,13 @@ def temperature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def focus_searches_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def focus_searches_by_date(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The outbreak's coronavirus volumes, keyed by date and ready to be grouped or joined."""
     volumes = SEARCHES.typed(spark, data_dir, "search_date", FOCUS_TERM)
     return volumes.where(in_outbreak("search_date")).dropna()
 
 
-def search_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_differences(spark: SparkSession, data_dir: Data) -> DataFrame:
     """For every search row, the focus term's distance from the others both ways, and its share."""
     gaps = with_gap(SEARCHES.typed(spark, data_dir), OTHER_TERMS, FOCUS_TERM)
     focus, others = F.col(FOCUS_TERM), F.col("sum_others")
@@ -94,7 +94,7 @@ def search_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_lead_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_lead_flags(spark: SparkSession, data_dir: Data) -> DataFrame:
     """For every search row, 1 if the other terms together lead the focus term and 0 if not."""
     gaps = with_gap(SEARCHES.typed(spark, data_dir), OTHER_TERMS, FOCUS_TERM)
     return gaps.select("search_date", *PLACE, "sum_greater")

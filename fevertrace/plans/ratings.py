@@ -10,7 +10,7 @@ from fevertrace.functions.parsing import parse_number
 from fevertrace.operators.profiling import summarise
 from fevertrace.operators.reshape import stack_labelled
 from fevertrace.sources.files import from_rows
-from fevertrace.sources.tables import RATINGS, TRIANGLES, parse_columns
+from fevertrace.sources.tables import RATINGS, TRIANGLES, Data, parse_columns
 
 BEST_RATING = 10
 
@@ -21,31 +21,31 @@ def append_entries(stored: DataFrame, rows: Sequence[Sequence], names: Sequence[
     return stack_labelled({"stored": stored, "literal": entered}, "origin")
 
 
-def _per_person(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
+def _per_person(spark: SparkSession, data_dir: Data, **columns: Column) -> DataFrame:
     named = [column.alias(name) for name, column in columns.items()]
     return RATINGS.raw(spark, data_dir).select("person_id", *named)
 
 
-def stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_ratings(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The ratings with the types that their Parquet files hold."""
     return spark.read.parquet(RATINGS.path(data_dir))
 
 
-def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_stats(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count, mean, spread, extremes and approximate quartiles of every column of the ratings."""
     return summarise(RATINGS.raw(spark, data_dir))
 
 
-def square_root(spark: SparkSession, data_dir: str) -> DataFrame:
+def square_root(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The roots of each rating and name: NaN for a negative number, null for any other text."""
     root_name = F.sqrt(parse_number("person_name"))
     return _per_person(spark, data_dir, root_rating=F.sqrt("rating"), root_name=root_name)
 
 
-def means_of_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def means_of_text(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The mean of the ratings after a detour through text, and of the names that are numbers."""
     texts = ratings_as_text(spark, data_dir)
-    numbers = parse_columns(texts, ["rating", "person_name"], parse_number)
+    numbers = parse_columns(texts, ["rating", "person_name"], "double")
     return numbers.agg(
         F.count("rating").alias("n_ratings"),
         F.avg("rating").alias("mean_rating"),
@@ -54,7 +54,7 @@ def means_of_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def numeric_casts(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_casts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each id as a double, and each rating as a whole number and as text."""
     return _per_person(
         spark,
@@ -65,27 +65,27 @@ def numeric_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ratings_with_double_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_with_double_ids(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The ratings with their ids widened to doubles, for tools that know no other number."""
     return RATINGS.raw(spark, data_dir).withColumn("person_id", F.col("person_id").cast("double"))
 
 
-def ratings_as_whole_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_as_whole_numbers(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The ratings cut toward zero; those that fit no 32-bit integer become null."""
     return RATINGS.raw(spark, data_dir).withColumn("rating", truncate_to_int(F.col("rating")))
 
 
-def ratings_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_as_text(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The ratings as the shortest text that reads back unchanged."""
     return RATINGS.raw(spark, data_dir).withColumn("rating", shortest_text(F.col("rating")))
 
 
-def clamp_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def clamp_column(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each rating as a score from 0 to 1; ratings off the scale get the nearer end."""
     return _per_person(spark, data_dir, score=clamp(F.col("rating") / BEST_RATING))
 
 
-def right_triangle_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def right_triangle_flag(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Whether each triangle's sides form a right angle, with ``side_c`` as the hypotenuse."""
     is_right = is_right_triangle(F.col("side_a"), F.col("side_b"), F.col("side_c"))
     return TRIANGLES.raw(spark, data_dir).select("triangle_id", is_right.alias("is_right"))

@@ -22,7 +22,7 @@ from fevertrace.plans.definitions import (
     QUANTILES,
     in_outbreak,
 )
-from fevertrace.sources.tables import SEARCHES, TERMS
+from fevertrace.sources.tables import SEARCHES, TERMS, Data
 
 
 def correlations_by_period(volumes: DataFrame) -> DataFrame:
@@ -45,41 +45,41 @@ def _in_periods(volumes: DataFrame) -> DataFrame:
     return dated.withColumn("period", period(F.col("search_date"), OUTBREAK_START))
 
 
-def _dated_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _dated_volumes(spark: SparkSession, data_dir: Data) -> DataFrame:
     return SEARCHES.typed(spark, data_dir, "search_date", *TERMS)
 
 
 def filter_by_date(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2019, 3, 8)
+    spark: SparkSession, data_dir: Data, cutoff: date = date(2019, 3, 8)
 ) -> DataFrame:
     """The typed search history strictly before the cutoff day."""
     return SEARCHES.typed(spark, data_dir).where(F.col("search_date") < cutoff)
 
 
-def pairwise_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def pairwise_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The correlation of every pair of terms over all rows, a missing volume counting as 0."""
     volumes = SEARCHES.typed(spark, data_dir, *TERMS)
     return correlation.pairwise_correlations(volumes, TERMS).drop("n_pairs")
 
 
-def period_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The correlation of every pair of terms before the outbreak and from its start."""
     return correlations_by_period(_dated_volumes(spark, data_dir))
 
 
-def city_pairwise_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_pairwise_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The correlations within each city, skipping missing volumes instead of counting them as 0."""
     volumes = complete(SEARCHES.typed(spark, data_dir, *PLACE, *TERMS), *PLACE)
     return correlation.pairwise_correlations(volumes, TERMS, by=PLACE, nulls="skip")
 
 
-def rank_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The correlations by rank, which a few extreme outbreak days cannot decide."""
     ranked = correlation.rank_correlations(SEARCHES.typed(spark, data_dir, *TERMS), TERMS)
     return ranked.withColumnsRenamed({"n_pairs": "n_rows", "r": "rho"})
 
 
-def rolling_search_corr(spark: SparkSession, data_dir: str, n_days: int = 28) -> DataFrame:
+def rolling_search_corr(spark: SparkSession, data_dir: Data, n_days: int = 28) -> DataFrame:
     """Per city and day, how cold and coronavirus searches correlated over the last four weeks."""
     volumes = SEARCHES.typed(spark, data_dir, *PLACE, "search_date", "cold", FOCUS_TERM)
     return correlation.rolling_correlation(
@@ -87,12 +87,12 @@ def rolling_search_corr(spark: SparkSession, data_dir: str, n_days: int = 28) ->
     )
 
 
-def period_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_quantiles(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Approximate quantiles of each term before the outbreak and from its start."""
     return quantiles_by_period(_dated_volumes(spark, data_dir))
 
 
-def exact_period_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_period_quantiles(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Exact quantiles of each term in both periods, for figures that must be reproducible."""
     volumes = _in_periods(_dated_volumes(spark, data_dir))
     found = quantiles.exact_quantiles(volumes, TERMS, QUANTILES, by=["period"])
@@ -100,13 +100,13 @@ def exact_period_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_all_groups(found, ["period", "column_name"], wanted).fillna({"n": 0})
 
 
-def series_gap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gap_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """For each row of the outbreak, how far the other terms together exceed the focus term."""
     volumes = SEARCHES.typed(spark, data_dir).where(in_outbreak("search_date"))
     return with_gap(volumes, OTHER_TERMS, FOCUS_TERM).drop(*TERMS)
 
 
-def series_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gap_stats(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How often the other terms lead in the outbreak, by how much at most, and the mean gap.
 
     The mean has the opposite sign: it is that of the focus term minus the others.
@@ -115,14 +115,14 @@ def series_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_gap(volumes, OTHER_TERMS, FOCUS_TERM)
 
 
-def search_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_spike_episodes(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each city's runs of high days per term, which tell an early spike from the outbreak."""
     volumes = SEARCHES.typed(spark, data_dir)
     episodes = find_episodes(volumes, TERMS, PLACE, "search_date", HIGH_VOLUME)
     return episodes.withColumnRenamed("column_name", "term")
 
 
-def search_change_point(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_change_point(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Per city, the day on which coronavirus searches changed level, learned and not assumed."""
     volumes = SEARCHES.typed(spark, data_dir, *PLACE, "search_date", FOCUS_TERM)
     return find_change_points(volumes, FOCUS_TERM, PLACE, "search_date")

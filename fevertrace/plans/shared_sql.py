@@ -56,6 +56,8 @@ MEASURES = ("avg_temp", "min_temp", "max_temp", "precipitation")
 CASES = f"cases AS ({typed('patient_info', CASE_DATES)})"
 READINGS = f"readings AS ({typed('weather', ('weather_date',), MEASURES)})"
 SEARCHES = f"searches AS ({typed('search_trend', ('search_date',), TERM_NAMES)})"
+CASE_END = """least(CASE WHEN released_date >= confirmed_date THEN released_date END,
+    CASE WHEN deceased_date >= confirmed_date THEN deceased_date END)"""
 
 # One row per search row and term. Needs SEARCHES.
 VOLUMES = f"""volumes AS (

@@ -5,11 +5,13 @@ rows is a single row by the time it is joined. Provinces match as exact text; nu
 """
 
 from datetime import date
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fevertrace.functions.dates import year_month
+from fevertrace.functions.generators import fan_out
 from fevertrace.functions.moments import mean, pearson
 from fevertrace.models.forecast import forecast_cases
 from fevertrace.models.least_squares import fit_plane
@@ -22,64 +24,64 @@ from fevertrace.operators.correlation import (
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.missing import complete
 from fevertrace.operators.panels import count_per, mean_per
-from fevertrace.operators.reshape import stack_labelled
+from fevertrace.operators.reshape import stack, stack_labelled
 from fevertrace.operators.sampling import bootstrap_correlation
 from fevertrace.plans.audits import province_spelling_map
 from fevertrace.plans.definitions import FOCUS_TERM, PLACE, in_outbreak
-from fevertrace.sources.tables import PATIENTS, SEARCHES, WEATHER, Table
+from fevertrace.sources.tables import PATIENTS, SEARCHES, WEATHER, Data, Table
 
 DAY = "panel_date"
 PROVINCE_DAY = ["province", DAY]
 
 
-def _on_shared_date(table: Table, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _on_shared_date(table: Table, spark: SparkSession, data_dir: Data, *columns: str) -> DataFrame:
     """Typed columns of a source, with its own date under the name that all sources share."""
     typed = table.typed(spark, data_dir, table.dated_by, *columns)
     return typed.withColumnRenamed(table.dated_by, DAY)
 
 
-def _outbreak_searches(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _outbreak_searches(spark: SparkSession, data_dir: Data, *columns: str) -> DataFrame:
     searches = _on_shared_date(SEARCHES, spark, data_dir, *columns, FOCUS_TERM)
     return searches.where(in_outbreak(DAY)).dropna(subset=[FOCUS_TERM])
 
 
-def _national_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def _national_temperatures(spark: SparkSession, data_dir: Data) -> DataFrame:
     readings = _on_shared_date(WEATHER, spark, data_dir, "avg_temp").where(in_outbreak(DAY))
     return mean_per(readings.dropna(), [DAY], "avg_temp", "mean_temp")
 
 
-def _national_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def _national_cases(spark: SparkSession, data_dir: Data) -> DataFrame:
     return count_per(_on_shared_date(PATIENTS, spark, data_dir), [DAY], "n_cases")
 
 
-def search_temperature_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_temperature_join(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each coronavirus volume of the outbreak next to its day's mean temperature."""
     temperatures = Lookup(_national_temperatures(spark, data_dir), [DAY])
     joined = temperatures.attach(_outbreak_searches(spark, data_dir, *PLACE))
     return joined.withColumnRenamed(DAY, "search_date")
 
 
-def search_case_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_case_join(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each coronavirus volume of the outbreak next to its day's cases, on days that have some."""
     cases = Lookup(_national_cases(spark, data_dir), [DAY])
     joined = cases.attach(_outbreak_searches(spark, data_dir, *PLACE))
     return joined.withColumnRenamed(DAY, "search_date")
 
 
-def daily_mean_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_mean_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Whether coronavirus searches moved with the day's mean temperature during the outbreak."""
     searches = _outbreak_searches(spark, data_dir)
     temperatures = _national_temperatures(spark, data_dir)
     return correlate_with_lookup(searches, FOCUS_TERM, temperatures, "mean_temp", [DAY])
 
 
-def daily_count_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_count_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Whether coronavirus searches moved with the day's cases, on the days that have some."""
     searches, cases = _outbreak_searches(spark, data_dir), _national_cases(spark, data_dir)
     return correlate_with_lookup(searches, FOCUS_TERM, cases, "n_cases", [DAY])
 
 
-def lagged_search_case_corr(spark: SparkSession, data_dir: str, max_lag: int = 14) -> DataFrame:
+def lagged_search_case_corr(spark: SparkSession, data_dir: Data, max_lag: int = 14) -> DataFrame:
     """Per province, how coronavirus searches correlate with the cases of ``lag_days`` later."""
     searches = _outbreak_searches(spark, data_dir, "province")
     cases = _on_shared_date(PATIENTS, spark, data_dir, "province")
@@ -94,7 +96,7 @@ def lagged_search_case_corr(spark: SparkSession, data_dir: str, max_lag: int = 1
     )
 
 
-def _cases_and_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _cases_and_readings(spark: SparkSession, data_dir: Data) -> tuple[DataFrame, DataFrame]:
     return (
         _on_shared_date(PATIENTS, spark, data_dir, "province"),
         _on_shared_date(WEATHER, spark, data_dir, "province", "avg_temp"),
@@ -113,12 +115,12 @@ def _join_by_month(cases: DataFrame, readings: DataFrame) -> DataFrame:
     return months.select("province", label, "n_cases", "mean_temp")
 
 
-def case_temperature_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_temperature_days(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Cases and mean temperature for each province and day that has both."""
     return _join_by_day(*_cases_and_readings(spark, data_dir)).dropna(subset=["mean_temp"])
 
 
-def province_case_temperature_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_case_temperature_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Whether cases move with temperature inside each province, where size cannot mask the link."""
     r = pearson(F.col("n_cases"), F.col("mean_temp"))
     return (
@@ -128,23 +130,23 @@ def province_case_temperature_corr(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def province_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_month_panel(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Cases and mean temperature per province and month; the mean is null without any value."""
     return _join_by_month(*_cases_and_readings(spark, data_dir))
 
 
-def area_month_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_month_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Whether monthly cases move with temperature over all provinces, a missing mean being 0."""
     return correlate(province_month_panel(spark, data_dir), "n_cases", "mean_temp")
 
 
-def area_month_corr_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_month_corr_interval(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The correlation of monthly cases and temperature with a repeatable 95% bootstrap interval."""
     months = province_month_panel(spark, data_dir)
     return bootstrap_correlation(months, "n_cases", "mean_temp", keys=["province", "year_month"])
 
 
-def respelled_area_month_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def respelled_area_month_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The monthly correlation after every province has been given its standard spelling.
 
     Otherwise each misspelling counts as a province of its own, with next to no cases.
@@ -157,7 +159,7 @@ def respelled_area_month_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlate(_join_by_month(cases, readings), "n_cases", "mean_temp")
 
 
-def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_panel(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Cases, temperature and searches for every province and day that any source has."""
     sources = {
         "n_cases": _on_shared_date(PATIENTS, spark, data_dir, "province"),
@@ -176,7 +178,27 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_change_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_weather_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """How each search term moves with each weather measure, over the outbreak's province-days."""
+    sources = [
+        _on_shared_date(table, spark, data_dir, "province", *table.numbers)
+        for table in (SEARCHES, WEATHER)
+    ]
+    means = (
+        stack(sources)
+        .where(in_outbreak(DAY) & (F.col("province") != ""))
+        .groupBy(*PROVINCE_DAY)
+        .agg(*[mean(F.col(name)).alias(name) for name in (*SEARCHES.numbers, *WEATHER.numbers)])
+    )
+
+    def summary(term: str, measure: str) -> dict[str, object]:
+        x, y = F.when(F.isnotnull(measure), F.col(term)), F.when(F.isnotnull(term), F.col(measure))
+        return {"term": term, "measure": measure, "n_pairs": F.count(x), "r": pearson(x, y)}
+
+    return means.agg(fan_out(starmap(summary, product(SEARCHES.numbers, WEATHER.numbers))))
+
+
+def weekly_change_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Per province, how week-on-week changes in cases, searches and temperature correlate.
 
     Any two series that drift through the same spring correlate. Their changes do so only if they
@@ -194,7 +216,7 @@ def weekly_change_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairwise_correlations(compared, list(series), by=["province"], nulls="skip")
 
 
-def case_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_regression(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Log daily cases fitted to searches and temperature together, to tell the two apart."""
     days = daily_panel(spark, data_dir).where(F.col("n_cases") > 0)
     fit = fit_plane(days, F.log("n_cases"), F.col("mean_search"), F.col("mean_temp"))
@@ -203,7 +225,7 @@ def case_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_forecast(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     first_day: date = date(2020, 6, 1),
     last_day: date = date(2020, 6, 30),
 ) -> DataFrame:

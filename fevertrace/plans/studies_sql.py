@@ -5,9 +5,12 @@ from itertools import combinations
 from fevertrace.plans.audits_sql import PROVINCE_SPELLING_MAP
 from fevertrace.plans.shared_sql import (
     CASES,
+    MEASURES,
     OUTBREAK_START,
     READINGS,
     SEARCHES,
+    TERM_NAMES,
+    VOLUMES,
     mean,
     month,
     pearson,
@@ -117,3 +120,20 @@ changes AS (
         GROUP BY 1"""
     for a, b in combinations(["cases", "searches", "temperature"], 2)
 )
+
+SEARCH_WEATHER_CORR = f"""
+WITH {SEARCHES}, {VOLUMES}, {READINGS},
+terms AS (
+    SELECT province, search_date AS panel_date, term, {mean("volume")} AS x FROM volumes
+    WHERE volume NOTNULL GROUP BY 1, 2, 3),
+measures AS (
+    SELECT province, weather_date AS panel_date, measure, {mean("amount")} AS y
+    FROM (UNPIVOT readings ON {", ".join(MEASURES)} INTO NAME measure VALUE amount)
+    GROUP BY 1, 2, 3),
+pairs AS (
+    FROM terms JOIN measures USING (province, panel_date)
+    WHERE province <> '' AND panel_date >= {OUTBREAK_START})
+SELECT term, measure, count(x) AS n_pairs, {pearson("x", "y")} AS r
+FROM (FROM unnest({list(TERM_NAMES)}) t(term), unnest({list(MEASURES)}) m(measure))
+LEFT JOIN pairs USING (term, measure) GROUP BY 1, 2
+"""

@@ -11,64 +11,64 @@ from fevertrace.operators.panels import count_per, mean_per
 from fevertrace.operators.quantiles import approx_quantiles
 from fevertrace.operators.ranking import top_k
 from fevertrace.plans.definitions import PLACE, QUANTILES, is_high
-from fevertrace.sources.tables import PATIENTS, SEARCHES, TERMS, WEATHER
+from fevertrace.sources.tables import PATIENTS, SEARCHES, TERMS, WEATHER, Data
 
 
-def case_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_provinces(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The distinct provinces of the case reports, null among them."""
-    return PATIENTS.raw(spark, data_dir).select("province").distinct()
+    return PATIENTS.raw(spark, data_dir, "province").distinct()
 
 
-def cases_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def cases_per_day(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The reports per confirmation date. Repeated and missing ids count."""
     cases = PATIENTS.typed(spark, data_dir, "confirmed_date")
     return count_per(cases, ["confirmed_date"], "n_cases")
 
 
-def cases_per_province_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def cases_per_province_month(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The reports per province and month, whether or not there is weather for them."""
     cases = PATIENTS.typed(spark, data_dir, "province", "confirmed_date")
     monthly = cases.withColumn("year_month", year_month(F.col("confirmed_date")))
     return count_per(monthly, ["province", "year_month"], "n_cases")
 
 
-def busiest_cities(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+def busiest_cities(spark: SparkSession, data_dir: Data, k: int = 25) -> DataFrame:
     """The cities with the most reports; ties go by name."""
-    counts = count_per(PATIENTS.raw(spark, data_dir), PLACE, "n_cases")
+    counts = count_per(PATIENTS.raw(spark, data_dir, *PLACE), PLACE, "n_cases")
     return top_k(counts, [F.desc("n_cases"), *PLACE], k)
 
 
-def readings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_per_day(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The weather rows per date, which is how often a join on date would repeat a row."""
     return count_per(WEATHER.typed(spark, data_dir, "weather_date"), ["weather_date"], "n_readings")
 
 
-def temperature_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_per_day(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The unweighted mean temperature of each date, over all stations."""
     readings = WEATHER.typed(spark, data_dir, "weather_date", "avg_temp")
     return mean_per(readings, ["weather_date"], "avg_temp", "mean_temp")
 
 
-def temperature_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_per_station(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The mean temperature of each station, and of the readings without one."""
     means = WEATHER.typed(spark, data_dir, "station", "avg_temp").groupBy("station").avg("avg_temp")
     return means.withColumnRenamed("avg(avg_temp)", "mean_temp")
 
 
-def temperature_per_province_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_per_province_month(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The mean temperature per province and month; null where no reading has a value."""
     readings = WEATHER.typed(spark, data_dir, "province", "weather_date", "avg_temp")
     monthly = readings.withColumn("year_month", year_month(F.col("weather_date")))
     return mean_per(monthly, ["province", "year_month"], "avg_temp", "mean_temp")
 
 
-def precipitation_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def precipitation_per_station(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The millimetres that each station's readings add up to."""
     readings = WEATHER.typed(spark, data_dir, "station", "precipitation")
     return readings.groupBy("station").agg(F.sum("precipitation").alias("total_precipitation"))
 
 
-def hottest_day_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
+def hottest_day_per_province(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each province's highest temperature, and the last day on which it was measured."""
     readings = complete(WEATHER.typed(spark, data_dir, "province", "weather_date", "max_temp"))
     record = F.max(F.struct("max_temp", "weather_date")).alias("record")
@@ -76,31 +76,31 @@ def hottest_day_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("province", "record.*").toDF("province", "record_temp", "record_date")
 
 
-def temperature_precipitation_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_precipitation_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Whether warm days are wetter, a missing measure counting as 0."""
     readings = WEATHER.typed(spark, data_dir, "avg_temp", "precipitation")
     return correlate(readings, "avg_temp", "precipitation")
 
 
-def search_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_totals(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The summed volume of each search term."""
     volumes = SEARCHES.typed(spark, data_dir, *TERMS)
     return volumes.agg(fan_out({"term": term, "total": F.sum(term)} for term in TERMS))
 
 
-def search_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_extremes(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The smallest and largest volume of each search term."""
     extremes = ({"term": term, "lowest": F.min(term), "highest": F.max(term)} for term in TERMS)
     return SEARCHES.typed(spark, data_dir, *TERMS).agg(fan_out(extremes))
 
 
-def high_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_search_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The number of rows in which each search term is high."""
     counts = ({"term": term, "n_high": F.count_if(is_high(term))} for term in TERMS)
     return SEARCHES.typed(spark, data_dir, *TERMS).agg(fan_out(counts))
 
 
-def search_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_quantiles(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each search term's quantiles over the whole history, within 1% of their true rank."""
     volumes = SEARCHES.typed(spark, data_dir, *TERMS)
     return approx_quantiles(volumes, TERMS, list(QUANTILES.values()))

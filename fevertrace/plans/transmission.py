@@ -10,8 +10,8 @@ from fevertrace.operators.joins import Lookup
 from fevertrace.operators.missing import complete
 from fevertrace.operators.ranking import top_k
 from fevertrace.operators.reshape import stack
-from fevertrace.sources.folders import materialise
-from fevertrace.sources.tables import PATIENTS
+from fevertrace.sources.folders import leaves_only_result, materialise
+from fevertrace.sources.tables import PATIENTS, Data
 
 LINK = ("patient_id", "infected_by")
 
@@ -37,13 +37,14 @@ def chosen_sources(reports: DataFrame, ids: DataFrame) -> DataFrame:
     return known_links(reports, ids).groupBy("node").agg(F.min("parent").alias("parent"))
 
 
-def transmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+@leaves_only_result
+def transmission_chains(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every patient's source, the first case of their chain, and the steps back to that case.
 
     Of several recorded sources the smallest id counts. A patient without one is their own root.
     Root and generation are null where the sources run into a ring.
     """
-    reports = PATIENTS.raw(spark, data_dir)
+    reports = PATIENTS.raw(spark, data_dir, *LINK)
     ids = mentioned_ids(reports)
     patients = ids.where("is_patient").select(F.col("id").alias("patient_id"))
     traced = trace_roots(chosen_sources(reports, ids)).withColumnRenamed("node", "patient_id")
@@ -56,9 +57,10 @@ def transmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+@leaves_only_result
+def outbreak_clusters(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The size, reach and dates of each group of linked patients, named after its smallest id."""
-    reports = PATIENTS.raw(spark, data_dir)
+    reports = PATIENTS.raw(spark, data_dir, *LINK)
     components = connected_components(known_links(reports, mentioned_ids(reports)))
     members = Lookup(components.toDF("patient_id", "cluster_id"), ["patient_id"])
     cases = PATIENTS.typed(spark, data_dir, "patient_id", "province", "confirmed_date")
@@ -72,12 +74,12 @@ def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def offspring_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def offspring_distribution(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How many patients infected nobody, one other, two others and so on.
 
     A long tail shows that a few patients cause much of the spread.
     """
-    reports = PATIENTS.raw(spark, data_dir)
+    reports = PATIENTS.raw(spark, data_dir, *LINK)
     ids = mentioned_ids(reports)
     patients = ids.where("is_patient").select("id", F.lit(0).alias("infections"))
     infections = chosen_sources(reports, ids).select("parent", F.lit(1))
@@ -90,10 +92,10 @@ def offspring_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _dated_infections(spark: SparkSession, data_dir: str) -> DataFrame:
+def _dated_infections(spark: SparkSession, data_dir: Data) -> DataFrame:
     """When and where each infected patient and their source were first confirmed."""
-    reports = PATIENTS.raw(spark, data_dir)
-    cases = PATIENTS.parse(reports, "patient_id", "confirmed_date", "province")
+    reports = PATIENTS.raw(spark, data_dir, *LINK)
+    cases = PATIENTS.typed(spark, data_dir, "patient_id", "confirmed_date", "province")
     dated = complete(cases, "patient_id", "confirmed_date")
     earliest = ["confirmed_date", F.asc_nulls_last("province")]
     first = materialise(top_k(dated, earliest, 1, by=["patient_id"]).drop("place"))
@@ -103,7 +105,7 @@ def _dated_infections(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lookup(sources, ["parent"], is_stored=True).attach(infected, same_keys=links)
 
 
-def serial_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def serial_intervals(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The days from a source's confirmation to that of the patient it infected, by source month.
 
     Shorter intervals mean faster spread or faster tracing. Where the source was found second, the
@@ -122,7 +124,7 @@ def serial_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def transmission_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def transmission_flows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Infections from each province to each other and to itself, and the date of the first."""
     return (
         _dated_infections(spark, data_dir)

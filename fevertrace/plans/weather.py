@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fevertrace.functions.dates import year_month
-from fevertrace.functions.moments import mean, varies
+from fevertrace.functions.moments import varies, without_overflow
 from fevertrace.models.kmeans import cluster_points
 from fevertrace.models.seasonal import fill_from_yearly_curve
 from fevertrace.operators.missing import complete
@@ -12,21 +12,21 @@ from fevertrace.operators.outliers import clipped_means
 from fevertrace.operators.quantiles import quantile_sketch
 from fevertrace.operators.series import find_gaps
 from fevertrace.plans.definitions import QUANTILES, in_outbreak
-from fevertrace.sources.tables import WEATHER
+from fevertrace.sources.tables import WEATHER, Data
 
 
-def _temperatures(spark: SparkSession, data_dir: str, place: str) -> DataFrame:
+def _temperatures(spark: SparkSession, data_dir: Data, place: str) -> DataFrame:
     """The readings that have a date and a mean temperature, with their station or province."""
     readings = WEATHER.typed(spark, data_dir, place, "weather_date", "avg_temp")
     return complete(readings, "weather_date", "avg_temp")
 
 
-def _by_province_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def _by_province_and_month(spark: SparkSession, data_dir: Data) -> DataFrame:
     readings = complete(_temperatures(spark, data_dir, "province"))
     return readings.select("province", F.trunc("weather_date", "month").alias("month"), "avg_temp")
 
 
-def daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_temperature(spark: SparkSession, data_dir: Data) -> DataFrame:
     """One mean temperature per day of the outbreak, with the readings and provinces behind it."""
     readings = _temperatures(spark, data_dir, "province").where(in_outbreak("weather_date"))
     return readings.groupBy("weather_date").agg(
@@ -37,7 +37,7 @@ def daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_temperature_quantiles(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.01
+    spark: SparkSession, data_dir: Data, rank_error: float = 0.01
 ) -> DataFrame:
     """Low, median and high temperatures, which faulty sensors distort less than the mean.
 
@@ -57,7 +57,7 @@ def approx_temperature_quantiles(
     )
 
 
-def clipped_monthly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_monthly_temperature(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Monthly means per province, after removing readings beyond three deviations until none is."""
     readings = _by_province_and_month(spark, data_dir)
     return clipped_means(readings, "avg_temp", ["province", "month"]).select(
@@ -69,12 +69,12 @@ def clipped_monthly_temperature(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def weather_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_reporting_gaps(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The stretches of days on which a station delivered no usable temperature."""
     return find_gaps(_temperatures(spark, data_dir, "station"), ["station"], "weather_date")
 
 
-def seasonal_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_temperature_fill(spark: SparkSession, data_dir: Data) -> DataFrame:
     """A temperature for each day that a station missed, from its own yearly curve."""
     readings = _temperatures(spark, data_dir, "station")
     filled = fill_from_yearly_curve(readings, "avg_temp", ["station"], "weather_date")
@@ -82,17 +82,18 @@ def seasonal_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_climate_clusters(
-    spark: SparkSession, data_dir: str, n_climates: int = 4, min_readings: int = 30
+    spark: SparkSession, data_dir: Data, n_climates: int = 4, min_readings: int = 30
 ) -> DataFrame:
     """Stations grouped into climates by the mean and the spread of their temperatures."""
     temperature = F.col("avg_temp")
+    level, spread = (without_overflow(statistic, temperature) for statistic in (F.avg, F.stddev))
     stations = (
         complete(WEATHER.typed(spark, data_dir, "station", "avg_temp"))
         .groupBy("station")
         .agg(
             F.count("*").alias("n"),
-            mean(temperature).alias("mean_temp"),
-            F.when(varies(temperature), F.stddev_samp(temperature)).otherwise(0.0).alias("sd_temp"),
+            F.when(varies(temperature), level).otherwise(F.min(temperature)).alias("mean_temp"),
+            F.when(varies(temperature), spread).otherwise(0.0).alias("sd_temp"),
         )
         .where(F.col("n") >= min_readings)
         .drop("n")

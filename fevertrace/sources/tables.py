@@ -1,14 +1,16 @@
-"""The source tables: their columns, and which of the text columns hold dates and numbers."""
+"""The source tables: their columns, which of them hold dates and numbers, and where they lie."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fevertrace.functions.generators import once
-from fevertrace.functions.parsing import parse_date, parse_number
-from fevertrace.sources.folders import size_in_bytes
+from fevertrace.functions.parsing import finite, parse_date, parse_number, quoted
+from fevertrace.sources.files import read_csv
+from fevertrace.sources.folders import exists, size_in_bytes
 
 ARRIVAL = "reported_at"
 TERMS = ("cold", "flu", "pneumonia", "coronavirus")
@@ -16,9 +18,32 @@ TERMS = ("cold", "flu", "pneumonia", "coronavirus")
 ROW_GROUP_BYTES = 128 * 2**20
 
 
+@dataclass(frozen=True)
+class Source:
+    """A file or folder that holds a table. ``names`` maps our column names to those it uses.
+
+    Say ``line_breaks=False`` for CSV in which no value spans lines, so that tasks can share a file.
+    """
+
+    path: str
+    file_format: Literal["parquet", "csv"] = "parquet"
+    names: Mapping[str, str] = field(default_factory=dict)
+    line_breaks: bool = True
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All columns, under the names and with the types that the files have."""
+        if self.file_format == "csv":
+            return read_csv(spark, self.path, line_breaks=self.line_breaks)
+        return spark.read.parquet(self.path)
+
+
+# What an analysis reads: a data folder, or a source for each table that it needs, by table name.
+Data = str | Mapping[str, Source]
+
+
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table, stored as ``<name>.parquet`` (a file or a folder) in a data folder."""
+    """A table whose dates and numbers may be stored as text or with their real types."""
 
     name: str
     columns: Mapping[str, str]
@@ -29,7 +54,7 @@ class Table:
 
     @property
     def schema(self) -> str:
-        """The stored schema. Declaring it spares every read a job that inspects the files."""
+        """The schema of the raw table."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
     @property
@@ -37,45 +62,85 @@ class Table:
         """The columns of the original CSV export: all but the loader's arrival stamp."""
         return [name for name in self.columns if name != ARRIVAL]
 
-    def path(self, data_dir: str) -> str:
-        """Where the table lies in a data folder."""
-        return f"{data_dir}/{self.name}.parquet"
-
-    def raw(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table as it is stored."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
-
-    def spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def path(self, folder: str) -> str:
+        """Where the table lies in a data folder, as a Parquet file or a folder of them."""
+        return f"{folder}/{self.name}.parquet"
+
+    def source(self, spark: SparkSession, data_dir: Data) -> Source:
+        """Where the table is read from. A data folder may hold ``<name>.csv`` instead."""
+        if isinstance(data_dir, Mapping):
+            if self.name not in data_dir:
+                raise ValueError(f"no source is given for the table {self.name}")
+            return data_dir[self.name]
+        csv = f"{data_dir}/{self.name}.csv"
+        if not exists(spark, self.path(data_dir)) and exists(spark, csv):
+            return Source(csv, "csv")
+        return Source(self.path(data_dir))
+
+    def stored(self, spark: SparkSession, data_dir: Data, *columns: str) -> DataFrame:
+        """The named columns, or all, with dates and numbers as text or typed, as they are stored.
+
+        A missing column is an error, except for an arrival stamp that is not asked for by name.
+        """
+        source = self.source(spark, data_dir)
+        rows = source.read(spark)
+        types, chosen = dict(rows.dtypes), []
+        for name in columns or self.columns:
+            theirs, declared = source.names.get(name, name), self.columns[name]
+            if theirs in types:
+                value = F.col(quoted(theirs))
+                as_stored = types[theirs] == declared or name in (*self.dates, *self.numbers)
+                chosen.append((value if as_stored else value.try_cast(declared)).alias(name))
+            elif columns or name != ARRIVAL:
+                raise ValueError(f"{source.path} has no column {theirs!r}, only {list(types)}")
+        return rows.select(*chosen)
+
+    def raw(self, spark: SparkSession, data_dir: Data, *columns: str) -> DataFrame:
+        """The named columns, or all, with dates and numbers as text."""
+        rows = self.stored(spark, data_dir, *columns)
+        typed = [name for name, data_type in rows.dtypes if data_type != self.columns[name]]
+        return rows.withColumns({name: F.col(name).cast("string") for name in typed})
+
+    def spread(self, spark: SparkSession, data_dir: Data) -> DataFrame:
         """Like ``raw``, for work that costs far more per row than a shuffle does.
 
         A table too small to give every core a row group of its own is dealt out to all cores.
         """
         rows, n_cores = self.raw(spark, data_dir), spark.sparkContext.defaultParallelism
-        fills_cores = size_in_bytes(spark, self.path(data_dir)) >= n_cores * ROW_GROUP_BYTES
-        return rows if fills_cores else rows.repartition(n_cores)
+        n_bytes = size_in_bytes(spark, self.source(spark, data_dir).path)
+        return rows if n_bytes >= n_cores * ROW_GROUP_BYTES else rows.repartition(n_cores)
 
-    def typed(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-        """The named columns, or all, with real dates and numbers in place of their text."""
-        return self.parse(self.raw(spark, data_dir), *columns)
+    def typed(self, spark: SparkSession, data_dir: Data, *columns: str) -> DataFrame:
+        """The named columns, or all, with real dates and numbers."""
+        return self.parse(self.stored(spark, data_dir, *columns))
 
     def parse(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Like ``typed``, for rows of this table that come from elsewhere, such as a stream."""
         rows = rows.select(*columns) if columns else rows
         # Dates come first, so that a later filter on a date runs before any number is parsed.
-        dated = parse_columns(rows, self.dates, parse_date)
-        return parse_columns(dated, self.numbers, parse_number)
+        return parse_columns(parse_columns(rows, self.dates, "date"), self.numbers, "double")
 
 
 def parse_columns(
-    rows: DataFrame, columns: Sequence[str], parser: Callable[[str], Column]
+    rows: DataFrame, columns: Sequence[str], data_type: Literal["date", "double"]
 ) -> DataFrame:
-    """Replace those of ``columns`` that are present by their parsed values, in place."""
-    names = rows.columns
-    parsed = [parser(name).alias(name) for name in names if name in columns]
-    if not parsed:
-        return rows
-    generated = rows.withColumn("_parsed", once(F.struct(*parsed)))
-    return generated.select(*[f"_parsed.{name}" if name in columns else name for name in names])
+    """Give those of ``columns`` that are present their type, in place. Only text is parsed.
+
+    A column of real dates is left as it is, so that filters on it reach the files.
+    """
+    types = dict(rows.dtypes)
+    parser = parse_date if data_type == "date" else parse_number
+    values, parsed = {}, []
+    for name in filter(types.get, columns):
+        if types[name] == "string":
+            parsed.append(parser(name).alias(name))
+            values[name] = f"_parsed.{name}"
+        else:
+            value = F.col(name).cast(data_type)
+            values[name] = (value if data_type == "date" else finite(value)).alias(name)
+    if parsed:
+        rows = rows.withColumn("_parsed", once(F.struct(*parsed)))
+    return rows.select(*[values.get(name, name) for name in types]) if values else rows
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -117,9 +182,13 @@ UPLOADS = Table(
     {"file_id": "bigint", "line_no": "bigint", "uploaded_at": "timestamp_ntz"} | _text("line_text"),
 )
 BOOK_LINES = Table("book_lines", {"book_id": "bigint", "line_no": "bigint", "line_text": "string"})
+STORY_LINES = Table("story_lines", BOOK_LINES.columns)
 STOPWORDS = Table("stopwords", _text("word"))
 DOCUMENTS = Table("documents", {"doc_id": "bigint"} | _text("text", "lang"))
 RATINGS = Table("ratings", {"person_id": "bigint", "person_name": "string", "rating": "double"})
 TRIANGLES = Table(
     "triangles", dict.fromkeys(("triangle_id", "side_a", "side_b", "side_c"), "bigint")
 )
+
+_OTHER_TABLES = (UPLOADS, BOOK_LINES, STORY_LINES, STOPWORDS, DOCUMENTS, RATINGS, TRIANGLES)
+TABLES = {table.name: table for table in (*STUDY_TABLES, *_OTHER_TABLES)}

@@ -5,7 +5,7 @@ After a stop, call it again with the same ``output_dir``: it goes on with the un
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fevertrace.jobs.readings import MONTH
+from fevertrace.jobs.readings import MONTH, current_readings
 from fevertrace.plans.definitions import FOCUS_TERM, PLACE
 from fevertrace.sources.tables import (
     ARRIVAL,
@@ -15,6 +15,7 @@ from fevertrace.sources.tables import (
     STOPWORDS,
     TERMS,
     WEATHER,
+    Data,
 )
 from fevertrace.sources.versioned import VersionedTable
 from fevertrace.streaming import monitors
@@ -22,17 +23,18 @@ from fevertrace.streaming.replay import Replay, catch_up
 
 
 def stream_word_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """The word counts without stop words, after all book lines have streamed in."""
     replay = Replay(spark, data_dir, output_dir)
     lines = replay.stream(BOOK_LINES, "line_text")
     catch_up(monitors.track_word_counts(lines, STOPWORDS.raw(spark, data_dir), replay.output))
-    return VersionedTable(spark, replay.output).read()
+    VersionedTable(spark, replay.output).fold_pending(monitors.add_counts)
+    return monitors.read_word_counts(spark, replay.output)
 
 
 def stream_daily_case_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """The cases per province and day, after all reports have streamed in."""
     replay = Replay(spark, data_dir, output_dir)
@@ -42,17 +44,18 @@ def stream_daily_case_counts(
 
 
 def stream_latest_weather(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """The current reading of each station and day, after all versions have streamed in."""
     replay = Replay(spark, data_dir, output_dir)
     readings = replay.stream(WEATHER, *WEATHER.natural_key, "province", "avg_temp", ARRIVAL)
     catch_up(monitors.track_latest_weather(readings, replay.output))
-    return VersionedTable(spark, replay.output).read().drop(MONTH)
+    VersionedTable(spark, replay.output, MONTH).fold_pending(current_readings)
+    return monitors.read_latest_weather(spark, replay.output)
 
 
 def stream_monthly_corr(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Each month's correlations between the terms, after all volumes have streamed in."""
     replay = Replay(spark, data_dir, output_dir)
@@ -62,7 +65,7 @@ def stream_monthly_corr(
 
 
 def stream_search_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Every alert that the search history raises, each exactly once."""
     replay = Replay(spark, data_dir, output_dir)
@@ -72,7 +75,7 @@ def stream_search_alerts(
 
 
 def stream_search_weather_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Mean searches beside mean temperature per province and day, after both have streamed in."""
     replay = Replay(spark, data_dir, output_dir)

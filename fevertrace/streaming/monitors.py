@@ -12,24 +12,35 @@ from fevertrace.jobs.readings import MONTH, current_readings, reading_versions
 from fevertrace.operators.correlation import correlations_from, pairwise_moments, pool_moments
 from fevertrace.operators.missing import complete
 from fevertrace.operators.reshape import stack
-from fevertrace.operators.words import explode_words, without_stop_words
+from fevertrace.operators.words import count_words, without_stop_words
 from fevertrace.plans.definitions import FOCUS_TERM, PLACE, in_outbreak, is_high
 from fevertrace.sources.tables import ARRIVAL, PATIENTS, SEARCHES, TERMS, WEATHER, Table
 from fevertrace.sources.versioned import VersionedTable
-from fevertrace.streaming.sinks import merge_into, writer_for
+from fevertrace.streaming.sinks import append_unseen, merge_into
 
 LATE_AFTER_DAYS = 7
 ALERT_SCHEMA = "province string, city string, search_date date"
+# Tables that grow with the data are rewritten only when their changes amount to this share.
+MAX_PENDING_SHARE = 0.5
 
 
 def track_word_counts(lines: DataFrame, stop_words: DataFrame, path: str) -> DataStreamWriter:
     """Keep the occurrences ``n`` of every ``word`` that is not on a fixed stop list."""
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return without_stop_words(counts.groupBy("word").agg(F.sum("n").alias("n")), stop_words)
+    def count(batch: DataFrame) -> DataFrame:
+        return without_stop_words(count_words(batch, "line_text"), stop_words)
+
+    return merge_into(lines, path, add_counts, None, count, MAX_PENDING_SHARE)
+
+
+def add_counts(counts: DataFrame) -> DataFrame:
+    """One row for each word of several tables of counts."""
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
-    occurrences = explode_words(lines, "line_text").select("word", F.lit(1).alias("n"))
-    return merge_into(occurrences, path, add_up)
+
+def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The counts of ``track_word_counts`` up to its latest batch."""
+    return VersionedTable(spark, path).read(combine=add_counts)
 
 
 def track_daily_cases(reports: DataFrame, path: str) -> DataStreamWriter:
@@ -53,7 +64,13 @@ def track_daily_cases(reports: DataFrame, path: str) -> DataStreamWriter:
 
 def track_latest_weather(readings: DataFrame, path: str) -> DataStreamWriter:
     """Keep the latest version of each station's reading for each day."""
-    return merge_into(reading_versions(readings), path, current_readings, partition_by=MONTH)
+    versions = reading_versions(readings)
+    return merge_into(versions, path, current_readings, MONTH, max_pending_share=MAX_PENDING_SHARE)
+
+
+def read_latest_weather(spark: SparkSession, path: str) -> DataFrame:
+    """The readings of ``track_latest_weather`` up to its latest batch."""
+    return VersionedTable(spark, path, MONTH).read(combine=current_readings).drop(MONTH)
 
 
 def track_monthly_correlations(searches: DataFrame, path: str) -> DataStreamWriter:
@@ -81,18 +98,17 @@ def read_monthly_correlations(spark: SparkSession, path: str) -> DataFrame:
 def raise_search_alerts(searches: DataFrame, path: str) -> DataStreamWriter:
     """Append an alert the first time a city's day is high in both coronavirus and pneumonia.
 
-    A row may be sent again at any time, so raised alerts stay in the state store for good.
-    ``build_session`` chooses Spark's RocksDB store, which keeps them on disk and not in memory.
+    A row may be sent again at any time, so each batch is checked against the alerts of its months.
     """
     keys = [*PLACE, "search_date"]
     volumes = SEARCHES.parse(searches, *keys, FOCUS_TERM, "pneumonia")
-    triggers = complete(volumes.where(is_high(FOCUS_TERM) & is_high("pneumonia")).select(*keys))
-    return writer_for(triggers.dropDuplicates(), path).format("parquet").option("path", path)
+    triggers = volumes.where(is_high(FOCUS_TERM) & is_high("pneumonia")).select(*keys)
+    return append_unseen(triggers.withColumn(MONTH, year_month(F.col("search_date"))), path, MONTH)
 
 
 def read_search_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """The alerts that ``raise_search_alerts`` has committed so far."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(path)
+    """The alerts that ``raise_search_alerts`` has stored so far."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(path).drop(MONTH)
 
 
 def track_search_weather(searches: DataFrame, readings: DataFrame, path: str) -> DataStreamWriter:

@@ -5,11 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from fevertrace.sources.folders import exists, new_folder, publishing
-from fevertrace.sources.tables import Table
+from fevertrace.sources.folders import exists, new_folder, publishing, size_in_bytes
+from fevertrace.sources.tables import Data, Source, Table
 
 # A batch is read by one task per file, so files that are cut for a replay stay small.
 MAX_ROWS_PER_FILE = 100_000
+# A stop loses at most the work of one batch.
+MAX_BATCH_BYTES = 64 * 2**30
 
 
 class Replay:
@@ -19,32 +21,38 @@ class Replay:
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, folder: str | None = None, n_batches: int = 3
+        self, spark: SparkSession, data_dir: Data, folder: str | None = None, n_batches: int = 3
     ) -> None:
         self.spark, self.data_dir, self.n_batches = spark, data_dir, n_batches
         self.folder = folder or new_folder(spark, "replay")
         self.output = f"{self.folder}/output"
 
     def stream(self, table: Table, *columns: str) -> DataFrame:
-        """Raw columns of a table, or all, in about ``n_batches`` batches of whole files.
+        """Some columns of a table, or all, in about ``n_batches`` batches of whole files.
 
-        A table with enough files is streamed where it lies; one with too few is cut into more.
+        There are more batches if that keeps them within ``MAX_BATCH_BYTES``. A Parquet table with
+        our column names and enough files is streamed where it lies; any other is first copied.
         """
-        stored = table.raw(self.spark, self.data_dir).select(*columns or table.columns)
-        has_enough_files = len(stored.inputFiles()) >= self.n_batches
-        source_dir = self.data_dir if has_enough_files else self._cut(table, stored)
-        n_files = len(table.raw(self.spark, source_dir).inputFiles())
-        files_per_batch = max(1, round(n_files / self.n_batches))
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return reader.schema(stored.schema).parquet(table.path(source_dir))
+        source = table.source(self.spark, self.data_dir)
+        stored = table.stored(self.spark, self.data_dir, *columns)
+        path, n_files = source.path, len(stored.inputFiles())
+        is_plain = source == Source(path) and {*stored.dtypes} <= {*source.read(self.spark).dtypes}
+        if not is_plain or n_files < self.n_batches:
+            path = self._cut(table, stored)
+            n_files = len(self.spark.read.schema(stored.schema).parquet(path).inputFiles())
+        if size_in_bytes(self.spark, path) > self.n_batches * MAX_BATCH_BYTES:
+            limit = {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+        else:
+            limit = {"maxFilesPerTrigger": max(1, round(n_files / self.n_batches))}
+        return self.spark.readStream.options(**limit).schema(stored.schema).parquet(path)
 
     def _cut(self, table: Table, stored: DataFrame) -> str:
-        cut_dir = f"{self.folder}/input"
-        if not exists(self.spark, table.path(cut_dir)):
+        path = table.path(f"{self.folder}/input")
+        if not exists(self.spark, path):
             rows_per_file = min(math.ceil(stored.count() / self.n_batches), MAX_ROWS_PER_FILE)
-            with publishing(self.spark, table.path(cut_dir)) as draft:
+            with publishing(self.spark, path) as draft:
                 stored.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
-        return cut_dir
+        return path
 
 
 def catch_up(writer: DataStreamWriter) -> None:

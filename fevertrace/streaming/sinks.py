@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from fevertrace.operators.missing import complete
 from fevertrace.sources.versioned import VersionedTable
 
 
@@ -19,6 +20,7 @@ def merge_into(
     combine: Callable[[DataFrame], DataFrame],
     partition_by: str | None = None,
     summarise: Callable[[DataFrame], DataFrame] | None = None,
+    max_pending_share: float = 0.0,
 ) -> DataStreamWriter:
     """Fold each batch into the versioned table at ``path``; ``combine`` leaves one row per key.
 
@@ -27,9 +29,30 @@ def merge_into(
     The table is the only state. No watermark is needed, so no row is too late, and executors hold
     nothing between batches. A batch that is run again after a stop is recognised by its number.
     """
-    table = VersionedTable(stream.sparkSession, path, partition_by)
+    table = VersionedTable(stream.sparkSession, path, partition_by, max_pending_share)
 
     def merge(batch: DataFrame, number: int) -> None:
         table.merge((summarise or combine)(batch), combine, number)
 
     return writer_for(stream, path).foreachBatch(merge)
+
+
+def append_unseen(stream: DataFrame, path: str, partition_by: str) -> DataStreamWriter:
+    """Append each row without nulls to a Parquet folder, in the first batch that has it.
+
+    A batch is compared with the stored rows of its own partitions. Those are the only state, so
+    nothing grows in memory, and a batch that is run again after a stop adds only what is missing.
+    """
+
+    def append(batch: DataFrame, _: int) -> None:
+        rows = batch.distinct().persist()
+        try:
+            touched = [row[0] for row in rows.select(partition_by).distinct().collect()]
+            stored = batch.sparkSession.read.schema(rows.schema).parquet(path)
+            seen = stored.where(stored[partition_by].isin(touched))
+            unseen = rows.join(seen, rows.columns, "anti")
+            unseen.hint("rebalance", partition_by).write.parquet(path, "append", partition_by)
+        finally:
+            rows.unpersist()
+
+    return writer_for(complete(stream), path).foreachBatch(append)

@@ -28,6 +28,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "documents": maker.documents(),
         "ratings": _ratings(),
         "triangles": _triangles(),
+        "story_lines": maker.book_lines(),
     }
 
 

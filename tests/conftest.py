@@ -29,15 +29,28 @@ def spark() -> SparkSession:
     )
 
 
+def delivered(size: str) -> str:
+    """A folder of delivered tables. Tests that need one are skipped if none has been named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
+class Folders(dict):
+    """Data folders by name. The delivered sample is looked for only when a test asks for it."""
+
+    def __missing__(self, name: str) -> str:
+        return delivered({"sample": "sf0.001"}[name])
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The delivered sample tables, small tables full of odd values, and tables without rows."""
     awkward = awkward_rows()
-    return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward, [])),
-    }
+    return Folders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward, [])),
+    )
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -48,7 +61,7 @@ def data_dir(request: pytest.FixtureRequest, folders: dict[str, str]) -> str:
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """Delivered tables that are large enough for sketches and models to have real work."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return delivered("sf0.01")
 
 
 @pytest.fixture

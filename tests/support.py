@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from fevertrace.sources import tables
+from fevertrace.sources.tables import TABLES
 
 # DuckDB's name for each Spark type that the results use.
 SQL_TYPES = {
@@ -32,7 +32,6 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-SOURCES = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
@@ -52,7 +51,7 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     """Make a data folder with the given rows in each named source table."""
     folder.mkdir(exist_ok=True)
     for name, content in rows.items():
-        pq.write_table(arrow_table(SOURCES[name].schema, content), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(TABLES[name].schema, content), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -54,3 +54,12 @@ def test_the_search_report_runs_on_a_delivered_csv_file(run, tmp_path, flags):
     )
     table = run("search-report", tmp_path, tmp_path / "out", *flags).replace(" ", "")
     assert "|post|max_gap|gap|2.0|NULL|" in table
+
+
+def test_an_analysis_reads_a_csv_file_with_its_own_column_names(run, tmp_path):
+    (tmp_path / "cases.txt").write_text("date,region\n2020-3-4,North\n")
+    source = ["--csv", f"patient_info={tmp_path}/cases.txt"]
+    names = ["--column=patient_info.confirmed_date=date", "--column=patient_info.province=region"]
+    assert "|North   |2020-03-04" in run("run", "epidemic_curve", tmp_path, *source, *names)
+    with pytest.raises(SystemExit):
+        run("run", "epidemic_curve", tmp_path, "--column", "patient_info.date=date")

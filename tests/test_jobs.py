@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 
 from fevertrace.jobs import corpus, exports, patients, readings, reports
 from fevertrace.jobs.exports_sql import FORMAT_ROUND_TRIP
-from fevertrace.jobs.patients_sql import PATIENT_UPSERT
+from fevertrace.jobs.patients_sql import PATIENT_HISTORY, PATIENT_UPSERT
 from fevertrace.jobs.reports_sql import OUTBREAK_STUDY_REPORT
 from fevertrace.plans import ratings, searches_sql
 from fevertrace.plans.shared_sql import SEARCHES
@@ -120,6 +120,27 @@ def test_merging_uploads_again_changes_nothing(spark, folders, tmp_path, at_any_
     before = register.read().collect()
     register.merge_uploads(UPLOADS.raw(spark, data_dir))
     assert_rows(register.read(), before)
+    assert spark.read.parquet(str(tmp_path)).count() == len(before)
+
+
+@pytest.mark.parametrize("kind", [patients.PatientRegister, patients.PatientHistory])
+def test_one_uploaded_line_rewrites_one_bucket(spark, folders, tmp_path, kind):
+    stored = kind(spark, str(tmp_path))
+    stored.load_reports(PATIENTS.raw(spark, folders["awkward"]))
+    before = set(tmp_path.glob("**/part-*"))
+    upload = (1, 2, datetime(2020, 9, 1), "p0,,,Elsewhere,,,,,,,,")
+    stored.merge_uploads(frame(spark, UPLOADS.schema, [upload]))
+    changed = before ^ set(tmp_path.glob("**/part-*"))
+    assert len({file.parent.name for file in changed}) == 1 < len(before) / 10
+    assert stored.read().where("province = 'Elsewhere'").count() == 1
+
+
+def test_merging_uploads_again_leaves_the_history_unchanged(spark, folders, tmp_path, as_if_large):
+    data_dir = folders["awkward"]
+    patients.patient_history(spark, data_dir, str(tmp_path))
+    history = patients.PatientHistory(spark, str(tmp_path))
+    history.merge_uploads(UPLOADS.raw(spark, data_dir))
+    assert_matches_sql(history.read(), PATIENT_HISTORY, data_dir)
 
 
 def test_a_second_weather_load_replaces_the_first(spark, tmp_path):
@@ -127,7 +148,8 @@ def test_a_second_weather_load_replaces_the_first(spark, tmp_path):
     march, too_hot = ("w", "North", "2020-3-4", " 30 ", 1), ("w", "North", "2020-3-5", "3.1e1", 1)
     stored.load(weather_rows(spark, march, too_hot, ("w", "North", "2020-04-01", "9", 1)))
     stored.load(weather_rows(spark, march, too_hot))
-    published, quarantine = stored.published.read(), stored.quarantine.read()
+    published, quarantine = map(spark.read.parquet, (stored.published.path, stored.quarantine.path))
+    assert [folder.name for folder in tmp_path.glob("published/[a-z]*")] == ["year_month=2020-03"]
     assert_rows(published.select("weather_date", "max_temp"), [(date(2020, 3, 4), 30.0)])
     assert {file.split("/")[-2] for file in published.inputFiles()} == {"year_month=2020-03"}
     assert_rows(quarantine.select("avg_temp", "status"), [("3.1e1", "out_of_range")])
@@ -146,7 +168,10 @@ def test_a_delivery_adds_changes_and_removes_only_its_own_months(spark, tmp_path
     )
     expected = [("North", "2020-01", 1, 1.0), ("North", "2020-02", 1, 8.0)]
     expected += [("South", "2020-04", 1, 1.0), ("North", "2020-05", 2, 2.0)]
+    january = set(tmp_path.glob("*/year_month=2020-01/part-*"))
     for _ in range(2):
         table.apply(corrections)
-        assert_rows(table.means.read(), expected)
-    assert table.means.manifest().folders["2020-01"].startswith("table_version=1/")
+        means = table.means.read()
+        assert_rows(means, expected)
+        assert_rows(spark.read.parquet(table.means.path).select(means.columns), expected)
+    assert set(tmp_path.glob("*/year_month=2020-01/part-*")) == january != set()

@@ -3,7 +3,7 @@
 import pytest
 
 from fevertrace.jobs import corpus
-from fevertrace.plans import books, cases, searches, studies, transmission
+from fevertrace.plans import books, cases, searches, studies, surveillance, transmission
 from tests.support import assert_matches_sql, assert_rows, sql_beside
 
 
@@ -13,10 +13,13 @@ from tests.support import assert_matches_sql, assert_rows, sql_beside
         books.book_text_profile,
         books.distinctive_words_per_book,
         books.stopword_candidates,
+        books.word_collocations,
         cases.case_weather_exposure,
         corpus.word_frequency_table,
         searches.exact_period_quantiles,
         studies.search_temperature_join,
+        surveillance.reproduction_number,
+        surveillance.search_warning_backtest,
         transmission.serial_intervals,
     ],
 )

@@ -16,14 +16,14 @@ from fevertrace.models.forecast import forecast_cases
 from fevertrace.models.kmeans import cluster_points
 from fevertrace.models.least_squares import fit_plane
 from fevertrace.models.logistic import fit_logistic
-from fevertrace.models.topics import learn_topics
+from fevertrace.models.topics import WORD_PRIOR, learn_topics
 from fevertrace.operators.outliers import clipped_means
 from fevertrace.plans import books, cases, studies, weather
 from fevertrace.plans.books_sql import FOLDED_WORD
 from fevertrace.plans.shared_sql import CASES, READINGS, WORDS, month
 from fevertrace.plans.studies_sql import DAILY_PANEL
 from fevertrace.sources.folders import materialise
-from tests.support import assert_rows, frame, sql_rows
+from tests.support import assert_rows, frame, sql_rows, write_tables
 
 JUNE = date(2020, 6, 1), date(2020, 6, 30)
 
@@ -179,6 +179,16 @@ def test_a_centre_without_points_moves_to_the_farthest_point(spark, monkeypatch)
     assert_settled(cluster_points(points, "x", "y", 4).collect())
 
 
+@pytest.mark.parametrize("faulty", ["1e120", "-1.7e308"])
+def test_one_huge_reading_gets_its_station_a_climate_of_its_own(spark, tmp_path, faulty):
+    levels = {"a": 0, "b": 0.1, "c": 10, "d": 10.1, "e": 20, "f": 20.1, "g": 20}
+    readings = [(name, str(level + day % 2)) for name, level in levels.items() for day in range(30)]
+    rows = [(name, None, None, value, *[None] * 4) for name, value in [*readings, ("g", faulty)]]
+    climates = weather.station_climate_clusters(spark, write_tables(tmp_path, weather=rows))
+    groups = climates.groupBy("climate").agg(F.sort_array(F.collect_list("station"))).collect()
+    assert sorted("".join(stations) for _, stations in groups) == ["ab", "cd", "ef", "g"]
+
+
 def test_clustering_refuses_infinite_points(spark):
     with pytest.raises(ValueError, match="not finite"):
         cluster_points(frame(spark, "x double, y double", [(0, 0), (1, math.inf)]), "x", "y", 4)
@@ -235,7 +245,7 @@ def test_topics_recover_planted_themes(spark):
         (book, f"{themes[book % 3]}-{dice.randrange(12)}") for book in range(18) for _ in range(150)
     )
     rows = frame(spark, "book int, word string, n bigint", [(*key, n) for key, n in counts.items()])
-    topics = learn_topics(rows, "book", 3, n_leading_words=5, n_named_words=30)
+    topics = learn_topics(rows, "book", 3, n_leading_words=5)
     themes_of = defaultdict(set)
     for row in topics.words.collect():
         themes_of[row.topic].add(row.word.split("-")[0])
@@ -245,6 +255,21 @@ def test_topics_recover_planted_themes(spark):
     }
 
 
+def test_a_theme_of_rare_words_leads_its_topic(spark):
+    common = [(book, f"c{word}", 2) for book in range(30) for word in range(4200)]
+    rare = [(book, f"sea{word}", 9) for book in range(30, 36) for word in range(300)]
+    topics = learn_topics(frame(spark, "book int, word string, n bigint", common + rare), "book", 2)
+    (topic,) = {row.topic for row in topics.mixes.where("book >= 30 AND weight > 0.99").collect()}
+    assert [row.word[:3] for row in topics.words.collect() if row.topic == topic] == ["sea"] * 10
+
+
+def test_every_one_of_many_books_counts_in_full(spark, at_any_size):
+    counts = spark.range(3000).selectExpr("id AS book", "'own' || id AS word", "id % 7 + 1 AS n")
+    total = sum(book % 7 + 1 for book in range(3000)) + 3000 * WORD_PRIOR
+    expected = [(0, f"own{book}", (book % 7 + 1 + WORD_PRIOR) / total) for book in range(3000)]
+    assert_rows(learn_topics(counts, "book", 1, n_leading_words=3000, n_passes=2).words, expected)
+
+
 def test_every_book_with_content_gets_a_whole_mix_of_topics(spark, data_dir):
     sql = f"""WITH {WORDS} SELECT book_id, {FOLDED_WORD} AS form FROM words
         WHERE form <> '' AND form NOT IN (SELECT {FOLDED_WORD} FROM stopwords)"""

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from fevertrace.sources.tables import BOOK_LINES, PATIENTS, SEARCHES, STOPWORDS, WEATHER
 from fevertrace.sources.versioned import VersionedTable
-from fevertrace.streaming import backfills, backfills_sql, monitors
+from fevertrace.streaming import backfills, backfills_sql, monitors, replay
 from fevertrace.streaming.replay import Replay, catch_up
 from tests.support import assert_matches_sql
 
@@ -46,7 +46,7 @@ class Rehearsal:
         for record in records:
             record.unlink()
 
-    def assert_result(self, sql, read=lambda spark, path: VersionedTable(spark, path).read()):
+    def assert_result(self, sql, read):
         assert_matches_sql(read(self.spark, self.output), sql, self.data_dir)
 
 
@@ -62,7 +62,7 @@ def rehearsal(spark, folders, tmp_path):
 def test_word_counts_survive_a_crash(spark, rehearsal):
     stop_words = STOPWORDS.raw(spark, rehearsal.data_dir)
     rehearsal.run(lambda lines, to: monitors.track_word_counts(lines, stop_words, to), BOOK_LINES)
-    rehearsal.assert_result(backfills_sql.STREAM_WORD_COUNTS)
+    rehearsal.assert_result(backfills_sql.STREAM_WORD_COUNTS, monitors.read_word_counts)
 
 
 def test_daily_cases_survive_a_crash(rehearsal):
@@ -72,7 +72,7 @@ def test_daily_cases_survive_a_crash(rehearsal):
 
 def test_latest_weather_survives_a_crash(rehearsal):
     rehearsal.run(monitors.track_latest_weather, WEATHER)
-    rehearsal.assert_result(backfills_sql.STREAM_LATEST_WEATHER, without_month)
+    rehearsal.assert_result(backfills_sql.STREAM_LATEST_WEATHER, monitors.read_latest_weather)
 
 
 def test_monthly_correlations_survive_a_crash(rehearsal):
@@ -83,6 +83,7 @@ def test_monthly_correlations_survive_a_crash(rehearsal):
 def test_alerts_are_raised_once_across_a_crash(rehearsal):
     rehearsal.run(monitors.raise_search_alerts, SEARCHES)
     rehearsal.assert_result(backfills_sql.STREAM_SEARCH_ALERTS, monitors.read_search_alerts)
+    assert not (rehearsal.folder / "output/_checkpoint/state").exists()
 
 
 def test_searches_meet_weather_that_arrives_after_a_crash(rehearsal):
@@ -115,3 +116,32 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, folders, tmp_path
     catch_up(stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())))
     assert len(sizes) == 3
     assert sum(sizes) == stored.count()
+
+
+def test_a_large_replay_has_batches_of_bounded_size(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "MAX_BATCH_BYTES", 100)
+    WEATHER.raw(spark, folders["awkward"]).repartition(6).write.parquet(WEATHER.path(str(tmp_path)))
+    numbers = []
+    stream = Replay(spark, str(tmp_path)).stream(WEATHER)
+    catch_up(stream.writeStream.foreachBatch(lambda _, number: numbers.append(number)))
+    assert len(numbers) == 6
+
+
+@pytest.mark.parametrize("table", [BOOK_LINES, WEATHER], ids=lambda table: table.name)
+def test_one_late_row_rewrites_nothing(spark, folders, tmp_path, table):
+    rehearsal = Rehearsal(spark, folders["sample"], tmp_path)
+
+    def stored_files():
+        stream, stop_words = rehearsal.stream(table), STOPWORDS.raw(spark, folders["sample"])
+        if table is WEATHER:
+            catch_up(monitors.track_latest_weather(stream, rehearsal.output))
+        else:
+            catch_up(monitors.track_word_counts(stream, stop_words, rehearsal.output))
+        return set(tmp_path.glob("output/**/part-*"))
+
+    rehearsal.deliver(table, half=0)
+    before = stored_files()
+    late = pq.read_table(table.path(folders["sample"]))[:1]
+    pq.write_table(late, rehearsal.inbox(table) / "late.parquet")
+    after = stored_files()
+    assert before < after and len(after - before) == 1
