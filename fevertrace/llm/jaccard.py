@@ -8,10 +8,13 @@
    the roots whose size ranges fit, and tasks traverse the pairs (``signature_trees``).
 4. A task reports a count and one link per profile, never all pairs. Those give the components.
 
-No link is estimated or skipped. Shingles and sets are told apart by 64-bit hashes.
+In a large block, each tile first meets only a few others. That joins most of a flood of near copies
+into one group, whose tiles then need not meet each other, only the tiles of the rest.
+
+Nothing is estimated. Shingles and sets are told apart by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import groupby, pairwise
 
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fevertrace.functions.generators import fan_out
+from fevertrace.functions.moments import varies
 from fevertrace.llm.arrays import run_offsets
 from fevertrace.llm.columns import unused_name, with_fields
 from fevertrace.llm.shingle_sets import SET_KEY, describe_set, shared_tokens
@@ -35,20 +39,28 @@ THRESHOLD = 0.8
 # Without its last profile, a tile holds fewer shared shingles and fewer profiles than this.
 TILE_SHINGLES = 2**19
 TILE_PROFILES = 2**10
+# How many earlier tiles of its block a tile meets before any groups are known.
+FIRST_REACH = 3
 TILE_PAIR = ("block", "left_tile", "right_tile")
 ROWS_PER_BATCH = 10_000
 
 
 @leaves_only_result
 def similarity_groups(
-    docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    count_links: bool = False,
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id, n_links`` for each row of ``doc_id, text``.
+    """``doc_id, n_shingles, component_id`` for each row of ``doc_id, text``.
 
     Words end at ASCII white space, and A-Z are lower-cased. A text's set is its distinct runs of
     ``width`` words, however long it is; a text with fewer words is one shingle. Two rows link if
-    their intersection is at least ``threshold`` of their union, a tie included. ``n_links`` counts
-    a row's links, and ``component_id`` is the smallest id that it reaches through links.
+    their intersection is at least ``threshold`` of their union, a tie included. ``component_id`` is
+    the smallest id that a row reaches through links.
+
+    ``count_links`` adds each row's exact ``n_links``. For that the different texts of a group must
+    all be compared with each other, which takes time in the square of their number.
 
     A null text or one without words has an empty set and links with nothing. Repeated rows all
     come back, linked with each other. A null id takes part but names a component only if all of
@@ -71,7 +83,7 @@ def similarity_groups(
         .withColumn("profile", F.xxhash64("size", "tokens"))
     )
     grouped = (
-        sets.join(_group_candidates(candidates, exact), list(SET_KEY), "left")
+        sets.join(_group_candidates(candidates, exact, count_links), list(SET_KEY), "left")
         .select(
             *SET_KEY,
             F.coalesce("component_id", "first_id").alias("component_id"),
@@ -79,15 +91,12 @@ def similarity_groups(
         )
         .where(F.col("n_links") > 0)
     )
-    return (
-        Lookup(grouped, SET_KEY)
-        .attach(described.drop("probes"), "left")
-        .select(
-            "doc_id",
-            F.col("size").cast("bigint").alias("n_shingles"),
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-            F.zeroifnull("n_links").alias("n_links"),
-        )
+    found = Lookup(grouped, SET_KEY).attach(described.drop("probes"), "left")
+    return found.select(
+        "doc_id",
+        F.col("size").cast("bigint").alias("n_shingles"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
     )
 
 
@@ -127,14 +136,14 @@ def _reaches(overlap: Column, union: Column, threshold: Fraction) -> Column:
     return overlap * threshold.denominator >= union.cast("bigint") * threshold.numerator
 
 
-def _group_candidates(candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``component_id`` of each set that links to another, and its ``n_links`` to their rows."""
+def _group_candidates(candidates: DataFrame, threshold: Fraction, find_all: bool) -> DataFrame:
+    """The ``component_id`` of each set that links to another, and the ``n_links`` found."""
     profiles = materialise(
         candidates.groupBy("profile", "size", "shared", "tokens", "weights").agg(
             F.sum("n_copies").alias("n_docs")
         )
     )
-    links = materialise(_link_profiles(profiles, threshold))
+    links = _link_profiles(profiles, threshold, find_all)
     counts = links.groupBy("profile").agg(F.sum("n_links").alias("n_outside"))
     components = connected_components(links.select("profile", "anchor")).toDF("profile", "group")
 
@@ -158,17 +167,38 @@ def _group_candidates(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     return Lookup(names, ["group"]).attach(linked).select(*SET_KEY, "component_id", "n_links")
 
 
-def _link_profiles(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+def _link_profiles(profiles: DataFrame, threshold: Fraction, find_all: bool) -> DataFrame:
+    """All links, or all that the components depend on, as ``_join_tiles`` reports them."""
+    members = _block_members(profiles, threshold).withColumn("group", F.lit(None).cast("bigint"))
+    by_size = ["group", "size", "shared", "profile"]
+    if find_all:
+        return _join_tiles(_tile_members(members, by_size), profiles, threshold)
+
+    # A profile is a hash, so in that order every tile is a fair sample of its block.
+    shuffled = _tile_members(members, ["profile"])
+    links = _join_tiles(shuffled, profiles, threshold, FIRST_REACH)
+    spans = shuffled.groupBy("block").agg((F.max("tile") - F.min("tile")).alias("span"))
+    unfinished = spans.where(F.col("span") > FIRST_REACH)
+    if unfinished.isEmpty():
+        return links
+    known = connected_components(links.select("profile", "anchor")).toDF("profile", "group")
+    remaining = Lookup(unfinished, ["block"]).attach(shuffled, "semi").drop("group")
+    regrouped = _tile_members(remaining.join(known, "profile", "left"), by_size)
+    return links.union(_join_tiles(regrouped, profiles, threshold))
+
+
+def _join_tiles(
+    members: DataFrame, profiles: DataFrame, threshold: Fraction, reach: int | None = None
+) -> DataFrame:
     """For each tile pair in which a ``profile`` has links, their number and one ``anchor``."""
-    members = _tile_members(_block_members(profiles, threshold))
     sides = [
         {"tile": F.col("left_tile"), "is_right": False},
         {"tile": F.nullif("right_tile", "left_tile"), "is_right": True},
     ]
-    needed = _tile_pairs(members, threshold).select(*TILE_PAIR, fan_out(sides))
+    needed = _tile_pairs(members, threshold, reach).select(*TILE_PAIR, fan_out(sides))
     spark = profiles.sparkSession
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    return materialise(
         members.select("block", "tile", "profile", "earlier_blocks")
         .join(profiles, "profile")
         .join(needed, ["block", "tile"])
@@ -209,25 +239,36 @@ def _block_members(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _tile_members(members: DataFrame) -> DataFrame:
-    """Cut the blocks into tiles in order of size. A block of any size is spread over tasks."""
+def _tile_members(members: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the blocks into tiles along an order. A block of any size is spread over tasks."""
     load = F.greatest("shared", F.lit(TILE_SHINGLES // TILE_PROFILES))
     loaded = members.withColumn("load", F.least(load, F.lit(TILE_SHINGLES)))
-    placed = running_totals(loaded, ["block", "size", "shared", "profile"], "load")
+    placed = running_totals(loaded, ["block", *order], "load")
     return materialise(placed.withColumn("tile", F.expr(f"before div {TILE_SHINGLES}")))
 
 
-def _tile_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The top of the traversal: the pairs of a block's roots whose size ranges allow a link."""
-    roots = members.groupBy("block", "tile").agg(F.min("size"), F.max("shared"))
-    left = roots.toDF("block", "left_tile", "left_size", "left_shared")
-    right = roots.toDF("block", "right_tile", "right_size", "right_shared")
-    first_tile = F.min("right_tile").over(Window.partitionBy("block"))
+def _tile_pairs(members: DataFrame, threshold: Fraction, reach: int | None) -> DataFrame:
+    """The top of the traversal: the pairs of a block's roots whose size ranges allow a link.
+
+    A tile meets itself and those before it, up to ``reach`` of them. Tiles that hold just one known
+    group follow each other, and meet only those before the first of them.
+    """
+    is_one_group = (F.count("group") == F.count("*")) & ~varies(F.col("group"))
+    roots = members.groupBy("block", "tile").agg(
+        F.min("size"), F.max("shared"), F.when(is_one_group, F.min("group"))
+    )
+    left = roots.toDF("block", "left_tile", "left_size", "left_shared", "left_group")
+    right = roots.toDF("block", "right_tile", "right_size", "right_shared", "right_group")
+    tile = F.col("right_tile")
+    first = F.greatest(F.min(tile).over(Window.partitionBy("block")), tile - F.lit(reach))
+    before_group = F.min(tile).over(Window.partitionBy("block", "right_group")) - 1
+    last = F.when(F.isnull("right_group"), tile).otherwise(before_group)
     overlap = F.least("left_shared", "right_shared")
     union = F.greatest("left_size", overlap) + F.greatest("right_size", overlap) - overlap
     return (
-        right.withColumn("first_tile", first_tile)
-        .withColumn("left_tile", F.explode(F.sequence("first_tile", "right_tile")))
+        right.withColumns({"first": first, "last": last})
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("left_tile", F.explode(F.sequence("first", "last")))
         .join(left, ["block", "left_tile"])
         .where(_reaches(overlap, union, threshold))
     )

@@ -107,5 +107,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, at a Jaccard similarity of 0.8 on five words."""
+    """Each document's group of near copies, at a Jaccard similarity of 0.8 on five words."""
     return similarity_groups(read_table(spark, data_dir, "documents"))
+
+
+def near_copy_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``near_copy_groups``, with the number of documents that each is directly similar to."""
+    return similarity_groups(read_table(spark, data_dir, "documents"), count_links=True)

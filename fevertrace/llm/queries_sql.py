@@ -33,7 +33,7 @@ SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(it
 FROM texts LEFT JOIN totals USING (doc_id)
 """
 
-NEAR_COPY_GROUPS = f"""
+NEAR_COPY_LINK_COUNTS = f"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, {_SPACED_WORDS} AS words, least(len(words), 5) AS n FROM documents),
 sets AS (
@@ -56,3 +56,5 @@ SELECT doc_id, len(shingles) AS n_shingles,
     (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
 FROM sets
 """
+
+NEAR_COPY_GROUPS = f"SELECT * EXCLUDE (n_links) FROM ({NEAR_COPY_LINK_COUNTS})"

@@ -58,37 +58,50 @@ def tangled_corpus(seed):
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55)])
 def test_groups_and_link_counts_equal_brute_force(spark, width, percent):
     rows = tangled_corpus(1)
-    found = similarity_groups(documents(spark, rows), width, percent / 100)
+    found = similarity_groups(documents(spark, rows), width, percent / 100, count_links=True)
     assert bag(found) == bag(brute_force(rows, width, percent))
 
 
-def test_hot_shingles_and_blocks_of_many_tiles_lose_nothing(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(jaccard, "TILE_PROFILES", 8)
+@pytest.mark.parametrize("n_columns", [3, 4], ids=["groups", "counts"])
+def test_hot_shingles_and_large_blocks_lose_nothing(spark, as_if_large, monkeypatch, n_columns):
+    monkeypatch.setattr(jaccard, "TILE_PROFILES", 4)
+    monkeypatch.setattr(jaccard, "FIRST_REACH", 1)
     monkeypatch.setattr(jaccard, "ROWS_PER_BATCH", 20)
     monkeypatch.setattr(shingle_sets, "PROBE_INTERVAL", 4)
     monkeypatch.setattr(shingle_sets, "MIN_HOT_PROBES", 12)
     monkeypatch.setattr(shingle_sets, "POSTINGS_PER_STEP", 50)
     monkeypatch.setattr(signature_trees, "WORDS_PER_BATCH", 4)
     rows = tangled_corpus(2)
-    assert bag(similarity_groups(documents(spark, rows))) == bag(brute_force(rows))
+    found = similarity_groups(documents(spark, rows), count_links=n_columns == 4)
+    assert bag(found) == bag(row[:n_columns] for row in brute_force(rows))
+
+
+def test_the_work_on_a_flood_of_edited_copies_grows_with_their_number(spark, monkeypatch):
+    n_pairs = []
+
+    def counting(*arguments, tile_pairs=jaccard._tile_pairs):
+        n_pairs.append((pairs := tile_pairs(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "TILE_PROFILES", 2)
+    monkeypatch.setattr(jaccard, "_tile_pairs", counting)
+    page = words("page", 600)
+    flood = texts(spark, [" ".join(page[:gap] + page[gap + 1 :]) for gap in range(600)])
+    assert bag(similarity_groups(flood).select("component_id")) == {(0,): 600}
+    assert len(n_pairs) == 2 and sum(n_pairs) < 10 * 600 < 300**2 / 2
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     # Sets of 100, 80 and 79 shingles, and a second 100 with 79 only.
     contents = [prose(1, 104), prose(1, 84), prose(1, 83), prose(2, 104), prose(2, 83)]
-    assert in_order(similarity_groups(texts(spark, contents)), "component_id", "n_links") == [
-        (0, 1),
-        (0, 2),
-        (0, 1),
-        (3, 0),
-        (4, 0),
-    ]
+    found = similarity_groups(texts(spark, contents), count_links=True)
+    assert in_order(found, "component_id", "n_links") == [(0, 1), (0, 2), (0, 1), (3, 0), (4, 0)]
 
 
 def test_a_flood_of_stamped_copies_is_one_profile(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "link_tiles", None)
     flood = texts(spark, [f"{prose('page', 60)} stamp{i // 2}" for i in range(3000)])
-    assert bag(similarity_groups(flood).drop("doc_id")) == {(57, 0, 2999): 3000}
+    assert bag(similarity_groups(flood, count_links=True).drop("doc_id")) == {(57, 0, 2999): 3000}
 
 
 def test_the_traversal_does_not_open_unrelated_nodes(monkeypatch):
@@ -102,14 +115,14 @@ def test_the_traversal_does_not_open_unrelated_nodes(monkeypatch):
     alike = {"weights": [20], "size": 21, "shared": 20, "is_right": False}
     sets = [{"tokens": [i % 128], "earlier_blocks": [i], **alike} for i in range(256)]
     one, other = signature_trees.link_tiles(pa.RecordBatch.from_pylist(sets), Fraction(4, 5))
-    assert sorted(zip(one, other, strict=True)) == [(i, i + 128) for i in range(128)]
+    assert sorted(map(sorted, zip(one, other, strict=True))) == [[i, i + 128] for i in range(128)]
     assert sum(tested) < 256 * 255 / 2 / 20
 
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*ODD_ROWS, (5, prose("long", 59_000)), (950, prose("unnamed", 31)), (951, "WORD")]
     docs = with_clashes(documents(spark, rows), "fingerprint", "component_id", "n_links")
-    assert bag(similarity_groups(docs)) == bag(brute_force(rows))
+    assert bag(similarity_groups(docs, count_links=True)) == bag(brute_force(rows))
     kept = drop_near_duplicates(docs)
     assert_filters(kept, docs)
     assert in_order(kept, "doc_id") == [None, 5, *range(900, 906), 907, 908, 909, 909, 950]

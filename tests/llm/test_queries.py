@@ -19,7 +19,9 @@ def docs(spark, larger_dir):
     return queries.read_table(spark, larger_dir, "documents")
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.near_copy_groups])
+@pytest.mark.parametrize(
+    "query", [queries.benchmark_overlap, queries.near_copy_groups, queries.near_copy_link_counts]
+)
 def test_result_equals_sql(spark, larger_dir, query):
     assert_matches_sql(query(spark, larger_dir), sql_beside(query), larger_dir)
 
