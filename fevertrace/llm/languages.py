@@ -141,7 +141,12 @@ def keep_languages(
     languages: Collection[str] | None = None,
     min_score: float = 0.25,
 ) -> DataFrame:
-    """The documents that reach ``min_score`` in one of the languages, or in any learned one."""
+    """The documents that reach ``min_score`` in one of the languages, or in any learned one.
+
+    A model that has learned nothing can only reject the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(_readable_text().isNotNull())
     wanted = list(model.languages if languages is None else languages)
     is_wanted = let(
         _prediction(docs, model),

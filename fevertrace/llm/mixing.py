@@ -104,7 +104,8 @@ def mix_documents(docs: DataFrame, weights: Weights, **settings: float) -> DataF
     The one document of a source in which its target ends counts if at least half of it is taken.
     """
     key, counts = unused_name(), unused_name()
-    usage = plan_mixture(docs, weights, **settings).usage()
+    mixture = plan_mixture(docs, weights, **settings)
+    usage = mixture.usage()
     n_uses = F.zeroifnull(F.round(F.try_divide("taken", "size"))).cast("int")
     # Repeated rows cannot be told apart, so one of them will stand in for each use of any.
     outcomes = usage.groupBy(F.col("identity").alias(key)).agg(
@@ -116,7 +117,8 @@ def mix_documents(docs: DataFrame, weights: Weights, **settings: float) -> DataF
         [key],
         statistics=[F.count_if(is_repeated).alias("n_repeated")],
     )
-    marked = changed.attach(docs.withColumn(key, _identity()), "left")
+    same_keys = mixture.documents.withColumnRenamed("identity", key)
+    marked = changed.attach(docs.withColumn(key, _identity()), "left", same_keys)
     single = marked.where(F.isnull(counts) | ~is_repeated)
     mixed = _repeat(single, F.coalesce(F.col(counts).n_uses, F.lit(1)))
     if changed.summary.n_repeated:

@@ -258,8 +258,8 @@ def _write_email(value: Column, symbols: Column) -> Column:
     return _refill(value, "[0-9A-Za-z](?=.*@)", characters)
 
 
-def _alone(number: str) -> str:
-    return f"(?=[0-9(+]){_BEFORE}(?:{number}){_AFTER}"
+def _alone(number: str, or_before: str = "(?!)") -> str:
+    return f"(?=[0-9(+]){_BEFORE}(?:{number})(?:{_AFTER}|(?={or_before}))"
 
 
 # Where two formats match at one place, the earlier wins. No pattern tells one digit or letter from
@@ -277,11 +277,16 @@ FORMATS = {
     ),
     "ssn": Format(_alone("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _read_ssn, _write_ssn),
     "date": Format(
-        _alone(r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?:\.[0-9]{2}\.|/[0-9]{2}/)[0-9]{4}"),
+        _alone(
+            r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?:\.[0-9]{2}\.|/[0-9]{2}/)[0-9]{4}",
+            or_before="T[0-9]{2}:",
+        ),
         _read_date,
         _write_date,
     ),
-    "ipv4": Format(_alone(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _read_ipv4, _write_ipv4),
+    "ipv4": Format(
+        _alone(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", or_before="/"), _read_ipv4, _write_ipv4
+    ),
     "phone": Format(
         _alone(
             r"(?:\+?[0-9][ .-]|\+[0-9])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}"

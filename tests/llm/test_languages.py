@@ -119,3 +119,4 @@ def test_empty_tables(spark, model):
     assert identify_languages(texts(spark, []), model).collect() == []
     untaught = fit_language_filter(texts(spark, []))
     assert in_order(identify_languages(texts(spark, ["abc"]), untaught), "lang_pred") == ["und"]
+    assert in_order(keep_languages(texts(spark, ["abc", "12", None]), untaught), "text") == ["abc"]

@@ -112,6 +112,12 @@ def test_a_value_keeps_its_pseudonym_in_any_document_and_layout(spark):
     assert pseudonyms_of(spark, cards[:1], "another made-up key") != found[:1]
 
 
+def test_time_stamps_and_networks_are_no_hiding_place(spark):
+    bare = pseudonyms_of(spark, ["2020-03-04", "10.20.30.40"])
+    found = pseudonyms_of(spark, ["2020-03-04T10:30", "10.20.30.40/24"])
+    assert found == [f"{bare[0]}T10:30", f"{bare[1]}/24"]
+
+
 def test_invalid_values_and_other_kinds_are_left_alone(spark):
     found = in_order(pseudonymise(texts(spark, INVALID), KEY), "text", "n_replaced")
     assert found == [(value, 0) for value in INVALID]
