@@ -1,6 +1,9 @@
 """From raw documents to training shards in five stages, each stored before the next reads it.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+
+Every stage reads texts of any length whole, passes extra columns on unchanged, and turns an empty
+table into an empty one. Only the last adds columns, which replace any of the same names.
 """
 
 import argparse
@@ -20,27 +23,42 @@ from fevertrace.sources.folders import new_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents that are written in none of them."""
+    """Learn the labelled languages, and drop the documents that are written in none of them.
+
+    Null and empty texts go too. A null ``lang`` only keeps a document out of the learning.
+    """
     return keep_languages(docs, fit_language_filter(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null ids come last, and one of several repeated rows stays. Texts without words match nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have at least a twentieth of their words from the benchmark."""
+    """Drop the documents that have at least a twentieth of their words from the benchmark.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents, up to three times, to reach its weight."""
+    """Thin out or repeat each source's documents, up to three times, to reach its weight.
+
+    Null is a source of its own. Texts without words go, and repeated rows count separately.
+    """
     return mix_documents(docs, rotating_weights)
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row a shard and a slot, with the repeats of a text together."""
+    """Give each row a shard and a slot, with the repeats of a text together.
+
+    Null texts are one group, and a text too long for any shard gets one to itself.
+    """
     return assign_shards(docs, n_shards=N_SHARDS)
 
 
