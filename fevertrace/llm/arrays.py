@@ -25,9 +25,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def owners_of(lengths: np.ndarray) -> np.ndarray:
+def owners_of(lengths: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """For each value, the number of the list that it is in."""
-    return np.repeat(np.arange(len(lengths)), lengths)
+    return np.repeat(np.arange(len(lengths), dtype=dtype), lengths)
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:

@@ -22,7 +22,6 @@ from fevertrace.llm.arrays import (
     offsets_of,
     opens_run,
     owners_of,
-    ranges,
     run_offsets,
     scramble,
     to_lists,
@@ -31,8 +30,10 @@ from fevertrace.llm.columns import broadcast, per_text, text_chunks
 from fevertrace.llm.words import BETWEEN_SPACES, Words, shingles
 
 SET_KEY = ("fingerprint", "size")
-# A task holds about this many (set, shingle) pairs at a time, when sending and when receiving.
-POSTINGS_PER_STEP = 2**21
+# A posting is a (set, shingle) pair. A task holds at most about a bucket's worth at a time.
+POSTINGS_PER_BUCKET = 2**21
+# A task sends its postings as soon as it has this many for each bucket.
+POSTINGS_PER_PARCEL = 2**12
 # A task remembers this many of the sets that it has sent, and does not send their copies.
 REMEMBERED_SETS = 2**18
 # One posting in so many is a probe. Probes only tell which shingles are hot, which decides where
@@ -73,17 +74,15 @@ class Sets:
         columns = zip(*(vars(part).values() for part in parts), strict=True)
         return cls(*map(np.concatenate, columns))
 
-    def take(self, rows: np.ndarray) -> "Sets":
+    def where(self, is_kept: np.ndarray) -> "Sets":
         """Some of the sets."""
-        postings = ranges(offsets_of(self.lengths)[rows], self.lengths[rows])
-        return Sets(
-            self.fingerprints[rows], self.sizes[rows], self.lengths[rows], self.shingles[postings]
-        )
+        kept = self.shingles[np.repeat(is_kept, self.lengths)]
+        return Sets(self.fingerprints[is_kept], self.sizes[is_kept], self.lengths[is_kept], kept)
 
     def parcels(self, buckets: np.ndarray) -> pa.RecordBatch:
         """One row per bucket, packing the shingles that go there behind the keys of their sets."""
         order = np.argsort(buckets, kind="stable")
-        buckets, owners = buckets[order], owners_of(self.lengths).astype(np.int32)[order]
+        buckets, owners = buckets[order], owners_of(self.lengths, np.int32)[order]
         runs = run_offsets(buckets, owners)
         sets, parcels = owners[runs[:-1]], run_offsets(buckets[runs[:-1]])
         return pa.record_batch(
@@ -137,15 +136,16 @@ def shared_tokens(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     totals = sets.agg(F.sum("size"), F.sum(F.size("probes"))).first()
     n_postings, n_probes = (total or 0 for total in totals)
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(math.ceil(n_postings / POSTINGS_PER_STEP), n_partitions)
+    n_buckets = max(math.ceil(n_postings / POSTINGS_PER_BUCKET), n_partitions)
+    step_size = min(n_buckets * POSTINGS_PER_PARCEL, POSTINGS_PER_BUCKET)
     hot = broadcast(spark, _find_hot_shingles(sets, n_probes))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in _new_sets(batches, width):
+        for step in _new_sets(batches, width, step_size):
             yield step.parcels(_buckets(step, hot.value, n_buckets))
 
     def receive(parcels: pa.Table) -> pa.Table:
-        return _tokens(Sets.of_parcels(parcels), hot.value)
+        return _tokens(_without_copies(Sets.of_parcels(parcels)), hot.value)
 
     in_order = F.sort_array(F.collect_list(F.struct("n_sets", "token", "weight")))
     return (
@@ -172,21 +172,19 @@ def _find_hot_shingles(sets: DataFrame, n_probes: int) -> HotShingles:
     return HotShingles(hashes[order], hot["count"].to_numpy()[order] * PROBE_INTERVAL)
 
 
-def _new_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Sets]:
+def _new_sets(batches: Iterator[pa.RecordBatch], width: int, step_size: int) -> Iterator[Sets]:
     """The non-empty sets of a task's texts, a step at a time, without recent copies."""
     seen, waiting, n_waiting = set(), [], 0
     for texts in (chunk for batch in batches for chunk in text_chunks(batch.column(0))):
-        sets, new = Sets.of_texts(texts, width), []
+        sets, is_new = Sets.of_texts(texts, width), []
         if len(seen) > REMEMBERED_SETS:
             seen.clear()
-        keys = zip(sets.fingerprints.tolist(), sets.sizes.tolist(), strict=True)
-        for row, key in enumerate(keys):
-            if key not in seen:
-                seen.add(key)
-                new.append(row)
-        waiting.append(sets.take(np.array(new, np.int64)))
+        for key in zip(sets.fingerprints.tolist(), sets.sizes.tolist(), strict=True):
+            is_new.append(key not in seen)
+            seen.add(key)
+        waiting.append(sets.where(np.array(is_new)))
         n_waiting += len(waiting[-1].shingles)
-        if n_waiting >= POSTINGS_PER_STEP:
+        if n_waiting >= step_size:
             yield Sets.concatenate(waiting)
             waiting, n_waiting = [], 0
     if n_waiting:
@@ -200,16 +198,26 @@ def _buckets(sets: Sets, hot: HotShingles, n_buckets: int) -> np.ndarray:
     return (keys % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
 
 
-def _tokens(sets: Sets, hot: HotShingles) -> pa.Table:
-    """The tokens of one bucket. Not all sets of a hot shingle are here, so it is its own token."""
-    by_key = np.lexsort((sets.sizes, sets.fingerprints))
-    sets = sets.take(by_key[opens_run(sets.fingerprints[by_key], sets.sizes[by_key])])
-    order = np.argsort(sets.shingles)
-    hashes, owners = sets.shingles[order], owners_of(sets.lengths).astype(np.int32)[order]
+def _without_copies(sets: Sets) -> Sets:
+    by_key, is_first = np.lexsort((sets.sizes, sets.fingerprints)), np.empty(len(sets.sizes), bool)
+    is_first[by_key] = opens_run(sets.fingerprints[by_key], sets.sizes[by_key])
+    return sets.where(is_first)
+
 
+def _shared_postings(sets: Sets, hot: HotShingles) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted shingles that are hot or in several sets, and the number of each one's set."""
+    order = np.argsort(sets.shingles)
+    hashes = sets.shingles[order]
     is_first = opens_run(hashes)
-    is_alone = is_first & np.append(is_first[1:], True) & (hot.estimate(hashes) == 0)
-    hashes, owners = hashes[~is_alone], owners[~is_alone]
+    is_shared = ~(is_first & np.append(is_first[1:], True))
+    places = np.minimum(np.searchsorted(hashes, hot.shingles), len(hashes) - 1)
+    is_shared[places[hashes[places] == hot.shingles]] = True
+    return hashes[is_shared], owners_of(sets.lengths, np.int32)[order[is_shared]]
+
+
+def _tokens(sets: Sets, hot: HotShingles) -> pa.Table:
+    """The tokens of one bucket. Not all sets of a hot shingle are here, so it is its own token."""
+    hashes, owners = _shared_postings(sets, hot)
     runs = run_offsets(hashes)
     distinct, n_holders = hashes[runs[:-1]], np.diff(runs)
     holders = list_sums(scramble(sets.fingerprints + sets.sizes.astype(np.uint64))[owners], runs)

@@ -69,7 +69,7 @@ def test_hot_shingles_and_large_blocks_lose_nothing(spark, as_if_large, monkeypa
     monkeypatch.setattr(jaccard, "ROWS_PER_BATCH", 20)
     monkeypatch.setattr(shingle_sets, "PROBE_INTERVAL", 4)
     monkeypatch.setattr(shingle_sets, "MIN_HOT_PROBES", 12)
-    monkeypatch.setattr(shingle_sets, "POSTINGS_PER_STEP", 50)
+    monkeypatch.setattr(shingle_sets, "POSTINGS_PER_BUCKET", 50)
     monkeypatch.setattr(signature_trees, "WORDS_PER_BATCH", 4)
     rows = tangled_corpus(2)
     found = similarity_groups(documents(spark, rows), count_links=n_columns == 4)
