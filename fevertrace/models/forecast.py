@@ -21,6 +21,7 @@ from fevertrace.sources.folders import materialise
 HORIZON_DAYS = 7
 # No feature looks further back than this.
 MEMORY_DAYS = 28
+# Of the powers of ten, this gave the least error on April and May when trained on the days before.
 PENALTY = 0.01
 # Added to both sides of a ratio, so that changes between small numbers count for little.
 NATIONAL_CASES_PRIOR = 10
