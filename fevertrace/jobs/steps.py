@@ -7,7 +7,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from fevertrace.sources.folders import exists, publishing
+from fevertrace.sources.folders import exists, interim_scope, publishing
 
 Item = TypeVar("Item")
 
@@ -23,5 +23,5 @@ def run_together(spark: SparkSession, step: Callable[[Item], None], items: Itera
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> None:
     """Write a Parquet folder unless an earlier run has. A half-written one is never left there."""
     if not exists(spark, path):
-        with publishing(spark, path) as draft:
+        with interim_scope(), publishing(spark, path) as draft:
             build().write.parquet(draft)

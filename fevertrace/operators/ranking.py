@@ -73,7 +73,7 @@ def running_totals(rows: DataFrame, order: Order, amount: str) -> DataFrame:
 
 
 def _total_before_range(ranges: DataFrame, total: Column) -> Column:
-    """The sum of the totals of all earlier ranges. One number per range reaches the driver."""
+    """The sum of the totals of all earlier ranges. One number per range is collected."""
     totals = dict(ranges.groupBy("_range").agg(F.zeroifnull(total)).collect())
     earlier = (totals.get(index, 0) for index in range(max(totals, default=0)))
     return F.lit(list(accumulate(earlier, initial=0)))[F.col("_range")]

@@ -12,18 +12,22 @@ from fevertrace.plans.definitions import FOCUS_TERM, is_high
 from fevertrace.sources.tables import SEARCHES, TERMS, Data, parse_columns
 
 
-def _volumes(spark: SparkSession, data_dir: Data) -> DataFrame:
-    return parse_columns(SEARCHES.stored(spark, data_dir), TERMS, "double")
+def _volumes(spark: SparkSession, data_dir: Data, *high: str) -> DataFrame:
+    """The rows that are high in the given terms. Only they have their other volumes parsed."""
+    rows = SEARCHES.stored(spark, data_dir)
+    for term in high:
+        rows = parse_columns(rows, [term], "double").where(is_high(term))
+    return parse_columns(rows, [term for term in TERMS if term not in high], "double")
 
 
 def high_cold_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The rows with high cold searches."""
-    return _volumes(spark, data_dir).where(is_high("cold"))
+    return _volumes(spark, data_dir, "cold")
 
 
 def high_cold_and_flu_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The rows where cold and flu searches are high together, as in an ordinary bad winter."""
-    return _volumes(spark, data_dir).where(is_high("cold") & is_high("flu"))
+    return _volumes(spark, data_dir, "cold", "flu")
 
 
 def cohort_union(spark: SparkSession, data_dir: Data) -> DataFrame:
@@ -34,7 +38,7 @@ def cohort_union(spark: SparkSession, data_dir: Data) -> DataFrame:
 
 def cohort_intersection(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The distinct rows that are high in both cold and coronavirus searches."""
-    return high_cold_rows(spark, data_dir).where(is_high(FOCUS_TERM)).distinct()
+    return _volumes(spark, data_dir, "cold", FOCUS_TERM).distinct()
 
 
 def cohort_difference(spark: SparkSession, data_dir: Data) -> DataFrame:

@@ -28,7 +28,7 @@ def _per_person(spark: SparkSession, data_dir: Data, **columns: Column) -> DataF
 
 def stored_ratings(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The ratings with the types that their Parquet files hold."""
-    return spark.read.parquet(RATINGS.path(data_dir))
+    return RATINGS.source(spark, data_dir).read(spark)
 
 
 def summary_stats(spark: SparkSession, data_dir: Data) -> DataFrame:

@@ -4,12 +4,15 @@ No writer replaces anything: an output folder that exists already is an error.
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fevertrace.functions.generators import once
+from fevertrace.sources.folders import file_stamp
 
 # RFC 4180: quotes are doubled rather than escaped with a backslash, and padding is data.
 CSV_DIALECT = {
@@ -85,6 +88,21 @@ def read_lines(spark: SparkSession, path: str, column: str = "value") -> DataFra
     return spark.read.text(path).toDF(column)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet with the types that the files hold.
+
+    Finding those takes a job, which counts for a table of one file, so its schema is remembered.
+    """
+    stamp = file_stamp(spark, path)
+    reader = spark.read if stamp is None else spark.read.schema(_schema_of(spark, path, stamp))
+    return reader.parquet(path)
+
+
+@lru_cache
+def _schema_of(spark: SparkSession, path: str, _stamp: tuple[int, int]) -> StructType:
+    return spark.read.parquet(path).schema
+
+
 def store_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet folder and return the stored table, with the types that the files hold."""
     rows.write.parquet(path)

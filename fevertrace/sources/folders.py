@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import wraps
 
 from py4j.java_gateway import JavaObject
@@ -57,18 +57,22 @@ def materialise_and_measure(rows: DataFrame, *statistics: Column) -> tuple[DataF
     return stored, Row(**observation.get)
 
 
+@contextmanager
+def interim_scope() -> Iterator[None]:
+    """Delete, at the end of the ``with`` block, whatever was materialised inside it."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
 def leaves_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Store what a function returns, and delete whatever it materialised on the way."""
 
     @wraps(compute)
     def compute_and_clean_up(*arguments: object, **settings: object) -> DataFrame:
-        with ExitStack() as clean_up:
-            outer = _clean_up.set(clean_up)
-            try:
-                result = compute(*arguments, **settings)
-            finally:
-                _clean_up.reset(outer)
-            return materialise(result)
+        outside = copy_context()
+        with interim_scope():
+            return outside.run(materialise, compute(*arguments, **settings))
 
     return compute_and_clean_up
 
@@ -119,6 +123,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The time of a file's last change and its size; None if the path is not a file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.isFile(location):
+        return None
+    status = file_system.getFileStatus(location)
+    return status.getModificationTime(), status.getLen()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, location = _locate(spark, path)
@@ -172,5 +185,5 @@ def delete_own(spark: SparkSession, path: str) -> None:
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path, for which PySpark has no Python interface."""
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location

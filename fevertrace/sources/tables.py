@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fevertrace.functions.generators import once
 from fevertrace.functions.parsing import finite, parse_date, parse_number, quoted
-from fevertrace.sources.files import read_csv
+from fevertrace.sources.files import read_csv, read_parquet
 from fevertrace.sources.folders import exists, size_in_bytes
 
 ARRIVAL = "reported_at"
@@ -34,7 +34,7 @@ class Source:
         """All columns, under the names and with the types that the files have."""
         if self.file_format == "csv":
             return read_csv(spark, self.path, line_breaks=self.line_breaks)
-        return spark.read.parquet(self.path)
+        return read_parquet(spark, self.path)
 
 
 # What an analysis reads: a data folder, or a source for each table that it needs, by table name.

@@ -173,11 +173,11 @@ class VersionedTable:
     def _commit(
         self, base: Manifest, rows: DataFrame, replaced: Collection[str] | None
     ) -> Manifest:
+        if foreign := set(self._entries_in(self.path)) - base.entries.keys():
+            raise FileExistsError(f"{self.path} holds {min(foreign)}, which another writer made")
         with folders.publishing(self.spark, self._version(base.version + 1)) as draft:
             rows.write.parquet(f"{draft}/new", partitionBy=self.partition_by)
             added = dict.fromkeys(self._entries_in(f"{draft}/new"), THIS_RUN)
-            if foreign := set(self._entries_in(self.path)) & added.keys() - base.entries.keys():
-                raise FileExistsError(f"{self.path} has folders of another writer: {foreign}")
             retired = {*_within(base.entries, replaced), *(added.keys() & base.entries.keys())}
             kept = {name: run for name, run in base.entries.items() if name not in retired}
             manifest = replace(

@@ -3,6 +3,7 @@
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from fevertrace.sources import files, folders, versioned
 from fevertrace.sources.versioned import VersionedTable
 from tests.awkward import ODD_TEXT
-from tests.support import assert_rows, frame
+from tests.support import arrow_table, assert_rows, frame
 
 
 def test_hand_entered_rows_get_their_types_from_the_values(spark):
@@ -40,6 +41,12 @@ def test_csv_is_text_unless_a_schema_is_given(spark, tmp_path):
     assert_rows(files.read_csv(spark, str(tmp_path), "day date, n int"), [(date(2020, 3, 4), 7)])
 
 
+def test_a_rewritten_parquet_file_is_read_with_its_new_schema(spark, tmp_path):
+    for name in ("old", "newer"):
+        pq.write_table(arrow_table(f"{name} int", [(1,)]), tmp_path / "one.parquet")
+        assert files.read_parquet(spark, f"{tmp_path}/one.parquet").columns == [name]
+
+
 def test_text_files_keep_blank_lines_and_a_leading_zero_width_no_break_space(spark, tmp_path):
     lines = [(files.BYTE_ORDER_MARK + "ka",)] * 20 + [("",), ("  in ",)]
     files.write_lines(frame(spark, "line string", lines), "line", f"{tmp_path}/out")
@@ -203,6 +210,13 @@ def test_small_changes_wait_beside_the_table_until_they_add_up(spark, tmp_path,
     assert_rows(as_others_read_it(table).groupBy("n").count(), [(2, 4999), (32, 1)])
 
 
+def test_a_table_is_not_started_among_other_files(spark, tmp_path):
+    (tmp_path / "precious").touch()
+    with pytest.raises(FileExistsError, match="precious"):
+        VersionedTable(spark, str(tmp_path)).replace(counts(spark, ("01", 1)))
+    assert [path.name for path in tmp_path.iterdir()] == ["precious"]
+
+
 def test_reading_a_table_that_was_never_stored_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, f"{tmp_path}/none").read()
