@@ -1,7 +1,7 @@
 """Benchmark decontamination: find test passages in training documents, and take them out.
 
 The benchmark's word windows are broadcast as a hash set. Every window of every document is looked
-up in it, and each hit is verified by comparing the words themselves. Documents are never shuffled.
+up in it, and each hit is verified by comparing the words themselves, in one pass without a shuffle.
 
 A word is a run of letters, digits and non-ASCII characters, with A-Z lower-cased. An item gives a
 window for each ``width`` consecutive words; a shorter item is one window, an empty one none.
@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from fevertrace.llm.arrays import offsets_of, owners_of, ranges, to_lists
 from fevertrace.llm.columns import BYTES_PER_ROW, broadcast, per_text, unpack, unused_name
 from fevertrace.llm.words import WITHOUT_PUNCTUATION, Words, shingles, window_hashes
+from fevertrace.operators.joins import Lookup
 from fevertrace.operators.ranking import running_totals
+from fevertrace.operators.reshape import stack
 from fevertrace.sources.folders import materialise
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
-# The hash set of this much benchmark text takes about ten times as much memory.
-MAX_PART_BYTES = 8 * 2**20
+# The hash set of this much benchmark text takes about six times as much memory.
+MAX_PART_BYTES = 32 * 2**20
 FLAGS_PER_WINDOW = 16
 SPAN = "struct<first_word: bigint, end_word: bigint, first_byte: int, end_byte: int>"
 HITS = f"n_words bigint, items array<string>, spans array<{SPAN}>"
@@ -49,7 +51,7 @@ def find_contamination(
     is not listed. An empty benchmark contaminates nothing, and no documents give no rows.
 
     A benchmark of over ``max_part_bytes`` is broadcast in parts, at the cost of one pass over the
-    documents for each. The result is the same.
+    documents for each and a join with their hits. The result is the same.
     """
     return unpack(*_scan(docs, benchmark, width, min_hit_percent, max_part_bytes))
 
@@ -81,13 +83,17 @@ def _scan(
     max_part_bytes: int = MAX_PART_BYTES,
 ) -> tuple[DataFrame, str]:
     """The documents with their findings in one more column, and the name of that column."""
-    name, further = unused_name(), unused_name()
+    name, key, further = unused_name(), unused_name(), unused_name()
     hits = F.col(name)
-    first_part, *other_parts = _parts(benchmark, max_part_bytes)
-    scanned = docs.withColumn(name, _hits(first_part, width))
-    for part in other_parts:
-        both = materialise(scanned).withColumn(further, _hits(part, width))
-        scanned = both.withColumn(name, _unite(hits, F.col(further))).drop(further)
+    *other_parts, last_part = _parts(benchmark, max_part_bytes)
+    if other_parts:
+        keyed = docs.withColumn(key, F.sha2("text", 256))
+        earlier = _hits_by_text(keyed.select(key, "text"), other_parts, width).toDF(key, further)
+        docs = Lookup(earlier, [key]).attach(keyed, "left")
+    scanned = docs.withColumn(name, _hits(last_part, width))
+    if other_parts:
+        united = F.when(F.isnull(further), hits).otherwise(_unite(hits, F.col(further)))
+        scanned = scanned.withColumn(name, united).drop(key, further)
 
     n_hit = F.aggregate(
         hits.spans, F.lit(0).cast("bigint"), lambda n, span: n + span.end_word - span.first_word
@@ -124,6 +130,15 @@ def _hits(part: DataFrame, width: int) -> Column:
     return per_text(lambda texts: windows.value.scan(texts), HITS, "text")
 
 
+def _hits_by_text(texts: DataFrame, parts: list[DataFrame], width: int) -> DataFrame:
+    """For the key of each text that has hits, its items and spans from all the parts."""
+    keyed = texts.toDF("key", "text")
+    scans = (keyed.select("key", _hits(part, width).alias("hits")) for part in parts)
+    found = stack(materialise(scan.where(F.size("hits.spans") > 0).distinct()) for scan in scans)
+    lists = [F.flatten(F.collect_list(f"hits.{name}")).alias(name) for name in ("items", "spans")]
+    return found.groupBy("key").agg(F.struct(*lists))
+
+
 def _unite(one: Column, other: Column) -> Column:
     """The hits of two parts of a benchmark, with spans that touch or overlap made one."""
 

@@ -140,7 +140,9 @@ def _group_candidates(candidates: DataFrame, threshold: Fraction, find_all: bool
     """The ``component_id`` of each set that links to another, and the ``n_links`` found."""
     profiles = materialise(
         candidates.groupBy("profile", "size", "shared", "tokens", "weights").agg(
-            F.sum("n_copies").alias("n_docs")
+            F.count("*").alias("n_sets"),
+            F.sum("n_copies").alias("n_docs"),
+            F.min("first_id").alias("first_id"),
         )
     )
     links = _link_profiles(profiles, threshold, find_all)
@@ -150,21 +152,26 @@ def _group_candidates(candidates: DataFrame, threshold: Fraction, find_all: bool
     # The sets of one profile overlap in exactly its shared shingles.
     size, shared = F.col("size").cast("bigint"), F.col("shared")
     links_inside = _reaches(shared, 2 * size - shared, threshold)
-    n_inside = F.when(links_inside, F.col("n_docs") - F.col("n_copies")).otherwise(0)
     linked = materialise(
-        candidates.join(profiles.select("profile", "n_docs"), "profile")
-        .join(counts, "profile", "left")
+        profiles.join(counts, "profile", "left")
+        .where(F.isnotnull("n_outside") | links_inside & (F.col("n_sets") > 1))
         .join(components, "profile", "left")
         .select(
-            *SET_KEY,
+            "profile",
             "first_id",
             F.coalesce("group", "profile").alias("group"),
-            (n_inside + F.zeroifnull("n_outside")).alias("n_links"),
+            F.when(links_inside, F.col("n_docs")).alias("n_inside"),
+            "n_outside",
         )
-        .where(F.col("n_links") > 0)
     )
     names = linked.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return Lookup(names, ["group"]).attach(linked).select(*SET_KEY, "component_id", "n_links")
+    named = Lookup(names, ["group"]).attach(linked).drop("group", "first_id")
+    n_links = F.zeroifnull(F.col("n_inside") - F.col("n_copies")) + F.zeroifnull("n_outside")
+    return (
+        Lookup(named, ["profile"], is_stored=True)
+        .attach(candidates.select(*SET_KEY, "profile", "n_copies"))
+        .select(*SET_KEY, "component_id", n_links.alias("n_links"))
+    )
 
 
 def _link_profiles(profiles: DataFrame, threshold: Fraction, find_all: bool) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fevertrace.llm.arrays import from_lists, opens_run, ranges
 from fevertrace.operators.ranking import top_k
-from fevertrace.sources.folders import materialise_and_measure
+from fevertrace.sources.folders import leaves_only_result, materialise_and_measure
 
 HASH_BITS = 48
 # A shard or a block of queries has about this many vectors or components, whichever are fewer.
@@ -34,6 +34,7 @@ ROUNDING_MARGIN = 1e-9
 NEIGHBOUR = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
+@leaves_only_result
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,

@@ -18,7 +18,7 @@ from fevertrace.llm.bin_packing import best_fit, even_capacity
 from fevertrace.llm.columns import broadcast, unpack, unused_name
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.ranking import number_rows
-from fevertrace.sources.folders import materialise
+from fevertrace.sources.folders import leaves_only_result, materialise
 
 # What a record takes in a shard besides its text.
 RECORD_OVERHEAD_BYTES = 16
@@ -69,17 +69,10 @@ def assign_shards(
     stored = materialise(
         rows.withColumns({key: entry, row_number: F.monotonically_increasing_id()})
     )
-    entries = _with_group_totals(stored.select(row_number, f"{key}.*"))
-    plan = broadcast(rows.sparkSession, _plan(entries, capacity, n_shards))
-
-    @F.arrow_udf("shard int, slot bigint")
-    def locate(places: pa.Array) -> pa.Array:
-        return plan.value.locate(places.to_numpy())
-
-    order = [F.desc("group_size"), "group_rows", "group", "doc_id", row_number]
-    places = number_rows(entries.drop("size"), order)
-    located = places.select(row_number, locate(F.col("place") - 1).alias(found))
-    return unpack(Lookup(located, [row_number]).attach(stored).drop(key, row_number), found)
+    entries = stored.select(F.col(row_number).alias("row_no"), f"{key}.*")
+    located = _locate(entries, capacity, n_shards).toDF(row_number, found)
+    placed = Lookup(located, [row_number], is_stored=True).attach(stored)
+    return unpack(placed.drop(key, row_number), found)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -107,6 +100,21 @@ class ShardPlan:
         return pa.record_batch({"shard": self.shards[runs], "slot": slots}).to_struct_array()
 
 
+@leaves_only_result
+def _locate(entries: DataFrame, capacity: int | None, n_shards: int | None) -> DataFrame:
+    """Each ``row_no`` with a struct of its shard and slot."""
+    entries = _with_group_totals(entries)
+    plan = broadcast(entries.sparkSession, _plan(entries, capacity, n_shards))
+
+    @F.arrow_udf("shard int, slot bigint")
+    def locate(places: pa.Array) -> pa.Array:
+        return plan.value.locate(places.to_numpy())
+
+    order = [F.desc("group_size"), "group_rows", "group", "doc_id", "row_no"]
+    places = number_rows(entries.drop("size"), order)
+    return places.select("row_no", locate(F.col("place") - 1).alias("found"))
+
+
 def _with_group_totals(entries: DataFrame) -> DataFrame:
     """Most groups are single rows, so only the others are looked up."""
     totals = entries.groupBy("group").agg(
