@@ -2,6 +2,8 @@
 
 import copy
 import math
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -19,6 +21,7 @@ BYTES_PER_FIELD = 8
 MIN_HOT_SHARE = 0.001
 # A hot key is cut into pieces so small that this many of them make one task's fair load.
 PIECES_PER_TASK = 64
+UNHASHABLE = r"\bmap<|\bvariant\b(?!:)"
 
 
 class Lookup:
@@ -71,9 +74,11 @@ class Lookup:
             return rows.join(self.table, self.keys, how)
         # The partition id spreads exact copies of a row too. Unlike a random number, the salt is
         # the same when a lost task is run again.
-        salt = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), n_salts)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return rows.withColumn("_salt", salt).join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        hashable = [quoted(name) for name, kind in rows.dtypes if not re.search(UNHASHABLE, kind)]
+        salt = F.pmod(F.hash(*hashable).cast("bigint") + F.spark_partition_id(), n_salts)
+        name = f"_salt_{uuid.uuid4().hex}"
+        copies = self.table.withColumn(name, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return rows.withColumn(name, salt).join(copies, [*self.keys, name], how).drop(name)
 
     def like(self, stored: DataFrame, keys: Sequence[str] = (), **summary: int) -> "Lookup":
         """A lookup of another stored table that is no larger, and so need not be measured."""

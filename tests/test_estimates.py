@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fevertrace.operators.profiling import summarise
 from fevertrace.operators.quantiles import approx_quantiles
 from fevertrace.operators.sampling import bootstrap_correlation, sample_per_group
 from fevertrace.operators.sketches import distinct_rollup, frequent_values
@@ -41,6 +42,13 @@ def test_merging_the_sketches_of_many_tasks_keeps_the_rank_error(spark, stride):
         assert abs(row.quantile - row.prob * n) <= 0.01 * n
 
 
+def test_the_summary_of_many_tasks_keeps_its_rank_error_and_its_moments(spark):
+    n = 3_000_000
+    row = summarise(spark.range(1, n + 1, 1, 20)).first()
+    assert (row.mean, row.stddev) == pytest.approx(((n + 1) / 2, math.sqrt(n * (n + 1) / 12)))
+    assert [row.p25, row.p50, row.p75] == pytest.approx([n / 4, n / 2, 3 * n / 4], abs=n / 10_000)
+
+
 def test_temperature_quantiles_are_near_their_rank(spark, data_dir):
     sql = f"""WITH {READINGS}
         SELECT province, {month("weather_date")} AS label, list(avg_temp) FROM readings

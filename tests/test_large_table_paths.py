@@ -3,8 +3,9 @@
 import pytest
 
 from fevertrace.jobs import corpus
+from fevertrace.operators.joins import Lookup
 from fevertrace.plans import books, cases, searches, studies, surveillance, transmission
-from tests.support import assert_matches_sql, assert_rows, sql_beside
+from tests.support import assert_matches_sql, assert_rows, plan_of, sql_beside
 
 
 @pytest.mark.parametrize(
@@ -33,3 +34,10 @@ def test_random_draws_do_not_depend_on_the_plan(request, spark, folders, analysi
     with_broadcasts = analysis(spark, folders["awkward"]).collect()
     request.getfixturevalue("as_if_large")
     assert_rows(analysis(spark, folders["awkward"]), with_broadcasts)
+
+
+def test_salting_a_hot_key_leaves_any_other_column_alone(spark, as_if_large):
+    rows = spark.range(90).selectExpr("id div 80 AS k", "id AS _salt", "map(1, id) AS `a.map`")
+    joined = Lookup(spark.range(1).toDF("k"), ["k"]).attach(rows)
+    assert "_salt_" in plan_of(joined)
+    assert_rows(joined, [(0, number, {1: number}) for number in range(80)])
