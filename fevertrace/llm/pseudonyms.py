@@ -255,7 +255,8 @@ def _write_email(value: Column, symbols: Column) -> Column:
     characters = F.zip_with(
         _mailbox_characters(value), symbols, lambda old, new: F.char(_first_of_class(old) + new)
     )
-    return _refill(value, "[0-9A-Za-z](?=.*@)", characters)
+    mailbox = _refill(F.substring_index(value, "@", 1), "[0-9A-Za-z]", characters)
+    return F.concat_ws("@", mailbox, F.substring_index(value, "@", -1))
 
 
 def _alone(number: str, or_before: str = "(?!)") -> str:

@@ -126,7 +126,7 @@ def test_invalid_values_and_other_kinds_are_left_alone(spark):
 
 
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
-    long = f"{prose(1, 60_000)} {'7' * 50_000} {'10.20.30.40 ' * 500}"
+    long = f"{prose(1, 60_000)} {'7' * 50_000} {'10.20.30.40 ' * 499}{'x' * 50_000}@example.org"
     docs = with_clashes(documents(spark, [*ODD_ROWS, (950, long)]), "n_replaced")
     found = pseudonymise(docs, KEY)
     assert_annotates(found, docs, "text", "n_replaced")
