@@ -19,6 +19,18 @@ from fevertrace.llm.arrays import slices_by_weight
 # Texts are handled about this many bytes at a time, so that working arrays stay in the CPU's cache.
 CHUNK_BYTES = 2**18
 BYTES_PER_ROW = 16
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**21
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python small batches, unless its owner has chosen a size.
+
+    Spark's default lets a batch of texts grow to 64 MiB, which is held outside the heap on both
+    sides and is slow to be given back. No result depends on the setting.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def text_chunks(texts: pa.Array) -> list[pa.Array]:
@@ -36,6 +48,7 @@ def per_text(
 
     Only the text travels to Python, and nothing is shuffled.
     """
+    limit_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct)
     fields = list(arrow_type)

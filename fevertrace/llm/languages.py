@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fevertrace.llm.arrays import GOLDEN, MIXERS, list_sums, offsets_of, owners_of
-from fevertrace.llm.columns import broadcast, let, per_text, text_chunks, with_fields
+from fevertrace.llm.columns import broadcast, let, limit_batches, per_text, text_chunks, with_fields
 from fevertrace.llm.words import alphabet, join_texts, survives_squeeze
 from fevertrace.operators.ranking import top_k
 from fevertrace.sources.folders import materialise
@@ -104,6 +104,7 @@ def fit_language_filter(
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"a language filter holds at most {MAX_LANGUAGES} languages")
 
+    limit_batches(docs.sparkSession)
     sample = _sample(labelled, max_documents).select("lang", _readable_text().alias("text"))
     partial = sample.mapInArrow(_count_ngrams, "lang string, ngram bigint, n bigint")
     counts = materialise(partial.groupBy("ngram", "lang").agg(F.sum("n").alias("n")))
