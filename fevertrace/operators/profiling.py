@@ -141,25 +141,20 @@ def count_parse_losses(rows: DataFrame, dates: Sequence[str], numbers: Sequence[
         {"column_name": name, "text": F.col(name), "is_null": F.isnull(parser(name))}
         for name, parser in parsers.items()
     )
-    # Only the few values that fail are grouped; the readable ones are all the rest.
-    failures = rows.select(outcomes).where("is_null")
-    counts = failures.groupBy("column_name", "text").agg(F.count("*").alias("n"))
     text = F.col("text")
+    # The readable values of a column are one group, so only the few that fail are told apart.
+    groups = rows.select(outcomes).groupBy(
+        "column_name", "is_null", F.when(F.col("is_null"), text).alias("text")
+    )
+    counts = groups.agg(F.count("*").alias("n"))
     per_column = _with_every_column(counts, list(parsers)).groupBy("column_name")
-    losses = per_column.agg(
-        _rows_where(text.isNull()).alias("n_null"),
+    return per_column.agg(
+        F.when(F.col("column_name").isin(*dates), "date").otherwise("double").alias("target_type"),
+        _rows_where(F.col("is_null") & text.isNull()).alias("n_null"),
+        _rows_where(~F.col("is_null")).alias("n_readable"),
         _rows_where(text.isNotNull()).alias("n_lost"),
         _most_common(text).alias("top_lost_text"),
     )
-    n_rows = rows.agg(F.count("*")).scalar()
-    return losses.select(
-        "column_name",
-        F.when(F.col("column_name").isin(*dates), "date").otherwise("double").alias("target_type"),
-        "n_null",
-        (n_rows - F.col("n_null") - F.col("n_lost")).alias("n_readable"),
-        "n_lost",
-        "top_lost_text",
-    )
 
 
 def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:

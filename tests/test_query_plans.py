@@ -33,6 +33,7 @@ def plan(spark, folders):
         (audits.key_difference, 2, 1),
         (audits.join_loss_audit, 2, 2),
         (audits.column_profile, 3, 6),
+        (audits.cast_loss_audit, 3, 6),
         (studies.area_month_corr, 2, 3),
         (studies.daily_mean_corr, 2, 3),
         (studies.daily_panel, 3, 1),
