@@ -1,12 +1,14 @@
 """The exact Jaccard self-join of word shingles, and the groups of near copies that it links.
 
-1. Copies share a set, and sets are reduced to their shared tokens (``shingle_sets``). Sets of one
-   size with the same tokens, such as one page under many time stamps, share a profile.
-2. Two profiles can link only if they have a common token among their rarest few. Those that do
+1. Copies share a set. A count of one range of the shingle hashes proves of most sets that they
+   have too many shingles to themselves to link with any other.
+2. The remaining sets are reduced to their shared tokens (``shingle_sets``). Sets of one size with
+   the same tokens, such as one page under many time stamps, share a profile.
+3. Two profiles can link only if they have a common token among their rarest few. Those that do
    meet in a block.
-3. Blocks are cut into tiles of bounded size, each of which becomes a signature tree. Spark pairs
+4. Blocks are cut into tiles of bounded size, each of which becomes a signature tree. Spark pairs
    the roots whose size ranges fit, and tasks traverse the pairs (``signature_trees``).
-4. A task reports a count and one link per profile, never all pairs. Those give the components.
+5. A task reports a count and one link per profile, never all pairs. Those give the components.
 
 In a large block, each tile first meets only a few others. That joins most of a flood of near copies
 into one group, whose tiles then need not meet each other, only the tiles of the rest.
@@ -27,7 +29,7 @@ from fevertrace.functions.generators import fan_out
 from fevertrace.functions.moments import varies
 from fevertrace.llm.arrays import run_offsets
 from fevertrace.llm.columns import unused_name, with_fields
-from fevertrace.llm.shingle_sets import SET_KEY, describe_set, shared_tokens
+from fevertrace.llm.shingle_sets import SET_KEY, describe_set, screen, screened_share, shared_tokens
 from fevertrace.llm.signature_trees import link_tiles
 from fevertrace.operators.graph import connected_components
 from fevertrace.operators.joins import Lookup
@@ -69,19 +71,19 @@ def similarity_groups(
     exact = Fraction(str(threshold)).limit_denominator(10**6)
     if not 0 < exact <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    rows = docs.select("doc_id", "text")
-    described = materialise(with_fields(rows, describe_set("text", width)).drop("text"))
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    description = describe_set("text", width, screened_share(exact))
+    described = materialise(with_fields(rows, description).drop("text"))
     sets = materialise(
         described.where(F.col("size") > 0)
-        .groupBy(*SET_KEY, "probes")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
-    )
-    tokens = shared_tokens(rows.select("text"), sets, width)
-    candidates = materialise(
-        tokens.where(_reaches(F.col("shared"), F.col("size"), exact))
-        .join(sets.drop("probes"), list(SET_KEY))
-        .withColumn("profile", F.xxhash64("size", "tokens"))
+        .groupBy(*SET_KEY, "n_screened", "probes")
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.count("*").alias("n_copies"),
+            F.min("text_hash").alias("text_hash"),
+        )
     )
+    candidates = _find_candidates(rows, described, sets, width, exact)
     grouped = (
         sets.join(_group_candidates(candidates, exact, count_links), list(SET_KEY), "left")
         .select(
@@ -136,6 +138,24 @@ def _reaches(overlap: Column, union: Column, threshold: Fraction) -> Column:
     return overlap * threshold.denominator >= union.cast("bigint") * threshold.numerator
 
 
+@leaves_only_result
+def _find_candidates(
+    rows: DataFrame, described: DataFrame, sets: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
+    """The sets that share enough shingles to link, with their tokens and their ``profile``."""
+    screened = screen(rows.select("text"), sets, width, screened_share(threshold))
+    left = materialise(screened.where(_reaches(F.col("max_overlap"), F.col("size"), threshold)))
+    # One text of each set is enough. Another text with the same hash would only add work.
+    wanted = Lookup(left.select("text_hash"), ["text_hash"], is_stored=True)
+    texts = wanted.attach(rows, "semi", same_keys=described).select("text")
+    return (
+        shared_tokens(texts, left, width)
+        .where(_reaches(F.col("shared"), F.col("size"), threshold))
+        .join(left.select(*SET_KEY, "first_id", "n_copies"), list(SET_KEY))
+        .withColumn("profile", F.xxhash64("size", "tokens"))
+    )
+
+
 def _group_candidates(candidates: DataFrame, threshold: Fraction, find_all: bool) -> DataFrame:
     """The ``component_id`` of each set that links to another, and the ``n_links`` found."""
     profiles = materialise(

@@ -10,6 +10,7 @@ A set is known by its size and a 64-bit ``fingerprint`` of its shingles, so copi
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,10 @@ REMEMBERED_SETS = 2**18
 PROBE_INTERVAL = 2**10
 MIN_HOT_PROBES = 16
 MAX_HOT_SHINGLES = 2**21
+# Screening counts this many times the share of its shingles that a linked set can have to itself.
+# That decides how many sets are ruled out early, but not which ones link.
+SCREEN_MARGIN = 1.5
+DESCRIPTION = "fingerprint bigint, size int, n_screened int, probes array<bigint>"
 PARCEL = "bucket bigint, fingerprint binary, size binary, n_shingles binary, shingle binary"
 TOKEN = "fingerprint bigint, size int, n_sets bigint, token bigint, weight bigint"
 
@@ -79,6 +84,14 @@ class Sets:
         kept = self.shingles[np.repeat(is_kept, self.lengths)]
         return Sets(self.fingerprints[is_kept], self.sizes[is_kept], self.lengths[is_kept], kept)
 
+    def lowest(self, share: float) -> "Sets":
+        """The same sets, with only those shingles that lie in the lowest share of all hashes."""
+        if share >= 1:
+            return self
+        is_kept = self.shingles < np.uint64(share * 2**64)
+        lengths = list_sums(is_kept, offsets_of(self.lengths)).astype(np.int32)
+        return Sets(self.fingerprints, self.sizes, lengths, self.shingles[is_kept])
+
     def parcels(self, buckets: np.ndarray) -> pa.RecordBatch:
         """One row per bucket, packing the shingles that go there behind the keys of their sets."""
         order = np.argsort(buckets, kind="stable")
@@ -111,8 +124,16 @@ class HotShingles:
         return np.where(self.shingles[places] == shingles, self.n_sets[places], 0)
 
 
-def describe_set(text: str, width: int) -> Column:
-    """The ``fingerprint``, ``size`` and ``probes`` of a text's set of shingles."""
+def screened_share(threshold: Fraction) -> float:
+    """The share of all shingles that is enough to rule out most sets without a near copy."""
+    return min(SCREEN_MARGIN * float(1 - threshold), 1.0)
+
+
+def describe_set(text: str, width: int, share: float) -> Column:
+    """The ``fingerprint``, ``size`` and ``probes`` of a text's set of shingles.
+
+    ``n_screened`` of the shingles lie in the lowest ``share`` of all hashes.
+    """
 
     def describe(texts: pa.Array) -> tuple:
         sets = Sets.of_texts(texts, width)
@@ -120,46 +141,63 @@ def describe_set(text: str, width: int) -> Column:
         is_probe = draws < np.uint64(2**64 // PROBE_INTERVAL - 1)
         n_probes = list_sums(is_probe, offsets_of(sets.sizes))
         probes = to_lists(sets.shingles[is_probe].view(np.int64), offsets_of(n_probes))
-        return sets.fingerprints.view(np.int64), sets.sizes, probes
+        return sets.fingerprints.view(np.int64), sets.sizes, sets.lowest(share).lengths, probes
 
-    return per_text(describe, "fingerprint bigint, size int, probes array<bigint>", text)
+    return per_text(describe, DESCRIPTION, text)
+
+
+def screen(texts: DataFrame, sets: DataFrame, width: int, share: float) -> DataFrame:
+    """The sets, each with a ``max_overlap`` that its overlap with no other set exceeds.
+
+    ``texts`` has the texts in its only column, and ``sets`` is the stored ``describe_set`` of each
+    distinct set. Only the lowest ``share`` of the hashes is shuffled. A shingle there that no other
+    set has is in no overlap, and all the others are assumed to be, so the bound always holds.
+    """
+    found = _bucket_tokens(texts, sets, width, share)
+    shared = found.groupBy(*SET_KEY).agg(F.sum("weight").alias("shared"))
+    n_own = F.col("n_screened") - F.zeroifnull("shared")
+    return sets.join(shared, list(SET_KEY), "left").select(
+        *sets.columns, (F.col("size") - n_own).alias("max_overlap")
+    )
 
 
 def shared_tokens(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """The tokens of each set that shares a shingle with another, rarest first.
 
-    ``texts`` has the texts in its only column, and ``sets`` is the stored ``describe_set`` of each
-    distinct set. The result has the set's key, its ``tokens`` and their ``weights``, which add up
-    to ``shared``. All sets list their tokens in one common order.
+    The tables are those of ``screen``. The result has the set's key, its ``tokens`` and their
+    ``weights``, which add up to ``shared``. All sets list their tokens in one common order.
     """
+    in_order = F.sort_array(F.collect_list(F.struct("n_sets", "token", "weight")))
+    return (
+        _bucket_tokens(texts, sets, width, share=1.0)
+        .repartition(*SET_KEY)
+        .groupBy(*SET_KEY, "n_sets", "token")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(*SET_KEY)
+        .agg(F.sum("weight").alias("shared"), in_order.alias("entries"))
+        .select(*SET_KEY, "shared", "entries.token", "entries.weight")
+        .withColumnsRenamed({"token": "tokens", "weight": "weights"})
+    )
+
+
+def _bucket_tokens(texts: DataFrame, sets: DataFrame, width: int, share: float) -> DataFrame:
+    """Each bucket's tokens of the shingles in the lowest ``share`` of all hashes."""
     spark = texts.sparkSession
     totals = sets.agg(F.sum("size"), F.sum(F.size("probes"))).first()
     n_postings, n_probes = (total or 0 for total in totals)
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(math.ceil(n_postings / POSTINGS_PER_BUCKET), n_partitions)
+    n_buckets = max(math.ceil(share * n_postings / POSTINGS_PER_BUCKET), n_partitions)
     step_size = min(n_buckets * POSTINGS_PER_PARCEL, POSTINGS_PER_BUCKET)
     hot = broadcast(spark, _find_hot_shingles(sets, n_probes))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in _new_sets(batches, width, step_size):
+        for step in _new_sets(batches, width, share, step_size):
             yield step.parcels(_buckets(step, hot.value, n_buckets))
 
     def receive(parcels: pa.Table) -> pa.Table:
         return _tokens(_without_copies(Sets.of_parcels(parcels)), hot.value)
 
-    in_order = F.sort_array(F.collect_list(F.struct("n_sets", "token", "weight")))
-    return (
-        texts.mapInArrow(send, PARCEL)
-        .groupBy("bucket")
-        .applyInArrow(receive, TOKEN)
-        .repartition(*SET_KEY)
-        .groupBy(*SET_KEY, "n_sets", "token")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy(*SET_KEY)
-        .agg(F.sum("weight").alias("shared"), in_order.alias("entries"))
-        .select(*SET_KEY, "shared", "entries.token", "entries.weight")
-        .withColumnsRenamed({"token": "tokens", "weight": "weights"})
-    )
+    return texts.mapInArrow(send, PARCEL).groupBy("bucket").applyInArrow(receive, TOKEN)
 
 
 def _find_hot_shingles(sets: DataFrame, n_probes: int) -> HotShingles:
@@ -172,11 +210,13 @@ def _find_hot_shingles(sets: DataFrame, n_probes: int) -> HotShingles:
     return HotShingles(hashes[order], hot["count"].to_numpy()[order] * PROBE_INTERVAL)
 
 
-def _new_sets(batches: Iterator[pa.RecordBatch], width: int, step_size: int) -> Iterator[Sets]:
-    """The non-empty sets of a task's texts, a step at a time, without recent copies."""
+def _new_sets(
+    batches: Iterator[pa.RecordBatch], width: int, share: float, step_size: int
+) -> Iterator[Sets]:
+    """The lowest shingles of a task's texts, a step at a time, without recent copies."""
     seen, waiting, n_waiting = set(), [], 0
     for texts in (chunk for batch in batches for chunk in text_chunks(batch.column(0))):
-        sets, is_new = Sets.of_texts(texts, width), []
+        sets, is_new = Sets.of_texts(texts, width).lowest(share), []
         if len(seen) > REMEMBERED_SETS:
             seen.clear()
         for key in zip(sets.fingerprints.tolist(), sets.sizes.tolist(), strict=True):

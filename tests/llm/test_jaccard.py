@@ -98,6 +98,31 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert in_order(found, "component_id", "n_links") == [(0, 1), (0, 2), (0, 1), (3, 0), (4, 0)]
 
 
+def test_only_texts_that_may_link_send_all_their_shingles(spark, monkeypatch):
+    sent = []
+
+    def recording(chosen, *arguments, shared_tokens=jaccard.shared_tokens):
+        sent.extend(row.text for row in chosen.collect())
+        return shared_tokens(chosen, *arguments)
+
+    monkeypatch.setattr(jaccard, "shared_tokens", recording)
+    unrelated = [f"{prose(number, 600)} {prose('footer', 20)}" for number in range(30)]
+    near = [prose("page", 200), prose("page", 190)]
+    rows = list(enumerate([*unrelated, unrelated[0], *near]))
+    found = similarity_groups(documents(spark, rows), count_links=True)
+    assert bag(found) == bag(brute_force(rows))
+    assert sorted(sent) == sorted(near)
+
+
+@pytest.mark.parametrize("margin", [0, 5], ids=["no shingles", "all shingles"])
+def test_no_extent_of_screening_loses_a_link_at_the_threshold(spark, monkeypatch, margin):
+    monkeypatch.setattr(shingle_sets, "SCREEN_MARGIN", margin)
+    # The longer text of each pair has exactly a fifth of its shingles to itself.
+    pairs = [prose(n, n_shingles + 4) for n in range(1, 30) for n_shingles in (5 * n, 4 * n)]
+    found = similarity_groups(texts(spark, pairs))
+    assert in_order(found, "component_id") == [i - i % 2 for i in range(len(pairs))]
+
+
 def test_a_flood_of_stamped_copies_is_one_profile(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "link_tiles", None)
     flood = texts(spark, [f"{prose('page', 60)} stamp{i // 2}" for i in range(3000)])
