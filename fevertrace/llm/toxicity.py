@@ -3,6 +3,10 @@
 Each model sees a text's hashed words and the probabilities of all earlier categories. It is
 trained on out-of-fold probabilities, from models that never saw the example. In-sample ones would
 be nearly perfect, and teach it to trust its predecessors more than they deserve on new texts.
+
+Abusive words tend to come together. If weights shrank towards 0, the common ones would explain the
+labels and the rare ones count for nothing. So a word's weight shrinks towards the log odds ratio
+that it has by itself, as far as the evidence for the word exceeds what chance can give.
 """
 
 from collections.abc import Sequence
@@ -45,8 +49,9 @@ class Link:
         word_weights, n_earlier = np.zeros(N_FEATURES, np.float32), earlier.shape[1]
         if labels.all() or not labels.any():
             return cls(word_weights, np.zeros(n_earlier), np.inf if labels.any() else -np.inf)
-        used = _telling_words(words, labels)
+        used, trust = _telling_words(words, labels)
         rows = words.keep(used)
+        centre = np.append(np.zeros(n_earlier), trust * _log_odds_ratios(rows, labels, len(used)))
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             intercept, weights = point[0], point[1:]
@@ -54,8 +59,8 @@ class Link:
             errors = sigmoid(scores) - labels
             loss = (np.logaddexp(0, scores) - labels * scores).sum()
             by_weight = np.concatenate([errors @ earlier, rows.column_sums(errors, len(used))])
-            gradient = np.append(errors.sum(), by_weight + PENALTY * weights)
-            return loss + PENALTY / 2 * np.square(weights).sum(), gradient
+            gradient = np.append(errors.sum(), by_weight + PENALTY * (weights - centre))
+            return loss + PENALTY / 2 * np.square(weights - centre).sum(), gradient
 
         best = minimise(objective, np.zeros(1 + n_earlier + len(used)))
         word_weights[used] = best[1 + n_earlier :]
@@ -161,12 +166,24 @@ def _fit_on(is_used: np.ndarray, words: SparseRows, earlier: np.ndarray, known:
     return Link.fit(words.take(rows), earlier[rows], known[rows] > 0)
 
 
-def _telling_words(words: SparseRows, labels: np.ndarray) -> np.ndarray:
-    """The words whose share of positive texts is significantly high, by a likelihood ratio test."""
+def _telling_words(words: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words whose share of positive texts is significantly high, by a likelihood ratio test.
+
+    With them comes the share of each one's evidence that lies beyond the bar of that test.
+    """
     n_positive = words.column_sums(labels, N_FEATURES)
     seen = np.flatnonzero(n_positive)
     n_positive, n_texts = n_positive[seen], np.bincount(words.columns)[seen]
     chance = np.clip(n_positive.sum() / max(len(words.columns), 1), 1e-9, 1 - 1e-9)
     share = np.minimum(n_positive / n_texts, 1 - 1e-9)
     divergence = share * np.log(share / chance) + (1 - share) * np.log((1 - share) / (1 - chance))
-    return seen[(share > chance) & (2 * n_texts * divergence >= MIN_EVIDENCE**2)]
+    evidence = 2 * n_texts * divergence
+    is_telling = (share > chance) & (evidence >= MIN_EVIDENCE**2)
+    return seen[is_telling], 1 - MIN_EVIDENCE**2 / evidence[is_telling]
+
+
+def _log_odds_ratios(words: SparseRows, labels: np.ndarray, n_words: int) -> np.ndarray:
+    """How far each word raises the log odds of a label, as if one average text had it as well."""
+    share = labels.mean()
+    n_positive, n_negative = (words.column_sums(side, n_words) for side in (labels, ~labels))
+    return np.log1p(n_positive / share) - np.log1p(n_negative / (1 - share))

@@ -122,6 +122,15 @@ def test_a_category_with_few_labels_learns_through_the_earlier_ones():
     assert (np.rint(chain.predict(features)[:, 2]) == flags[2]).all()
 
 
+def test_rare_abuse_is_learned_although_a_common_word_explains_its_labels():
+    draw, labels = random.Random(0), np.arange(2000) < 250
+    abuse = ["grr hss"] * 40 + ["grr kss"] * 40 + ["grr"] * 170 + [""] * 1750
+    contents = [" ".join([*draw.choices(VOCABULARY, k=40), own]) for own in abuse]
+    link = Link.fit(word_presence(pa.array(contents)), np.empty((2000, 0)), labels)
+    probes = word_presence(pa.array(["grr", "hss kss", " ".join(VOCABULARY)]))
+    assert np.rint(link.predict(probes, np.empty((3, 0)))).tolist() == [1, 1, 0]
+
+
 def test_out_of_fold_probabilities_know_nothing_of_their_own_fold():
     features, none = word_presence(pa.array(["grr", "a", "b", "c"] * 30)), np.empty((120, 0))
     labels = np.tile([1.0, 0, 0, 0], 30)
