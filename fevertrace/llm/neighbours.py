@@ -8,27 +8,34 @@ probability (Aumüller, Christiani, Pagh and Vesterli, 2019), so the recall hold
 only the effort varies.
 
 The vectors are dealt into shards of bounded size with a forest each, and every block of queries
-visits every shard.
+visits every shard. The shards are searched in growing waves, and a query's k-th best so far is its
+floor in the next. The more vectors there are, the earlier it can therefore stop in each forest, and
+the finds that it sends on grow only with the number of waves.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fevertrace.llm.arrays import from_lists, opens_run, ranges
+from fevertrace.operators.joins import Lookup
 from fevertrace.operators.ranking import top_k
-from fevertrace.sources.folders import leaves_only_result, materialise_and_measure
+from fevertrace.sources.folders import leaves_only_result, materialise, materialise_and_measure
 
 HASH_BITS = 48
 # A shard or a block of queries has about this many vectors or components, whichever are fewer.
 SHARD_VECTORS = 2**14
 BLOCK_QUERIES = 2**12
 GROUP_COMPONENTS = 2**22
+# The first wave has this many shards. Each later one multiplies the number searched by the growth.
 MIN_SHARDS = 4
+WAVE_GROWTH = 8
+TASK = ("shard", "block", "dimensions")
 # Far above the rounding error of an inner product, as a share of the product of the norms.
 ROUNDING_MARGIN = 1e-9
 NEIGHBOUR = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -65,42 +72,75 @@ def nearest_neighbours(
         if len(shard) == 0 or len(block) == 0:
             return NEIGHBOUR.empty_table()
         forest = Forest.grow(shard["vec_id"].to_numpy(), _matrix(shard), n_trees, seed)
-        return forest.search(block["vec_id"].to_numpy(), _matrix(block), k, recall)
-
-    task = ("shard", "block", "dimensions")
-    shards = indexed.withColumns({"shard": _one_of(n_shards), "block": _each_of(n_blocks)})
-    blocks = asking.withColumns({"shard": _each_of(n_shards), "block": _one_of(n_blocks)})
-    n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        floors = block["floor"].fill_null(-math.inf).to_numpy()
+        return forest.search(block["vec_id"].to_numpy(), _matrix(block), k, recall, floors)
+
+    indexed = indexed.withColumn("shard", _one_of(n_shards))
+    asking = asking.withColumn("block", _one_of(n_blocks))
+    best = None
+    for wave in _waves(n_shards):
+        shards = indexed.where(F.col("shard").between(wave[0], wave[-1]))
+        blocks = _with_floors(asking, best, k)
+        found = (
+            _by_task(shards.withColumn("block", _each_of(range(n_blocks))))
+            .cogroup(_by_task(blocks.withColumn("shard", _each_of(wave))))
+            .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+        )
+        best = _ranked(found if best is None else found.union(best.select(*found.columns)), k)
+        if wave.stop < n_shards:
+            best = materialise(best)
+    return best
+
+
+def _waves(n_shards: int) -> Iterator[range]:
+    """The numbers of the shards, in runs that grow by ``WAVE_GROWTH``."""
+    start, stop = 0, MIN_SHARDS
+    while start < n_shards:
+        yield range(start, min(stop, n_shards))
+        start, stop = stop, stop * WAVE_GROWTH
+
+
+def _with_floors(queries: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Each query with the score of its k-th best so far, or null if it has found fewer."""
+    if best is None:
+        return queries.withColumn("floor", F.lit(None).cast("double"))
+    floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+    return Lookup(floors, ["vec_id"], is_stored=True).attach(queries, "left")
+
+
+def _by_task(rows: DataFrame) -> GroupedData:
     # A fixed number of tasks: the work is large for its bytes, which must not decide.
-    shards, blocks = (rows.repartition(n_tasks, *task).groupBy(*task) for rows in (shards, blocks))
-    found = (
-        shards.cogroup(blocks)
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-    )
-    best = top_k(found, [F.desc("score"), "vec_id"], k, by=["query_id"])
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_tasks, *TASK).groupBy(*TASK)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` ids of each query."""
+    per_id = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = top_k(per_id, [F.desc("score"), "vec_id"], k, by=["query_id"])
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 def _usable(vectors: DataFrame, group_size: int) -> tuple[DataFrame, int]:
-    """The stored rows that take part, and the number of groups that they fill."""
+    """The distinct rows that take part, stored, and the number of groups that they fill."""
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda x: F.abs(x) < math.inf)
     usable = vectors.select(
         F.col("vec_id").cast("bigint"), embedding, F.size(embedding).alias("dimensions")
     ).where(F.col("vec_id").isNotNull() & is_finite & F.exists(embedding, lambda x: x != 0))
     load = F.greatest(F.lit(1 / group_size), F.col("dimensions") / GROUP_COMPONENTS)
-    stored, totals = materialise_and_measure(usable, F.zeroifnull(F.sum(load)).alias("load"))
+    total_load = F.zeroifnull(F.sum(load)).alias("load")
+    stored, totals = materialise_and_measure(usable.distinct(), total_load)
     return stored, math.floor(totals.load) + 1
 
 
 def _one_of(n_groups: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_groups)).cast("int")
+    """A group by the whole row, so that the vectors of one id are spread like any others."""
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_groups)).cast("int")
 
 
-def _each_of(n_groups: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))
+def _each_of(groups: range) -> Column:
+    return F.explode(F.sequence(F.lit(groups[0]), F.lit(groups[-1])))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -130,13 +170,21 @@ class Forest:
         norm_range = (float(norms.min()), float(norms.max()))
         return cls(ids, vectors, norm_range, planes, keys, rows.astype(np.int32).ravel())
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> pa.Table:
-        """The best ``k`` vectors found for each query."""
+    def search(
+        self,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        recall: float,
+        floors: np.ndarray | float = -math.inf,
+    ) -> pa.Table:
+        """The best ``k`` vectors found for each query, without those clearly below its floor."""
         directions, norms = _polar(queries)
         keys = np.ascontiguousarray(_keys(directions, self.planes).T)
-        found = []
-        for own_id, query, norm, own_keys in zip(ids, queries, norms.tolist(), keys, strict=True):
-            rows = self.ascend(own_id, query, norm, own_keys, k, recall)
+        floors, found = np.broadcast_to(floors, len(ids)).tolist(), []
+        asked = zip(ids, queries, norms.tolist(), keys, floors, strict=True)
+        for own_id, query, norm, own_keys, floor in asked:
+            rows = self.ascend(own_id, query, norm, own_keys, k, recall, floor)
             # Adding up from left to right gives equal vectors equal scores, wherever they lie.
             scores = np.cumsum(self.vectors[rows] * query, axis=1)[:, -1]
             best = self._best_per_id(rows, scores)[:k]
@@ -150,7 +198,14 @@ class Forest:
         return max(HASH_BITS - int((beside ^ keys).min()).bit_length(), 0)
 
     def ascend(
-        self, own_id: int, query: np.ndarray, norm: float, keys: np.ndarray, k: int, recall: float
+        self,
+        own_id: int,
+        query: np.ndarray,
+        norm: float,
+        keys: np.ndarray,
+        k: int,
+        recall: float,
+        floor: float,
     ) -> np.ndarray:
         """The rows that are still in the running for the first ``k`` when the query can stop."""
         is_seen = np.zeros(len(self.ids), bool)
@@ -164,7 +219,7 @@ class Forest:
             met = met[opens_run(met) & (self.ids[met] != own_id)]
             rows = np.concatenate([rows, met])
             scores = np.concatenate([scores, self.vectors[met] @ query])
-            kth_best = self._kth_best(rows, scores, k)
+            kth_best = max(self._kth_best(rows, scores, k), floor)
             is_beaten = scores < kth_best - margin
             rows, scores = rows[~is_beaten], scores[~is_beaten]
             enough = self._sufficient_depth(kth_best / norm, recall)

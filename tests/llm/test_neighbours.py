@@ -67,16 +67,55 @@ def test_full_recall_is_brute_force_with_ties_to_the_smaller_id(spark):
     assert bag(found) == bag(brute_force(np.arange(400), matrix, 7, 10))
 
 
-def test_a_query_with_close_neighbours_stops_early(monkeypatch):
-    matrix = cloud("clustered")
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    met = set()
+def test_later_waves_lose_no_tie_with_the_floor(spark, monkeypatch, at_any_size):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 10)
+    matrix = np.random.default_rng(1).choice([-1.0, 1.0, 2.0], (400, 4))
+    table = vectors(spark, enumerate(matrix))
+    found = nearest_neighbours(table, table.where("vec_id % 10 = 0"), k=7, recall=1, n_trees=4)
+    assert bag(found) == bag(brute_force(np.arange(400), matrix, 7, 10))
+
+
+def test_an_id_with_most_of_the_vectors_is_spread_and_counts_once(spark, monkeypatch):
+    def bounded(rows, matrix=neighbours._matrix):
+        if len(rows) > 100:
+            raise MemoryError(f"one task got {len(rows)} vectors")
+        return matrix(rows)
+
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 50)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 50)
+    monkeypatch.setattr(neighbours, "_matrix", bounded)
+    rows = [(0, [1, 0]), (1, [2, 0]), *[(2, [3, 0])] * 300, *[(3, [x, 1]) for x in range(300)]]
+    table = vectors(spark, rows)
+    found = nearest_neighbours(table, table.where("vec_id IN (0, 3)"), k=2, recall=1, n_trees=4)
+    assert sorted(found.collect()) == [(0, 1, 3, 299), (0, 2, 2, 3), (3, 1, 2, 897), (3, 2, 1, 598)]
+
+
+@pytest.fixture
+def met(monkeypatch):
+    """The rows that come into range of any query."""
+    seen = set()
 
     def recording(forest, keys, depth, within=Forest._within):
-        met.update((rows := within(forest, keys, depth)).tolist())
+        seen.update((rows := within(forest, keys, depth)).tolist())
         return rows
 
     monkeypatch.setattr(Forest, "_within", recording)
+    return seen
+
+
+def test_a_high_floor_ends_the_ascent_early(met):
+    matrix = cloud("random")
+    matrix[1] = matrix[0] + 0.1 * matrix[1]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    ids = np.arange(len(matrix))
+    found = Forest.grow(ids, matrix, 64, 0).search(ids[:1], matrix[:1], 10, 0.95, floors=0.9)
+    assert found["vec_id"].to_pylist() == [1]
+    assert len(met) < len(matrix) / 20
+
+
+def test_a_query_with_close_neighbours_stops_early(met):
+    matrix = cloud("clustered")
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     ids = np.arange(len(matrix))
     found = Forest.grow(ids, matrix, 64, 0).search(ids[:1], matrix[:1], 10, 0.95)
     assert found["vec_id"].to_pylist() == [row[2] for row in brute_force(ids, matrix, 10, 10**6)]
