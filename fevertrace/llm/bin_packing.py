@@ -84,9 +84,12 @@ def best_fit(
             yield entry, n_placed, chosen.number
 
 
-def even_capacity(histogram: list[tuple[int, int]], n_bins: int) -> int:
-    """The mean load of the bins that are left once each item above that mean has its own."""
-    rest = sum(size * count for size, count in histogram)
+def even_capacity(histogram: list[tuple[int, int]], n_bins: int, total: int | None = None) -> int:
+    """The mean load of the bins that are left once each item above that mean has its own.
+
+    Given the ``total`` of all items, the first ``n_bins`` entries of the histogram are enough.
+    """
+    rest = sum(size * count for size, count in histogram) if total is None else total
     for size, count in histogram:
         if size * n_bins <= rest:
             break

@@ -1,16 +1,19 @@
 """Packing indivisible groups of documents into shards, by best fit in decreasing size.
 
 Best fit looks only at sizes, so it runs on their histogram, and gives the very packing that it
-would give on the groups one by one. A histogram is small: n different sizes add up to at least
-n^2 / 2 bytes. Spark then sorts the documents' keys into the same order, and each document finds
-its shard from its place in that order.
+would give on the groups one by one. Spark counts and sorts the histogram, which is read a partition
+at a time; only the shards and their runs are held. Spark then sorts the documents' keys into the
+same order, and each document finds its shard from its place in that order.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby, islice, tee
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fevertrace.llm.arrays import offsets_of
@@ -18,7 +21,7 @@ from fevertrace.llm.bin_packing import best_fit, even_capacity
 from fevertrace.llm.columns import broadcast, unpack, unused_name
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.ranking import number_rows
-from fevertrace.sources.folders import leaves_only_result, materialise
+from fevertrace.sources.folders import leaves_only_result, materialise, materialise_and_measure
 
 # What a record takes in a shard besides its text.
 RECORD_OVERHEAD_BYTES = 16
@@ -87,7 +90,12 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 @dataclass(frozen=True)
 class ShardPlan:
-    """Runs of the sorted rows: the place at which each starts, its shard and its first slot."""
+    """Runs of the sorted rows: the place at which each starts, its shard and its first slot.
+
+    A run ends when it has more than halved its shard's room, or when the sizes have fallen enough
+    to fit a shard that was left so. A plan thus has at most about two runs for each shard and each
+    bit of the capacity, however many rows and sizes there are.
+    """
 
     starts: np.ndarray
     shards: np.ndarray
@@ -103,8 +111,10 @@ class ShardPlan:
 @leaves_only_result
 def _locate(entries: DataFrame, capacity: int | None, n_shards: int | None) -> DataFrame:
     """Each ``row_no`` with a struct of its shard and slot."""
-    entries = _with_group_totals(entries)
-    plan = broadcast(entries.sparkSession, _plan(entries, capacity, n_shards))
+    total_size = F.zeroifnull(F.sum("size")).alias("size")
+    entries, total = materialise_and_measure(_with_group_totals(entries), total_size)
+    spark = entries.sparkSession
+    plan = broadcast(spark, _plan(_histogram(entries), total.size, capacity, n_shards))
 
     @F.arrow_udf("shard int, slot bigint")
     def locate(places: pa.Array) -> pa.Array:
@@ -125,20 +135,46 @@ def _with_group_totals(entries: DataFrame) -> DataFrame:
         "group_rows": F.coalesce("group_rows", F.lit(1)),
     }
     shared = Lookup(totals.where(F.col("group_rows") > 1), ["group"])
-    return materialise(shared.attach(entries, "left").withColumns(alone))
+    return shared.attach(entries, "left").withColumns(alone)
 
 
-def _plan(entries: DataFrame, capacity: int | None, n_shards: int | None) -> ShardPlan:
-    classes = entries.groupBy("group_size", "group_rows").count().toArrow()
-    classes = classes.sort_by([("group_size", "descending"), ("group_rows", "ascending")])
-    sizes, group_rows, n_rows = (column.to_numpy() for column in classes.columns)
-    histogram = list(zip(sizes.tolist(), (n_rows // group_rows).tolist(), strict=True))
-    packing = best_fit(histogram, capacity or even_capacity(histogram, n_shards), n_shards)
-    entry, n_groups, shards = np.fromiter(packing, (np.int64, 3)).T
+def _histogram(entries: DataFrame) -> Iterator[Row]:
+    """How many groups have each size and number of rows, in the order in which they are packed."""
+    return (
+        entries.groupBy("group_size", "group_rows")
+        .agg(F.expr("count(*) div group_rows").alias("n_groups"))
+        .select("group_size", "n_groups", "group_rows")
+        .orderBy(F.desc("group_size"), "group_rows")
+        .toLocalIterator(prefetchPartitions=True)
+    )
+
 
-    lengths = n_groups * group_rows[entry]
+def _plan(
+    histogram: Iterator[tuple], total: int, capacity: int | None, n_shards: int | None
+) -> ShardPlan:
+    """Pack ``(size, n_groups, group_rows)`` entries, given by falling size, as they come by."""
+    if capacity is None:
+        largest = list(islice(histogram, n_shards))
+        capacity = even_capacity([entry[:2] for entry in largest], n_shards, total)
+        histogram = chain(largest, histogram)
+    shards, lengths = np.fromiter(_runs(histogram, capacity, n_shards), (np.int64, 2)).T
     by_shard = np.argsort(shards, kind="stable")
     before = offsets_of(lengths[by_shard])[:-1]
     first_slots = np.empty_like(lengths)
     first_slots[by_shard] = before - before[np.searchsorted(shards[by_shard], shards[by_shard])]
     return ShardPlan(offsets_of(lengths)[:-1], shards.astype(np.int32), first_slots)
+
+
+def _runs(
+    histogram: Iterator[tuple], capacity: int, n_shards: int | None
+) -> Iterator[tuple[int, int]]:
+    """The shard and the number of rows of each stretch of groups that enter one shard."""
+    entries, again = tee(histogram)
+    packing = groupby(best_fit((entry[:2] for entry in again), capacity, n_shards), itemgetter(0))
+    pieces = (
+        (shard, n_groups * group_rows)
+        for (_, _, group_rows), (_, placed) in zip(entries, packing, strict=True)
+        for _, n_groups, shard in placed
+    )
+    for shard, run in groupby(pieces, itemgetter(0)):
+        yield shard, sum(n_rows for _, n_rows in run)

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fevertrace.llm.bin_packing import Bin, BinTree, best_fit, even_capacity
-from fevertrace.llm.sharding import assign_shards, write_shards
+from fevertrace.llm.sharding import _plan, assign_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, assert_annotates, bag, documents, texts, with_clashes
 
 SIZES = st.lists(st.integers(1, 60), max_size=80)
@@ -112,3 +113,17 @@ def test_the_files_of_a_shard_hold_its_slots_in_order(spark, tmp_path, as_if_lar
         files = sorted(Path(tmp_path, "s", f"shard={shard}").glob("*.parquet"))
         slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
         assert len(files) > 1 and slots == list(range(100))
+
+
+@pytest.mark.parametrize("capacity, n_shards", [(None, 40), (10**7, None)])
+def test_the_plan_grows_with_the_shards_and_not_with_the_sizes(capacity, n_shards):
+    sizes = range(20_000, 0, -1)
+    plan = _plan(((size, 3, 2) for size in sizes), 3 * sum(sizes), capacity, n_shards)
+    assert len(plan.starts) <= 4 * (plan.shards.max() + 1)
+    found = plan.locate(np.arange(6 * len(sizes)))
+    shards, slots = (found.field(name).to_numpy() for name in ("shard", "slot"))
+    loads = np.bincount(shards, np.repeat(sizes, 6) / 2)
+    assert loads.max() <= (capacity or 1.001 * loads.mean())
+    assert (shards[::2] == shards[1::2]).all()
+    for shard, n_rows in enumerate(np.bincount(shards)):
+        assert slots[shards == shard].tolist() == list(range(n_rows))
