@@ -2,17 +2,23 @@
 
 A pass shares the occurrences of every word in every document among the topics, and adds them up by
 word and by document. Both tallies are tables, so the vocabulary and the corpus may have any size.
+
+The counts are cut once into tiles of bounded size. In a pass, a tile is sent one tally for each of
+its words and documents, and returns its part of the next ones. No tally passes through the driver.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from fevertrace.operators.joins import Lookup
 from fevertrace.operators.ranking import top_k
+from fevertrace.operators.reshape import stack
 from fevertrace.sources.folders import leaves_only_result, materialise, materialise_and_measure
 
 # Pseudo-counts that every topic has of each word, and every document of each topic.
@@ -20,6 +26,8 @@ WORD_PRIOR, TOPIC_PRIOR = 0.05, 0.1
 # The passes start from a grouping of this many documents, each hashed to a vector of fixed length.
 N_SEEDS, SKETCH_LENGTH = 512, 1024
 N_STARTS, STEPS_PER_START = 10, 15
+# Larger tiles share a word's tally among more counts, but a task holds one in memory.
+COUNTS_PER_TILE = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -61,35 +69,99 @@ def learn_topics(
 @leaves_only_result
 def _fit(counts: DataFrame, document: str, n_topics: int, n_passes: int, seed: int) -> DataFrame:
     """A row for each word and one for each document, with its occurrences ``n_<topic>``."""
-    counts = materialise(counts)
-    topics = range(n_topics)
-    seeded = counts.join(F.broadcast(_seeds(counts, document, n_topics, seed)), document, "left")
-    first_shares = [F.col("start").eqNullSafe(topic).cast("double") for topic in topics]
-    tallies, totals = _tally(seeded, document, first_shares)
-
-    def side(key: str, prefix: str) -> DataFrame:
-        named = [F.col(f"n_{topic}").alias(f"{prefix}_{topic}") for topic in topics]
-        return tallies.where(F.isnotnull(key)).select(key, *named)
-
-    words = Lookup(side("word", "of_word"), ["word"], is_stored=True)
-    mixes = Lookup(side(document, "of_document"), [document], is_stored=True)
+    counts, size = materialise_and_measure(counts, F.count("*").alias("n_rows"))
+    n_cores = counts.sparkSession.sparkContext.defaultParallelism
+    n_tiles = max(n_cores, math.ceil(size.n_rows / COUNTS_PER_TILE))
+    tiles, slots = _cut_into_tiles(counts, document, n_tiles)
+
+    names = [f"n_{topic}" for topic in range(n_topics)]
+    seeded = counts.join(F.broadcast(_seeds(counts, document, n_topics, seed)), document)
+    first_sums = [
+        F.sum(F.col("n") * (F.col("start") == topic).cast("double")).alias(name)
+        for topic, name in enumerate(names)
+    ]
+    first = seeded.groupingSets([[document], ["word"]], document, "word").agg(*first_sums)
+    tallies, totals = _tally(stack([slots, first]), document, names)
     for _ in range(n_passes):
-        with_mixes = mixes.like(side(document, "of_document")).attach(counts)
-        joined = words.like(side("word", "of_word")).attach(with_mixes, same_keys=counts)
-        chances = _word_probabilities([F.col(f"of_word_{topic}") for topic in topics], totals)
-        pulls = {
-            f"pull_{topic}": chances[topic] * (F.col(f"of_document_{topic}") + TOPIC_PRIOR)
-            for topic in topics
-        }
-        pulled = joined.withColumns(pulls).withColumn("pull", sum(map(F.col, pulls)))
-        tallies, totals = _tally(pulled, document, [F.col(name) / F.col("pull") for name in pulls])
-    return tallies
+        parts = _share_out(tiles, tallies, totals, document, names)
+        tallies, totals = _tally(parts, document, names)
+    return tallies.drop("_slots")
+
 
+def _cut_into_tiles(counts: DataFrame, document: str, n_tiles: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``_tile`` with its counts, and the ``_slot`` of each of its words and documents.
 
-def _tally(rows: DataFrame, document: str, shares: list[Column]) -> tuple[DataFrame, Row]:
-    sums = [F.sum(F.col("n") * share).alias(f"n_{topic}") for topic, share in enumerate(shares)]
-    tallies = rows.groupingSets([[document], ["word"]], document, "word").agg(*sums)
-    return materialise_and_measure(tallies, *_totals(len(shares)))
+    ``_cells`` is a compressed sparse matrix of counts by slot. A long document spans many tiles.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        rows = pa.Table.from_batches(held)
+        documents = rows[document].combine_chunks().dictionary_encode()
+        words = rows["word"].combine_chunks().dictionary_encode()
+        word_slots = words.indices.to_numpy() + len(documents.dictionary)
+        cells = pa.table({"document": documents.indices, "word": word_slots, "n": rows["n"]})
+        packed = pa.BufferOutputStream()
+        pq.write_table(
+            cells.take(np.lexsort([documents.indices, word_slots])),
+            packed,
+            compression="zstd",
+            use_dictionary=["n"],
+            column_encoding=dict.fromkeys(["document", "word"], "DELTA_BINARY_PACKED"),
+        )
+        kinds = {
+            document: documents.dictionary,
+            "word": words.dictionary,
+            "_cells": [packed.getvalue().to_pybytes()],
+        }
+        tables = [pa.table({name: values}) for name, values in kinds.items()]
+        listed = pa.concat_tables(tables, promote_options="default")
+        listed = listed.append_column("_tile", pa.repeat(rows["_tile"][0], len(listed)))
+        numbers = pa.array(np.arange(len(listed), dtype=np.int32))
+        yield from listed.append_column("_slot", numbers).to_batches()
+
+    ranges = counts.dropna().repartitionByRange(n_tiles, document, "word")
+    keys = counts.select(document, "word").schema.toNullable().toDDL()
+    numbered = ranges.withColumn("_tile", F.spark_partition_id())
+    stored = materialise(numbered.mapInArrow(pack, f"{keys}, _cells binary, _tile int, _slot int"))
+    is_slot = F.isnull("_cells")
+    return stored.where(~is_slot).select("_tile", "_cells"), stored.where(is_slot).drop("_cells")
+
+
+def _share_out(
+    tiles: DataFrame, tallies: DataFrame, totals: Row, document: str, names: list[str]
+) -> DataFrame:
+    """One pass: what each tile adds to the next tallies of its words and documents."""
+
+    def share(tile: pa.Table, slots: pa.Table) -> pa.Table:
+        cells = pq.ParquetFile(pa.BufferReader(tile["_cells"][0].as_buffer())).read()
+        documents, words = (cells[key].to_numpy().astype(np.intp) for key in ("document", "word"))
+        slots = slots.sort_by("_slot")
+        factors = [slots[name].to_numpy() for name in names]
+        per_pull = cells["n"].to_numpy() / sum(own[words] * own[documents] for own in factors)
+        parts = slots.drop_columns(names)
+        for name, own in zip(names, factors, strict=True):
+            taken = own[words] * own[documents] * per_pull
+            sums = np.bincount(documents, taken, len(slots)) + np.bincount(words, taken, len(slots))
+            parts = parts.append_column(name, pa.array(sums))
+        return parts
+
+    chances = _word_probabilities([F.col(name) for name in names], totals)
+    weights = [
+        F.when(F.isnull("word"), F.col(name) + TOPIC_PRIOR).otherwise(chance).alias(name)
+        for name, chance in zip(names, chances, strict=True)
+    ]
+    sent = tallies.select(F.inline("_slots"), document, "word", *weights)
+    return tiles.groupBy("_tile").cogroup(sent.groupBy("_tile")).applyInArrow(share, sent.schema)
+
+
+def _tally(parts: DataFrame, document: str, names: list[str]) -> tuple[DataFrame, Row]:
+    """The sums for each word and document, with its ``_slots`` in the tiles, and their totals."""
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
+    slots = F.collect_list(F.when(F.isnotnull("_tile"), F.struct("_tile", "_slot")))
+    tallies = parts.groupBy("word", document).agg(*sums, slots.alias("_slots"))
+    return materialise_and_measure(tallies, *_totals(len(names)))
 
 
 def _totals(n_topics: int) -> list[Column]:

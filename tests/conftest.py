@@ -4,12 +4,12 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from fevertrace.operators.joins import BROADCAST_LIMIT_SETTING
 from fevertrace.session import build_session
 from tests.awkward import awkward_rows
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 # Many short queries finish sooner without the JVM's optimising compiler.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -83,3 +83,16 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 def at_any_size(request: pytest.FixtureRequest) -> None:
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def stored_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plan of each table that the test writes as Parquet, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, **settings: object) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path, **settings)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

@@ -16,7 +16,7 @@ from fevertrace.models.forecast import forecast_cases
 from fevertrace.models.kmeans import cluster_points
 from fevertrace.models.least_squares import fit_plane
 from fevertrace.models.logistic import fit_logistic
-from fevertrace.models.topics import WORD_PRIOR, learn_topics
+from fevertrace.models.topics import TOPIC_PRIOR, WORD_PRIOR, learn_topics
 from fevertrace.operators.outliers import clipped_means
 from fevertrace.plans import books, cases, studies, weather
 from fevertrace.plans.books_sql import FOLDED_WORD
@@ -283,3 +283,35 @@ def test_every_book_with_content_gets_a_whole_mix_of_topics(spark, data_dir):
     leading = [row.word for row in report if row.kind == "topic_word"]
     assert len(leading) == (12 if content else 0)
     assert set(leading) <= {word for *_, word in content}
+
+
+def test_a_topic_pass_does_not_join_tallies_to_every_count(spark, as_if_large, stored_plans):
+    counts = spark.range(600).selectExpr("id % 20 AS book", "'w' || id % 31 AS word", "1 AS n")
+    learn_topics(counts, "book", 2, n_passes=2)
+    tallies = [plan for plan in stored_plans if "Aggregate" in plan]
+    assert ["Join" in plan for plan in tallies[1:]] == [False, False]
+
+
+def test_topic_passes_over_many_tiles_equal_those_over_one_matrix(spark, monkeypatch):
+    monkeypatch.setattr("fevertrace.models.topics.COUNTS_PER_TILE", 12)
+    n = np.random.default_rng(4).integers(0, 4, (6, 40))
+    n[0] += 1
+    listed = [(f"b{book}", str(word), int(n[book, word])) for book, word in np.argwhere(n)]
+    counts = frame(spark, "book string, word string, n bigint", listed)
+
+    def fitted(n_passes):
+        topics = learn_topics(counts, "book", 3, n_leading_words=40, n_passes=n_passes)
+        mixes, words = np.zeros((6, 3)), np.zeros((3, 40))
+        for book, topic, weight in topics.mixes.collect():
+            mixes[int(book[1:]), topic] = weight
+        for topic, word, weight in topics.words.collect():
+            words[topic, int(word)] = weight
+        return mixes, words
+
+    mixes, words = fitted(0)
+    for _ in range(2):
+        ratio = n / (mixes @ words)
+        sums = mixes * (ratio @ words.T) + TOPIC_PRIOR, words * (mixes.T @ ratio) + WORD_PRIOR
+        mixes, words = (own / own.sum(axis=1, keepdims=True) for own in sums)
+    for found, expected in zip(fitted(2), (mixes, words), strict=True):
+        assert found == pytest.approx(expected, rel=1e-9)
