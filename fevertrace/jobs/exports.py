@@ -17,7 +17,13 @@ from fevertrace.operators.reshape import stack_labelled
 from fevertrace.plans.audits import per_table
 from fevertrace.plans.studies import daily_panel
 from fevertrace.plans.totals import cases_per_day
-from fevertrace.sources.files import read_csv, store_parquet, write_csv, write_single_csv
+from fevertrace.sources.files import (
+    read_csv,
+    read_csv_sections,
+    store_parquet,
+    write_csv,
+    write_single_csv,
+)
 from fevertrace.sources.folders import new_folder
 from fevertrace.sources.tables import PATIENTS, SEARCHES, STUDY_TABLES, WEATHER, Data, Table
 
@@ -98,7 +104,7 @@ def format_round_trip(
     """Which types and how many values of the typed case reports survive CSV and Parquet.
 
     The CSV is one file, as a spreadsheet user wants it. Pass ``single_file=False`` for a table
-    that is too large for one writer.
+    that is too large for one writer, if the output is not on a mounted file system.
     """
     folder = output_dir or new_folder(spark, "patient-formats")
     raw = PATIENTS.raw(spark, data_dir)
@@ -107,8 +113,11 @@ def format_round_trip(
     watched = typed.observe(seen, _count_line_breaks(typed).alias("n_line_breaks"))
     parquet = store_parquet(watched, f"{folder}/parquet")
     write = write_single_csv if single_file else write_csv
-    write(parquet, f"{folder}/csv")
-    csv = read_csv(spark, f"{folder}/csv", line_breaks=seen.get["n_line_breaks"] > 0)
+    sections, line_breaks = write(parquet, f"{folder}/csv"), seen.get["n_line_breaks"] > 0
+    if sections and line_breaks:
+        csv = read_csv_sections(spark, f"{folder}/csv", sections)
+    else:
+        csv = read_csv(spark, f"{folder}/csv", line_breaks=line_breaks)
     described = {
         "csv": describe_columns(csv, count_values=True),
         "parquet": describe_columns(parquet, count_values=True),
@@ -117,6 +126,6 @@ def format_round_trip(
 
 
 def _count_line_breaks(rows: DataFrame) -> Column:
-    """The rows with a value that spans lines. Without any, many tasks can share one file."""
+    """The rows with a value that spans lines. Without any, a file can be split at any line."""
     text = F.concat_ws("", *[name for name, data_type in rows.dtypes if data_type == "string"])
     return F.count_if(text.contains("\n") | text.contains("\r"))

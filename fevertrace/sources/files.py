@@ -3,16 +3,21 @@
 No writer replaces anything: an output folder that exists already is an error.
 """
 
-from collections.abc import Sequence
+import os
+import shutil
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate, pairwise
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import csv
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fevertrace.functions.generators import once
-from fevertrace.sources.folders import file_stamp
+from fevertrace.sources.folders import delete_own, exists, file_stamp, mounted_path, publishing
 
 # RFC 4180: quotes are doubled rather than escaped with a backslash, and padding is data.
 CSV_DIALECT = {
@@ -25,6 +30,10 @@ UNUSED_NULL_MARKER = chr(0xFFFF) + chr(0xFFFE)
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 ROWS_PER_PARTITION_ID = 2**33
+SINGLE_FILE, RECORDS_PER_SECTION = "part-00000.csv", 250_000
+
+# Whole records of a file: their first byte, and the byte after their last.
+Section = tuple[int, int]
 
 
 def from_rows(spark: SparkSession, rows: Sequence[Sequence], names: Sequence[str]) -> DataFrame:
@@ -40,16 +49,66 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_DIALECT).csv(path, header=True)
 
 
-def write_single_csv(rows: DataFrame, path: str) -> None:
+def write_single_csv(rows: DataFrame, path: str) -> list[Section] | None:
     """Like ``write_csv``, for a recipient who needs the folder to hold exactly one file.
 
-    A file has one writer, which limits this to what one task can copy. To leave it nothing else to
-    do, all tasks format the lines first.
+    On a mounted file system, tasks fill the file's sections side by side, and these are returned.
+    Elsewhere a file has one writer, which limits this to what one task can copy.
     """
+    spark = rows.sparkSession
     header = F.to_csv(F.struct(*[F.lit(name) for name in rows.columns]), CSV_DIALECT)
+    lines = rows.select(F.to_csv(F.struct("*"), CSV_DIALECT).alias("line"))
+    # Spark's writer refuses an existing folder before any work is done.
+    if mounted_path(spark, path) is None or exists(spark, path):
+        _write_in_one_task(header, lines, path)
+        return None
+    with publishing(spark, path) as draft:
+        writer = lines.write.options(maxRecordsPerFile=RECORDS_PER_SECTION, compression="none")
+        writer.text(f"{draft}/sections")
+        folder = Path(mounted_path(spark, draft))
+        opening = f"{spark.range(0, 1, 1, 1).select(header).first()[0]}\n".encode()
+        parts = sorted(folder.glob("sections/part-*"))
+        sections = _join_files(spark, opening, parts, folder / SINGLE_FILE)
+        delete_own(spark, f"{draft}/sections")
+        (folder / "_SUCCESS").touch()
+    return sections
+
+
+def _join_files(
+    spark: SparkSession, opening: bytes, parts: Sequence[Path], target: Path
+) -> list[Section]:
+    """Make a file of ``opening`` and the parts. Each part is put in place by a task of its own."""
+
+    def place(part: Path, start: int) -> None:
+        with part.open("rb") as source, target.open("r+b") as joined:
+            joined.seek(start)
+            shutil.copyfileobj(source, joined)
+            joined.flush()
+            os.fsync(joined)
+
+    def is_in_place(part: Path, start: int) -> bool:
+        with part.open("rb") as source, target.open("rb") as joined:
+            joined.seek(start)
+            blocks = iter(lambda: source.read(2**20), b"")
+            return all(block == joined.read(len(block)) for block in blocks)
+
+    bounds = list(accumulate((part.stat().st_size for part in parts), initial=len(opening)))
+    target.parent.mkdir(parents=True, exist_ok=True)
+    with target.open("xb") as joined:
+        joined.write(opening)
+        joined.truncate(bounds[-1])
+    starts = list(zip(parts, bounds[:-1], strict=True))
+    tasks = spark.sparkContext.parallelize(starts, max(len(starts), 1))
+    tasks.foreach(lambda task: place(*task))
+    # A mounted object store may keep only one writer's changes, and report no error.
+    if not all(tasks.map(lambda task: is_in_place(*task)).collect()):
+        raise OSError(f"the file system of {target} does not let several tasks write one file")
+    return list(pairwise(bounds))
+
+
+def _write_in_one_task(header: Column, lines: DataFrame, path: str) -> None:
     # Whichever row comes first carries the header. A null row does so if there is no other.
-    null_row = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string"))
-    records = rows.select(F.to_csv(F.struct("*"), CSV_DIALECT).alias("line")).union(null_row)
+    records = lines.union(lines.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string")))
     gathered = records.repartition(1).withColumn("is_first", F.monotonically_increasing_id() == 0)
     line = F.when(F.col("is_first"), F.concat_ws("\n", header, "line")).otherwise(F.col("line"))
     gathered.select(line.alias("line")).dropna().write.text(path)
@@ -73,6 +132,29 @@ def read_csv(
     )
 
 
+def read_csv_sections(spark: SparkSession, path: str, sections: Sequence[Section]) -> DataFrame:
+    """Read the file of ``write_single_csv`` as text, a section per task. Values may span lines."""
+    schema, file = read_csv(spark, path).schema, f"{mounted_path(spark, path)}/{SINGLE_FILE}"
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        as_text = csv.ConvertOptions(
+            check_utf8=False,
+            column_types=dict.fromkeys(schema.names, pa.string()),
+            null_values=[""],
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=False,
+        )
+        for start, end in (sections[at] for batch in batches for at in batch["id"].to_pylist()):
+            # After the line end before it, an opening U+FEFF is not taken for a byte order mark.
+            with pa.OSFile(file) as source:
+                text = source.read_at(end - start + 1, start - 1)
+            layout = csv.ReadOptions(column_names=schema.names, block_size=len(text))
+            dialect = csv.ParseOptions(newlines_in_values=True)
+            yield from csv.read_csv(pa.BufferReader(text), layout, dialect, as_text).to_batches()
+
+    return spark.range(0, len(sections), 1, max(len(sections), 1)).mapInArrow(parse, schema)
+
+
 def write_lines(rows: DataFrame, column: str, path: str) -> None:
     """Write a text column as UTF-8 files, one line per row."""
     # Behind a generator, rows are numbered by the writing tasks even if the table is a literal.

@@ -123,6 +123,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; None if only Hadoop can open it."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     """The time of a file's last change and its size; None if the path is not a file."""
     file_system, location = _locate(spark, path)

@@ -62,11 +62,11 @@ def test_the_sketches_of_one_scan_are_merged_in_two_levels(plan, analysis):
     assert "SPARK_PARTITION_ID" in in_tasks and text.count("FileScan") == 1 and "Python" not in text
 
 
-def test_the_writer_of_a_single_file_does_not_sort(spark, monkeypatch):
+def test_the_writer_of_a_single_file_does_not_sort(spark, tmp_path, monkeypatch):
     plans = []
     monkeypatch.setattr(DataFrameWriter, "text", lambda own, _: plans.append(plan_of(own._df)))
-    write_single_csv(spark.range(9), "unused")
-    assert "SinglePartition" in plans[0] and "Sort" not in plans[0]
+    write_single_csv(spark.range(9), f"{tmp_path}/unused")
+    assert not re.search("Exchange|Coalesce", plans[0]) and "Sort" not in plans[0]
 
 
 def test_scans_read_only_the_columns_in_use(plan):

@@ -35,6 +35,35 @@ def test_single_csv_is_one_file_that_starts_with_the_header(spark, tmp_path):
     assert (header, sorted(map(int, lines))) == ("id", list(range(100)))
 
 
+def test_single_csv_is_written_and_read_in_bounded_sections(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "RECORDS_PER_SECTION", 40)
+    values = [files.BYTE_ORDER_MARK, *ODD_TEXT, None, "", "\r", "\r\n", '"\n"', "\x00", '\\"']
+    rows = [(a, b) for a in values for b in values]
+    table = frame(spark, "a string, b string", rows)
+    sections = files.write_single_csv(table, f"file://{tmp_path}/a b")
+    assert {path.name for path in tmp_path.rglob("*")} == {"a b", "_SUCCESS", files.SINGLE_FILE}
+    found = files.read_csv_sections(spark, f"{tmp_path}/a b", sections)
+    assert found.dtypes == table.dtypes
+    assert_rows(found, rows)
+    assert all(n <= 40 for _, n in found.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_single_csv_is_not_published_if_the_file_system_loses_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pyspark.RDD.foreach", lambda *_: None)
+    with pytest.raises(OSError, match="several tasks"):
+        files.write_single_csv(spark.range(9), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("n_rows", [0, 100])
+def test_single_csv_needs_no_mounted_file_system(spark, tmp_path, monkeypatch, n_rows):
+    monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+    assert files.write_single_csv(spark.range(0, n_rows, 1, 8), f"{tmp_path}/out") is None
+    (only,) = (tmp_path / "out").glob("part-*")
+    header, *lines = only.read_text().splitlines()
+    assert (header, sorted(map(int, lines))) == ("id", list(range(n_rows)))
+
+
 def test_csv_is_text_unless_a_schema_is_given(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b"day,n\r\n2020-03-04,7\r\n")
     assert_rows(files.read_csv(spark, str(tmp_path)), [("2020-03-04", "7")])
