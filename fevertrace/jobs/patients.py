@@ -12,7 +12,7 @@ from fevertrace.operators.history import state_periods
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.missing import complete
 from fevertrace.operators.ranking import greatest_per_key
-from fevertrace.operators.reshape import stack, stack_labelled
+from fevertrace.operators.reshape import SHARD, shard_by_key, stack, stack_labelled
 from fevertrace.sources.folders import materialise, new_folder, publishing
 from fevertrace.sources.tables import ARRIVAL, PATIENTS, UPLOADS, Data
 from fevertrace.sources.versioned import VersionedTable
@@ -147,8 +147,8 @@ class PatientHistory:
     def load_reports(self, reports: DataFrame) -> None:
         """Start the history from the stored case reports."""
         n_buckets = _count_buckets(reports)
-        versions = _one_per_time(_report_versions(reports), VERSION_ORDER)
-        self.versions.replace(_by_bucket(versions, n_buckets), n_buckets=n_buckets)
+        versions = _one_per_time(_report_versions(reports), VERSION_ORDER, n_buckets)
+        self.versions.replace(versions, n_buckets=n_buckets)
         self._rebuild(None, n_buckets)
 
     def merge_uploads(self, uploads: DataFrame) -> None:
@@ -156,7 +156,7 @@ class PatientHistory:
         n_buckets = self.versions.manifest().properties["n_buckets"]
         changes = _with_bucket(_upload_versions(uploads).select(*HISTORY_COLUMNS), n_buckets)
         touched = self.versions.merge(
-            changes, lambda versions: _by_bucket(_one_per_time(versions, LINE_ID), n_buckets)
+            changes, lambda versions: _one_per_time(versions, LINE_ID, n_buckets)
         )
         self._rebuild(touched, n_buckets)
 
@@ -170,12 +170,23 @@ class PatientHistory:
         return periods.where((F.col("valid_from") <= time) & is_open)
 
     def _rebuild(self, buckets: list[str] | None, n_buckets: int) -> None:
-        periods = state_periods(self.versions.read(buckets), "patient_id", "updated_at", STATE)
-        self.periods.replace(_by_bucket(periods, n_buckets), buckets)
+        versions = self.versions.read(buckets)
+        periods = state_periods(versions, "patient_id", "updated_at", STATE, n_buckets)
+        self.periods.replace(_in_stored_order(periods, n_buckets), buckets)
 
 
-def _one_per_time(versions: DataFrame, order: Sequence[str]) -> DataFrame:
-    return greatest_per_key(versions, ["patient_id", "updated_at"], order).select(*HISTORY_COLUMNS)
+def _one_per_time(versions: DataFrame, order: Sequence[str], n_buckets: int) -> DataFrame:
+    keys = ["patient_id", "updated_at"]
+    ordinary, crowded = shard_by_key(versions, "patient_id", n_buckets)
+    kept = greatest_per_key(ordinary, [SHARD, *keys], order)
+    if crowded is not None:
+        kept = stack([kept, greatest_per_key(crowded, keys, order)])
+    return _in_stored_order(kept.select(*HISTORY_COLUMNS), n_buckets)
+
+
+def _in_stored_order(sharded: DataFrame, n_buckets: int) -> DataFrame:
+    """Equal states side by side, where they compress well in the files and in later shuffles."""
+    return _with_bucket(sharded, n_buckets).sortWithinPartitions(BUCKET, *STATE)
 
 
 def _current_versions(versions: DataFrame) -> DataFrame:

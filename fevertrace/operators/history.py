@@ -5,15 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fevertrace.operators.ranking import cut_into_ranges
+from fevertrace.operators.ranking import cut_into_ranges, sort_key
+from fevertrace.operators.reshape import SHARD, shard_by_key
 
 
-def state_periods(versions: DataFrame, key: str, time: str, state: Sequence[str]) -> DataFrame:
+def state_periods(
+    versions: DataFrame, key: str, time: str, state: Sequence[str], n_buckets: int = 1
+) -> DataFrame:
     """One row per key and longest run of equal states, from one version per key and time.
 
     ``version_no`` counts a key's runs from 1. A run is ``valid_from`` its first time and
     ``valid_to`` the next run's, which is null for the last. Null equals null.
 
+    Versions are shuffled once, by ``shard_by_key`` with ``n_buckets``, and the periods stay in that
+    layout. Only keys with too many versions for one task are cut into ranges.
+    """
+    ordinary, crowded = shard_by_key(versions.select(key, time, *state), key, n_buckets)
+    in_order = Window.partitionBy("_hash", SHARD, key).orderBy(time)
+    periods = (
+        ordinary.where(F.isnotnull(key))
+        .select(SHARD, key, time, sort_key(key).alias("_hash"), F.struct(*state).alias("_state"))
+        .withColumn("_differs", ~F.col("_state").eqNullSafe(F.lag("_state").over(in_order)))
+        .where("_differs")
+        .select(
+            key,
+            F.row_number().over(in_order).alias("version_no"),
+            "_state.*",
+            F.col(time).alias("valid_from"),
+            F.lead(time).over(in_order).alias("valid_to"),
+        )
+    )
+    if crowded is None:
+        return periods
+    return periods.unionByName(_periods_by_range(crowded, key, time, state))
+
+
+def _periods_by_range(versions: DataFrame, key: str, time: str, state: Sequence[str]) -> DataFrame:
+    """Like ``state_periods``, at the price of several shuffles.
+
     A key's versions may lie in several ranges, each of which finds its own changes. Only one
     summary per range then meets the others, so a key may have any number of versions.
     """

@@ -1,5 +1,6 @@
 """Stacking tables, spreading them over tasks, and filling in the groups that a report lacks."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 
 from fevertrace.sources.files import from_rows
 
+SHARD, ROWS_PER_SHARD = "_shard", 500_000
+# Keys are counted in this many cells of their hash, which needs no shuffle of the keys.
+CELLS_PER_BUCKET = 1024
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. A column that a table lacks is null."""
@@ -27,6 +32,35 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def shard_by_key(
+    rows: DataFrame, key: str, n_buckets: int = 1
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, shuffled to one task per ``_shard``; and the other rows, if any.
+
+    A shard holds whole keys, all with one remainder of ``xxhash64(key)`` by ``n_buckets``. Windows
+    by shard and key, and writing by that bucket, thus need no further shuffle. Keys too large for a
+    shard are left where they are, along with the few that share their cell.
+    """
+    key_hash, n = F.xxhash64(key), F.col("count")
+    cell = F.pmod(key_hash, F.lit(n_buckets * CELLS_PER_BUCKET))
+    buckets = (
+        rows.groupBy(cell.alias("cell"))
+        .count()
+        .groupBy(F.col("cell") % n_buckets)
+        .agg(
+            F.sum(F.when(n <= ROWS_PER_SHARD, n).otherwise(0)).alias("n_ordinary"),
+            F.collect_list(F.when(n > ROWS_PER_SHARD, F.col("cell"))).alias("crowded"),
+        )
+        .collect()
+    )
+    largest = max([1, *(bucket.n_ordinary for bucket in buckets)])
+    n_shards, others = n_buckets * math.ceil(largest / ROWS_PER_SHARD), None
+    if crowded := [number for bucket in buckets for number in bucket.crowded]:
+        rows, others = rows.where(~cell.isin(crowded)), rows.where(cell.isin(crowded))
+    sharded = rows.withColumn(SHARD, F.pmod(key_hash, F.lit(n_shards)).cast("int"))
+    return sharded.repartitionById(n_shards, SHARD), others
+
+
 def with_all_groups(
     summary: DataFrame, keys: Sequence[str], groups: Iterable[Sequence]
 ) -> DataFrame:

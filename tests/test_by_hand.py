@@ -291,6 +291,17 @@ def test_periods_continue_across_the_ranges_of_one_key(spark, as_if_large):
     assert_rows(state_periods(rows, "k", "t", ["s"]), expected)
 
 
+def test_a_key_too_large_for_a_shard_is_shared_among_tasks(spark, as_if_large, monkeypatch):
+    states = [1] * 70 + [None] * 3 + [2, 1] * 20 + [1] * 90 + [3]
+    versions = [(0, *version) for version in enumerate(states)] + [(1, 0, 5), (1, 1, 6)]
+    rows = frame(spark, "k int, t int, s int", versions)
+    expected = state_periods(rows, "k", "t", ["s"]).collect()
+    monkeypatch.setattr("fevertrace.operators.reshape.ROWS_PER_SHARD", 50)
+    periods = state_periods(rows, "k", "t", ["s"])
+    assert_rows(periods, expected)
+    assert periods.where("k = 0").selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_a_patient_is_active_until_the_day_before_the_end(run):
     reports = [
         "patient_id province confirmed_date released_date deceased_date outcome reported_at",

@@ -16,7 +16,14 @@ from fevertrace.jobs.reports_sql import OUTBREAK_STUDY_REPORT
 from fevertrace.plans import ratings, searches_sql
 from fevertrace.plans.shared_sql import SEARCHES
 from fevertrace.sources.tables import PATIENTS, UPLOADS, WEATHER
-from tests.support import assert_matches_sql, assert_near_rank, assert_rows, frame, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_near_rank,
+    assert_rows,
+    frame,
+    sql_rows,
+    write_tables,
+)
 
 
 def weather_rows(spark, *rows):
@@ -143,6 +150,29 @@ def test_merging_uploads_again_leaves_the_history_unchanged(spark, folders, tmp_
     assert_matches_sql(history.read(), PATIENT_HISTORY, data_dir)
 
 
+def test_each_table_of_the_history_takes_one_shuffle(spark, folders, tmp_path, stored_plans):
+    patients.patient_history(spark, folders["awkward"], str(tmp_path))
+    assert [plan.count("Exchange") for plan in stored_plans] == [1, 1, 0, 1, 1]
+    files = list(tmp_path.glob("*/bucket=*/part-*"))
+    assert len(files) == len({file.parent for file in files})
+
+
+def test_the_history_keeps_patients_too_large_for_a_shard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fevertrace.operators.reshape.ROWS_PER_SHARD", 10)
+    versions = [("busy", "AAB"[day % 3], day) for day in range(1, 30, 2)] * 2
+    versions += [("calm", "A", 1), ("calm", "A", 9)]
+    reported = [
+        (patient, None, None, province, *[None] * 8, datetime(2020, 7, day))
+        for patient, province, day in versions
+    ]
+    uploaded = [
+        (day, 2, datetime(2020, 7, day), f"{patient},,,C,,,,,,,,")
+        for patient, day in [("busy", 2), ("busy", 7), ("calm", 4)]
+    ]
+    data_dir = write_tables(tmp_path / "in", patient_info=reported, patient_uploads=uploaded)
+    assert_matches_sql(patients.patient_history(spark, data_dir), PATIENT_HISTORY, data_dir)
+
+
 def test_a_second_weather_load_replaces_the_first(spark, tmp_path):
     stored = readings.ValidatedWeather(spark, str(tmp_path))
     march, too_hot = ("w", "North", "2020-3-4", " 30 ", 1), ("w", "North", "2020-3-5", "3.1e1", 1)
