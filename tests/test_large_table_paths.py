@@ -3,6 +3,7 @@
 import pytest
 
 from fevertrace.jobs import corpus
+from fevertrace.models.topics import learn_topics
 from fevertrace.operators.joins import Lookup
 from fevertrace.plans import books, cases, searches, studies, surveillance, transmission
 from tests.support import assert_matches_sql, assert_rows, plan_of, sql_beside
@@ -41,3 +42,9 @@ def test_salting_a_hot_key_leaves_any_other_column_alone(spark, as_if_large):
     joined = Lookup(spark.range(1).toDF("k"), ["k"]).attach(rows)
     assert "_salt_" in plan_of(joined)
     assert_rows(joined, [(0, number, {1: number}) for number in range(80)])
+
+
+def test_topics_broadcast_their_starting_point_and_no_tallies(spark, stored_plans):
+    counts = spark.range(600).selectExpr("id % 20 AS book", "'w' || id % 31 AS word", "1 AS n")
+    learn_topics(counts, "book", 2, n_passes=2)
+    assert "".join(stored_plans).count("BroadcastExchange") == 1
