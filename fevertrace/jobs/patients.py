@@ -1,6 +1,7 @@
 """Uploaded CSV files of new and corrected cases: loading them, and merging them per patient."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from fevertrace.operators.history import state_periods
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.missing import complete
 from fevertrace.operators.ranking import greatest_per_key
-from fevertrace.operators.reshape import SHARD, shard_by_key, stack, stack_labelled
+from fevertrace.operators.reshape import SHARD, into_shards, shard_by_key, stack, stack_labelled
 from fevertrace.sources.folders import materialise, new_folder, publishing
 from fevertrace.sources.tables import ARRIVAL, PATIENTS, UPLOADS, Data
 from fevertrace.sources.versioned import VersionedTable
@@ -27,6 +28,11 @@ STATE = ("province", "confirmed_date", "released_date", "deceased_date", "outcom
 HISTORY_COLUMNS = ("patient_id", "updated_at", *LINE_ID, *STATE)
 BUCKET = "bucket"
 MIN_BUCKETS, REPORTS_PER_BUCKET = 16, 10_000_000
+# The register's rows are whole reports, so a task sorts fewer of them than usual.
+REGISTER_SHARD_ROWS = 200_000
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# More than the 32 files that Spark, by default, gives to one task at most.
+MAX_OPEN_FILES = 64
 
 
 def split_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -71,7 +77,20 @@ def _with_bucket(rows: DataFrame, n_buckets: int) -> DataFrame:
 
 def _by_bucket(rows: DataFrame, n_buckets: int) -> DataFrame:
     """The rows laid out so that a bucket is written as few files, a large one by many tasks."""
-    return _with_bucket(rows, n_buckets).hint("rebalance", BUCKET)
+    bucketed = _with_bucket(rows, n_buckets)
+    # A shard lies in one bucket already.
+    return bucketed.drop(SHARD) if SHARD in rows.columns else bucketed.hint("rebalance", BUCKET)
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each of its few buckets, rather than sort its rows."""
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, before)
 
 
 def _count_buckets(reports: DataFrame) -> int:
@@ -102,9 +121,15 @@ class PatientRegister:
     def load_reports(self, reports: DataFrame) -> None:
         """Start the register from the stored case reports."""
         n_buckets = _count_buckets(reports)
-        current = greatest_per_key(_report_versions(reports), ["patient_id"], VERSION_ORDER)
-        reported = current.withColumn("was_reported", F.lit(True))
-        self.table.replace(_by_bucket(reported, n_buckets), n_buckets=n_buckets)
+        versions = _report_versions(reports).withColumn("was_reported", F.lit(True))
+        ordinary, crowded = shard_by_key(versions, "patient_id", n_buckets, REGISTER_SHARD_ROWS)
+        latest = greatest_per_key(ordinary, [SHARD, "patient_id"], VERSION_ORDER)
+        current = _by_bucket(latest, n_buckets)
+        if crowded is not None:
+            latest = greatest_per_key(crowded, ["patient_id"], VERSION_ORDER)
+            current = stack([current, _by_bucket(latest, n_buckets)])
+        with _unsorted_writes(self.table.spark):
+            self.table.replace(current, n_buckets=n_buckets)
 
     def merge_uploads(self, uploads: DataFrame) -> None:
         """Add new patients, and replace those for whom an upload has a later version."""
@@ -112,16 +137,25 @@ class PatientRegister:
         versions = _upload_versions(uploads).withColumn("was_reported", F.lit(False))
         changes = materialise(_with_bucket(_current_versions(versions), n_buckets))
         mentioned = Lookup(changes.select("patient_id"), ["patient_id"], is_stored=True)
+        n_changes = mentioned.summary.n_rows
+        touched = [str(row[0]) for row in changes.select(BUCKET).distinct().collect()]
+
+        def with_changes(stored: DataFrame, n_stored: int) -> DataFrame:
+            # Each side has one row per patient, so there is no hot key to look for.
+            per_bucket = (n_stored + n_changes) // max(len(touched), 1)
+            n_shards = n_buckets * (per_bucket // REGISTER_SHARD_ROWS + 1)
+            sharded = into_shards(stack([stored, changes]), "patient_id", n_shards)
+            return _by_bucket(_current_versions(sharded, within=[SHARD]), n_buckets)
 
         def merge(stored: DataFrame) -> DataFrame:
             if not mentioned.is_small:
-                return _current_versions(stack([stored, changes]))
-            # Patients whom a small upload does not mention need not be compared with anything.
-            contested = stack([mentioned.attach(stored, "semi"), changes])
-            return stack([mentioned.attach(stored, "anti"), _current_versions(contested)])
+                return with_changes(stored, stored.count())
+            # Patients whom a small upload does not mention stay in their bucket, unshuffled.
+            contested = with_changes(mentioned.attach(stored, "semi"), n_changes)
+            return stack([mentioned.attach(stored, "anti"), contested])
 
-        touched = [str(row[0]) for row in changes.select(BUCKET).distinct().collect()]
-        self.table.update(lambda stored: _by_bucket(merge(stored), n_buckets), touched)
+        with _unsorted_writes(self.table.spark):
+            self.table.update(merge, touched)
 
     def read(self) -> DataFrame:
         """The current rows. ``action`` says whether uploads inserted, updated or kept each."""
@@ -189,15 +223,15 @@ def _in_stored_order(sharded: DataFrame, n_buckets: int) -> DataFrame:
     return _with_bucket(sharded, n_buckets).sortWithinPartitions(BUCKET, *STATE)
 
 
-def _current_versions(versions: DataFrame) -> DataFrame:
+def _current_versions(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return (
         complete(versions, "patient_id")
-        .groupBy("patient_id")
+        .groupBy("patient_id", *within)
         .agg(
             F.max(F.struct(*VERSION_ORDER)).alias("current"),
             F.bool_or("was_reported").alias("was_reported"),
         )
-        .select("patient_id", "current.*", "was_reported")
+        .select("patient_id", "current.*", "was_reported", *within)
     )
 
 

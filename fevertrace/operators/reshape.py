@@ -33,32 +33,38 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def shard_by_key(
-    rows: DataFrame, key: str, n_buckets: int = 1
+    rows: DataFrame, key: str, n_buckets: int = 1, shard_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, shuffled to one task per ``_shard``; and the other rows, if any.
 
     A shard holds whole keys, all with one remainder of ``xxhash64(key)`` by ``n_buckets``. Windows
     by shard and key, and writing by that bucket, thus need no further shuffle. Keys too large for a
-    shard are left where they are, along with the few that share their cell.
+    shard are left where they are, along with the few that share their cell. ``shard_rows`` is the
+    size to aim for, if not ``ROWS_PER_SHARD``.
     """
-    key_hash, n = F.xxhash64(key), F.col("count")
-    cell = F.pmod(key_hash, F.lit(n_buckets * CELLS_PER_BUCKET))
+    shard_rows, n = shard_rows or ROWS_PER_SHARD, F.col("count")
+    cell = F.pmod(F.xxhash64(key), F.lit(n_buckets * CELLS_PER_BUCKET))
     buckets = (
         rows.groupBy(cell.alias("cell"))
         .count()
         .groupBy(F.col("cell") % n_buckets)
         .agg(
-            F.sum(F.when(n <= ROWS_PER_SHARD, n).otherwise(0)).alias("n_ordinary"),
-            F.collect_list(F.when(n > ROWS_PER_SHARD, F.col("cell"))).alias("crowded"),
+            F.sum(F.when(n <= shard_rows, n).otherwise(0)).alias("n_ordinary"),
+            F.collect_list(F.when(n > shard_rows, F.col("cell"))).alias("crowded"),
         )
         .collect()
     )
     largest = max([1, *(bucket.n_ordinary for bucket in buckets)])
-    n_shards, others = n_buckets * math.ceil(largest / ROWS_PER_SHARD), None
+    n_shards, others = n_buckets * math.ceil(largest / shard_rows), None
     if crowded := [number for bucket in buckets for number in bucket.crowded]:
         rows, others = rows.where(~cell.isin(crowded)), rows.where(cell.isin(crowded))
-    sharded = rows.withColumn(SHARD, F.pmod(key_hash, F.lit(n_shards)).cast("int"))
-    return sharded.repartitionById(n_shards, SHARD), others
+    return into_shards(rows, key, n_shards), others
+
+
+def into_shards(rows: DataFrame, key: str, n_shards: int) -> DataFrame:
+    """The shuffle of ``shard_by_key``, for rows whose number is known and that have no hot key."""
+    sharded = rows.withColumn(SHARD, F.pmod(F.xxhash64(key), F.lit(n_shards)).cast("int"))
+    return sharded.repartitionById(n_shards, SHARD)
 
 
 def with_all_groups(

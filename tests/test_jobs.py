@@ -3,6 +3,7 @@
 The patients, readings and upload lines here are made up.
 """
 
+import re
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -130,6 +131,33 @@ def test_merging_uploads_again_changes_nothing(spark, folders, tmp_path, at_any_
     assert spark.read.parquet(str(tmp_path)).count() == len(before)
 
 
+def test_each_step_of_the_register_takes_one_shuffle(
+    spark, folders, tmp_path, stored_plans, at_any_size
+):
+    patients.patient_upsert(spark, folders["awkward"], str(tmp_path))
+    assert [len(re.findall(r"\bExchange\b", plan)) for plan in stored_plans] == [1, 1, 1]
+
+
+def test_the_register_keeps_hot_repeated_and_missing_ids(spark, tmp_path, monkeypatch, at_any_size):
+    monkeypatch.setattr(patients, "REGISTER_SHARD_ROWS", 4)
+    versions = [("busy", "AB"[day % 2], day // 2) for day in range(2, 30)] * 2
+    versions += [(None, "A", 1)] * 9 + [("", None, 3), ("", "", 3), ("calm", "A", 9)]
+    versions += [(f"p{number}", "A", 5) for number in range(40)]
+    reported = [
+        (patient, None, None, province, *[None] * 8, datetime(2020, 7, day))
+        for patient, province, day in versions
+    ]
+    lines = [("busy", 2), ("calm", 9), ("new", 1), ("new", 1), ("", 20), ("p1", 4), ("p2", 6)]
+    uploaded = [
+        (file_id, 2, datetime(2020, 7, day), f"{patient},,,C{file_id},,,,,,,,")
+        for file_id, (patient, day) in enumerate(lines)
+    ]
+    data_dir = write_tables(tmp_path / "in", patient_info=reported, patient_uploads=uploaded)
+    setting = spark.conf.get(patients.OPEN_FILES_SETTING)
+    assert_matches_sql(patients.patient_upsert(spark, data_dir), PATIENT_UPSERT, data_dir)
+    assert spark.conf.get(patients.OPEN_FILES_SETTING) == setting
+
+
 @pytest.mark.parametrize("kind", [patients.PatientRegister, patients.PatientHistory])
 def test_one_uploaded_line_rewrites_one_bucket(spark, folders, tmp_path, kind):
     stored = kind(spark, str(tmp_path))
