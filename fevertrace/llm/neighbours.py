Let the queries of embedding_neighbours ascend the forest in batches

Symptom: embedding_neighbours (op2) took 1400 CPU seconds a GB, 1184 of them in Python.
Evidence: The search stage held 25 of 30 task seconds; each query copied every candidate vector out of the shard, and listed and sorted its whole subtrees again at each step.
Fix: Queries ascend 32 at a time, list only the sides by which their subtrees have grown, and score large candidate sets from one matrix product; candidates, stopping depths and results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 256 -> 242 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5843 -> 2552 s, shuffle 2.99 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 67 -> 21 s, peak JVM execution memory of a task 112 -> 112 MB; with hot keys, at 0.6 GB of input CPU 220 -> 206 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -16,6 +16,7 @@ the finds that it sends on grow only with the number of waves.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,10 @@ GROUP_COMPONENTS = 2**22
 MIN_SHARDS = 4
 WAVE_GROWTH = 8
 TASK = ("shard", "block", "dimensions")
+# So many queries ascend together, in less memory than it takes to grow the forest.
+BATCH_QUERIES = 32
+# Copying this share of a shard's rows for each query costs at least as much as that product.
+MAX_COPIED_SHARE = 1 / 8
 # Far above the rounding error of an inner product, as a share of the product of the norms.
 ROUNDING_MARGIN = 1e-9
 NEIGHBOUR = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -181,68 +186,89 @@ class Forest:
         """The best ``k`` vectors found for each query, without those clearly below its floor."""
         directions, norms = _polar(queries)
         keys = np.ascontiguousarray(_keys(directions, self.planes).T)
-        floors, found = np.broadcast_to(floors, len(ids)).tolist(), []
-        asked = zip(ids, queries, norms.tolist(), keys, floors, strict=True)
-        for own_id, query, norm, own_keys, floor in asked:
-            rows = self.ascend(own_id, query, norm, own_keys, k, recall, floor)
+        norms, floors, found = norms.tolist(), np.broadcast_to(floors, len(ids)).tolist(), []
+        batches = (slice(at, at + BATCH_QUERIES) for at in range(0, len(ids), BATCH_QUERIES))
+        running = chain.from_iterable(
+            self.ascend(ids[at], queries[at], norms[at], keys[at], k, recall, floors[at])
+            for at in batches
+        )
+        for own_id, query, rows in zip(ids, queries, running, strict=True):
             # Adding up from left to right gives equal vectors equal scores, wherever they lie.
-            scores = np.cumsum(self.vectors[rows] * query, axis=1)[:, -1]
+            scores = np.cumsum(self.vectors[rows] * query, axis=1)[:, -1].copy()
             best = self._best_per_id(rows, scores)[:k]
             found.append((np.full(len(best), own_id), self.ids[rows[best]], scores[best]))
         return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], NEIGHBOUR)
 
-    def descend(self, keys: np.ndarray) -> int:
-        """The length of the longest prefix that a query shares with a vector in any tree."""
-        places = np.searchsorted(self.keys, keys)
-        beside = self.keys[np.clip([places - 1, places], 0, len(self.keys) - 1)]
-        return max(HASH_BITS - int((beside ^ keys).min()).bit_length(), 0)
+    def descend(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's place in every tree, and the longest prefix that it shares in any."""
+        places = self._places(keys)
+        beside = self.keys.take([places - 1, places], mode="clip")
+        differences = (beside ^ keys).min(axis=(0, 2)).tolist()
+        return places, np.array([max(HASH_BITS - bits.bit_length(), 0) for bits in differences])
 
     def ascend(
         self,
-        own_id: int,
-        query: np.ndarray,
-        norm: float,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        norms: list[float],
         keys: np.ndarray,
         k: int,
         recall: float,
-        floor: float,
-    ) -> np.ndarray:
-        """The rows that are still in the running for the first ``k`` when the query can stop."""
-        is_seen = np.zeros(len(self.ids), bool)
-        rows, scores = np.empty(0, np.int32), np.empty(0)
-        margin = ROUNDING_MARGIN * norm * self.norm_range[1]
-        depth = self.descend(keys)
-        while True:
-            met = self._within(keys, depth)
-            met = np.sort(met[~is_seen[met]])
-            is_seen[met] = True
-            met = met[opens_run(met) & (self.ids[met] != own_id)]
-            rows = np.concatenate([rows, met])
-            scores = np.concatenate([scores, self.vectors[met] @ query])
-            kth_best = max(self._kth_best(rows, scores, k), floor)
-            is_beaten = scores < kth_best - margin
-            rows, scores = rows[~is_beaten], scores[~is_beaten]
-            enough = self._sufficient_depth(kth_best / norm, recall)
-            if depth <= enough:
-                return rows
-            # Better finds may still end the ascent early, so it goes only half the way.
-            depth = (depth + enough) // 2
-
-    def _within(self, keys: np.ndarray, depth: int) -> np.ndarray:
-        """The rows that share ``depth`` bits with a query, once for each tree in which they do."""
-        if depth == 0:
-            return np.arange(len(self.ids), dtype=np.int32)
-        free_bits = np.uint64(2 ** (HASH_BITS - depth) - 1)
-        starts = np.searchsorted(self.keys, keys & ~free_bits, "left")
-        ends = np.searchsorted(self.keys, keys | free_bits, "right")
-        return self.rows[ranges(starts, ends - starts)]
+        floors: list[float],
+    ) -> list[np.ndarray]:
+        """For each query, the rows still in the running for the first ``k`` when it can stop.
+
+        The queries take their steps together, but each at its own depth and with its own finds.
+        """
+        scorer, is_seen = _Scorer(queries, self.vectors), self.ids == ids[:, None]
+        rising = dict.fromkeys(range(len(ids)), (np.empty(0, np.int32), np.empty(0)))
+        starts, depths = self.descend(keys)
+        ends, stopped = starts.copy(), {}
+        while active := list(rising):
+            left, right = self._subtrees(keys[active], depths[active])
+            # Only the two sides by which a subtree has grown can hold rows not yet seen.
+            sides = np.hstack([left, ends[active]]), np.hstack([starts[active], right])
+            starts[active], ends[active] = left, right
+            for at, side_starts, side_ends in zip(active, *sides, strict=True):
+                rows, scores = rising.pop(at)
+                met = _first_seen(self._within(side_starts, side_ends), is_seen[at])
+                rows = np.concatenate([rows, met], dtype=np.int32)
+                scores = np.concatenate([scores, scorer.score(at, met)])
+                kth_best = max(self._kth_best(rows, scores, k), floors[at])
+                margin = ROUNDING_MARGIN * norms[at] * self.norm_range[1]
+                unbeaten = np.flatnonzero(~(scores < kth_best - margin))
+                enough = self._sufficient_depth(kth_best / norms[at], recall)
+                if depths[at] <= enough:
+                    stopped[at] = rows[unbeaten]
+                else:
+                    # Better finds may still end the ascent early, so it goes only half the way.
+                    depths[at] = (depths[at] + enough) // 2
+                    rising[at] = rows[unbeaten], scores[unbeaten]
+        return [stopped[at] for at in range(len(ids))]
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """Where strings, one column for each tree, would stand in ``keys``."""
+        # One tree fits the processor's cache, where the whole forest does not.
+        trees = zip(self.keys.reshape(len(self.planes), -1), keys.T, strict=True)
+        places = np.array([tree.searchsorted(own) for tree, own in trees]).T
+        return places + np.arange(0, len(self.keys), len(self.ids))
+
+    def _subtrees(self, keys: np.ndarray, depths: np.ndarray) -> list[np.ndarray]:
+        """For each query and tree, the start and the end of the range that shares so many bits."""
+        free_bits = (2 ** (HASH_BITS - depths[:, None]) - 1).astype(np.uint64)
+        return np.vsplit(self._places(np.vstack([keys & ~free_bits, (keys | free_bits) + 1])), 2)
+
+    def _within(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The rows in some ranges of the trees, once for each range that they are in."""
+        return self.rows.take(ranges(starts, ends - starts))
 
     def _kth_best(self, rows: np.ndarray, scores: np.ndarray, k: int) -> float:
         """The score of the k-th best id. Only where ids repeat are all the rows sorted."""
-        if len(rows) >= k:
-            leading = np.argpartition(-scores, k - 1)[:k]
-            if len(set(self.ids[rows[leading]].tolist())) == k:
-                return float(scores[leading[-1]])
+        if len(rows) < k:
+            return -math.inf
+        leading = np.argpartition(-scores, k - 1)[:k]
+        if len(set(self.ids[rows[leading]].tolist())) == k:
+            return float(scores[leading[-1]])
         best = self._best_per_id(rows, scores)
         return float(scores[best[k - 1]]) if len(best) >= k else -math.inf
 
@@ -262,6 +288,33 @@ class Forest:
         return math.floor(math.log(needed_per_tree) / math.log(same_sign))
 
 
+@dataclass
+class _Scorer:
+    """The inner products of a batch of queries with the rows that each of them meets.
+
+    A few rows are copied out of the shard. That costs far more than the arithmetic, so once a query
+    meets many, the batch looks its scores up in one matrix product.
+    """
+
+    queries: np.ndarray
+    vectors: np.ndarray
+    product: np.ndarray | None = None
+
+    def score(self, query: int, rows: np.ndarray) -> np.ndarray:
+        if self.product is None:
+            if len(rows) < MAX_COPIED_SHARE * len(self.vectors):
+                return self.vectors.take(rows, axis=0) @ self.queries[query]
+            self.product = self.queries @ self.vectors.T
+        return self.product[query].take(rows)
+
+
+def _first_seen(rows: np.ndarray, is_seen: np.ndarray) -> np.ndarray:
+    """Mark rows as seen, and return, once each, those that had not been."""
+    was_seen = is_seen.copy()
+    is_seen[rows.astype(np.intp)] = True
+    return np.flatnonzero(is_seen != was_seen)
+
+
 def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The direction and the norm of each vector, without squaring a huge or a tiny number."""
     scales = np.abs(vectors).max(axis=1, keepdims=True)

@@ -122,6 +122,32 @@ def test_a_query_with_close_neighbours_stops_early(met):
     assert len(met) < len(matrix) / 20
 
 
+def test_an_ascent_visits_each_place_of_a_tree_once(monkeypatch):
+    visited = []
+
+    def recording(*arguments, within=Forest._within):
+        visited.extend((rows := within(*arguments)).tolist())
+        return rows
+
+    monkeypatch.setattr(Forest, "_within", recording)
+    matrix = cloud("random")
+    ids = np.arange(len(matrix))
+    Forest.grow(ids, matrix, 1, 0).search(ids[:1], matrix[:1], 10, 1)
+    assert sorted(visited) == ids.tolist()
+
+
+@pytest.mark.parametrize("kind", ["random", "clustered", "uneven norms", "hot vector"])
+def test_a_batch_finds_what_its_queries_find_alone_also_where_ids_repeat(monkeypatch, kind):
+    matrix = cloud(kind)
+    ids = np.arange(len(matrix)) % 2000
+    floors = np.where(ids[:70] % 2, -math.inf, 12.0)
+    forest = Forest.grow(ids, matrix, 16, 0)
+    together = forest.search(ids[:70], matrix[:70], 10, 0.6, floors)
+    monkeypatch.setattr(neighbours, "BATCH_QUERIES", 1)
+    monkeypatch.setattr(neighbours, "MAX_COPIED_SHARE", math.inf)
+    assert together.equals(forest.search(ids[:70], matrix[:70], 10, 0.6, floors))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     rows = [(1, [1, 0]), (1, [1, 0]), (2, [-3, 1]), (3, [2, 5]), (3, [4, 0]), (4, [1e-200, 0])]
