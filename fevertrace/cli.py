@@ -95,8 +95,9 @@ def _assignment_to(known: Collection[str]) -> Callable[[str], tuple[str, str]]:
 
 
 def _settings(analysis: Analysis) -> dict[str, inspect.Parameter]:
-    """The parameters after the session and the data folder."""
-    return dict(list(inspect.signature(analysis).parameters.items())[2:])
+    """The parameters after the session and the data folder. Keyword-only ones take tables."""
+    parameters = list(inspect.signature(analysis).parameters.values())[2:]
+    return {p.name: p for p in parameters if p.kind is not p.KEYWORD_ONLY}
 
 
 def _read_setting(analysis: Analysis, assignment: str) -> tuple[str, object]:

@@ -3,6 +3,8 @@
 Pass ``line_breaks=False`` if no value spans lines; many tasks can then share one large file.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,12 +77,14 @@ def _search_report(volumes: DataFrame) -> DataFrame:
     return stack([correlations, quantiles, gap])
 
 
-def study_correlations(spark: SparkSession, data_dir: Data) -> DataFrame:
+def study_correlations(
+    spark: SparkSession, data_dir: Data, *, tallies: studies.Tallies | None = None
+) -> DataFrame:
     """The three correlations between searches, cases and temperature, one row per ``study``."""
     results = {
-        "search_temperature": studies.daily_mean_corr(spark, data_dir),
-        "search_cases": studies.daily_count_corr(spark, data_dir),
-        "cases_temperature": studies.area_month_corr(spark, data_dir),
+        "search_temperature": studies.daily_mean_corr(spark, data_dir, tallies=tallies),
+        "search_cases": studies.daily_count_corr(spark, data_dir, tallies=tallies),
+        "cases_temperature": studies.area_month_corr(spark, data_dir, tallies=tallies),
     }
     return stack_labelled(results, "study")
 
@@ -108,8 +112,9 @@ def run_outbreak_study(
 ) -> DataFrame:
     """Write the audits, cohort tables and correlations to subfolders, and return the correlations.
 
-    Each CSV source is read once, into Parquet. Sources and results appear whole or not at all, so
-    after a stop the same call finishes what is missing and repeats nothing.
+    Each CSV source is read once, into Parquet, and then reduced once to what several outputs share.
+    Sources and results appear whole or not at all, so after a stop the same call finishes what is
+    missing and repeats nothing.
     """
     loaded_dir = f"{output_dir}/sources"
 
@@ -121,13 +126,64 @@ def run_outbreak_study(
         write_once(spark, table.path(loaded_dir), lambda: delivered(table))
 
     def report(name: str) -> None:
-        write_once(spark, f"{output_dir}/{name}", lambda: STUDY_OUTPUTS[name](spark, loaded_dir))
+        path = f"{output_dir}/{name}"
+        write_once(spark, path, lambda: _study_output(spark, name, loaded_dir, tallies, members))
 
     run_together(spark, load, STUDY_TABLES)
+    tallies, members = _reduce_sources(spark, loaded_dir)
     run_together(spark, report, STUDY_OUTPUTS)
     return spark.read.parquet(f"{output_dir}/correlations")
 
 
+def _reduce_sources(spark: SparkSession, loaded_dir: str) -> tuple[studies.Tallies, DataFrame]:
+    """Store and return the tallies of cases and readings, and the searches that are in a cohort."""
+    members = cohorts.in_either_cohort(SEARCHES.stored(spark, loaded_dir))
+    reduced = studies.tally_sources(spark, loaded_dir)._asdict() | {"cohort_members": members}
+    stored = {}
+
+    def store(name: str) -> None:
+        path = f"{loaded_dir}/reduced/{name}"
+        write_once(spark, path, lambda: reduced[name])
+        stored[name] = spark.read.schema(reduced[name].schema).parquet(path)
+
+    run_together(spark, store, reduced)
+    return studies.Tallies(stored["cases"], stored["readings"]), stored["cohort_members"]
+
+
+@dataclass(frozen=True, kw_only=True)
+class _Reduced(Source):
+    """Rows that the study has reduced a source to, for an analysis that needs no others."""
+
+    rows: DataFrame
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.rows
+
+
+def _study_output(
+    spark: SparkSession, name: str, loaded_dir: str, tallies: studies.Tallies, members: DataFrame
+) -> DataFrame:
+    """An output of the study, from the smallest tables that hold all it needs."""
+    analysis, tallied = STUDY_OUTPUTS[name], (PATIENTS, WEATHER)
+    match name:
+        case "key_overlap" | "key_difference":
+            reduced = zip(tallied, tallies.monthly(), strict=True)
+        case "date_coverage":
+            reduced = [
+                (table, rows.withColumnRenamed(studies.DAY, table.dated_by))
+                for table, rows in zip(tallied, tallies, strict=True)
+            ]
+        case "cohort_set_counts" | "cohort_date_ranges" | "cohort_cooccurrence":
+            reduced = [(SEARCHES, members)]
+        case "correlations":
+            return analysis(spark, loaded_dir, tallies=tallies)
+        case _:
+            return analysis(spark, loaded_dir)
+    sources = {table.name: table.source(spark, loaded_dir) for table in STUDY_TABLES}
+    sources |= {table.name: _Reduced(table.path(loaded_dir), rows=rows) for table, rows in reduced}
+    return analysis(spark, sources)
+
+
 def search_trend_report(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The search report of a data folder, by way of a CSV export of its search table."""
     with scratch_folder(spark, "search-csv") as csv_dir:

@@ -1,19 +1,55 @@
-"""Reducing tables to a shared grain, so that they can be joined one to one."""
+"""Reducing tables, or tallies of them, to a shared grain, so that they can be joined one to one."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fevertrace.functions.moments import mean
 from fevertrace.operators.missing import complete
 
+# The columns that a tally adds: its count, and the prefixes of a number's sum and of a key's flag.
+N_ROWS, TOTAL, IS_BY = "_n_rows", "_total_", "_is_by_"
+
+
+def tally(
+    rows: DataFrame, grains: Sequence[Sequence[str]], numbers: Sequence[str] = ()
+) -> DataFrame:
+    """Count the rows, and take each number's mean and sum, at several grains in one pass.
+
+    The grains share no key. A key is null, and its flag false, in the rows of the other grains, so
+    ``count_per`` and ``mean_per`` give the same for a tally as for the rows behind it.
+    """
+    keys = [key for grain in grains for key in grain]
+    # Rows that lack a number are counted apart, so a count is also that of the values in a sum.
+    gaps = {f"_lacks_{name}": F.isnull(name) for name in numbers}
+    sets = [[*grain, *gaps] for grain in grains]
+    return (
+        rows.withColumns(gaps)
+        .groupingSets(sets, *keys, *gaps)
+        .agg(
+            F.count("*").alias(N_ROWS),
+            *[(F.grouping(key) == 0).alias(IS_BY + key) for key in keys],
+            *[mean(F.col(name)).alias(name) for name in numbers],
+            *[F.sum(name).alias(TOTAL + name) for name in numbers],
+        )
+        .drop(*gaps)
+    )
+
 
 def count_per(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The number of rows of each key. A key with a null could join nothing, and drops out."""
-    return complete(rows, *keys).groupBy(*keys).agg(F.count("*").alias(name))
+    n_rows = F.sum(N_ROWS) if N_ROWS in rows.columns else F.count("*")
+    return complete(rows, *keys).groupBy(*keys).agg(n_rows.alias(name))
 
 
 def mean_per(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The unweighted mean of each non-null key's values; null where all of them are."""
-    return complete(rows, *keys).groupBy(*keys).agg(mean(F.col(value)).alias(name))
+    average = _tallied_mean(value) if N_ROWS in rows.columns else mean(F.col(value))
+    return complete(rows, *keys).groupBy(*keys).agg(average.alias(name))
+
+
+def _tallied_mean(value: str) -> Column:
+    """The mean of the rows behind a tally. Equal values average to exactly that value."""
+    average = F.sum(TOTAL + value) / F.sum(F.when(F.isnotnull(value), F.col(N_ROWS)))
+    return F.least(F.greatest(average, F.min(value)), F.max(value))

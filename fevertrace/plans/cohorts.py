@@ -20,6 +20,13 @@ def _volumes(spark: SparkSession, data_dir: Data, *high: str) -> DataFrame:
     return parse_columns(rows, [term for term in TERMS if term not in high], "double")
 
 
+def in_either_cohort(searches: DataFrame) -> DataFrame:
+    """The only rows that matter to the analyses here, with their volumes parsed."""
+    rows = parse_columns(searches, ["cold", FOCUS_TERM], "double")
+    members = rows.where(is_high("cold") | is_high(FOCUS_TERM))
+    return parse_columns(members, ["flu", "pneumonia"], "double")
+
+
 def high_cold_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The rows with high cold searches."""
     return _volumes(spark, data_dir, "cold")

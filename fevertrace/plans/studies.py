@@ -2,10 +2,12 @@
 
 Tables are reduced to the grain of the join first, so a province or day with a large share of the
 rows is a single row by the time it is joined. Provinces match as exact text; null matches nothing.
+Studies that run together can share one pass over the cases and readings, given as ``tallies``.
 """
 
 from datetime import date
 from itertools import product, starmap
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from fevertrace.operators.correlation import (
 )
 from fevertrace.operators.joins import Lookup
 from fevertrace.operators.missing import complete
-from fevertrace.operators.panels import count_per, mean_per
+from fevertrace.operators.panels import IS_BY, count_per, mean_per, tally
 from fevertrace.operators.reshape import stack, stack_labelled
 from fevertrace.operators.sampling import bootstrap_correlation
 from fevertrace.plans.audits import province_spelling_map
@@ -31,9 +33,31 @@ from fevertrace.plans.definitions import FOCUS_TERM, PLACE, in_outbreak
 from fevertrace.sources.tables import PATIENTS, SEARCHES, WEATHER, Data, Table
 
 DAY = "panel_date"
+MONTH = "panel_month"
 PROVINCE_DAY = ["province", DAY]
 
 
+class Tallies(NamedTuple):
+    """The cases and the readings, each tallied both per day and per province and month."""
+
+    cases: DataFrame
+    readings: DataFrame
+
+    def monthly(self) -> list[DataFrame]:
+        """Of each, the rows per province and month, dated by the month's first day."""
+        return [rows.where(IS_BY + "province").withColumn(DAY, F.col(MONTH)) for rows in self]
+
+
+def tally_sources(spark: SparkSession, data_dir: Data) -> Tallies:
+    """The tallies of a data folder. Store them before several studies use them."""
+    month, grains = F.trunc(DAY, "month"), [[DAY], ["province", MONTH]]
+    cases, readings = _cases_and_readings(spark, data_dir)
+    return Tallies(
+        tally(cases.withColumn(MONTH, month), grains),
+        tally(readings.withColumn(MONTH, month), grains, ["avg_temp"]),
+    )
+
+
 def _on_shared_date(table: Table, spark: SparkSession, data_dir: Data, *columns: str) -> DataFrame:
     """Typed columns of a source, with its own date under the name that all sources share."""
     typed = table.typed(spark, data_dir, table.dated_by, *columns)
@@ -45,12 +69,21 @@ def _outbreak_searches(spark: SparkSession, data_dir: Data, *columns: str) -> Da
     return searches.where(in_outbreak(DAY)).dropna(subset=[FOCUS_TERM])
 
 
-def _national_temperatures(spark: SparkSession, data_dir: Data) -> DataFrame:
+def _national_temperatures(
+    spark: SparkSession, data_dir: Data, tallies: Tallies | None = None
+) -> DataFrame:
+    if tallies:
+        measured = complete(tallies.readings.where(in_outbreak(DAY)), "avg_temp")
+        return mean_per(measured, [DAY], "avg_temp", "mean_temp")
     readings = _on_shared_date(WEATHER, spark, data_dir, "avg_temp").where(in_outbreak(DAY))
     return mean_per(readings.dropna(), [DAY], "avg_temp", "mean_temp")
 
 
-def _national_cases(spark: SparkSession, data_dir: Data) -> DataFrame:
+def _national_cases(
+    spark: SparkSession, data_dir: Data, tallies: Tallies | None = None
+) -> DataFrame:
+    if tallies:
+        return count_per(tallies.cases, [DAY], "n_cases")
     return count_per(_on_shared_date(PATIENTS, spark, data_dir), [DAY], "n_cases")
 
 
@@ -68,16 +101,20 @@ def search_case_join(spark: SparkSession, data_dir: Data) -> DataFrame:
     return joined.withColumnRenamed(DAY, "search_date")
 
 
-def daily_mean_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
+def daily_mean_corr(
+    spark: SparkSession, data_dir: Data, *, tallies: Tallies | None = None
+) -> DataFrame:
     """Whether coronavirus searches moved with the day's mean temperature during the outbreak."""
     searches = _outbreak_searches(spark, data_dir)
-    temperatures = _national_temperatures(spark, data_dir)
+    temperatures = _national_temperatures(spark, data_dir, tallies)
     return correlate_with_lookup(searches, FOCUS_TERM, temperatures, "mean_temp", [DAY])
 
 
-def daily_count_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
+def daily_count_corr(
+    spark: SparkSession, data_dir: Data, *, tallies: Tallies | None = None
+) -> DataFrame:
     """Whether coronavirus searches moved with the day's cases, on the days that have some."""
-    searches, cases = _outbreak_searches(spark, data_dir), _national_cases(spark, data_dir)
+    searches, cases = _outbreak_searches(spark, data_dir), _national_cases(spark, data_dir, tallies)
     return correlate_with_lookup(searches, FOCUS_TERM, cases, "n_cases", [DAY])
 
 
@@ -130,14 +167,21 @@ def province_case_temperature_corr(spark: SparkSession, data_dir: Data) -> DataF
     )
 
 
-def province_month_panel(spark: SparkSession, data_dir: Data) -> DataFrame:
+def province_month_panel(
+    spark: SparkSession, data_dir: Data, *, tallies: Tallies | None = None
+) -> DataFrame:
     """Cases and mean temperature per province and month; the mean is null without any value."""
+    if tallies:
+        return _join_by_month(*tallies.monthly())
     return _join_by_month(*_cases_and_readings(spark, data_dir))
 
 
-def area_month_corr(spark: SparkSession, data_dir: Data) -> DataFrame:
+def area_month_corr(
+    spark: SparkSession, data_dir: Data, *, tallies: Tallies | None = None
+) -> DataFrame:
     """Whether monthly cases move with temperature over all provinces, a missing mean being 0."""
-    return correlate(province_month_panel(spark, data_dir), "n_cases", "mean_temp")
+    months = province_month_panel(spark, data_dir, tallies=tallies)
+    return correlate(months, "n_cases", "mean_temp")
 
 
 def area_month_corr_interval(spark: SparkSession, data_dir: Data) -> DataFrame:

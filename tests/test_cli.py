@@ -20,6 +20,10 @@ def test_analyses_are_listed_with_their_purpose(run):
     assert "key_overlap: The number of provinces" in run("list")
 
 
+def test_shared_tables_are_not_offered_as_settings(run):
+    assert "daily_mean_corr: Whether" in run("list")
+
+
 def test_an_analysis_can_be_stored(spark, run, folders, tmp_path):
     assert "search_trend" in run("run", "row_count", folders["empty"], "--output", tmp_path / "out")
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3

@@ -4,6 +4,7 @@ The patients, readings and upload lines here are made up.
 """
 
 import re
+from collections import Counter
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -110,6 +111,49 @@ def test_a_stopped_study_finishes_only_what_is_missing(spark, folders, tmp_path,
         assert_rows(spark.read.parquet(f"{output_dir}/{name}"), analysis(spark, data_dir).collect())
 
 
+def test_the_study_outputs_share_their_scans(spark, folders, tmp_path, stored_plans, monkeypatch):
+    # Plans can be noted by only one thread at a time.
+    monkeypatch.setattr(reports, "run_together", lambda _, step, items: list(map(step, items)))
+    exports.export_csv(spark, folders["awkward"], f"{tmp_path}/csv")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        reports.run_outbreak_study(spark, f"{tmp_path}/csv", f"{tmp_path}/out")
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = Counter(re.findall(r"/sources/(\w+)\.parquet", "".join(stored_plans)))
+    # Spark runs only one of the two equal scans of the searches that the correlations plan.
+    assert scans == {"patient_info": 2, "weather": 2, "search_trend": 5}
+
+
+@pytest.mark.parametrize("n_copies", [0, 2])
+def test_the_study_agrees_with_its_analyses_on_odd_rows(spark, tmp_path, n_copies):
+    cases = [("North", "2020-3-4"), ("North", " 2020-03-04"), ("north", "2020-03-04")]
+    cases += [("North", "2020-03-05"), ("North", "2020-04-01"), ("", "2020-04-01")]
+    cases += [("Undated", None), ("Unreadable", "soon"), ("North", "0001-1-1")]
+    weather = [("North", "2020-03-04", value) for value in ("1", "1", "2", "n/a", None)]
+    weather += [("North", "2020-3-5", "9"), (None, "2020-03-05", "-3"), ("North", None, "99")]
+    weather += [("North", "2020-04-01", None), ("", "2020-04-01", "7"), ("West", "9999-12-31", "")]
+    searches = [("2020-03-04", "1", "2", "0", None), ("2020-3-4", "1.0", "2", "0", "n/a")]
+    searches += [("2020-03-04", "1e0", "2", "0", ""), ("2020-03-04", "0", "5", "5", "0.5")]
+    searches += [("2020-03-05", None, "0", "3", "4"), ("2020-04-01", "0", "0", "0", "0.1")]
+    searches += [(None, "3", "3", "3", "3"), ("2018-01-01", "0", "0", "0", "0")]
+    arrival = datetime(2020, 7, 1)
+    tables = {
+        "patient_info": [
+            ("p", None, None, province, *[None] * 4, day, *[None] * 3, arrival)
+            for province, day in cases
+        ],
+        "weather": [("w", *reading, None, None, None, arrival) for reading in weather],
+        "search_trend": [(day, "North", None, *volumes) for day, *volumes in searches],
+    }
+    data_dir = write_tables(tmp_path, **{name: rows * n_copies for name, rows in tables.items()})
+    exports.export_csv(spark, data_dir, f"{tmp_path}/csv")
+    reports.run_outbreak_study(spark, f"{tmp_path}/csv", f"{tmp_path}/out")
+    for name, analysis in reports.STUDY_OUTPUTS.items():
+        written = spark.read.parquet(f"{tmp_path}/out/{name}")
+        assert_rows(written, analysis(spark, data_dir).collect())
+
+
 def test_malformed_lines_are_quarantined_with_their_text(spark, tmp_path):
     lines = ["a,header", 'p1,,,North,,"bar, ""Zu""",,,2020-3-4,,,', "", "p2;cut short"]
     uploads = [(7, no, datetime(2020, 7, 1), line) for no, line in enumerate(lines, start=1)]
